@@ -92,3 +92,49 @@ def exact_quantiles(values: DataFrame, probs: dict[str, float], n_blocks: int =
             for name in probs
         ]
     )
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    Rows are first reduced to (group, distinct value, copies) with a
+    map-side combined aggregate; running counts per group then give each
+    value's rank range, and one more aggregate per group picks the values at
+    ranks floor(h) and floor(h)+1.  A task holds one group's distinct values,
+    never its raw rows.
+    """
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).alias("v"))
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    running = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        *keys,
+        "v",
+        "k",
+        F.sum("k").over(running).alias("end"),
+        F.sum("k").over(Window.partitionBy(*keys)).alias("n"),
+    ).withColumn("start", F.col("end") - F.col("k"))
+    aggs = [F.max("n").alias("n")]
+    for name, p in probs.items():
+        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        lo = F.floor(h)
+        hi = F.least(lo + 1, F.col("n") - 1)
+        aggs += [
+            F.max(F.when((F.col("start") <= lo) & (lo < F.col("end")), F.col("v"))).alias(f"{name}__lo"),
+            F.max(F.when((F.col("start") <= hi) & (hi < F.col("end")), F.col("v"))).alias(f"{name}__hi"),
+            F.max(h - lo).alias(f"{name}__frac"),
+        ]
+    one = ranked.groupBy(*keys).agg(*aggs)
+    return one.select(
+        *keys,
+        "n",
+        *[
+            (
+                F.col(f"{name}__lo")
+                + F.col(f"{name}__frac") * (F.col(f"{name}__hi") - F.col(f"{name}__lo"))
+            ).alias(name)
+            for name in probs
+        ],
+    )
