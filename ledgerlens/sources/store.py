@@ -48,7 +48,12 @@ def write_parquet(
     With ``dynamic`` only the partitions present in ``df`` are replaced and
     all other partitions of the table stay as they were.
     """
-    writer = df.write.mode("overwrite")
+    out = df
+    if partition_by:
+        # Group rows of a partition value into few tasks (few files per
+        # value); adaptive execution splits large values and merges small.
+        out = df.hint("rebalance", *partition_by)
+    writer = out.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -57,6 +62,17 @@ def write_parquet(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
+    (
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 
