@@ -138,3 +138,35 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
             for name in probs
         ],
     )
+
+
+def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+    """Per distinct ``order_col`` value: its sums and the sums of all smaller values.
+
+    Output columns: the value, ``<c>`` (sum at that value) and
+    ``<c>_below`` (sum over strictly smaller values) for each ``c``.  The
+    value range is split into blocks at approximate quantiles; block totals
+    give block offsets and a window per block gives offsets inside it.
+    """
+    vals = df.select(F.col(order_col).alias("v")).where(F.col("v").isNotNull())
+    edges = _block_edges(vals, n_blocks)
+    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
+    sums = df.where(F.col(order_col).isNotNull()).groupBy(F.col(order_col).alias("v")).agg(
+        *[F.sum(c).alias(c) for c in sum_cols]
+    )
+    sums = sums.withColumn("_blk", F.size(F.filter(edge_arr, lambda e: e <= F.col("v"))))
+    totals = sums.groupBy("_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before_block = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block (at most n_blocks rows).
+    offsets = totals.select(
+        "_blk", *[F.coalesce(F.sum(f"_t_{c}").over(before_block), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
+    )
+    inside = Window.partitionBy("_blk").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = sums.select(
+        "_blk", "v", *sum_cols, *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_i_{c}") for c in sum_cols]
+    ).join(F.broadcast(offsets), "_blk")
+    return ranked.select(
+        F.col("v").alias(order_col),
+        *sum_cols,
+        *[(F.col(f"_o_{c}") + F.col(f"_i_{c}")).alias(f"{c}_below") for c in sum_cols],
+    )

@@ -129,3 +129,10 @@ OUTPUT_DRIFT_PSI_SQL = _psi_sql(
     "WHERE status_code = 200 AND probability IS NOT NULL",
     False,
 )
+
+SCORING_METRICS_STREAM_SQL = f"""WITH {_UNIQUE},
+l AS (SELECT *, time_bucket(INTERVAL 1 HOUR, requested_at) AS ws FROM u)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*) AS requests,
+  count(*) FILTER (WHERE status_code <> 200) AS errors,
+  CAST(count(*) FILTER (WHERE status_code <> 200) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS error_rate
+FROM l GROUP BY ws"""

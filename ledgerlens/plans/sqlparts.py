@@ -75,3 +75,24 @@ def feature_columns_sql(include_text: bool) -> str:
     {mean_sql('ac', 'n')} AS avg_transaction_value,
     CAST(kw_payroll > 0 AS INT) AS salary_stability,
     {money_sql('cc')} - {money_sql('dc')} AS net_cashflow"""
+
+
+def weights_sql(version: str) -> str:
+    """SQL of one row with the weights w0..w9 of a model version."""
+    ws = ", ".join(
+        f"(SELECT weight FROM model_weights WHERE model_version = '{version}' AND position = {i}) AS w{i}"
+        for i in range(10)
+    )
+    return f"SELECT {ws}"
+
+
+def probability_sql(inputs: list[str], w: str = "w") -> str:
+    """SQL of the logistic probability of inputs with weights from ``w``."""
+    z = f"{w}.w0"
+    for i, x in enumerate(inputs, start=1):
+        z = f"({z} + {w}.w{i} * CAST({x} AS DOUBLE))"
+    return f"(1.0 / (1.0 + exp(-{z})))"
+
+
+# Customer features without text as CTEs named tx, f0 and f.
+STORE_CTE = f"""{LEDGER_CTE}, f0 AS ({features_sql(False)}), f AS (SELECT {feature_columns_sql(False)} FROM f0)"""
