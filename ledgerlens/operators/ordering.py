@@ -6,15 +6,14 @@ every row of one very busy customer into a single task.  Instead the
 timeline is cut into contiguous buckets -- one per calendar day, plus chunks
 of ``ingest_seq`` for rows without a time -- and windows run per
 (customer, bucket).  Only the first row of a bucket needs information from
-outside it, which comes from a small per-bucket summary (one row per
-customer and active day) that is windowed per customer and joined back on
-the bucket key.  The big side is shuffled once; the join reuses that
-partitioning.
+outside it: the first and last rows of every bucket (at most two per
+customer and active day) are windowed per customer, and positions add up
+per-bucket counts.  The ledger itself is shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.store import cut_lineage
@@ -44,6 +43,22 @@ def _bucket_window(ts: str, seq: str):
     return Window.partitionBy(*BUCKET_KEYS).orderBy(F.col(ts).asc_nulls_last(), F.col(seq))
 
 
+def _numbered(df: DataFrame, key: str, ts: str, seq: str, lagged: list[str]) -> DataFrame:
+    """Rows with bucket keys, row number, bucket size and in-bucket lags.
+
+    All three window functions share one partitioning and sort.
+    """
+    b = _with_buckets(df, key, ts, seq)
+    w = _bucket_window(ts, seq)
+    whole = Window.partitionBy(*BUCKET_KEYS)
+    return b.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(whole).alias("_cnt"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in lagged],
+    )
+
+
 def previous_values(
     df: DataFrame,
     columns: list[str],
@@ -56,28 +71,21 @@ def previous_values(
     The previous row is taken within the same ``key`` (null keys form one
     group of their own); the first row of each group gets nulls.
     """
-    b = _with_buckets(df, key, ts, seq)
-    w = _bucket_window(ts, seq)
-    b = b.withColumn("_rn", F.row_number().over(w))
-    for c in columns:
-        b = b.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last = b.groupBy(*BUCKET_KEYS).agg(
-        F.max(
-            F.struct(F.col(ts).alias("_ts"), F.col(seq).alias("_seq"), *[F.col(c).alias(c) for c in columns])
-        ).alias("_last")
+    b = _numbered(df, key, ts, seq, columns)
+    inner = b.where(F.col("_rn") > 1).select(
+        *df.columns, *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in columns]
     )
-    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV)
-    carried = last.select(*BUCKET_KEYS, F.lag("_last").over(per_key).alias("_carry"))
-    joined = b.join(carried, BUCKET_KEYS, "left")
-    first = F.col("_rn") == 1
-    out = joined.select(
-        *df.columns,
-        *[
-            F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
-            for c in columns
-        ],
+    # First and last rows of every bucket (at most two rows per bucket and
+    # key): ordered per key, each bucket's first row follows the previous
+    # bucket's last row.
+    ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
+    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, "_rn")
+    firsts = (
+        ends.select("*", *[F.lag(c).over(per_key).alias(f"prev_{c}") for c in columns])
+        .where(F.col("_rn") == 1)
+        .select(*df.columns, *[f"prev_{c}" for c in columns])
     )
-    return out
+    return inner.unionByName(firsts)
 
 
 def timeline_positions(
@@ -95,10 +103,8 @@ def timeline_positions(
     totals (one row per block) give each block's offset and a window per
     block gives offsets inside it, so no step sees all keys in one task.
     """
-    b = _with_buckets(df, key, ts, seq)
-    w = _bucket_window(ts, seq)
-    b = b.withColumn("_rn", F.row_number().over(w))
-    counts = b.groupBy(*BUCKET_KEYS).agg(F.max("_rn").alias("_cnt"))
+    b = _numbered(df, key, ts, seq, [])
+    counts = b.where(F.col("_rn") == F.col("_cnt")).select(*BUCKET_KEYS, "_cnt")
     before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 
@@ -130,7 +136,3 @@ def timeline_positions(
         (F.col("_boff") + F.col("_rn")).cast("long").alias("customer_pos"),
     )
 
-
-def null_unless(cond: Column, value: Column) -> Column:
-    """``value`` where ``cond`` holds, else null."""
-    return F.when(cond, value)

@@ -18,8 +18,14 @@ from ledgerlens.functions.requests import CUSTOMER_REQUEST, validate
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
 from ledgerlens.sources.store import overwrite_partitions, table_location
-from ledgerlens.sources.tables import read_scoring_log, read_weights, table_path
-from ledgerlens.streaming.sources import instant_to_ntz, ntz_to_instant, read_if_exists, stream_table
+from ledgerlens.sources.tables import read_weights, table_path
+from ledgerlens.streaming.sources import (
+    instant_to_ntz,
+    ntz_to_instant,
+    read_if_exists,
+    read_table_files,
+    stream_table,
+)
 
 DEFAULT_VERSION = "risk-2024.11"
 
@@ -133,7 +139,7 @@ def scoring_metrics_stream(
     _run_available(query)
     closed = read_if_exists(spark, f"{base}/closed", METRICS_SCHEMA)
     last_end = closed.agg(F.max("window_end")).first()[0]
-    tail = read_scoring_log(spark, data_dir)
+    tail = read_table_files(spark, data_dir, "scoring_log")
     if last_end is not None:
         tail = tail.where(F.col("requested_at") >= F.lit(last_end))
     tail_lines = tail.dropDuplicates(["log_id"]).select(

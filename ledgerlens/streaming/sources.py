@@ -17,12 +17,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     they appear; each micro-batch takes at most ``files_per_batch`` new
     files when given.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", table_glob(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def table_glob(name: str) -> str:
+    """File-name pattern of the files that make up table ``name``."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
+def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of every file of table ``name`` in ``folder`` (as streamed)."""
+    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", table_glob(name)).parquet(folder)
+
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
