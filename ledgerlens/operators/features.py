@@ -3,9 +3,10 @@
 All customer features come from one ``groupBy("customer_id")`` whose
 aggregates (counts, exact cent sums, keyword maxima) are all mergeable, so
 Spark pre-aggregates on the map side and a customer with a huge share of the
-rows costs no more shuffle than any other.  Only the optional joined text
-(``all_desc``) has to gather all of a customer's descriptions in one task;
-it is therefore off unless asked for.
+rows costs no more shuffle than any other.  The optional joined text
+(``all_desc``) is one string per customer by definition; it is built in two
+levels so that ordering and joining are spread over chunks of rows, and it
+is off unless asked for.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import (
     amount_value,
     credit_cents,
@@ -97,6 +99,18 @@ def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()
     return out.withColumn("net_cashflow", F.col("total_credit") - F.col("total_debit"))
 
 
+# Rows are grouped into chunks of this many consecutive ingest_seq values
+# when joining a customer's descriptions (see :func:`customer_features`).
+TEXT_CHUNK = 1 << 18
+
+SUM_COLUMNS = ["txn_count", "debit_cents", "credit_cents", "amount_cents", "amount_n", "abs_cents"]
+
+
+def merge_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
+    """Aggregates that combine partial sums and flag maxima."""
+    return [F.sum(c).alias(c) for c in SUM_COLUMNS] + [F.max(f"kw_{w}").alias(f"kw_{w}") for w in keywords]
+
+
 def customer_features(
     tx: DataFrame,
     keywords=DEFAULT_KEYWORDS,
@@ -111,20 +125,25 @@ def customer_features(
     means of non-null amounts (NaN counts as missing); ``kw_<word>`` is 1 when
     some transaction's cleaned description holds the word.  With
     ``include_text`` the cleaned descriptions are also joined with single
-    spaces in ``order_col`` order as ``all_desc``.
+    spaces in ``order_col`` order as ``all_desc``: first per customer and
+    chunk of consecutive ``order_col`` values (so a busy customer's rows are
+    ordered and joined by many tasks), then the chunk texts in chunk order.
     """
     rows = tx.where(F.col("customer_id").isNotNull()).withColumn(
         "clean_desc", clean_text(F.col("description"))
     )
     aggs = partial_aggregates(keywords)
-    extra: tuple = ()
-    if include_text:
-        aggs.append(
-            F.expr(f"listagg(clean_desc, ' ') WITHIN GROUP (ORDER BY {order_col})").alias("all_desc")
-        )
-        extra = (F.col("all_desc"),)
-    agg = rows.groupBy("customer_id").agg(*aggs)
-    return finish_features(agg, keywords, extra)
+    if not include_text:
+        return finish_features(rows.groupBy("customer_id").agg(*aggs), keywords)
+    chunk = F.floor(F.col(order_col) / TEXT_CHUNK).alias("_chunk")
+    per_chunk = rows.groupBy("customer_id", chunk).agg(
+        *aggs, F.expr(f"listagg(clean_desc, ' ') WITHIN GROUP (ORDER BY {order_col})").alias("_text")
+    )
+    agg = per_chunk.groupBy("customer_id").agg(
+        *merge_aggregates(keywords),
+        F.expr("listagg(_text, ' ') WITHIN GROUP (ORDER BY _chunk)").alias("all_desc"),
+    )
+    return finish_features(agg, keywords, (F.col("all_desc"),))
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -184,12 +203,8 @@ def keyword_hits(tx: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     Only (customer, keyword) pairs with at least one hit are returned.
     """
     cleaned = clean_text(F.col("description"))
-    hits = F.array(
-        *[F.when(contains_word(cleaned, w), F.lit(w)) for w in keywords]
-    )
-    rows = tx.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", F.explode(F.array_compact(hits)).alias("keyword")
-    )
+    hits = labels_where([(contains_word(cleaned, w), F.lit(w)) for w in keywords])
+    rows = tx.where(F.col("customer_id").isNotNull()).select("customer_id", F.explode(hits).alias("keyword"))
     return rows.groupBy("customer_id", "keyword").agg(F.count(F.lit(1)).alias("hit_rows"))
 
 

@@ -1,0 +1,31 @@
+"""Joins against a small key set, broadcast only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def key_set(keys_df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct keys, marked for broadcast when their count is at most ``max_rows``.
+
+    The count is taken first, so a broadcast never carries more than
+    ``max_rows`` rows; larger key sets fall back to a shuffled join.
+    """
+    distinct = keys_df.distinct()
+    if distinct.count() <= max_rows:
+        return F.broadcast(distinct)
+    return distinct
+
+
+def keep_matching(big: DataFrame, keys_df: DataFrame, on: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` values occur in ``keys_df``."""
+    return big.join(key_set(keys_df.select(*on), max_rows), on, "left_semi")
+
+
+def drop_matching(big: DataFrame, keys_df: DataFrame, on: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` values do not occur in ``keys_df``."""
+    return big.join(key_set(keys_df.select(*on), max_rows), on, "left_anti")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import labels_where
+from ledgerlens.operators.joins import keep_matching
+
 COMPARED_COLUMNS = ["customer_id", "txn_timestamp", "amount", "txn_type", "description"]
 
 
@@ -19,8 +22,7 @@ def reconcile_feed(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     small nightly feed does not shuffle the whole ledger.
     """
     rows = feed.where(F.col("transaction_id").isNotNull())
-    ids = rows.select("transaction_id").distinct()
-    hits = ledger.join(ids, "transaction_id", "left_semi").select(
+    hits = keep_matching(ledger, rows, ["transaction_id"]).select(
         "transaction_id", "ingest_seq", *[F.col(c).alias(f"l_{c}") for c in COMPARED_COLUMNS]
     )
     j = rows.select("file_name", "line_no", "transaction_id", *COMPARED_COLUMNS).join(
@@ -39,9 +41,7 @@ def reconcile_feed(feed: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("any_equal"), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    differing = F.array_compact(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col("first")[c]), F.lit(c)) for c in sorted(COMPARED_COLUMNS)])
-    )
+    differing = labels_where([(~F.col(c).eqNullSafe(F.col("first")[c]), F.lit(c)) for c in sorted(COMPARED_COLUMNS)])
     return per_row.select(
         "file_name",
         "line_no",

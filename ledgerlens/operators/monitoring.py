@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import count_at_or_below, count_below
 from ledgerlens.operators.quantiles import grouped_quantiles
 
 MONITORED_INPUTS = ["num_transactions", "total_debit", "total_credit", "avg_amount"]
@@ -98,10 +99,10 @@ def fixed_histogram(values: DataFrame, edges: list[float]) -> DataFrame:
     returned, empty ones with 0.
     """
     spark = values.sparkSession
-    inner = F.array(*[F.lit(float(e)) for e in edges[1:-1]])
+    inner = [F.lit(float(e)) for e in edges[1:-1]]
     counts = (
         values.where(F.col("v").isNotNull())
-        .select(F.size(F.filter(inner, lambda e: e <= F.col("v"))).alias("bin"))
+        .select(count_at_or_below(inner, F.col("v")).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -140,12 +141,15 @@ def population_stability(
         "feature", "v", _period(F.col("ts"), baseline, current).alias("period")
     ).where(F.col("period").isNotNull() & F.col("v").isNotNull())
     probs = {f"e{k}": k / bins for k in range(1, bins)}
-    edges = grouped_quantiles(periods.where(F.col("period") == "baseline"), ["feature"], "v", probs).select(
+    # Few groups (one per monitored feature), each possibly large: split
+    # every feature's values into blocks so no task holds a whole feature.
+    baseline_values = periods.where(F.col("period") == "baseline")
+    edges = grouped_quantiles(baseline_values, ["feature"], "v", probs, n_blocks=16).select(
         "feature", F.array(*[F.col(f"e{k}") for k in range(1, bins)]).alias("edges")
     )
     # One row per monitored feature: a fixed, small table.
     binned = periods.join(F.broadcast(edges), "feature").select(
-        "feature", "period", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("bin")
+        "feature", "period", count_below([F.col("edges")[i] for i in range(bins - 1)], F.col("v")).alias("bin")
     )
     counts = binned.groupBy("feature", "period").agg(
         F.count(F.lit(1)).alias("n"),

@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import cents_to_money
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text
-from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, partial_aggregates
+from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, merge_aggregates, partial_aggregates
 
-CENT_COLUMNS = ["debit_cents", "credit_cents", "amount_cents", "abs_cents"]
-COUNT_COLUMNS = ["txn_count", "amount_n"]
 
 
 def kw_columns(keywords=DEFAULT_KEYWORDS) -> list[str]:
@@ -43,10 +42,7 @@ def daily_partials(tx: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
 
 def merge_partials(parts: DataFrame, keys: list[str], keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Sum counts and cents and take flag maxima per ``keys``."""
-    return parts.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in COUNT_COLUMNS + CENT_COLUMNS],
-        *[F.max(c).alias(c) for c in kw_columns(keywords)],
-    )
+    return parts.groupBy(*keys).agg(*merge_aggregates(keywords))
 
 
 def features_from_partials(parts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
@@ -91,8 +87,8 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, columns: list[str], r
         else:
             differ = ~a.eqNullSafe(b)
         diffs.append(
-            F.when(differ, F.struct(F.lit(c).alias("column_name"), a.cast("string").alias("left_value"),
-                                    b.cast("string").alias("right_value")))
+            (differ, F.struct(F.lit(c).alias("column_name"), a.cast("string").alias("left_value"),
+                              b.cast("string").alias("right_value")))
         )
     both = F.col("_in_l").isNotNull() & F.col("_in_r").isNotNull()
     row_diff = F.struct(
@@ -100,5 +96,6 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, columns: list[str], r
         F.when(F.col("_in_l").isNotNull(), F.lit("present")).alias("left_value"),
         F.when(F.col("_in_r").isNotNull(), F.lit("present")).alias("right_value"),
     )
-    cells = F.when(both, F.array_compact(F.array(*diffs))).otherwise(F.array(row_diff))
+    cell_type = "struct<column_name:string,left_value:string,right_value:string>"
+    cells = F.when(both, labels_where(diffs, cell_type)).otherwise(F.array(row_diff))
     return j.select(key, F.explode(cells).alias("d")).select(key, "d.column_name", "d.left_value", "d.right_value")

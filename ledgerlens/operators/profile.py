@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.arrays import count_at_or_below
 from ledgerlens.functions.money import amount_value
 from ledgerlens.functions.text import clean_text, tokens
 
@@ -34,8 +35,8 @@ def equal_width_histogram(values: DataFrame, bins: int = 20, lo=None, hi=None) -
         lo, hi = lo - 0.5, hi + 0.5
     lo_c, hi_c = F.lit(float(lo)), F.lit(float(hi))
     w = (hi_c - lo_c) / F.lit(float(bins))
-    edges = F.array(*[lo_c + F.lit(float(i)) * w for i in range(1, bins)])
-    binned = v.select(F.size(F.filter(edges, lambda e: e <= F.col("v"))).alias("bin"))
+    edges = [lo_c + F.lit(float(i)) * w for i in range(1, bins)]
+    binned = v.select(count_at_or_below(edges, F.col("v")).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     last = F.col("bin") == bins - 1
     frame = frame.select(
@@ -63,20 +64,52 @@ def word_counts(tx: DataFrame) -> DataFrame:
     return ledger_tokens(tx).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+# Rows fetched beyond the top k to find words tied with the k-th.
+TIE_SLACK = 1000
+
+
 def top_words(tx: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent words; ties go to the word seen first.
 
-    First sighting is the smallest (ingest_seq, position) -- a mergeable
-    minimum kept next to the count, so ties need no second pass.  The top-k
-    itself is a ``TakeOrderedAndProject``: each task keeps k rows.
+    "Seen first" orders occurrences by ingest_seq, then position within the
+    description.  Counting keeps only the count and the first ingest_seq per
+    word (a hash aggregate over all words); positions are looked up only for
+    the few candidate words -- the top k plus any words tied with the k-th on
+    both count and first row, which all come from one description -- by
+    re-reading just those rows (the ingest_seq filter reaches the scan).
     """
+    spark = tx.sparkSession
     counts = ledger_tokens(tx).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("ingest_seq", "pos")).alias("first_seen"),
+        F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("first_seq")
+    )
+    order = [F.desc("n"), F.asc("first_seq"), F.asc("word")]
+    head = counts.orderBy(*order).limit(k + TIE_SLACK).collect()
+    schema = "rank int, word string, n bigint"
+    if not head:
+        return spark.createDataFrame([], schema)
+    best = head[:k]
+    last = best[-1]
+
+    def tied(r) -> bool:
+        return r["n"] == last["n"] and r["first_seq"] == last["first_seq"]
+
+    # Words tied with the k-th on count and first row share one description.
+    ties = [r for r in head[k:] if tied(r)]
+    if len(head) == k + TIE_SLACK and tied(head[-1]):
+        ties = counts.where((F.col("n") == last["n"]) & (F.col("first_seq") == last["first_seq"])).collect()
+    candidates = {r["word"]: (r["n"], r["first_seq"]) for r in list(best) + ties}
+    seqs = sorted({seq for _, seq in candidates.values()})
+    firsts = (
+        ledger_tokens(tx.where(F.col("ingest_seq").isin(seqs)))
+        .where(F.col("word").isin(list(candidates)))
+        .groupBy("word", "ingest_seq")
+        .agg(F.min("pos").alias("pos"))
+        .collect()
     )
-    best = counts.orderBy(F.desc("n"), F.asc("first_seen")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("first_seen"))).cast("int")
-    return best.select(rank.alias("rank"), "word", "n")
+    first_pos = {(r["word"], r["ingest_seq"]): r["pos"] for r in firsts}
+    ranked = sorted(candidates.items(), key=lambda kv: (-kv[1][0], kv[1][1], first_pos[(kv[0], kv[1][1])]))
+    rows = [(i + 1, word, n) for i, (word, (n, _)) in enumerate(ranked[:k])]
+    return spark.createDataFrame(rows, schema)
 
 
 def _heavy_hitters(capacity: int):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import amount_value, seconds_between
 from ledgerlens.functions.text import clean_text
 from ledgerlens.operators.ordering import previous_values, timeline_positions
@@ -18,25 +19,32 @@ from ledgerlens.operators.quantiles import exact_quantiles
 CONTENT_COLUMNS = ["customer_id", "txn_timestamp", "amount", "txn_type", "description"]
 
 
-def null_counts(tx: DataFrame) -> DataFrame:
-    """Missing values per column plus the cleaned description (never null).
-
-    NaN amounts count as missing; empty strings and tokens such as 'N/A' are
-    values.  One aggregate pass, then the one wide row is unpivoted.
-    """
+def _null_count_aggregates(tx: DataFrame) -> list:
     aggs = []
+    types = dict(tx.dtypes)
     for c in tx.columns:
         missing = F.col(c).isNull()
-        if dict(tx.dtypes)[c] in ("double", "float"):
+        if types[c] in ("double", "float"):
             missing = missing | F.isnan(F.col(c))
         aggs.append(F.count_if(missing).alias(c))
     aggs.append(F.count_if(clean_text(F.col("description")).isNull()).alias("clean_desc"))
-    wide = tx.agg(*aggs)
-    names = tx.columns + ["clean_desc"]
+    return aggs
+
+
+def _unpivot_counts(wide: DataFrame, names: list[str]) -> DataFrame:
     stack = ", ".join(f"'{c}', `{c}`" for c in names)
     return wide.selectExpr(f"stack({len(names)}, {stack}) as (column_name, null_count)")
 
 
+def null_counts(tx: DataFrame) -> DataFrame:
+    """Missing values per column plus the cleaned description (never null).
+
+    NaN amounts count as missing; empty strings and tokens such as 'N/A' are
+    values.  One aggregate pass, then the one wide row is unpivoted.
+    """
+    return _unpivot_counts(tx.agg(*_null_count_aggregates(tx)), tx.columns + ["clean_desc"])
+
+
 def duplicate_id_count(tx: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Rows beyond the first per ID; null IDs count as one value."""
     return tx.agg(
@@ -115,8 +123,10 @@ def outside_fences(amount, lower: float | None, upper: float | None):
     """Predicate: amount strictly outside the fences (false for null/NaN)."""
     if lower is None or upper is None:
         return F.lit(False)
-    v = amount_value(amount)
-    return F.coalesce((v < F.lit(lower)) | (v > F.lit(upper)), F.lit(False))
+    # A plain range test first, so the Parquet reader can skip row groups;
+    # NaN (which Spark orders above every number) is excluded separately.
+    outside = (amount < F.lit(lower)) | (amount > F.lit(upper))
+    return F.coalesce(outside & ~F.isnan(amount), F.lit(False))
 
 
 def amount_outliers(tx: DataFrame, column: str = "amount", k: float = 1.5) -> DataFrame:
@@ -126,7 +136,10 @@ def amount_outliers(tx: DataFrame, column: str = "amount", k: float = 1.5) -> Da
     filter is pushed into the Parquet scan.
     """
     lower, upper = fences(tx, column, k)
-    return tx.where(outside_fences(F.col(column), lower, upper))
+    if lower is None or upper is None:
+        return tx.where(F.lit(False))
+    amount = F.col(column)
+    return tx.where(((amount < F.lit(lower)) | (amount > F.lit(upper))) & ~F.isnan(amount))
 
 
 def with_previous(tx: DataFrame) -> DataFrame:
@@ -216,17 +229,20 @@ def quality_report(tx: DataFrame, seconds: float = 30, k: float = 1.5) -> DataFr
     """
     bounds = iqr_bounds(tx, "amount", k).first()
     lower, upper = (bounds["lower"], bounds["upper"]) if bounds else (None, None)
-    nulls = null_counts(tx).select(
+    # Null counts, row count and outlier count share one aggregate pass.
+    wide = tx.agg(
+        *_null_count_aggregates(tx),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(outside_fences(F.col("amount"), lower, upper)).alias("_outliers"),
+    )
+    names = tx.columns + ["clean_desc"]
+    nulls = _unpivot_counts(wide, names).select(
         F.lit("null_count").alias("check"),
         F.col("column_name").alias("subject"),
         F.col("null_count").cast("double").alias("value"),
     )
-    one_pass = tx.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(outside_fences(F.col("amount"), lower, upper)).alias("outliers"),
-    )
-    simple = one_pass.selectExpr(
-        f"stack(3, 'outliers', 'amount', double(outliers), 'shape', 'rows', double(rows), "
+    simple = wide.selectExpr(
+        f"stack(3, 'outliers', 'amount', double(_outliers), 'shape', 'rows', double(_rows), "
         f"'shape', 'columns', double({len(tx.columns) + 1})) as (check, subject, value)"
     )
     dups = duplicate_id_count(tx).select(
@@ -268,14 +284,14 @@ def quarantine_suspect_rows(tx: DataFrame, seconds: float = 30, k: float = 1.5)
         "amount",
         F.coalesce(near_duplicate_flag(seconds), F.lit(False)).alias("near"),
     ).join(firsts, "transaction_id", "left")
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("near"), F.lit("near_duplicate")),
-            F.when(amount_value(F.col("amount")).isNull(), F.lit("null_amount")),
-            F.when(F.col("transaction_id").isNull() | F.col("customer_id").isNull(), F.lit("null_key")),
-            F.when(outside_fences(F.col("amount"), lower, upper), F.lit("outlier")),
-            F.when(F.col("ingest_seq") > F.col("first_seq"), F.lit("repeated_id")),
-        )
+    reasons = labels_where(
+        [
+            (F.col("near"), F.lit("near_duplicate")),
+            (amount_value(F.col("amount")).isNull(), F.lit("null_amount")),
+            (F.col("transaction_id").isNull() | F.col("customer_id").isNull(), F.lit("null_key")),
+            (outside_fences(F.col("amount"), lower, upper), F.lit("outlier")),
+            (F.coalesce(F.col("ingest_seq") > F.col("first_seq"), F.lit(False)), F.lit("repeated_id")),
+        ]
     )
     out = flagged.select("ingest_seq", "transaction_id", "customer_id", reasons.alias("reasons"))
     return out.where(F.size("reasons") > 0)

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.arrays import count_at_or_below
+
 DEFAULT_BLOCKS = 64
 
 
@@ -38,9 +40,8 @@ def rank_table(values: DataFrame, n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     total count ``n`` on every row.
     """
     edges = _block_edges(values, n_blocks)
-    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("k"))
-    counts = counts.withColumn("_blk", F.size(F.filter(edge_arr, lambda e: e <= F.col("v"))))
+    counts = counts.withColumn("_blk", count_at_or_below([F.lit(e) for e in edges], F.col("v")))
     totals = counts.groupBy("_blk").agg(F.sum("k").alias("_btot"))
     # At most len(edges) + 1 rows: one per block.
     offsets = totals.select(
@@ -94,28 +95,56 @@ def exact_quantiles(values: DataFrame, probs: dict[str, float], n_blocks: int =
     )
 
 
-def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def grouped_quantiles(
+    df: DataFrame, keys: list[str], value: str, probs: dict[str, float], n_blocks: int = 1
+) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     Rows are first reduced to (group, distinct value, copies) with a
-    map-side combined aggregate; running counts per group then give each
-    value's rank range, and one more aggregate per group picks the values at
-    ranks floor(h) and floor(h)+1.  A task holds one group's distinct values,
-    never its raw rows.
+    map-side combined aggregate; running counts then give each value's rank
+    range, and one more aggregate per group picks the values at ranks
+    floor(h) and floor(h)+1.  With ``n_blocks`` > 1 each group is further
+    split at its approximate quantiles (one row of edges per group, so use it
+    when groups are few), and block offsets come from block totals; a task
+    then holds one block of one group, never a whole large group.
     """
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("v"))
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    running = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
+    if n_blocks > 1:
+        split = [i / n_blocks for i in range(1, n_blocks)]
+        edges = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+            F.percentile_approx(F.col(value), split, 10000).alias("_edges")
+        )
+        # One row per group; callers use blocks only when groups are few.
+        counts = counts.join(F.broadcast(edges), keys).select(
+            *keys, "v", "k",
+            count_at_or_below([F.col("_edges")[i] for i in range(n_blocks - 1)], F.col("v")).alias("_blk"),
+        )
+    else:
+        counts = counts.withColumn("_blk", F.lit(0))
+    totals = counts.groupBy(*keys, "_blk").agg(F.sum("k").alias("_btot"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
         *keys,
-        "v",
-        "k",
-        F.sum("k").over(running).alias("end"),
-        F.sum("k").over(Window.partitionBy(*keys)).alias("n"),
-    ).withColumn("start", F.col("end") - F.col("k"))
+        "_blk",
+        F.coalesce(F.sum("_btot").over(before), F.lit(0)).alias("_boff"),
+        F.sum("_btot").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    running = Window.partitionBy(*keys, "_blk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        counts.select(*keys, "_blk", "v", "k", F.sum("k").over(running).alias("_cum"))
+        .join(offsets, [*keys, "_blk"])
+        .select(
+            *keys,
+            "v",
+            "n",
+            (F.col("_boff") + F.col("_cum") - F.col("k")).alias("start"),
+            (F.col("_boff") + F.col("_cum")).alias("end"),
+        )
+    )
     aggs = [F.max("n").alias("n")]
     for name, p in probs.items():
         h = (F.col("n") - 1).cast("double") * F.lit(float(p))
@@ -150,11 +179,10 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], n_blocks:
     """
     vals = df.select(F.col(order_col).alias("v")).where(F.col("v").isNotNull())
     edges = _block_edges(vals, n_blocks)
-    edge_arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
     sums = df.where(F.col(order_col).isNotNull()).groupBy(F.col(order_col).alias("v")).agg(
         *[F.sum(c).alias(c) for c in sum_cols]
     )
-    sums = sums.withColumn("_blk", F.size(F.filter(edge_arr, lambda e: e <= F.col("v"))))
+    sums = sums.withColumn("_blk", count_at_or_below([F.lit(e) for e in edges], F.col("v")))
     totals = sums.groupBy("_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before_block = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per block (at most n_blocks rows).

@@ -29,7 +29,7 @@ def labelled_rows(training_set: DataFrame) -> DataFrame:
     return training_set.where(F.col(LABEL).isNotNull())
 
 
-def fit_pipeline(rows: DataFrame, inputs=TRAINING_INPUTS, reg: float = 1e-4, max_iter: int = 200) -> PipelineModel:
+def fit_model(rows: DataFrame, inputs=TRAINING_INPUTS, reg: float = 1e-4, max_iter: int = 200) -> PipelineModel:
     """Imputer (means) -> assembler -> logistic regression, fitted on ``rows``."""
     cast = rows.select(*[F.col(c).cast("double").alias(c) for c in inputs], F.col(LABEL).cast("double").alias("label"))
     imputed = [f"{c}__in" for c in inputs]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as fe
+from ledgerlens.operators.joins import drop_matching, keep_matching
 from ledgerlens.operators import ledger_merge as lm
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
@@ -274,16 +275,16 @@ def upsert_feed(spark: SparkSession, data_dir: str, feed: DataFrame) -> tuple[Da
     )
     ids = incoming.where(F.col("transaction_id").isNotNull()).select("transaction_id")
     lines = incoming.select("file_name", "line_no")
-    replaced = stored.join(ids, "transaction_id", "left_semi").unionByName(
-        stored.join(lines, ["file_name", "line_no"], "left_semi")
+    replaced = keep_matching(stored, ids, ["transaction_id"]).unionByName(
+        keep_matching(stored, lines, ["file_name", "line_no"])
     )
     touched = _distinct_dates(replaced.select("txn_date").unionByName(incoming.select("txn_date")))
     if not touched:
         return spark.read.parquet(path), incoming
-    kept = (
-        stored.where(_dates_filter(F.col("txn_date"), touched))
-        .join(ids, "transaction_id", "left_anti")
-        .join(lines, ["file_name", "line_no"], "left_anti")
+    kept = drop_matching(
+        drop_matching(stored.where(_dates_filter(F.col("txn_date"), touched)), ids, ["transaction_id"]),
+        lines,
+        ["file_name", "line_no"],
     )
     new_days = cut_lineage(kept.unionByName(incoming))
     overwrite_partitions(new_days, path, ["txn_date"])
@@ -354,7 +355,7 @@ def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         overwrite_partitions(cut_lineage(merged), path, ["txn_date"])
     updated = spark.read.parquet(path)
     affected = late_parts.select("customer_id").distinct()
-    feats = pt.features_from_partials(updated.join(affected, "customer_id", "left_semi"))
+    feats = pt.features_from_partials(keep_matching(updated, affected, ["customer_id"]))
     return feats.select(*_LATE_COLUMNS)
 
 
@@ -392,7 +393,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, file_name: str | None =
     feed = fd.accepted_rows(fd.parse_feed_lines(lines.where(F.col("file_name") == file_name)))
     stored, _ = upsert_feed(spark, data_dir, feed)
     affected = feed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    rows = stored.join(affected, "customer_id", "left_semi")
+    rows = keep_matching(stored, affected, ["customer_id"])
     feats = fe.features_without_text(rows)
     source = _ledger_source(data_dir)
     feats = write_parquet(feats, table_location(spark, "refreshed_features", source, file_name or ""))

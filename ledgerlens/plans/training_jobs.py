@@ -29,7 +29,7 @@ def train_model(spark: SparkSession, data_dir: str, version: str = "risk-retrain
     fitted pipeline, imputation means included, is saved next to it.
     """
     rows = tr.labelled_rows(_labelled_features(spark, data_dir))
-    model = tr.fit_pipeline(rows)
+    model = tr.fit_model(rows)
     weights = tr.weights_table(spark, model, version)
     source = table_path(data_dir, "bank_transactions")
     base = table_location(spark, "trained_models", source)

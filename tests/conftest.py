@@ -30,6 +30,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -183,3 +183,20 @@ def test_clean_text_rules(spark):
     assert got == ["i stanbul caf", "n a", "", "a b c", "d wiat", "shop"]
     twice = df.select(clean_text(clean_text(F.col("d")))).collect()
     assert [r[0] for r in twice] == got
+
+
+def test_top_words_ties_resolved_by_position(spark, monkeypatch):
+    from ledgerlens.operators import profile as profile_module
+
+    rows = [
+        (1, "W1", "P", T(2025, 1, 1), -1.0, "debit", "zeta yak xray wolf vole"),
+        (2, "W2", "P", T(2025, 1, 2), -1.0, "debit", "vole wolf xray yak zeta"),
+        (3, "W3", "P", T(2025, 1, 3), -1.0, "debit", "alpha"),
+    ]
+    tx = ledger(spark, rows)
+    expected = [("zeta", 2), ("yak", 2), ("xray", 2)]
+    got = [(r["word"], r["n"]) for r in pr.top_words(tx, k=3).orderBy("rank").collect()]
+    assert got == expected
+    monkeypatch.setattr(profile_module, "TIE_SLACK", 1)
+    got = [(r["word"], r["n"]) for r in pr.top_words(tx, k=3).orderBy("rank").collect()]
+    assert got == expected

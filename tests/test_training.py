@@ -36,7 +36,7 @@ def _planted(spark, customers: int = 400):
 def test_training_learns_planted_signal_and_weights_match_mllib(spark):
     tx, labels = _planted(spark)
     rows = tr.labelled_rows(fe.attach_labels(fe.features_without_text(tx), labels))
-    model = tr.fit_pipeline(rows)
+    model = tr.fit_model(rows)
     weights = tr.weights_table(spark, model, "planted")
     assert [r["feature"] for r in weights.orderBy("position").collect()] == ["intercept"] + tr.TRAINING_INPUTS
     linear = sc.load_model(
