@@ -84,11 +84,24 @@ TO_PARQUET_BY_DATE_SQL = "SELECT *, CAST(txn_timestamp AS DATE) AS txn_date FROM
 
 
 def _build_daily_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    parts = pt.daily_partials(read_ledger(spark, data_dir))
+    """(Re)build the daily store from the ledger; every partial is tagged 'ledger'."""
+    parts = pt.daily_partials(read_ledger(spark, data_dir)).withColumn("source", F.lit("ledger"))
     path = table_location(spark, "daily_partials", _ledger_source(data_dir))
     return write_parquet(parts, path, partition_by=["txn_date"]), path
 
 
+def _daily_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The stored daily partials, built from the ledger on first use."""
+    path = table_location(spark, "daily_partials", _ledger_source(data_dir))
+    try:
+        stored = spark.read.parquet(path)
+        if "source" in stored.columns:
+            return stored, path
+    except AnalysisException:
+        pass
+    return _build_daily_store(spark, data_dir)
+
+
 def daily_customer_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-customer, per-day store; return its published columns."""
     store, _ = _build_daily_store(spark, data_dir)
@@ -341,20 +354,24 @@ def late_feed_rows(feed: DataFrame, grace_days: int = 1) -> DataFrame:
 def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add late feed rows to their own days of the store; refresh affected customers.
 
-    The store is rebuilt from the ledger, then only the days the late rows
-    belong to are rewritten (old partials plus late partials, merged).
-    Features are recomputed only for customers with late rows.
+    Late partials are tagged with their feed file.  Only the days the late
+    rows belong to are rewritten: their stored partials, minus any earlier
+    partials from the same feed files, plus the new ones -- so applying the
+    same feed again changes nothing.  Features are recomputed only for
+    customers with late rows, from the store (no ledger rescan).
     """
-    store, path = _build_daily_store(spark, data_dir)
+    store, path = _daily_store(spark, data_dir)
     late = late_feed_rows(fd.accepted_rows(parsed_feed(spark, data_dir)))
-    late_parts = pt.daily_partials(late)
+    late_parts = pt.partials(late, [F.to_date("txn_timestamp").alias("txn_date"), F.col("file_name").alias("source")])
     touched = _distinct_dates(late_parts)
     if touched:
-        old = store.where(_dates_filter(F.col("txn_date"), touched))
-        merged = pt.merge_partials(old.unionByName(late_parts), ["customer_id", "txn_date"])
-        overwrite_partitions(cut_lineage(merged), path, ["txn_date"])
+        kept = drop_matching(
+            store.where(_dates_filter(F.col("txn_date"), touched)), late_parts.select("source"), ["source"]
+        )
+        new_days = cut_lineage(kept.unionByName(late_parts.select(*store.columns)))
+        overwrite_partitions(new_days, path, ["txn_date"])
     updated = spark.read.parquet(path)
-    affected = late_parts.select("customer_id").distinct()
+    affected = late_parts.select("customer_id")
     feats = pt.features_from_partials(keep_matching(updated, affected, ["customer_id"]))
     return feats.select(*_LATE_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Headed CSV export that round-trips exactly.
+"""Headed CSV input and an export that round-trips exactly.
 
 Options chosen so that a read-back gives the same rows: double quotes
 around values holding a comma, quote or line break, quotes doubled inside,
@@ -10,6 +10,7 @@ form that parses back to the same value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -53,3 +54,78 @@ def write_sorted_csv(df: DataFrame, path: str, order_by: list[str]) -> DataFrame
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a CSV folder written by :func:`write_sorted_csv`."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+# Text read as missing in delimited input: the default missing-value tokens
+# of the pandas CSV reader, which the sample extracts were prepared with.
+CSV_NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+_TEXT_READ_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "inferSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
+
+def _read_text_columns(spark, path: str, columns: list[str]):
+    """Headed CSV as text columns selected by name, missing tokens as null."""
+    raw = spark.read.options(**_TEXT_READ_OPTIONS).csv(path)
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return raw.select(
+        *[F.when(F.col(c).isin(*CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in columns]
+    )
+
+
+def read_transactions_csv(spark, path: str, lenient: bool = False):
+    """Transactions from headed CSV files, typed like the ledger table.
+
+    Columns are taken by name; missing-value tokens become null; NaN amounts
+    become null.  ``ingest_seq`` follows the row order of the input (for
+    one file, its line order).  A value that does not parse fails the read,
+    or, with ``lenient``, becomes null.
+    """
+    cols = ["transaction_id", "customer_id", "txn_timestamp", "amount", "txn_type", "description"]
+    text = _read_text_columns(spark, path, cols)
+    cast = (lambda c, t: c.try_cast(t)) if lenient else (lambda c, t: c.cast(t))
+    amount = cast(F.col("amount"), "double")
+    return text.select(
+        F.monotonically_increasing_id().alias("ingest_seq"),
+        "transaction_id",
+        "customer_id",
+        cast(F.col("txn_timestamp"), "timestamp_ntz").alias("txn_timestamp"),
+        F.when(F.isnan(amount), F.lit(None).cast("double")).otherwise(amount).alias("amount"),
+        "txn_type",
+        "description",
+        F.lit(None).cast("timestamp_ntz").alias("ingested_at"),
+    )
+
+
+def read_labels_csv(spark, path: str):
+    """Default labels from headed CSV files."""
+    text = _read_text_columns(spark, path, ["customer_id", "defaulted_within_90d"])
+    return text.select("customer_id", F.col("defaulted_within_90d").cast("int").alias("defaulted_within_90d"))
+
+
+def read_request_lines(spark, path: str):
+    """Scoring requests from text files holding one JSON body per line.
+
+    ``request_id`` follows the input order and ``received_at`` is the
+    modification time of the file the line came from.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_modification_time")
+    return lines.select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("body"),
+    )
