@@ -104,7 +104,9 @@ def timeline_positions(
     block gives offsets inside it, so no step sees all keys in one task.
     """
     b = _numbered(df, key, ts, seq, [])
-    counts = b.where(F.col("_rn") == F.col("_cnt")).select(*BUCKET_KEYS, "_cnt")
+    # Row counts per bucket come from a map-side combined aggregate of the
+    # input, not from the window output, so the big sort runs only once.
+    counts = _with_buckets(df, key, ts, seq).groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 

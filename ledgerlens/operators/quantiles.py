@@ -18,7 +18,7 @@ fixed-size list) pass through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import count_at_or_below
@@ -63,13 +63,39 @@ def rank_table(values: DataFrame, n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, probs: dict[str, float], n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+# Up to this many values, a quantile sorts the values in one task (the
+# count is checked first); beyond it the blocked running counts are used.
+SINGLE_TASK_VALUES = 1_000_000
+
+
+def _interpolate(n: Column, at, p: float) -> Column:
+    """v[floor h] + frac * (v[floor h + 1] - v[floor h]), h = (n-1)p, 0-based ``at``."""
+    h = (n - 1).cast("double") * F.lit(float(p))
+    lo = F.floor(h)
+    hi = F.least(lo + 1, n - 1)
+    return at(lo) + (h - lo) * (at(hi) - at(lo))
+
+
+def exact_quantiles(
+    values: DataFrame, probs: dict[str, float], n_blocks: int = DEFAULT_BLOCKS, single_task_values: int = SINGLE_TASK_VALUES
+) -> DataFrame:
     """One row with a column per entry of ``probs`` (name -> p).
 
     The p-quantile of the sorted values v[0..n-1] is
     v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]), h = (n-1)p.
-    All columns are null when there are no values.
+    All columns are null when there are no values.  After counting the
+    values, at most ``single_task_values`` of them are sorted in one task;
+    more go through :func:`rank_table`'s blocked running counts.
     """
+    n = values.agg(F.count("v").alias("n")).first()["n"]
+    if n <= single_task_values:
+        # The count above bounds this array.
+        arr = values.agg(F.sort_array(F.collect_list("v")).alias("a"), F.count("v").alias("n"))
+
+        def at(i: Column) -> Column:
+            return F.element_at(F.col("a"), (i + 1).cast("int"))
+
+        return arr.select(*[_interpolate(F.col("n"), at, p).alias(name) for name, p in probs.items()])
     ranked = rank_table(values, n_blocks)
     aggs = []
     for name, p in probs.items():
@@ -113,6 +139,11 @@ def grouped_quantiles(
         .groupBy(*keys, F.col(value).alias("v"))
         .agg(F.count(F.lit(1)).alias("k"))
     )
+    if n_blocks > 1:
+        # One row per group (callers ask for blocks only when groups are few).
+        largest = df.where(F.col(value).isNotNull()).groupBy(*keys).count().agg(F.max("count")).first()[0]
+        if largest is None or largest <= SINGLE_TASK_VALUES:
+            n_blocks = 1
     if n_blocks > 1:
         split = [i / n_blocks for i in range(1, n_blocks)]
         edges = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
