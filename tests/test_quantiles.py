@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import quantiles as qt
 from ledgerlens.operators.ordering import timeline_positions
