@@ -13,7 +13,7 @@ whole-table quantile over a very large ledger this module instead:
    interpolates between them.
 
 Every step is a DataFrame aggregate or window; only the block edges (a
-fixed-size list) pass through the driver.
+fixed-size list) pass through the Spark driver.
 """
 
 from __future__ import annotations

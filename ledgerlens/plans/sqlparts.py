@@ -1,11 +1,11 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) used in tests.
+"""Shared fragments of the expected-result SQL (DuckDB dialect) used in tests.
 
-The reference SQL states, independently of the Spark code, what each job
+The expected-result SQL states, independently of the Spark code, what each job
 returns; tests run it with DuckDB over the same Parquet tables.
 """
 
 # Spark lower-cases the dotted capital I to "i" plus a combining dot;
-# DuckDB drops the dot, so the reference SQL spells the Spark rule out.
+# DuckDB drops the dot, so the expected-result SQL spells the Spark rule out.
 _DOTTED_I = "'İ', 'i̇'"
 
 

@@ -24,7 +24,7 @@ def _python_clean(s):
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=30)), min_size=1, max_size=20))
-def test_clean_text_matches_reference_and_is_idempotent(spark, texts):
+def test_clean_text_matches_python_rule_and_is_idempotent(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, d string")
     got = {r["i"]: (r["c"], r["cc"]) for r in df.select("i", clean_text(F.col("d")).alias("c"),
                                                         clean_text(clean_text(F.col("d"))).alias("cc")).collect()}

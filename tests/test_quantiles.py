@@ -10,7 +10,7 @@ from ledgerlens.operators import quantiles as qt
 from ledgerlens.operators.ordering import timeline_positions
 
 
-def _reference(values, p):
+def _brute_force(values, p):
     v = sorted(values)
     h = (len(v) - 1) * p
     lo = int(h // 1)
@@ -32,7 +32,7 @@ def test_exact_quantiles_paths(spark, single_task):
     probs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.999, "f": 1.0}
     row = qt.exact_quantiles(df, probs, n_blocks=8, single_task_values=single_task).first()
     for name, p in probs.items():
-        assert row[name] == pytest.approx(_reference(vals, p), abs=1e-9)
+        assert row[name] == pytest.approx(_brute_force(vals, p), abs=1e-9)
 
 
 def test_grouped_quantiles_blocked_equals_plain(spark, monkeypatch):
@@ -45,7 +45,7 @@ def test_grouped_quantiles_blocked_equals_plain(spark, monkeypatch):
     for g in ("x", "y", "z"):
         vals = [v for gg, v in rows if gg == g]
         for name, p in probs.items():
-            assert blocked[g][name] == pytest.approx(_reference(vals, p), abs=1e-9)
+            assert blocked[g][name] == pytest.approx(_brute_force(vals, p), abs=1e-9)
         assert blocked[g]["n"] == len(vals)
 
 
