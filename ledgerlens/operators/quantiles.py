@@ -93,9 +93,10 @@ def exact_quantiles(
         arr = values.agg(F.sort_array(F.collect_list("v")).alias("a"), F.count("v").alias("n"))
 
         def at(i: Column) -> Column:
-            return F.element_at(F.col("a"), (i + 1).cast("int"))
+            return F.try_element_at(F.col("a"), (i + 1).cast("int"))
 
-        return arr.select(*[_interpolate(F.col("n"), at, p).alias(name) for name, p in probs.items()])
+        some = F.col("n") > 0
+        return arr.select(*[F.when(some, _interpolate(F.col("n"), at, p)).alias(name) for name, p in probs.items()])
     ranked = rank_table(values, n_blocks)
     aggs = []
     for name, p in probs.items():
