@@ -21,20 +21,26 @@ from ledgerlens.sources.store import cut_lineage
 # Rows without a timestamp are chunked by ingest_seq into buckets this wide.
 UNTIMED_CHUNK = 1 << 20
 
+# Default width of a timeline bucket: one calendar day.  Any width gives the
+# same results; a smaller one spreads a very busy customer-day over more
+# tasks at the cost of more bucket edges.
+BUCKET_SECONDS = 86400
+
 _KN, _KV, _BK, _BV = "_key_null", "_key_val", "_bucket_kind", "_bucket_val"
 BUCKET_KEYS = [_KN, _KV, _BK, _BV]
 
 
-def _with_buckets(df: DataFrame, key: str, ts: str, seq: str) -> DataFrame:
+def _with_buckets(df: DataFrame, key: str, ts: str, seq: str, width: int = BUCKET_SECONDS) -> DataFrame:
     """Add a non-null group key and a bucket key monotone in timeline order."""
     untimed = F.col(ts).isNull()
+    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
     return df.select(
         "*",
         F.col(key).isNull().alias(_KN),
         F.coalesce(F.col(key), F.lit("")).alias(_KV),
         untimed.cast("int").alias(_BK),
         F.when(untimed, F.floor(F.col(seq) / UNTIMED_CHUNK))
-        .otherwise(F.unix_date(F.to_date(F.col(ts))).cast("long"))
+        .otherwise(F.floor(seconds / F.lit(width)))
         .alias(_BV),
     )
 
@@ -43,12 +49,12 @@ def _bucket_window(ts: str, seq: str):
     return Window.partitionBy(*BUCKET_KEYS).orderBy(F.col(ts).asc_nulls_last(), F.col(seq))
 
 
-def _numbered(df: DataFrame, key: str, ts: str, seq: str, lagged: list[str]) -> DataFrame:
+def _numbered(df: DataFrame, key: str, ts: str, seq: str, lagged: list[str], width: int) -> DataFrame:
     """Rows with bucket keys, row number, bucket size and in-bucket lags.
 
     All three window functions share one partitioning and sort.
     """
-    b = _with_buckets(df, key, ts, seq)
+    b = _with_buckets(df, key, ts, seq, width)
     w = _bucket_window(ts, seq)
     whole = Window.partitionBy(*BUCKET_KEYS)
     return b.select(
@@ -65,13 +71,14 @@ def previous_values(
     key: str = "customer_id",
     ts: str = "txn_timestamp",
     seq: str = "ingest_seq",
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add ``prev_<c>``: the value of ``c`` on the previous row of the timeline.
 
     The previous row is taken within the same ``key`` (null keys form one
     group of their own); the first row of each group gets nulls.
     """
-    b = _numbered(df, key, ts, seq, columns)
+    b = _numbered(df, key, ts, seq, columns, bucket_seconds)
     inner = b.where(F.col("_rn") > 1).select(
         *df.columns, *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in columns]
     )
@@ -93,6 +100,7 @@ def timeline_positions(
     key: str = "customer_id",
     ts: str = "txn_timestamp",
     seq: str = "ingest_seq",
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add 1-based ``sort_pos`` (global order) and ``customer_pos`` (within key).
 
@@ -103,10 +111,10 @@ def timeline_positions(
     totals (one row per block) give each block's offset and a window per
     block gives offsets inside it, so no step sees all keys in one task.
     """
-    b = _numbered(df, key, ts, seq, [])
+    b = _numbered(df, key, ts, seq, [], bucket_seconds)
     # Row counts per bucket come from a map-side combined aggregate of the
     # input, not from the window output, so the big sort runs only once.
-    counts = _with_buckets(df, key, ts, seq).groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = _with_buckets(df, key, ts, seq, bucket_seconds).groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 

@@ -44,3 +44,11 @@ def test_validation_has_no_python_and_is_compiled(spark, small_dir):
     assert "EvalPython" not in plan
     projects = [line for line in plan.splitlines() if "Project [" in line]
     assert projects and all("*(" in line for line in projects)
+
+
+def test_rolling_window_range_reaches_the_scan(spark, small_dir, capsys):
+    df = fe.rolling_features(read_ledger(spark, small_dir), "2024-11-30")
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(txn_timestamp", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(txn_timestamp", plan)

@@ -77,3 +77,23 @@ def test_timeline_positions_brute_force(spark):
     for pos, r in enumerate(ordered, start=1):
         per[r[1]] = per.get(r[1], 0) + 1
         assert got[r[0]] == (pos, per[r[1]])
+
+
+@pytest.mark.parametrize("width", [1, 3600, 86400 * 7])
+def test_timeline_results_do_not_depend_on_bucket_width(spark, width):
+    import datetime as dt
+
+    from ledgerlens.operators.ordering import previous_values
+
+    rnd = random.Random(9)
+    rows = []
+    for seq in range(1, 300):
+        cust = rnd.choice(["A", "A", "B", None])
+        ts = None if rnd.random() < 0.1 else dt.datetime(2024, 1, 1) + dt.timedelta(seconds=rnd.randint(0, 86400 * 9))
+        rows.append((seq, cust, ts, float(seq % 7)))
+    df = spark.createDataFrame(rows, "ingest_seq long, customer_id string, txn_timestamp timestamp_ntz, amount double")
+    base = sorted(tuple(r) for r in timeline_positions(df).collect())
+    assert sorted(tuple(r) for r in timeline_positions(df, bucket_seconds=width).collect()) == base
+    prev_base = sorted(tuple(r) for r in previous_values(df, ["amount"]).collect())
+    prev = sorted(tuple(r) for r in previous_values(df, ["amount"], bucket_seconds=width).collect())
+    assert prev == prev_base
