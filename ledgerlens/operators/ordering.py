@@ -26,15 +26,30 @@ UNTIMED_CHUNK = 1 << 20
 # tasks at the cost of more bucket edges.
 BUCKET_SECONDS = 86400
 
-_KN, _KV, _BK, _BV = "_key_null", "_key_val", "_bucket_kind", "_bucket_val"
-BUCKET_KEYS = [_KN, _KV, _BK, _BV]
+# A bucket holding more rows than this is split into one sub-bucket per
+# second (or finer ingest_seq chunks when untimed).
+HOT_BUCKET_ROWS = 4_000_000
+# Most hot buckets whose keys are broadcast for the split (checked count).
+MAX_HOT_BUCKETS = 200_000
+UNTIMED_SUB_CHUNK = 1 << 12
+
+_KN, _KV, _BK, _BV, _BS = "_key_null", "_key_val", "_bucket_kind", "_bucket_val", "_bucket_sub"
+BUCKET_KEYS = [_KN, _KV, _BK, _BV, _BS]
 
 
 def _with_buckets(df: DataFrame, key: str, ts: str, seq: str, width: int = BUCKET_SECONDS) -> DataFrame:
-    """Add a non-null group key and a bucket key monotone in timeline order."""
+    """Add a non-null group key and a bucket key monotone in timeline order.
+
+    Buckets are (kind, value, sub): timed rows by ``width`` seconds, untimed
+    rows by chunks of ``ingest_seq``.  Buckets with more than
+    ``HOT_BUCKET_ROWS`` rows -- found with a map-side combined count, their
+    keys collected after a size check and broadcast -- get a sub-bucket per
+    second (per small ``ingest_seq`` chunk when untimed); other buckets have
+    sub-bucket 0.  The order (kind, value, sub) stays the timeline order.
+    """
     untimed = F.col(ts).isNull()
     seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
-    return df.select(
+    base = df.select(
         "*",
         F.col(key).isNull().alias(_KN),
         F.coalesce(F.col(key), F.lit("")).alias(_KV),
@@ -43,18 +58,29 @@ def _with_buckets(df: DataFrame, key: str, ts: str, seq: str, width: int = BUCKE
         .otherwise(F.floor(seconds / F.lit(width)))
         .alias(_BV),
     )
+    coarse = [_KN, _KV, _BK, _BV]
+    hot = base.groupBy(*coarse).count().where(F.col("count") > HOT_BUCKET_ROWS).select(*coarse)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > MAX_HOT_BUCKETS:
+        return base.withColumn(_BS, F.lit(0).cast("long"))
+    # At most MAX_HOT_BUCKETS keys, checked above.
+    flagged = base.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), coarse, "left")
+    sub = F.when(
+        F.col("_hot"),
+        F.when(untimed, F.floor(F.col(seq) / UNTIMED_SUB_CHUNK)).otherwise(seconds.cast("long")),
+    ).otherwise(F.lit(0).cast("long"))
+    return flagged.withColumn(_BS, sub.cast("long")).drop("_hot")
 
 
 def _bucket_window(ts: str, seq: str):
     return Window.partitionBy(*BUCKET_KEYS).orderBy(F.col(ts).asc_nulls_last(), F.col(seq))
 
 
-def _numbered(df: DataFrame, key: str, ts: str, seq: str, lagged: list[str], width: int) -> DataFrame:
-    """Rows with bucket keys, row number, bucket size and in-bucket lags.
+def _numbered(b: DataFrame, ts: str, seq: str, lagged: list[str]) -> DataFrame:
+    """Bucketed rows with row number, bucket size and in-bucket lags.
 
     All three window functions share one partitioning and sort.
     """
-    b = _with_buckets(df, key, ts, seq, width)
     w = _bucket_window(ts, seq)
     whole = Window.partitionBy(*BUCKET_KEYS)
     return b.select(
@@ -78,7 +104,7 @@ def previous_values(
     The previous row is taken within the same ``key`` (null keys form one
     group of their own); the first row of each group gets nulls.
     """
-    b = _numbered(df, key, ts, seq, columns, bucket_seconds)
+    b = _numbered(_with_buckets(df, key, ts, seq, bucket_seconds), ts, seq, columns)
     inner = b.where(F.col("_rn") > 1).select(
         *df.columns, *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in columns]
     )
@@ -86,7 +112,7 @@ def previous_values(
     # key): ordered per key, each bucket's first row follows the previous
     # bucket's last row.
     ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
-    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, "_rn")
+    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, _BS, "_rn")
     firsts = (
         ends.select("*", *[F.lag(c).over(per_key).alias(f"prev_{c}") for c in columns])
         .where(F.col("_rn") == 1)
@@ -111,11 +137,12 @@ def timeline_positions(
     totals (one row per block) give each block's offset and a window per
     block gives offsets inside it, so no step sees all keys in one task.
     """
-    b = _numbered(df, key, ts, seq, [], bucket_seconds)
+    bucketed = _with_buckets(df, key, ts, seq, bucket_seconds)
+    b = _numbered(bucketed, ts, seq, [])
     # Row counts per bucket come from a map-side combined aggregate of the
     # input, not from the window output, so the big sort runs only once.
-    counts = _with_buckets(df, key, ts, seq, bucket_seconds).groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV).rowsBetween(Window.unboundedPreceding, -1)
+    counts = bucketed.groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, _BS).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 
     keys = counts.groupBy(_KN, _KV).agg(F.sum("_cnt").alias("_kcnt"))

@@ -97,3 +97,26 @@ def test_timeline_results_do_not_depend_on_bucket_width(spark, width):
     prev_base = sorted(tuple(r) for r in previous_values(df, ["amount"]).collect())
     prev = sorted(tuple(r) for r in previous_values(df, ["amount"], bucket_seconds=width).collect())
     assert prev == prev_base
+
+
+def test_hot_buckets_split_without_changing_results(spark, monkeypatch):
+    import datetime as dt
+
+    from ledgerlens.operators import ordering
+    from ledgerlens.operators.ordering import previous_values
+
+    rnd = random.Random(13)
+    rows = []
+    for seq in range(1, 400):
+        cust = rnd.choice(["HOT", "HOT", "HOT", "B", None])
+        ts = None if rnd.random() < 0.15 else dt.datetime(2024, 3, 1) + dt.timedelta(seconds=rnd.randint(0, 7200))
+        rows.append((seq, cust, ts, float(seq % 5)))
+    df = spark.createDataFrame(rows, "ingest_seq long, customer_id string, txn_timestamp timestamp_ntz, amount double")
+    base_pos = sorted(tuple(r) for r in timeline_positions(df).collect())
+    base_prev = sorted(tuple(r) for r in previous_values(df, ["amount", "txn_timestamp"]).collect())
+    monkeypatch.setattr(ordering, "HOT_BUCKET_ROWS", 3)
+    monkeypatch.setattr(ordering, "UNTIMED_SUB_CHUNK", 2)
+    split = ordering._with_buckets(df, "customer_id", "txn_timestamp", "ingest_seq")
+    assert split.where(ordering._BS + " > 0").count() > 0
+    assert sorted(tuple(r) for r in timeline_positions(df).collect()) == base_pos
+    assert sorted(tuple(r) for r in previous_values(df, ["amount", "txn_timestamp"]).collect()) == base_prev
