@@ -18,7 +18,7 @@ from ledgerlens.functions.requests import CUSTOMER_REQUEST, validate
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
 from ledgerlens.sources.store import overwrite_partitions, table_location
-from ledgerlens.sources.tables import read_weights, table_path
+from ledgerlens.sources.tables import LEDGER_SCHEMA, read_weights, table_path
 from ledgerlens.streaming.sources import (
     instant_to_ntz,
     ntz_to_instant,
@@ -172,5 +172,7 @@ def incremental_features(spark: SparkSession, data_dir: str, files_per_batch: in
         .start()
     )
     _run_available(query)
-    parts = spark.read.parquet(f"{base}/partials")
+    empty_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    schema = pt.partials(empty_ledger, []).withColumn("batch_id", F.lit(0).cast("long")).schema
+    parts = read_if_exists(spark, f"{base}/partials", schema)
     return pt.features_from_partials(parts)

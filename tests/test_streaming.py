@@ -84,3 +84,10 @@ def test_stream_and_batch_scores_agree_on_real_folder(spark, small_dir):
     batch = as_multiset(sj.score_customer_requests(spark, small_dir).collect())
     stream = as_multiset(st.score_request_stream(spark, small_dir).collect())
     assert batch == stream
+
+
+def test_streams_on_a_folder_with_no_arrivals_yet(spark, small_dir):
+    folder, pending = _split_table(small_dir, "scoring_requests", 1, "request_id")
+    assert st.score_request_stream(spark, folder).count() == 0
+    assert st.incremental_features(spark, folder).count() == 0
+    assert st.scoring_metrics_stream(spark, folder).count() == 0
