@@ -121,14 +121,16 @@ def keyword_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYWORD_PREVALENCE_SQL = f"""WITH {LEDGER_CTE},
 f AS ({features_sql(False)}),
-k AS (SELECT * FROM (VALUES ('rent'), ('netflix'), ('tesco'), ('payroll'), ('bonus')) t(keyword))
-SELECT keyword,
-  CAST(sum(CASE keyword WHEN 'rent' THEN kw_rent WHEN 'netflix' THEN kw_netflix WHEN 'tesco' THEN kw_tesco
-       WHEN 'payroll' THEN kw_payroll ELSE kw_bonus END) AS BIGINT) AS customers_flagged,
-  count(*) AS customers,
-  CAST(sum(CASE keyword WHEN 'rent' THEN kw_rent WHEN 'netflix' THEN kw_netflix WHEN 'tesco' THEN kw_tesco
-       WHEN 'payroll' THEN kw_payroll ELSE kw_bonus END) AS DOUBLE) / count(*) AS share
-FROM f, k GROUP BY keyword"""
+s AS (SELECT count(*) AS customers, sum(kw_rent) AS rent, sum(kw_netflix) AS netflix, sum(kw_tesco) AS tesco,
+             sum(kw_payroll) AS payroll, sum(kw_bonus) AS bonus FROM f),
+k AS (SELECT * FROM (VALUES ('rent'), ('netflix'), ('tesco'), ('payroll'), ('bonus')) t(keyword)),
+j AS (SELECT keyword, customers,
+        CAST(coalesce(CASE keyword WHEN 'rent' THEN rent WHEN 'netflix' THEN netflix WHEN 'tesco' THEN tesco
+                      WHEN 'payroll' THEN payroll ELSE bonus END, 0) AS BIGINT) AS flagged
+      FROM s, k)
+SELECT keyword, flagged AS customers_flagged, customers,
+  CAST(flagged AS DOUBLE) / NULLIF(CAST(customers AS DOUBLE), 0) AS share
+FROM j"""
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:

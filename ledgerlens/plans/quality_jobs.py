@@ -37,7 +37,7 @@ def duplicate_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_ID_COUNT_SQL = """SELECT count(*) - count(DISTINCT transaction_id)
-  - CAST(bool_or(transaction_id IS NULL) AS BIGINT) AS duplicate_rows FROM bank_transactions"""
+  - CAST(coalesce(bool_or(transaction_id IS NULL), false) AS BIGINT) AS duplicate_rows FROM bank_transactions"""
 
 
 def duplicate_id_groups(spark: SparkSession, data_dir: str) -> DataFrame:

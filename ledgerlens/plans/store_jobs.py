@@ -293,7 +293,7 @@ def upsert_feed(spark: SparkSession, data_dir: str, feed: DataFrame) -> tuple[Da
     )
     touched = _distinct_dates(replaced.select("txn_date").unionByName(incoming.select("txn_date")))
     if not touched:
-        return spark.read.parquet(path), incoming
+        return stored, incoming
     kept = drop_matching(
         drop_matching(stored.where(_dates_filter(F.col("txn_date"), touched)), ids, ["transaction_id"]),
         lines,
@@ -301,7 +301,7 @@ def upsert_feed(spark: SparkSession, data_dir: str, feed: DataFrame) -> tuple[Da
     )
     new_days = cut_lineage(kept.unionByName(incoming))
     overwrite_partitions(new_days, path, ["txn_date"])
-    return spark.read.parquet(path), incoming
+    return spark.read.schema(stored.schema).parquet(path), incoming
 
 
 def upsert_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         new_days = cut_lineage(kept.unionByName(late_parts.select(*store.columns)))
         overwrite_partitions(new_days, path, ["txn_date"])
-    updated = spark.read.parquet(path)
+    updated = spark.read.schema(store.schema).parquet(path)
     affected = late_parts.select("customer_id")
     feats = pt.features_from_partials(keep_matching(updated, affected, ["customer_id"]))
     return feats.select(*_LATE_COLUMNS)
