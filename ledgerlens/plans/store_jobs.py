@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as fe
-from ledgerlens.operators.joins import drop_matching, keep_matching
+from ledgerlens.operators.joins import drop_matching, keep_matching, key_set
 from ledgerlens.operators import ledger_merge as lm
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
@@ -286,18 +286,21 @@ def upsert_feed(spark: SparkSession, data_dir: str, feed: DataFrame) -> tuple[Da
         "description",
         F.to_date("txn_timestamp").alias("txn_date"),
     )
-    ids = incoming.where(F.col("transaction_id").isNotNull()).select("transaction_id")
-    lines = incoming.select("file_name", "line_no")
-    replaced = keep_matching(stored, ids, ["transaction_id"]).unionByName(
-        keep_matching(stored, lines, ["file_name", "line_no"])
+    # The parsed feed is materialised once; its key sets are counted once
+    # and broadcast when small (see key_set).
+    incoming = cut_lineage(incoming)
+    ids = key_set(incoming.where(F.col("transaction_id").isNotNull()).select("transaction_id"))
+    lines = key_set(incoming.select("file_name", "line_no"))
+    replaced = stored.join(ids, "transaction_id", "left_semi").unionByName(
+        stored.join(lines, ["file_name", "line_no"], "left_semi")
     )
     touched = _distinct_dates(replaced.select("txn_date").unionByName(incoming.select("txn_date")))
     if not touched:
         return stored, incoming
-    kept = drop_matching(
-        drop_matching(stored.where(_dates_filter(F.col("txn_date"), touched)), ids, ["transaction_id"]),
-        lines,
-        ["file_name", "line_no"],
+    kept = (
+        stored.where(_dates_filter(F.col("txn_date"), touched))
+        .join(ids, "transaction_id", "left_anti")
+        .join(lines, ["file_name", "line_no"], "left_anti")
     )
     new_days = cut_lineage(kept.unionByName(incoming))
     overwrite_partitions(new_days, path, ["txn_date"])
