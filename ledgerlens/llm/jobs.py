@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, language_id, mixing, simhash
+from ledgerlens.llm import decontaminate, language_id, mixing, repeats, simhash
 from ledgerlens.llm.tables import read_table
 
 
@@ -47,3 +47,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing passages of 200 repeated bytes leaves of each document."""
+    left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
