@@ -25,19 +25,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import materialise, row_key
-from ledgerlens.llm.windows import BYTE_VALUES, RUN_SCHEMA, Hasher, cut_runs, merge_spans
+from ledgerlens.llm.windows import BYTE_VALUES, RUN_SCHEMA, Hasher, compare_neighbours, cut_runs, merge_spans
 
 WINDOW = 200
 GRAM = 32
 # Files with more different runs than this are compared window by window.
 CROWDED_FILE = 2000
-# Bytes of text sorted at a time.
-_CHUNK = 1 << 20
+# Bytes of text sorted at a time, unless one file has more.
+_CHUNK = 1 << 17
 
 
 def _bytes(text: bytes) -> np.ndarray:
@@ -57,6 +57,12 @@ def maximal_repeats(texts: list[bytes], lefts: list[int], window: int) -> Iterat
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     joined = np.frombuffer(b"".join(texts) + bytes(width), np.uint8)
     at = (np.cumsum(lengths) - lengths)[which] + offset
+    # Only windows that another one equals can begin a repeat; the others need no sorting.
+    _, same, seen = np.unique(Hasher(BYTE_VALUES[joined]).spans(at, at + window), return_inverse=True, return_counts=True)
+    shared = seen[same] > 1
+    which, offset, at = which[shared], offset[shared], at[shared]
+    if not len(at):
+        return
     rest = lengths[which] - offset
     # Zero ends a suffix; UTF-8 has no byte 255, so that adding one is safe.
     suffixes = np.lib.stride_tricks.sliding_window_view(joined, width)[at] + np.uint8(1)
@@ -92,32 +98,42 @@ def maximal_repeats(texts: list[bytes], lefts: list[int], window: int) -> Iterat
 
 
 def _compare(runs: DataFrame) -> DataFrame:
-    """Mark runs ``repeated`` as a whole, and ``partial`` where a different run shares the file."""
-    by_content = W.partitionBy("key").orderBy("content")
-    before, after = F.lag("content").over(by_content), F.lead("content").over(by_content)
-    here = F.col("content")
-    return runs.select(
-        "*",
-        F.coalesce((before == here) | (after == here), (before == here), (after == here), F.lit(False)).alias("repeated"),
-        (F.coalesce(before != here, F.lit(False)) | F.coalesce(after != here, F.lit(False))).alias("partial"),
-    ).where("repeated or partial")
+    """Keep runs ``repeated`` as a whole, and those ``partial`` next to a different run of their file."""
+
+    def mark(table: pa.Table, before: pa.Table, after: pa.Table) -> pa.Table:
+        flags = []
+        for content_too in (True, False):
+            flag = False
+            for other in (before, after):
+                file = pc.fill_null(pc.equal(table["key"], other["key"]), False)
+                same = pc.fill_null(pc.equal(table["content"], other["content"]), False)
+                flag = pc.or_(pc.and_(file, same if content_too else pc.invert(same)), flag)
+            flags.append(flag)
+        marked = table.append_column("repeated", flags[0]).append_column("partial", flags[1])
+        return marked.filter(pc.or_(*flags))
+
+    ordered = runs.repartition("key").sortWithinPartitions("key", "content")
+    return ordered.mapInArrow(lambda batches: compare_neighbours(batches, mark), f"{RUN_SCHEMA}, repeated boolean, partial boolean")
 
 
 def _fetch(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Add each run's text, and the byte before it."""
+    """Each run's file, place and text."""
 
     def cut(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                text = batch.column("text")[i].as_py().encode()
-                doc = batch.column("doc")[i].as_py()
-                rows = [
-                    {**r, "doc": doc, "text": text[r["start"] : r["start"] + r["windows"] + window - 1]}
-                    for r in batch.column("runs")[i].as_py()
-                ]
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-    schema = pa.schema([("key", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("crowded", pa.bool_()), ("text", pa.binary())])
+            lists = batch.column("runs")
+            flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+            start, count = flat.field("start").to_numpy(), flat.field("windows").to_numpy()
+            pieces, at = [], 0
+            for text, size in zip(batch.column("text"), sizes.tolist()):
+                data = text.as_py().encode()
+                spans = zip(start[at : at + size].tolist(), count[at : at + size].tolist())
+                pieces += [data[s : s + n + window - 1] for s, n in spans]
+                at += size
+            docs = np.repeat(batch.column("doc").to_numpy(), sizes)
+            columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("crowded"), pa.array(pieces, pa.binary())]
+            yield pa.record_batch(columns, names=["key", "doc", "start", "crowded", "text"])
+
     wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
     return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, crowded boolean, text binary")
 
@@ -128,32 +144,32 @@ def _sort_files(fragments: DataFrame, window: int) -> DataFrame:
     def spans(batch: pa.Table) -> pa.RecordBatch:
         doc, start = (batch.column(c).to_numpy() for c in ("doc", "start"))
         texts = batch.column("text").to_pylist()
-        found = [np.zeros((0, 3), dtype=np.int64)]
+        # All texts on one line, one byte apart, so that spans merge within each text only.
+        first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        reach = np.zeros(first[-1], dtype=np.int64)
         for length, places in maximal_repeats(texts, [-1] * len(texts), window):
-            begin = start[places[:, 0]] + places[:, 1]
-            found.append(np.stack([doc[places[:, 0]], begin, begin + length], axis=1))
-        rows = np.unique(np.concatenate(found), axis=0)
-        return pa.record_batch(
-            [pa.array(rows[:, 0]), pa.array(rows[:, 1].astype(np.int32)), pa.array(rows[:, 2].astype(np.int32))],
-            names=["doc", "start", "end"],
-        )
+            at = first[places[:, 0]] + places[:, 1]
+            reach[at] = np.maximum(reach[at], length)
+        at = np.flatnonzero(reach)
+        merged = merge_spans(np.stack([at, at + reach[at]], axis=1))
+        which = np.searchsorted(first, merged[:, 0], side="right") - 1
+        begin, end = ((merged[:, i] - first[which] + start[which]).astype(np.int32) for i in (0, 1))
+        return pa.record_batch([pa.array(doc[which]), pa.array(begin), pa.array(end)], names=["doc", "start", "end"])
 
     def scan(batches):
-        # Rows come sorted by file; whole files are taken together until a chunk is full.
-        held = None
+        # Rows come sorted by file. Whole files are sorted together, about a chunk at a time.
+        held = []
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            keys = held.column("key").to_numpy()
-            while len(keys) and held.column("text").nbytes > _CHUNK and keys[0] != keys[-1]:
-                ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-                goal = max(1, len(keys) * _CHUNK // held.column("text").nbytes)
-                cut = int(ends[min(np.searchsorted(ends, goal), len(ends) - 1)])
-                yield spans(held.slice(0, cut))
-                held = pa.table(held.slice(cut).to_pydict(), schema=held.schema)
-                keys = keys[cut:]
-        if held is not None and len(held):
-            yield spans(held)
+            table = pa.Table.from_batches([*held, batch])
+            keys = table["key"].to_numpy()
+            ends = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            chunk = np.cumsum(pc.binary_length(table["text"]).to_numpy())[ends - 1] // _CHUNK
+            cuts = ends[np.append(chunk[1:] != chunk[:-1], True)] if len(ends) else []
+            for low, high in zip([0, *cuts], cuts):
+                yield spans(table.slice(low, high - low))
+            held = table.slice(cuts[-1] if len(cuts) else 0).to_batches()
+        if held:
+            yield spans(pa.Table.from_batches(held))
 
     return fragments.repartition("key").sortWithinPartitions("key").mapInArrow(scan, "doc long, start int, end int")
 

@@ -9,14 +9,17 @@ repeat can thus be found run by run instead of window by window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _BASE = 0x9E3779B97F4A7C15
+# Symbols hashed in one go.
+_TOGETHER = 1 << 14
 RUN_SCHEMA = "key long, doc long, start int, windows int, content long"
 
 
@@ -45,7 +48,7 @@ class Hasher:
     """Hashes of any spans of one row of symbols, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        power, self.inverse = _powers(max(17, len(values).bit_length()))
+        power, self.inverse = _powers(max(18, len(values).bit_length()))
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * power[: len(values)], out=self.sums[1:])
 
@@ -53,41 +56,49 @@ class Hasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
     def grams(self, size: int) -> np.ndarray:
+        """Hashes of all spans of ``size`` symbols, mixed just enough to rank them."""
         n = len(self.sums) - size
-        return mix((self.sums[size:] - self.sums[:n]) * self.inverse[:n])
+        x = self.sums[size:] - self.sums[:n]
+        x *= self.inverse[:n]
+        x ^= x >> np.uint64(32)
+        x *= np.uint64(0xBF58476D1CE4E5B9)
+        return x
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` consecutive numbers."""
-    n = len(x) - width + 1
-    blocks = np.full(-(-len(x) // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    blocks[: len(x)] = x
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+    """Minimum of every ``width`` consecutive numbers, from minima of doubling spans."""
+    n, span = len(x) - width + 1, 1
+    while span * 2 <= width:
+        x = np.minimum(x[:-span], x[span:])
+        span *= 2
+    return np.minimum(x[:n], x[width - span : width - span + n])
 
 
-def runs(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows filed under one hash: ``key``, ``start``, ``windows`` (how many), ``content``.
+def runs(values: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows filed under one hash, for texts of ``lengths`` symbols laid end to end.
 
-    A run has at most ``window`` windows; ``content`` hashes all symbols it covers.
+    Returns ``text`` (which one), ``key``, ``start``, ``windows`` (how many) and
+    ``content``, a hash of all symbols covered. A run has at most ``window`` windows.
     """
     if len(values) < window:
-        none = np.zeros(0, dtype=np.uint64)
-        return none, none.astype(np.int64), none.astype(np.int64), none
+        none = np.zeros(0, dtype=np.int64)
+        return none, none.view(np.uint64), none, none, none.view(np.uint64)
     hasher = Hasher(values)
     keys = sliding_min(hasher.grams(gram), window - gram + 1)
+    ends = np.cumsum(lengths)
+    inside = np.arange(window, window + len(keys)) <= np.repeat(ends, lengths)[: len(keys)]
     new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
+    new[1:] = (keys[1:] != keys[:-1]) | (inside[1:] != inside[:-1])
     starts = np.flatnonzero(new)
-    counts = np.diff(starts, append=len(keys))
-    if counts.max() > window:  # text that repeats itself without end
+    counts = np.diff(starts, append=len(keys))[inside[starts]]
+    starts = starts[inside[starts]]
+    if len(counts) and counts.max() > window:  # text that repeats itself without end
         pieces = -(-counts // window)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         left = np.repeat(counts, pieces) - nth * window
         starts, counts = np.repeat(starts, pieces) + nth * window, np.minimum(left, window)
-    return keys[starts], starts, counts, hasher.spans(starts, starts + counts + window - 1)
+    text = np.searchsorted(ends, starts, side="right")
+    return text, keys[starts], starts - (ends - lengths)[text], counts, hasher.spans(starts, starts + counts + window - 1)
 
 
 def cut_runs(texts: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, gram: int) -> DataFrame:
@@ -95,17 +106,39 @@ def cut_runs(texts: DataFrame, symbols: Callable[[bytes], np.ndarray], window: i
 
     def cut(batches):
         for batch in batches:
-            docs = batch.column("doc").to_numpy(zero_copy_only=False)
-            for at in range(0, len(docs), 256):
-                found = [runs(symbols((t.as_py() or "").encode()), window, gram) for t in batch.column("text")[at : at + 256]]
-                keys, starts, counts, contents = (np.concatenate(c) for c in zip(*found))
-                doc = np.repeat(docs[at : at + 256], [len(f[0]) for f in found])
-                columns = keys.view(np.int64), doc, starts.astype(np.int32), counts.astype(np.int32), contents.view(np.int64)
+            docs, column, at = batch.column("doc").to_numpy(zero_copy_only=False), batch.column("text"), 0
+            while at < len(docs):
+                values, size, first = [], 0, at
+                while at < len(docs) and size < _TOGETHER:
+                    values.append(symbols((column[at].as_py() or "").encode()))
+                    size, at = size + len(values[-1]), at + 1
+                found = runs(np.concatenate(values), np.array([len(v) for v in values]), window, gram)
+                text, keys, starts, counts, contents = found
+                columns = keys.view(np.int64), docs[first:at][text], starts.astype(np.int32), counts.astype(np.int32), contents.view(np.int64)
                 yield pa.record_batch(list(map(pa.array, columns)), names=["key", "doc", "start", "windows", "content"])
 
     return texts.select("doc", "text").mapInArrow(cut, RUN_SCHEMA)
 
 
+def compare_neighbours(batches: Iterator[pa.RecordBatch], mark: Callable) -> Iterator[pa.RecordBatch]:
+    """Apply ``mark(table, before, after)`` to sorted runs, where the other two are shifted by one row.
+
+    ``before`` and ``after`` hold ``key`` and ``content`` of the neighbouring rows, across batches.
+    """
+    nothing = pa.table({"key": pa.array([None], pa.int64()), "content": pa.array([None], pa.int64())})
+    before, held = nothing, None
+    for batch in chain(batches, [None]):
+        table = None if batch is None else pa.Table.from_batches([batch])
+        if table is not None and not len(table):
+            continue
+        if held is not None:
+            own = held.select(["key", "content"])
+            following = nothing if table is None else table.select(["key", "content"]).slice(0, 1)
+            yield from mark(held, pa.concat_tables([before, own.slice(0, len(own) - 1)]), pa.concat_tables([own.slice(1), following])).to_batches()
+            before = own.slice(len(own) - 1)
+        held = table
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Union of ``[start, end)`` rows as maximal spans in order."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
