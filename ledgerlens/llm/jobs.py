@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontaminate, language_id, mixing, repeats, simhash
+from ledgerlens.llm import automata, decontaminate, language_id, mixing, repeats, simhash
 from ledgerlens.llm.tables import read_table
 
 
@@ -53,3 +53,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of 200 repeated bytes leaves of each document."""
     left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing passages of 13 words that earlier documents have leaves of each document."""
+    left = automata.without_copied_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc.doc_id", "n_words", "n_removed", "kept_sha256")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import materialise, row_key
-from ledgerlens.llm.windows import BYTE_VALUES, RUN_SCHEMA, Hasher, compare_neighbours, cut_runs, merge_spans
+from ledgerlens.llm.windows import BYTE_VALUES, RUN_SCHEMA, Hasher, compare_neighbours, cut_runs, fetch_runs, merge_spans
 
 WINDOW = 200
 GRAM = 32
@@ -116,28 +116,6 @@ def _compare(runs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(lambda batches: compare_neighbours(batches, mark), f"{RUN_SCHEMA}, repeated boolean, partial boolean")
 
 
-def _fetch(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Each run's file, place and text."""
-
-    def cut(batches):
-        for batch in batches:
-            lists = batch.column("runs")
-            flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
-            start, count = flat.field("start").to_numpy(), flat.field("windows").to_numpy()
-            pieces, at = [], 0
-            for text, size in zip(batch.column("text"), sizes.tolist()):
-                data = text.as_py().encode()
-                spans = zip(start[at : at + size].tolist(), count[at : at + size].tolist())
-                pieces += [data[s : s + n + window - 1] for s, n in spans]
-                at += size
-            docs = np.repeat(batch.column("doc").to_numpy(), sizes)
-            columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("crowded"), pa.array(pieces, pa.binary())]
-            yield pa.record_batch(columns, names=["key", "doc", "start", "crowded", "text"])
-
-    wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
-    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, crowded boolean, text binary")
-
-
 def _sort_files(fragments: DataFrame, window: int) -> DataFrame:
     """Spans of maximal repeats among the fragments of each file."""
 
@@ -195,10 +173,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     runs = materialise(_compare(cut_runs(texts, _bytes, window, min(GRAM, window))))
     whole = runs.where("repeated").select("doc", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    partial = runs.where("partial")
-    crowded = partial.groupBy("key").count().where(F.col("count") > CROWDED_FILE).select("key", F.lit(True).alias("c"))
-    sorted_out = partial.join(crowded, "key", "left").withColumn("crowded", F.coalesce("c", F.lit(False)))
-    fragments = materialise(_fetch(sorted_out, texts, window))
+    fragments = materialise(fetch_runs(runs.where("partial"), texts, window, CROWDED_FILE))
     shared = _sort_files(fragments.where("not crowded"), window)
     single = _compare(_single_windows(fragments.where("crowded"), window)).where("repeated")
     return whole.union(shared).union(single.select("doc", "start", F.col("start") + window))

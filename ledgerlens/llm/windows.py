@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BASE = 0x9E3779B97F4A7C15
 # Symbols hashed in one go.
@@ -139,8 +140,39 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], mark: Callable) -> Ite
         held = table
 
 
+def fetch_runs(
+    runs: DataFrame, texts: DataFrame, window: int, crowd: int, split: Callable = bytes, join: Callable = bytes
+) -> DataFrame:
+    """File, place and text of each run that shares its file with a different one.
+
+    ``crowded`` tells files with more than ``crowd`` runs. ``split`` turns a text
+    into its symbols and ``join`` turns a part of them back into bytes.
+    """
+
+    def cut(batches):
+        for batch in batches:
+            lists = batch.column("runs")
+            flat, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+            start, count = flat.field("start").to_numpy(), flat.field("windows").to_numpy()
+            pieces, at = [], 0
+            for text, size in zip(batch.column("text"), sizes.tolist()):
+                data = split(text.as_py().encode())
+                spans = zip(start[at : at + size].tolist(), count[at : at + size].tolist())
+                pieces += [join(data[s : s + n + window - 1]) for s, n in spans]
+                at += size
+            docs = np.repeat(batch.column("doc").to_numpy(), sizes)
+            columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("crowded"), pa.array(pieces, pa.binary())]
+            yield pa.record_batch(columns, names=["key", "doc", "start", "crowded", "text"])
+
+    files = runs.groupBy("key").agg((F.count("*") > crowd).alias("crowded"), (F.min("content") != F.max("content")).alias("differ"))
+    wanted = runs.join(files.where("differ"), "key").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
+    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, crowded boolean, text binary")
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Union of ``[start, end)`` rows as maximal spans in order."""
+    if not len(spans):
+        return spans
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
     reach = np.maximum.accumulate(spans[:, 1])
     first = np.ones(len(spans), dtype=bool)
