@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import automata, decontaminate, language_id, mixing, repeats, simhash
+from ledgerlens.llm import automata, decontaminate, html_content, language_id, mixing, repeats, simhash, sketches, wordpiece
 from ledgerlens.llm.tables import read_table
 
 
@@ -59,3 +59,19 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of 13 words that earlier documents have leaves of each document."""
     left = automata.without_copied_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_content.main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return wordpiece.count_tokens(read_table(spark, data_dir, "documents")).select("doc.doc_id", "n_words", "n_tokens")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and their likeness."""
+    return sketches.compare_versions(read_table(spark, data_dir, "documents"))
