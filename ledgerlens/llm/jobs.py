@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import automata, decontaminate, html_content, language_id, mixing, repeats, simhash, sketches, wordpiece
+from ledgerlens.llm import automata, decontaminate, html_content, language_id, mixing, pitman_yor, repeats, simhash, sketches, wordpiece
 from ledgerlens.llm.tables import read_table
 
 
@@ -75,3 +75,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and their likeness."""
     return sketches.compare_versions(read_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = pitman_yor.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    flag = F.crc32(F.col("doc.doc_id").cast("string")) % 7 == 2
+    return scores.select(
+        "doc.doc_id", flag.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
