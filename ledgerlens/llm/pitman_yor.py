@@ -202,17 +202,26 @@ def _document_words(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def _look_up(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Sums over one shard's words for each document."""
+    """Sums over one shard's words for each document of each pack."""
     words = words.sort_values("hash")
     known = words["hash"].to_numpy()
     values = words[["n", "base", "score"]].to_numpy()
     sums = []
     for docs, doc, hashes, times in zip(packed["docs"], packed["doc"], packed["hashes"], packed["times"]):
-        keys, doc, times = np.frombuffer(docs, np.int64), np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4")
+        doc, times, n = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4"), len(docs) // 8
         found = values[np.searchsorted(known, np.frombuffer(hashes, np.int64))]
-        columns = [times, times * (found[:, 0] > 0), times * found[:, 1], times * found[:, 2]]
-        sums.append(pd.DataFrame({"key": keys} | {c: np.bincount(doc, v, len(keys)) for c, v in zip(("tokens", "known", "base", "score"), columns)}))
-    return pd.concat(sums) if sums else pd.DataFrame(columns=["key", "tokens", "known", "base", "score"])
+        counts = np.stack([np.bincount(doc, t, n) for t in (times, times * (found[:, 0] > 0))]).astype("<u4")
+        scores = np.stack([np.bincount(doc, times * found[:, i], n) for i in (1, 2)])
+        sums.append((docs, counts.tobytes(), scores.tobytes()))
+    return pd.DataFrame(sums, columns=["docs", "counts", "scores"])
+
+
+def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """Totals of a pack of documents over all shards."""
+    keys = np.frombuffer(parts["docs"].iloc[0], np.int64)
+    tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"])
+    base, score = sum(np.frombuffer(s, np.float64).reshape(2, -1) for s in parts["scores"])
+    return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base, "score": score})
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -227,10 +236,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored = _word_scores(words, learn_spelling(words), total, types, discount).withColumn("shard", F.expr(f"cast(cast(conv(hex(hash), 16, 10) as decimal(20)) % {shards} as long)"))
     texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
     met = _document_words(texts, shards).groupBy("shard").cogroup(scored.groupBy("shard"))
-    parts = met.applyInPandas(_look_up, "key long, tokens double, known double, base double, score double")
-    sums = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
+    parts = met.applyInPandas(_look_up, "docs binary, counts binary, scores binary")
+    sums = parts.groupBy("docs").applyInPandas(_add_up, "key long, tokens long, known long, base double, score double")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     return rows.join(sums, "key").select(
-        "doc", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        "doc", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score",
     )
