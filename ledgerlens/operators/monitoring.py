@@ -179,6 +179,12 @@ def population_stability(
     )
 
 
+def _between(log: DataFrame, baseline: tuple[str, str], current: tuple[str, str]) -> DataFrame:
+    """Lines from the start of the earlier period to the end of the later one, filtered in the scan."""
+    first, last = (F.lit(d).cast("timestamp_ntz") for d in (min(baseline[0], current[0]), max(baseline[1], current[1])))
+    return log.where((F.col("requested_at") >= first) & (F.col("requested_at") < last))
+
+
 def feature_drift(
     log: DataFrame,
     baseline=("2024-12-01", "2024-12-16"),
@@ -186,7 +192,7 @@ def feature_drift(
     features=MONITORED_INPUTS,
 ) -> DataFrame:
     """PSI of each numeric model input between two periods."""
-    ok = successful(unique_lines(log))
+    ok = unique_lines(_between(successful(log), baseline, current))
     stack = ", ".join(f"'{f}', `{f}`" for f in features)
     values = ok.selectExpr("requested_at as ts", f"stack({len(features)}, {stack}) as (feature, v)")
     return population_stability(values, baseline, current)
@@ -196,6 +202,6 @@ def output_drift(
     log: DataFrame, baseline=("2024-12-01", "2024-12-16"), current=("2024-12-16", "2025-01-01")
 ) -> DataFrame:
     """PSI of returned probabilities between two periods."""
-    ok = successful(unique_lines(log)).where(F.col("probability").isNotNull())
+    ok = unique_lines(_between(successful(log), baseline, current).where(F.col("probability").isNotNull()))
     values = ok.select(F.col("requested_at").alias("ts"), F.lit("probability").alias("feature"), F.col("probability").alias("v"))
     return population_stability(values, baseline, current).drop("feature")

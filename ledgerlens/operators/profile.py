@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,41 +111,16 @@ def top_words(tx: DataFrame, k: int = 10) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _heavy_hitters(capacity: int):
-    """Per-partition Misra-Gries summary keeping at most ``capacity`` words.
+def approx_top_words(tx: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
+    """Approximate top-k words from frequency sketches of bounded size.
 
-    Each kept count underestimates the partition's true count by at most
-    (partition tokens) / (capacity + 1); words not kept occur at most that
-    often in the partition.
+    Tasks keep at most ``capacity`` counters each and their sketches are merged.
+    An estimate is off by a few parts in ``capacity`` of all words at most.
     """
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["word"].value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"word": counts.index.astype(str), "n": counts.values.astype("int64")})
-
-    return summarise
-
-
-def approx_top_words(tx: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate top-k words in memory bounded by ``capacity`` per task.
-
-    Every scan task summarises its own words with a Misra-Gries counter set
-    of fixed size; the summaries (at most ``capacity`` rows per task) are
-    summed with a normal aggregate.  Each estimate is below the exact count
-    by at most T / (capacity + 1), T being the total number of words.
-    """
-    words = ledger_tokens(tx).select("word")
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-    summaries = words.mapInPandas(_heavy_hitters(capacity), schema)
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    best = merged.orderBy(F.desc("n"), F.asc("word")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))).cast("int")
-    return best.select(rank.alias("rank"), "word", F.col("n").cast("long").alias("n"))
+    top = ledger_tokens(tx).agg(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("top"))
+    return top.select(F.posexplode("top").alias("pos", "found")).select(
+        (F.col("pos") + 1).alias("rank"), F.col("found.item").alias("word"), F.col("found.count").alias("n")
+    )
 
 
 def profile_tables(tx: DataFrame, bins: int = 20, k: int = 10) -> dict[str, DataFrame]:

@@ -60,7 +60,16 @@ def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set as headed CSV in customer order; read it back."""
     ts = fe.training_set(read_ledger(spark, data_dir), read_labels(spark, data_dir))
     path = table_location(spark, "training_set_csv", table_path(data_dir, "bank_transactions"))
-    return csv_io.write_sorted_csv(ts, path, order_by=["customer_id"])
+    written = csv_io.write_sorted_csv(ts, path, order_by=["customer_id"])
+    if _content(written) != _content(ts):
+        raise RuntimeError(f"the export in {path} differs from the training set it was written from")
+    return written
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and an order-free digest of all rows."""
+    digest = F.xxhash64(*df.columns)
+    return tuple(df.agg(F.count("*"), F.sum(digest.cast("decimal(38,0)")), F.bit_xor(digest)).first())
 
 
 def build_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,13 @@ def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.load_audit(parsed_feed(spark, data_dir))
 
 
+# The same fields for SQL engines whose patterns have no possessive repeats.
+_SQL_QUOTED = r'"(?:[^"]|"")*"'
+_SQL_FIELD = rf'(?:{_SQL_QUOTED}|[^,"][^,]*|)'
+SQL_RECORD_PATTERN = rf"^{_SQL_FIELD}(?:,{_SQL_FIELD}){{5}}$"
+SQL_FIELD_PATTERN = rf'(?:^|,)({_SQL_QUOTED}|[^,"][^,]*|)'
+
+
 def _feed_sql() -> str:
     tokens = ", ".join(f"'{t}'" for t in fd.NULL_TOKENS)
     field = (
@@ -182,8 +189,8 @@ def _feed_sql() -> str:
         vals.append(f"CASE WHEN {v} IN ({tokens}) THEN NULL ELSE {v} END AS {name}")
     return f"""l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM txn_feed_lines),
 k AS (SELECT *, (line_no = 1 OR text = '{fd.FEED_HEADER}') AS is_header, text = '' AS is_blank,
-             regexp_matches(text, '{fd.RECORD_PATTERN}') AS shaped FROM l),
-p AS (SELECT *, CASE WHEN shaped THEN regexp_extract_all(text, '{fd.FIELD_PATTERN}', 1) END AS f FROM k),
+             regexp_matches(text, '{SQL_RECORD_PATTERN}') AS shaped FROM l),
+p AS (SELECT *, CASE WHEN shaped THEN regexp_extract_all(text, '{SQL_FIELD_PATTERN}', 1) END AS f FROM k),
 v AS (SELECT file_name, line_no, is_header, is_blank, shaped, {", ".join(vals)} FROM p),
 t AS (SELECT *,
         CASE WHEN regexp_matches(txn_timestamp, '{fd.TIMESTAMP_PATTERN}')

@@ -28,9 +28,11 @@ FEED_FIELDS = ["transaction_id", "customer_id", "txn_timestamp", "amount", "txn_
 # Field values that stand for a missing value in the feed, matched exactly.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan"]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats keep long quoted fields from exhausting the stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^,"][^,]*|)'
 RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{5}}$"
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"][^,]*|)'
+FIELD_PATTERN = rf'(?:^|,)({_QUOTED}|[^,"][^,]*|)'
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -48,7 +50,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     rejected), reason (for rejected lines), and the six typed transaction
     fields (null unless accepted).
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("file_name", "line_no", text.alias("text"))
     is_header = (F.col("line_no") == 1) | (F.col("text") == FEED_HEADER)
     is_blank = F.col("text") == ""

@@ -47,7 +47,7 @@ def _run_available(query) -> None:
 
 
 def score_request_stream(
-    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, files_per_batch: int | None = 1
+    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score customer requests as they arrive; return all scores so far.
 
@@ -109,7 +109,7 @@ def _metrics_columns(agg: DataFrame) -> DataFrame:
 
 
 def scoring_metrics_stream(
-    spark: SparkSession, data_dir: str, lateness: str = "7 hours", files_per_batch: int | None = 1
+    spark: SparkSession, data_dir: str, lateness: str = "7 hours", files_per_batch: int | None = None
 ) -> DataFrame:
     """Hourly volume and error rate, each hour emitted once it is closed.
 
@@ -151,7 +151,7 @@ def scoring_metrics_stream(
     return closed.unionByName(flushed)
 
 
-def incremental_features(spark: SparkSession, data_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def incremental_features(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Customer features kept up to date from newly loaded ledger files.
 
     Each micro-batch reduces its rows to per-customer partials stored under

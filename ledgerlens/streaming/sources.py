@@ -17,20 +17,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     they appear; each micro-batch takes at most ``files_per_batch`` new
     files when given.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", table_glob(name))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table_glob(name)}")
 
 
 def table_glob(name: str) -> str:
-    """File-name pattern of the files that make up table ``name``."""
-    return f"{{{name}.parquet,{name}-*.parquet}}"
+    """Name pattern of the files, or folders of part files, that make up table ``name``."""
+    return f"{name}{{,-*}}.parquet"
 
 
 def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of every file of table ``name`` in ``folder`` (as streamed)."""
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", table_glob(name)).parquet(folder)
+    return read_if_exists(spark, f"{folder}/{table_glob(name)}", SCHEMAS[name])
 
 
 def _epoch() -> Column:

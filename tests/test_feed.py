@@ -50,3 +50,19 @@ def test_line_kinds_and_values(spark):
     assert (audit["lines"], audit["header_lines"], audit["blank_lines"], audit["accepted"], audit["rejected"]) == (
         20, 2, 2, 6, 10
     )
+
+
+def test_long_quoted_fields_and_carriage_returns(spark):
+    """Made-up lines: one very long quoted text, many doubled quotes, and two carriage returns at the end."""
+    from ledgerlens.sources.feed import parse_feed_lines
+
+    long_text, quotes = "x," * 50_000, '""' * 20_000
+    lines = [
+        ("f", 2, f'T1,C1,2024-12-01 10:00:00,1.5,debit,"{long_text}"'),
+        ("f", 3, f'T2,C1,2024-12-01 10:00:00,1.5,debit,"{quotes}"\r'),
+        ("f", 4, "T3,C1,2024-12-01 10:00:00,1.5,debit,shop\r\r"),
+    ]
+    rows = parse_feed_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()
+    assert {r["line_no"]: (r["kind"], r["description"]) for r in rows} == {
+        2: ("accepted", long_text), 3: ("accepted", '"' * 20_000), 4: ("accepted", "shop\r"),
+    }

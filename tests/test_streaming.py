@@ -91,3 +91,16 @@ def test_streams_on_a_folder_with_no_arrivals_yet(spark, small_dir):
     assert st.score_request_stream(spark, folder).count() == 0
     assert st.incremental_features(spark, folder).count() == 0
     assert st.scoring_metrics_stream(spark, folder).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    from ledgerlens.sources.tables import read_ledger
+    from ledgerlens.streaming.jobs import incremental_features
+
+    from ledgerlens.plans.customer_jobs import build_customer_features
+
+    read_ledger(spark, small_dir).repartition(4).write.parquet(str(tmp_path / "bank_transactions.parquet"))
+    streamed = incremental_features(spark, str(tmp_path))
+    batch = build_customer_features(spark, small_dir).select(*streamed.columns)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(batch).count() == batch.exceptAll(streamed).count() == 0
