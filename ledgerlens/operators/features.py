@@ -246,6 +246,19 @@ def monthly_cashflow(tx: DataFrame) -> DataFrame:
     )
 
 
+def signed_net_cashflow(tx: DataFrame) -> DataFrame:
+    """Per customer: spending, income and what is left over, added as exact decimal numbers."""
+    amount = F.when(~F.isnan("amount"), F.col("amount")).try_cast("decimal(28,10)")
+    debit, credit = (F.coalesce(F.sum(F.when(c, amount)), F.lit(0)) for c in (amount < 0, amount > 0))
+    sums = tx.where("customer_id is not null").groupBy("customer_id").agg(debit.alias("d"), credit.alias("c"))
+    return sums.select(
+        "customer_id",
+        F.col("d").cast("double").alias("total_debit"),
+        F.col("c").cast("double").alias("total_credit"),
+        (F.col("c") + F.col("d")).cast("double").alias("signed_net_cashflow"),
+    )
+
+
 def daily_volume(tx: DataFrame) -> DataFrame:
     """Per calendar day of the transaction time: rows, customers and money flow."""
     rows = tx.where(F.col("txn_timestamp").isNotNull())

@@ -142,6 +142,11 @@ SELECT keyword, flagged AS customers_flagged, customers,
 FROM j"""
 
 
+def signed_net_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: income plus (negative) spending."""
+    return fe.signed_net_cashflow(read_ledger(spark, data_dir))
+
+
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and month: income, spending and signed net flow."""
     return fe.monthly_cashflow(read_ledger(spark, data_dir))

@@ -73,7 +73,10 @@ def to_parquet_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = read_ledger(spark, data_dir).withColumn("txn_date", F.to_date("txn_timestamp"))
     path = table_location(spark, "ledger_by_date", _ledger_source(data_dir))
     stored = write_parquet(tx, path, partition_by=["txn_date"], dynamic=True)
-    return stored.select(*LEDGER_COLUMNS, "txn_date")
+    # Days that an earlier run wrote and the ledger no longer has are left out.
+    days = _distinct_dates(tx)
+    current = F.col("txn_date").isin([d for d in days if d]) | (F.col("txn_date").isNull() & F.lit(None in days))
+    return stored.where(current).select(*LEDGER_COLUMNS, "txn_date")
 
 
 TO_PARQUET_BY_DATE_SQL = "SELECT *, CAST(txn_timestamp AS DATE) AS txn_date FROM bank_transactions"
