@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as fe
-from ledgerlens.operators.joins import drop_matching, keep_matching, key_set
+from ledgerlens.operators.joins import keep_matching, key_set
 from ledgerlens.operators import ledger_merge as lm
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
@@ -86,28 +86,15 @@ TO_PARQUET_BY_DATE_SQL = "SELECT *, CAST(txn_timestamp AS DATE) AS txn_date FROM
 # Daily per-customer partials (the feature store).
 
 
-def _build_daily_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """(Re)build the daily store from the ledger; every partial is tagged 'ledger'."""
-    parts = pt.daily_partials(read_ledger(spark, data_dir)).withColumn("source", F.lit("ledger"))
-    path = table_location(spark, "daily_partials", _ledger_source(data_dir))
-    return write_parquet(parts, path, partition_by=["txn_date"]), path
-
-
-def _daily_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The stored daily partials, built from the ledger on first use."""
-    path = table_location(spark, "daily_partials", _ledger_source(data_dir))
-    try:
-        stored = spark.read.parquet(path)
-        if "source" in stored.columns:
-            return stored, path
-    except AnalysisException:
-        pass
-    return _build_daily_store(spark, data_dir)
+def _build_daily_store(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Build the daily store from the ledger, in a folder of the job's own that other jobs leave alone."""
+    path = table_location(spark, f"daily_partials_{job}", _ledger_source(data_dir))
+    return write_parquet(pt.daily_partials(read_ledger(spark, data_dir)), path, partition_by=["txn_date"])
 
 
 def daily_customer_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-customer, per-day store; return its published columns."""
-    store, _ = _build_daily_store(spark, data_dir)
+    store = _build_daily_store(spark, data_dir, "published")
     return pt.partials_view(store)
 
 
@@ -132,7 +119,7 @@ DAILY_CUSTOMER_PARTIALS_SQL = _partials_sql()
 
 def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features recombined from the stored daily partials."""
-    store, _ = _build_daily_store(spark, data_dir)
+    store = _build_daily_store(spark, data_dir, "merged")
     return pt.features_from_partials(store)
 
 
@@ -143,7 +130,7 @@ SELECT {feature_columns_sql(False)} FROM f"""
 def reconcile_incremental_vs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell differences between direct and store-recombined features."""
     direct = fe.features_without_text(read_ledger(spark, data_dir))
-    store, _ = _build_daily_store(spark, data_dir)
+    store = _build_daily_store(spark, data_dir, "reconciled")
     recombined = pt.features_from_partials(store)
     return pt.reconcile(direct, recombined, "customer_id", fe.NO_TEXT_COLUMNS)
 
@@ -365,28 +352,20 @@ def late_feed_rows(feed: DataFrame, grace_days: int = 1) -> DataFrame:
 
 
 def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add late feed rows to their own days of the store; refresh affected customers.
+    """Add late feed rows to the days they belong to; refresh the customers they affect.
 
-    Late partials are tagged with their feed file.  Only the days the late
-    rows belong to are rewritten: their stored partials, minus any earlier
-    partials from the same feed files, plus the new ones -- so applying the
-    same feed again changes nothing.  Features are recomputed only for
-    customers with late rows, from the store (no ledger rescan).
+    Late partials have a table of their own, by feed file and day, next to those
+    of the ledger. Applying a file again replaces its partials, and a ledger that
+    has grown since is taken as it is now.
     """
-    store, path = _daily_store(spark, data_dir)
     late = late_feed_rows(fd.accepted_rows(parsed_feed(spark, data_dir)))
     late_parts = pt.partials(late, [F.to_date("txn_timestamp").alias("txn_date"), F.col("file_name").alias("source")])
-    touched = _distinct_dates(late_parts)
-    if touched:
-        kept = drop_matching(
-            store.where(_dates_filter(F.col("txn_date"), touched)), late_parts.select("source"), ["source"]
-        )
-        new_days = cut_lineage(kept.unionByName(late_parts.select(*store.columns)))
-        overwrite_partitions(new_days, path, ["txn_date"])
-    updated = spark.read.schema(store.schema).parquet(path)
-    affected = late_parts.select("customer_id")
-    feats = pt.features_from_partials(keep_matching(updated, affected, ["customer_id"]))
-    return feats.select(*_LATE_COLUMNS)
+    path = table_location(spark, "late_partials", table_path(data_dir, "txn_feed_lines"))
+    stored = write_parquet(late_parts, path, partition_by=["source", "txn_date"], dynamic=True)
+    affected = late.select("customer_id")
+    days = pt.daily_partials(keep_matching(read_ledger(spark, data_dir), affected, ["customer_id"]))
+    of_late = keep_matching(stored, affected, ["customer_id"]).select(*days.columns)
+    return pt.features_from_partials(days.unionByName(of_late)).select(*_LATE_COLUMNS)
 
 
 APPLY_LATE_TRANSACTIONS_SQL = f"""WITH {_FEED_CTE},
