@@ -1,7 +1,8 @@
 """Score texts with a hierarchical Pitman-Yor language model trained on the corpus.
 
-Words are served in one restaurant whose base distribution spells them: byte by
-byte, in restaurants for the last ``ORDER`` bytes that share those of shorter
+Each text is a restaurant of its own, so words that it has used are likelier to
+return. All texts share one parent, the restaurant of the corpus's words, whose
+base distribution spells them: byte by byte, in restaurants for the last ``ORDER`` bytes that share those of shorter
 contexts as parents, down to a uniform choice. In each restaurant customers sit
 by the Chinese-restaurant process, and each table sends one customer to the
 parent. Seating is resampled by Gibbs sweeps over whole dishes: given the others,
@@ -34,6 +35,8 @@ from ledgerlens.llm.tables import materialise, row_key
 ORDER = 3
 SWEEPS, BURN_IN = 8, 3
 DISCOUNT, STRENGTH = 0.6, 1.0
+# How firmly a text keeps to the corpus: its score averages the probabilities under each of these strengths.
+TEXT_STRENGTHS = np.array([10.0, 100.0, 1_000.0, 10_000.0])
 SEED = 20_240_601
 # Distinct document words that one shard of the vocabulary serves on average.
 SHARD_WORDS = 2_000_000
@@ -60,6 +63,25 @@ def seat(
     return tables
 
 
+def log_rising(x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """log10 of ``x (x + 1) ... (x + n - 1)`` for positive ``x`` and ``n``.
+
+    With ``x`` the strength of a restaurant without discount times a dish's parent
+    probability, this is the weight of ``n`` customers with that dish, summed over
+    all their seatings.
+    """
+    shape = np.broadcast_shapes(np.shape(x), np.shape(n))
+    x, n = (np.broadcast_to(v, shape).ravel().astype(float) for v in (x, n))
+    total = np.log10(x)
+    for step in range(1, 8):
+        more = np.flatnonzero(n > step)
+        total[more] += np.log10(x[more] + step)
+    more = np.flatnonzero(n > 8)
+    low, high = ((y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y**3) for y in (x[more] + 8, x[more] + n[more]))
+    total[more] += (high - low) / np.log(10)
+    return total.reshape(shape)
+
+
 class Spelling:
     """Probabilities of the next byte after the last ``ORDER``, averaged over seatings."""
 
@@ -211,7 +233,8 @@ def _look_up(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         doc, times, n = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4"), len(docs) // 8
         found = values[np.searchsorted(known, np.frombuffer(hashes, np.int64))]
         counts = np.stack([np.bincount(doc, t, n) for t in (times, times * (found[:, 0] > 0))]).astype("<u4")
-        scores = np.stack([np.bincount(doc, times * found[:, i], n) for i in (1, 2)])
+        seated = (log_rising(strength * 10 ** found[:, 2], times) for strength in TEXT_STRENGTHS)
+        scores = np.stack([np.bincount(doc, s, n) for s in (times * found[:, 1], *seated)])
         sums.append((docs, counts.tobytes(), scores.tobytes()))
     return pd.DataFrame(sums, columns=["docs", "counts", "scores"])
 
@@ -220,7 +243,10 @@ def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
     """Totals of a pack of documents over all shards."""
     keys = np.frombuffer(parts["docs"].iloc[0], np.int64)
     tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"])
-    base, score = sum(np.frombuffer(s, np.float64).reshape(2, -1) for s in parts["scores"])
+    base, *seated = sum(np.frombuffer(s, np.float64).reshape(1 + len(TEXT_STRENGTHS), -1) for s in parts["scores"])
+    seated = np.stack(seated) - log_rising(TEXT_STRENGTHS[:, None], tokens)
+    best = seated.max(axis=0)
+    score = best + np.log10((10 ** (seated - best)).mean(axis=0))
     return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base, "score": score})
 
 

@@ -1,5 +1,6 @@
 """Language-model scores: exact counts, proper distributions, and held-out texts."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -50,6 +51,18 @@ def test_spelling_is_a_distribution():
     assert (10**one).sum() < 1
 
 
+def test_a_text_s_restaurant_is_a_distribution():
+    parent = np.array([0.6, 0.3, 0.1])
+    for strength in pitman_yor.TEXT_STRENGTHS:
+        total = 0
+        for text in itertools.product(range(3), repeat=5):
+            words, n = np.unique(text, return_counts=True)
+            total += 10 ** (pitman_yor.log_rising(strength * parent[words], n).sum() - pitman_yor.log_rising(strength, 5))
+        assert total == pytest.approx(1)
+    for x, n in [(1e-9, 1), (1e-9, 9), (0.3, 8), (2.5, 40), (1e4, 100_000)]:
+        assert pitman_yor.log_rising(x, n) == pytest.approx(sum(math.log10(x + i) for i in range(n)))
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", None, None, None)] * 2, SCHEMA)
     rows = pitman_yor.score_texts(docs, F.lit(True)).collect()
