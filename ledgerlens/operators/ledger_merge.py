@@ -63,3 +63,22 @@ def latest_feed_rows(feed: DataFrame) -> DataFrame:
     )
     without_id = feed.where(F.col("transaction_id").isNull())
     return with_id.unionByName(without_id)
+
+
+def merge_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Ledger rows whose transaction the feed does not name, and the feed's latest rows.
+
+    Each row tells its ``source``: ledger rows keep their ``ingest_seq``, feed rows
+    their ``file_name`` and ``line_no``.
+    """
+    latest = latest_feed_rows(feed)
+    # Rows without an ID match nothing; kept out of the join, they are not gathered under one key.
+    named, unnamed = ledger.where(F.col("transaction_id").isNotNull()), ledger.where(F.col("transaction_id").isNull())
+    kept = named.join(latest.where(F.col("transaction_id").isNotNull()), "transaction_id", "left_anti").unionByName(unnamed)
+    none = F.lit(None)
+    return kept.select(
+        F.lit("ledger").alias("source"), "ingest_seq", none.cast("string").alias("file_name"), none.cast("long").alias("line_no"),
+        "transaction_id", *COMPARED_COLUMNS,
+    ).unionByName(latest.select(
+        F.lit("feed").alias("source"), none.cast("long").alias("ingest_seq"), "file_name", "line_no", "transaction_id", *COMPARED_COLUMNS,
+    ))

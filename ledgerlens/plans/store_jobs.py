@@ -1,9 +1,8 @@
 """Jobs around the stored ledger, the daily feature store and the feed.
 
 Stored tables are partitioned by transaction date; updates rewrite only the
-dates they touch (dynamic partition overwrite) after the new content of
-those dates has been materialised in the checkpoint folder, so a table is
-never read and overwritten by the same stage.
+dates they touch (dynamic partition overwrite), from other tables than the one
+they write.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as fe
-from ledgerlens.operators.joins import keep_matching, key_set
+from ledgerlens.operators.joins import keep_matching
 from ledgerlens.operators import ledger_merge as lm
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
@@ -165,7 +164,7 @@ def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 _SQL_QUOTED = r'"(?:[^"]|"")*"'
 _SQL_FIELD = rf'(?:{_SQL_QUOTED}|[^,"][^,]*|)'
 SQL_RECORD_PATTERN = rf"^{_SQL_FIELD}(?:,{_SQL_FIELD}){{5}}$"
-SQL_FIELD_PATTERN = rf'(?:^|,)({_SQL_QUOTED}|[^,"][^,]*|)'
+SQL_FIELD_PATTERN = rf',({_SQL_QUOTED}|[^,"][^,]*|)'
 
 
 def _feed_sql() -> str:
@@ -180,7 +179,7 @@ def _feed_sql() -> str:
     return f"""l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM txn_feed_lines),
 k AS (SELECT *, (line_no = 1 OR text = '{fd.FEED_HEADER}') AS is_header, text = '' AS is_blank,
              regexp_matches(text, '{SQL_RECORD_PATTERN}') AS shaped FROM l),
-p AS (SELECT *, CASE WHEN shaped THEN regexp_extract_all(text, '{SQL_FIELD_PATTERN}', 1) END AS f FROM k),
+p AS (SELECT *, CASE WHEN shaped THEN regexp_extract_all(',' || text, '{SQL_FIELD_PATTERN}', 1) END AS f FROM k),
 v AS (SELECT file_name, line_no, is_header, is_blank, shaped, {", ".join(vals)} FROM p),
 t AS (SELECT *,
         CASE WHEN regexp_matches(txn_timestamp, '{fd.TIMESTAMP_PATTERN}')
@@ -240,75 +239,57 @@ FROM d"""
 # Upserting the feed into the stored ledger.
 
 
-def _stored_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The stored ledger, created from bank_transactions on first use."""
-    path = table_location(spark, "ledger_store", _ledger_source(data_dir))
-    try:
-        stored = spark.read.parquet(path)
-        stored.schema  # resolve now so a missing table is detected here
-        return stored, path
-    except AnalysisException:
-        pass
-    tx = read_ledger(spark, data_dir).select(
-        F.lit("ledger").alias("source"),
-        "ingest_seq",
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        *LEDGER_COLUMNS[1:7],
-        F.to_date("txn_timestamp").alias("txn_date"),
-    )
-    return write_parquet(tx, path, partition_by=["txn_date"]), path
+def load_feed_files(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    """Parse feed files into the store of all files loaded so far; return its accepted rows.
 
+    Loading a file again replaces its rows. The store is partitioned by file and
+    keeps header lines, so a file that lost all its transactions is replaced too.
+    """
+    path = table_location(spark, "feed_files", table_path(data_dir, "txn_feed_lines"))
+    stored = write_parquet(fd.parse_feed_lines(lines), path, partition_by=["file_name"], dynamic=True)
+    return fd.accepted_rows(stored)
 
-def upsert_feed(spark: SparkSession, data_dir: str, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge accepted feed rows into the stored ledger by transaction ID.
 
-    Feed rows replace stored rows with the same ID (latest feed row wins:
-    greatest file_name, then line_no); rows without an ID are added, and
-    replace their own earlier copy (same file and line) on a rerun.  Only
-    the transaction dates touched by the merge are rewritten.  Returns the
-    stored table and the incoming feed rows.
+def _day_digests(rows: DataFrame, name: str) -> DataFrame:
+    """Per transaction date, a digest that changes when the date's rows do."""
+    of_row = F.xxhash64(*STORED_LEDGER_COLUMNS, *[F.col(c).isNull() for c in STORED_LEDGER_COLUMNS])
+    digest = F.struct(F.count(F.lit(1)), F.sum(of_row.cast("decimal(38,0)")))
+    return rows.groupBy("txn_date").agg(digest.alias(name))
+
+
+def merge_feed_into_store(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
+    """Bring the stored ledger up to date with all loaded feed files, ``feed``; return it.
+
+    The stored ledger follows from the ledger table as it is now and every feed
+    file loaded so far, so the order in which files arrive, repeated loads and a
+    ledger that grows in between do not matter. Only dates whose rows differ are
+    rewritten. A date that lost all its rows keeps one row without a source,
+    which readers leave out.
     """
-    stored, path = _stored_ledger(spark, data_dir)
-    incoming = lm.latest_feed_rows(feed).select(
-        F.lit("feed").alias("source"),
-        F.lit(None).cast("long").alias("ingest_seq"),
-        "file_name",
-        "line_no",
-        "transaction_id",
-        "customer_id",
-        "txn_timestamp",
-        "amount",
-        "txn_type",
-        "description",
-        F.to_date("txn_timestamp").alias("txn_date"),
-    )
-    # The parsed feed is materialised once; its key sets are counted once
-    # and broadcast when small (see key_set).
-    incoming = cut_lineage(incoming)
-    ids = key_set(incoming.where(F.col("transaction_id").isNotNull()).select("transaction_id"))
-    lines = key_set(incoming.select("file_name", "line_no"))
-    replaced = stored.join(ids, "transaction_id", "left_semi").unionByName(
-        stored.join(lines, ["file_name", "line_no"], "left_semi")
-    )
-    touched = _distinct_dates(replaced.select("txn_date").unionByName(incoming.select("txn_date")))
-    if not touched:
-        return stored, incoming
-    kept = (
-        stored.where(_dates_filter(F.col("txn_date"), touched))
-        .join(ids, "transaction_id", "left_anti")
-        .join(lines, ["file_name", "line_no"], "left_anti")
+    current = lm.merge_feed(read_ledger(spark, data_dir), feed).withColumn("txn_date", F.to_date("txn_timestamp"))
+    path = table_location(spark, "ledger_store", _ledger_source(data_dir))
+    try:
+        stored = spark.read.schema(current.schema).parquet(path).where(F.col("source").isNotNull())
+    except AnalysisException:
+        return write_parquet(current, path, partition_by=["txn_date"]).where(F.col("source").isNotNull())
+    before, after = _day_digests(stored, "before"), _day_digests(current, "after").withColumnRenamed("txn_date", "day")
+    differing = (
+        before.join(after, F.col("txn_date").eqNullSafe(F.col("day")), "full")
+        .where(~F.col("before").eqNullSafe(F.col("after")))
+        .select(F.coalesce("txn_date", "day"), F.col("after").isNull())
+        .collect()
     )
-    new_days = cut_lineage(kept.unionByName(incoming))
-    overwrite_partitions(new_days, path, ["txn_date"])
-    return spark.read.schema(stored.schema).parquet(path), incoming
+    if differing:
+        changed = current.where(_dates_filter(F.col("txn_date"), [day for day, _ in differing]))
+        emptied = spark.createDataFrame([(day,) for day, empty in differing if empty], "txn_date date")
+        overwrite_partitions(changed.unionByName(emptied, allowMissingColumns=True), path, ["txn_date"])
+    return spark.read.schema(current.schema).parquet(path).where(F.col("source").isNotNull())
 
 
 def upsert_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all accepted feed rows into the stored ledger; return it."""
-    feed = fd.accepted_rows(parsed_feed(spark, data_dir))
-    stored, _ = upsert_feed(spark, data_dir, feed)
-    return stored.select(*STORED_LEDGER_COLUMNS)
+    """Merge all feed files into the stored ledger; return it."""
+    feed = load_feed_files(spark, data_dir, read_feed_lines(spark, data_dir))
+    return merge_feed_into_store(spark, data_dir, feed).select(*STORED_LEDGER_COLUMNS)
 
 
 UPSERT_FEED_INTO_LEDGER_SQL = f"""WITH {_FEED_CTE},
@@ -386,27 +367,43 @@ FROM (SELECT {feature_columns_sql(False)} FROM f)"""
 # The nightly job.
 
 
-def nightly_refresh(spark: SparkSession, data_dir: str, file_name: str | None = None,
-                    version: str = DEFAULT_VERSION) -> DataFrame:
-    """Load one feed file, merge it into the stored ledger, refresh and rescore.
+def nightly_refresh(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Load all new feed files, merge them into the stored ledger, refresh and rescore.
 
-    ``file_name`` defaults to the newest feed file.  The model is checked
-    before anything is written.  Customers named by the file's accepted rows
-    get their features recomputed from the merged ledger; the refreshed
-    features and scores are written, and the scores are returned.
+    New are the files that no finished run has handled; each run notes its files
+    last, so after a failure the next run takes them again. Features and scores
+    are refreshed for customers named by the new files or by other rows of the
+    same transactions, and the scores are returned; without new files, those of
+    the last run. The model is checked before anything is written.
     """
     model = sc.load_model(read_weights(spark, data_dir), version)
     lines = read_feed_lines(spark, data_dir)
-    if file_name is None:
-        file_name = lines.agg(F.max("file_name")).first()[0]
-    feed = fd.accepted_rows(fd.parse_feed_lines(lines.where(F.col("file_name") == file_name)))
-    stored, _ = upsert_feed(spark, data_dir, feed)
-    affected = feed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    rows = keep_matching(stored, affected, ["customer_id"])
-    feats = fe.features_without_text(rows)
     source = _ledger_source(data_dir)
-    feats = write_parquet(feats, table_location(spark, "refreshed_features", source, file_name or ""))
+    scores_path, done_path = (table_location(spark, name, source) for name in ("nightly_scores", "nightly_files"))
+    names = lines.select("file_name").distinct()
+    try:
+        names = names.join(spark.read.schema(names.schema).parquet(done_path), "file_name", "left_anti")
+    except AnalysisException:
+        pass  # the first run
+    else:
+        if names.isEmpty():
+            return spark.read.parquet(scores_path)
+    # A short list: one name per delivered file.
+    names = cut_lineage(names)
+    all_files = load_feed_files(spark, data_dir, lines.join(F.broadcast(names), "file_name", "left_semi"))
+    ledger = merge_feed_into_store(spark, data_dir, all_files)
+
+    new = all_files.join(F.broadcast(names), "file_name", "left_semi")
+    earlier = read_ledger(spark, data_dir).select("transaction_id", "customer_id").unionByName(
+        all_files.select("transaction_id", "customer_id")
+    )
+    owners = earlier.join(new.where(F.col("transaction_id").isNotNull()), "transaction_id", "left_semi")
+    affected = new.select("customer_id").unionByName(owners.select("customer_id")).where(F.col("customer_id").isNotNull())
+    feats = fe.features_without_text(ledger.join(affected, "customer_id", "left_semi"))
+    feats = write_parquet(feats, table_location(spark, "nightly_features", source))
     scores = sc.score(feats, model, sc.feature_inputs(), ["customer_id"]).select(
         "customer_id", F.lit(version).alias("model_version"), "probability", "prediction"
     )
-    return write_parquet(scores, table_location(spark, "refreshed_scores", source, file_name or ""))
+    scores = write_parquet(scores, scores_path)
+    names.write.mode("append").parquet(done_path)
+    return scores

@@ -32,7 +32,8 @@ NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan"]
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED}|[^,"][^,]*|)'
 RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{5}}$"
-FIELD_PATTERN = rf'(?:^|,)({_QUOTED}|[^,"][^,]*|)'
+# Finds the fields of a record that a comma was put before.
+FIELD_PATTERN = rf',({_QUOTED}|[^,"][^,]*|)'
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -55,7 +56,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     is_header = (F.col("line_no") == 1) | (F.col("text") == FEED_HEADER)
     is_blank = F.col("text") == ""
     shaped = F.col("text").rlike(RECORD_PATTERN)
-    fields = F.when(shaped, F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1))
+    fields = F.when(shaped, F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), 1))
     staged = base.select("file_name", "line_no", "text", is_header.alias("is_header"), is_blank.alias("is_blank"),
                          shaped.alias("shaped"), fields.alias("_fields"))
     values = []

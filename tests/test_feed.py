@@ -30,6 +30,7 @@ LINES = [
     (18, 'T13,CUST_13,2024-11-30T10:00:00,-1.00,debit,"unclosed', "rejected"),
     (19, "T14,CUST_14,2024-02-30T10:00:00,-1.00,debit,X", "rejected"),
     (20, 'T15,"",2024-11-30T10:00:00,+7,  credit ,""', "accepted"),
+    (21, ",CUST_16,2024-11-30T10:00:00,-1.00,debit,", "accepted"),
 ]
 
 
@@ -38,6 +39,7 @@ def test_line_kinds_and_values(spark):
     got = {r["line_no"]: r for r in fd.parse_feed_lines(df).collect()}
     assert {n: got[n]["kind"] for n, *_ in LINES} == {n: kind for n, _, kind in LINES}
     assert got[3]["description"] == "NETFLIX, CALDER BAY"
+    assert [got[21][c] for c in ("transaction_id", "customer_id", "description")] == [None, "CUST_16", None]
     assert got[4]["description"] == 'PAYMENT "TESCO-EXTRA"'
     assert got[4]["txn_timestamp"] == dt.datetime(2024, 11, 30, 8, 10, 35, 123456)
     assert got[5]["description"] is None and got[5]["amount"] == -65.36
@@ -48,7 +50,7 @@ def test_line_kinds_and_values(spark):
     assert got[15]["reason"] == "bad amount"
     audit = fd.load_audit(fd.parse_feed_lines(df)).first()
     assert (audit["lines"], audit["header_lines"], audit["blank_lines"], audit["accepted"], audit["rejected"]) == (
-        20, 2, 2, 6, 10
+        21, 2, 2, 7, 10
     )
 
 
