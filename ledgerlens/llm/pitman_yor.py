@@ -201,7 +201,11 @@ def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, d
 
 
 def _document_words(docs: DataFrame, shards: int) -> DataFrame:
-    """Distinct word hashes of documents with their counts, packed by vocabulary shard."""
+    """Distinct word hashes of documents with their counts, packed by vocabulary shard.
+
+    The first document's key names the pack. All keys go to shard 0 alone, where the
+    end of text brings every document.
+    """
 
     def pack(batches):
         for batch in batches:
@@ -215,12 +219,12 @@ def _document_words(docs: DataFrame, shards: int) -> DataFrame:
                 order = np.argsort(shard, kind="stable")
                 edges = np.searchsorted(shard[order], np.arange(shards + 1))
                 rows = [
-                    (s, keys[at : at + _DOCS_TOGETHER].tobytes(), doc[o].astype("<u2").tobytes(), hashes[o].tobytes(), times[o].astype("<u4").tobytes())
+                    (s, keys[at], len(parts), b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), doc[o].astype("<u2").tobytes(), hashes[o].tobytes(), times[o].astype("<u4").tobytes())
                     for s in range(shards) if len(o := order[edges[s] : edges[s + 1]])
                 ]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 4)], names=["shard", "docs", "doc", "hashes", "times"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 4)], names=["shard", "pack", "n", "docs", "doc", "hashes", "times"])
 
-    return docs.select("key", "text").mapInArrow(pack, "shard long, docs binary, doc binary, hashes binary, times binary")
+    return docs.select("key", "text").mapInArrow(pack, "shard long, pack long, n long, docs binary, doc binary, hashes binary, times binary")
 
 
 def _look_up(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
@@ -229,22 +233,24 @@ def _look_up(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     known = words["hash"].to_numpy()
     values = words[["n", "base", "score"]].to_numpy()
     sums = []
-    for docs, doc, hashes, times in zip(packed["docs"], packed["doc"], packed["hashes"], packed["times"]):
-        doc, times, n = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4"), len(docs) // 8
+    for pack, n, docs, doc, hashes, times in zip(*(packed[c] for c in ("pack", "n", "docs", "doc", "hashes", "times"))):
+        doc, times = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4")
         found = values[np.searchsorted(known, np.frombuffer(hashes, np.int64))]
         counts = np.stack([np.bincount(doc, t, n) for t in (times, times * (found[:, 0] > 0))]).astype("<u4")
         seated = (log_rising(strength * 10 ** found[:, 2], times) for strength in TEXT_STRENGTHS)
-        scores = np.stack([np.bincount(doc, s, n) for s in (times * found[:, 1], *seated)])
-        sums.append((docs, counts.tobytes(), scores.tobytes()))
-    return pd.DataFrame(sums, columns=["docs", "counts", "scores"])
+        # Half the width keeps seven digits of a shard's part in a text's score.
+        seated = np.stack([np.bincount(doc, s, n) for s in seated]).astype("<f4")
+        sums.append((pack, docs, counts.tobytes(), np.bincount(doc, times * found[:, 1], n).tobytes(), seated.tobytes()))
+    return pd.DataFrame(sums, columns=["pack", "docs", "counts", "base", "seated"])
 
 
 def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
     """Totals of a pack of documents over all shards."""
-    keys = np.frombuffer(parts["docs"].iloc[0], np.int64)
+    keys = np.frombuffer(b"".join(parts["docs"]), np.int64)
     tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"])
-    base, *seated = sum(np.frombuffer(s, np.float64).reshape(1 + len(TEXT_STRENGTHS), -1) for s in parts["scores"])
-    seated = np.stack(seated) - log_rising(TEXT_STRENGTHS[:, None], tokens)
+    base = sum(np.frombuffer(b, np.float64) for b in parts["base"])
+    seated = sum(np.frombuffer(s, "<f4").reshape(len(TEXT_STRENGTHS), -1).astype(float) for s in parts["seated"])
+    seated = seated - log_rising(TEXT_STRENGTHS[:, None], tokens)
     best = seated.max(axis=0)
     score = best + np.log10((10 ** (seated - best)).mean(axis=0))
     return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base, "score": score})
@@ -262,8 +268,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored = _word_scores(words, learn_spelling(words), total, types, discount).withColumn("shard", F.expr(f"cast(cast(conv(hex(hash), 16, 10) as decimal(20)) % {shards} as long)"))
     texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
     met = _document_words(texts, shards).groupBy("shard").cogroup(scored.groupBy("shard"))
-    parts = met.applyInPandas(_look_up, "docs binary, counts binary, scores binary")
-    sums = parts.groupBy("docs").applyInPandas(_add_up, "key long, tokens long, known long, base double, score double")
+    parts = met.applyInPandas(_look_up, "pack long, docs binary, counts binary, base binary, seated binary")
+    sums = parts.groupBy("pack").applyInPandas(_add_up, "key long, tokens long, known long, base double, score double")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     return rows.join(sums, "key").select(
         "doc", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
