@@ -1,9 +1,9 @@
 """Column functions for signed money amounts and elapsed times.
 
-Amounts arrive as doubles with two decimals.  Sums are taken over whole
-cents held in 64-bit integers, which is exact, so totals do not depend on
-how rows are split across partitions or in which order they are added; the
-exact total is then turned into the nearest double once.
+Amounts arrive as doubles with up to ``DECIMALS`` decimals.  Sums are taken over
+whole units of the last decimal held in 64-bit integers, which is exact, so
+totals do not depend on how rows are split across partitions or in which order
+they are added; the exact total is then turned into the nearest double once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_PER_UNIT = 100
+# Four decimals leave room for totals of 900 trillion; a larger total fails loudly.
+DECIMALS = 4
+UNITS = 10**DECIMALS
 
 
 def amount_value(c: Column) -> Column:
@@ -19,41 +21,37 @@ def amount_value(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def to_cents(amount: Column) -> Column:
-    """Whole cents of an amount (NaN and null give null)."""
-    return F.round(amount_value(amount) * CENTS_PER_UNIT).cast("long")
+def to_units(amount: Column) -> Column:
+    """An amount in units of the last decimal (NaN and null give null)."""
+    return F.round(amount_value(amount) * UNITS).cast("long")
 
 
-def cents_to_money(cents: Column) -> Column:
-    """A cent total back to a double amount."""
-    return cents.cast("double") / float(CENTS_PER_UNIT)
+def units_to_money(units: Column) -> Column:
+    """A total of units back to a double amount."""
+    return units.cast("double") / float(UNITS)
 
 
-def debit_cents(amount: Column) -> Column:
-    """Cents of negative amounts, null otherwise."""
-    return F.when(amount_value(amount) < 0, to_cents(amount))
+def debit_units(amount: Column) -> Column:
+    """Units of negative amounts, null otherwise."""
+    return F.when(amount_value(amount) < 0, to_units(amount))
 
 
-def credit_cents(amount: Column) -> Column:
-    """Cents of positive amounts, null otherwise."""
-    return F.when(amount_value(amount) > 0, to_cents(amount))
+def credit_units(amount: Column) -> Column:
+    """Units of positive amounts, null otherwise."""
+    return F.when(amount_value(amount) > 0, to_units(amount))
 
 
-def money_total(cent_sum: Column) -> Column:
-    """A possibly-null cent sum as a double total, 0 when there was nothing."""
-    return cents_to_money(F.coalesce(cent_sum, F.lit(0)))
+def money_total(unit_sum: Column) -> Column:
+    """A possibly-null sum of units as a double total, 0 when there was nothing."""
+    return units_to_money(F.coalesce(unit_sum, F.lit(0)))
 
 
-def money_mean(cent_sum: Column, n: Column) -> Column:
-    """Mean amount from an exact cent sum and a count; null when n is 0."""
-    return F.when(n > 0, cents_to_money(cent_sum) / n.cast("double"))
+def money_mean(unit_sum: Column, n: Column) -> Column:
+    """Mean amount from an exact sum of units and a count; null when n is 0."""
+    return F.when(n > 0, units_to_money(unit_sum) / n.cast("double"))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later`` (microsecond exact)."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / 1e6
 
-
-def as_flag(c: Column) -> Column:
-    """Boolean to 0/1 integer."""
-    return c.cast("int")

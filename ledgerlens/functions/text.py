@@ -34,11 +34,6 @@ def contains_word(cleaned: Column, word: str) -> Column:
     return F.concat(F.lit(" "), cleaned, F.lit(" ")).contains(f" {word} ")
 
 
-def keyword_flag_columns(cleaned: Column, keywords=DEFAULT_KEYWORDS) -> list[Column]:
-    """Per-row 0/1 columns ``kw_<word>`` for each keyword."""
-    return [contains_word(cleaned, w).cast("int").alias(f"kw_{w}") for w in keywords]
-
-
 def tokens(df: DataFrame, cleaned: str = "clean_desc", keep: tuple = ()) -> DataFrame:
     """One row per word of the cleaned text, with its 0-based position.
 
@@ -48,8 +43,3 @@ def tokens(df: DataFrame, cleaned: str = "clean_desc", keep: tuple = ()) -> Data
         *keep, F.posexplode(F.split(F.col(cleaned), " ")).alias("pos", "word")
     )
     return exploded.where(F.col("word") != "")
-
-
-def with_clean_desc(df: DataFrame, source: str = "description", name: str = "clean_desc") -> DataFrame:
-    """Add the cleaned description column."""
-    return df.withColumn(name, clean_text(F.col(source)))

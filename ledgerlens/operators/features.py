@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import (
     amount_value,
-    credit_cents,
-    debit_cents,
+    credit_units,
+    debit_units,
     money_mean,
     money_total,
-    to_cents,
+    to_units,
 )
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text, contains_word
 
@@ -70,11 +70,11 @@ def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
     amount = F.col("amount")
     return [
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit_cents(amount)).alias("debit_cents"),
-        F.sum(credit_cents(amount)).alias("credit_cents"),
-        F.sum(to_cents(amount)).alias("amount_cents"),
+        F.sum(debit_units(amount)).alias("debit_units"),
+        F.sum(credit_units(amount)).alias("credit_units"),
+        F.sum(to_units(amount)).alias("amount_units"),
         F.count(amount_value(amount)).alias("amount_n"),
-        F.sum(F.abs(to_cents(amount))).alias("abs_cents"),
+        F.sum(F.abs(to_units(amount))).alias("abs_units"),
         *keyword_maxima(F.col("clean_desc"), keywords),
     ]
 
@@ -82,17 +82,17 @@ def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
 def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()) -> DataFrame:
     """Turn mergeable sums into the customer feature columns."""
     kw_cols = [F.col(f"kw_{w}") for w in keywords]
-    total_debit = money_total(F.col("debit_cents"))
-    total_credit = money_total(F.col("credit_cents"))
+    total_debit = money_total(F.col("debit_units"))
+    total_credit = money_total(F.col("credit_units"))
     out = agg.select(
         "customer_id",
         F.col("txn_count").cast("long").alias("txn_count"),
         total_debit.alias("total_debit"),
         total_credit.alias("total_credit"),
-        money_mean(F.col("amount_cents"), F.col("amount_n")).alias("avg_amount"),
+        money_mean(F.col("amount_units"), F.col("amount_n")).alias("avg_amount"),
         *extra,
         *kw_cols,
-        money_mean(F.col("abs_cents"), F.col("amount_n")).alias("avg_transaction_value"),
+        money_mean(F.col("abs_units"), F.col("amount_n")).alias("avg_transaction_value"),
     )
     if "payroll" in keywords:
         out = out.withColumn("salary_stability", (F.col("kw_payroll") > 0).cast("int"))
@@ -103,7 +103,7 @@ def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()
 # when joining a customer's descriptions (see :func:`customer_features`).
 TEXT_CHUNK = 1 << 18
 
-SUM_COLUMNS = ["txn_count", "debit_cents", "credit_cents", "amount_cents", "amount_n", "abs_cents"]
+SUM_COLUMNS = ["txn_count", "debit_units", "credit_units", "amount_units", "amount_n", "abs_units"]
 
 
 def merge_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
@@ -233,8 +233,8 @@ def monthly_cashflow(tx: DataFrame) -> DataFrame:
         "customer_id", F.trunc(F.to_date("txn_timestamp"), "month").alias("month")
     ).agg(
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit_cents(amount)).alias("d"),
-        F.sum(credit_cents(amount)).alias("c"),
+        F.sum(debit_units(amount)).alias("d"),
+        F.sum(credit_units(amount)).alias("c"),
     )
     return agg.select(
         "customer_id",
@@ -266,8 +266,8 @@ def daily_volume(tx: DataFrame) -> DataFrame:
     agg = rows.groupBy(F.to_date("txn_timestamp").alias("txn_date")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum(debit_cents(amount)).alias("d"),
-        F.sum(credit_cents(amount)).alias("c"),
+        F.sum(debit_units(amount)).alias("d"),
+        F.sum(credit_units(amount)).alias("c"),
     )
     return agg.select(
         "txn_date",
@@ -301,9 +301,9 @@ def rolling_features(tx: DataFrame, as_of: str = "2024-11-30", days=(30, 60, 90)
         inside = day >= F.date_sub(end, n - 1)
         aggs += [
             F.count(F.when(inside, F.col("transaction_id"))).alias(f"txn_count_{n}d"),
-            F.sum(F.when(inside, debit_cents(amount))).alias(f"d{n}"),
-            F.sum(F.when(inside, credit_cents(amount))).alias(f"c{n}"),
-            F.sum(F.when(inside, to_cents(amount))).alias(f"s{n}"),
+            F.sum(F.when(inside, debit_units(amount))).alias(f"d{n}"),
+            F.sum(F.when(inside, credit_units(amount))).alias(f"c{n}"),
+            F.sum(F.when(inside, to_units(amount))).alias(f"s{n}"),
             F.count(F.when(inside, amount_value(amount))).alias(f"n{n}"),
         ]
     agg = rows.groupBy("customer_id").agg(*aggs)

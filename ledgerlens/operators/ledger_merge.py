@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
-from ledgerlens.operators.joins import keep_matching
 
 COMPARED_COLUMNS = ["customer_id", "txn_timestamp", "amount", "txn_type", "description"]
 
@@ -22,7 +21,7 @@ def reconcile_feed(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     small nightly feed does not shuffle the whole ledger.
     """
     rows = feed.where(F.col("transaction_id").isNotNull())
-    hits = keep_matching(ledger, rows, ["transaction_id"]).select(
+    hits = ledger.join(rows, "transaction_id", "left_semi").select(
         "transaction_id", "ingest_seq", *[F.col(c).alias(f"l_{c}") for c in COMPARED_COLUMNS]
     )
     j = rows.select("file_name", "line_no", "transaction_id", *COMPARED_COLUMNS).join(

@@ -33,7 +33,8 @@ def hour_window(ts: str = "requested_at") -> Column:
 
 def scoring_metrics(log: DataFrame) -> DataFrame:
     """Hourly volume, errors, error rate, latency percentiles and customers."""
-    lines = unique_lines(log).withColumn("w", hour_window())
+    lines = unique_lines(log.select("log_id", "requested_at", "status_code", "customer_id", "latency_ms"))
+    lines = lines.withColumn("w", hour_window())
     counts = lines.groupBy("w").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") != 200).alias("errors"),
@@ -141,10 +142,8 @@ def population_stability(
         "feature", "v", _period(F.col("ts"), baseline, current).alias("period")
     ).where(F.col("period").isNotNull() & F.col("v").isNotNull())
     probs = {f"e{k}": k / bins for k in range(1, bins)}
-    # Few groups (one per monitored feature), each possibly large: split
-    # every feature's values into blocks so no task holds a whole feature.
     baseline_values = periods.where(F.col("period") == "baseline")
-    edges = grouped_quantiles(baseline_values, ["feature"], "v", probs, n_blocks=16).select(
+    edges = grouped_quantiles(baseline_values, ["feature"], "v", probs).select(
         "feature", F.array(*[F.col(f"e{k}") for k in range(1, bins)]).alias("edges")
     )
     # One row per monitored feature: a fixed, small table.

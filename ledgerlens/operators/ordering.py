@@ -3,11 +3,11 @@
 A customer's timeline is its rows ordered by ``txn_timestamp`` (nulls last)
 then ``ingest_seq``.  A plain ``Window.partitionBy("customer_id")`` would put
 every row of one very busy customer into a single task.  Instead the
-timeline is cut into contiguous buckets -- one per calendar day, plus chunks
+timeline is cut into contiguous buckets -- one per ten minutes, plus chunks
 of ``ingest_seq`` for rows without a time -- and windows run per
 (customer, bucket).  Only the first row of a bucket needs information from
 outside it: the first and last rows of every bucket (at most two per
-customer and active day) are windowed per customer, and positions add up
+customer and active ten minutes) are windowed per customer, and positions add up
 per-bucket counts.  The ledger itself is shuffled once.
 """
 
@@ -21,35 +21,24 @@ from ledgerlens.sources.store import cut_lineage
 # Rows without a timestamp are chunked by ingest_seq into buckets this wide.
 UNTIMED_CHUNK = 1 << 20
 
-# Default width of a timeline bucket: one calendar day.  Any width gives the
-# same results; a smaller one spreads a very busy customer-day over more
-# tasks at the cost of more bucket edges.
-BUCKET_SECONDS = 86400
+# Width of a timeline bucket.  Any width gives the same results.  Ten minutes
+# spread a very busy customer over 144 buckets a day, and leave at most about
+# 105,000 bucket edges per customer and year to the windows per customer.
+BUCKET_SECONDS = 600
 
-# A bucket holding more rows than this is split into one sub-bucket per
-# second (or finer ingest_seq chunks when untimed).
-HOT_BUCKET_ROWS = 4_000_000
-# Most hot buckets whose keys are broadcast for the split (checked count).
-MAX_HOT_BUCKETS = 200_000
-UNTIMED_SUB_CHUNK = 1 << 12
-
-_KN, _KV, _BK, _BV, _BS = "_key_null", "_key_val", "_bucket_kind", "_bucket_val", "_bucket_sub"
-BUCKET_KEYS = [_KN, _KV, _BK, _BV, _BS]
+_KN, _KV, _BK, _BV = "_key_null", "_key_val", "_bucket_kind", "_bucket_val"
+BUCKET_KEYS = [_KN, _KV, _BK, _BV]
 
 
 def _with_buckets(df: DataFrame, key: str, ts: str, seq: str, width: int = BUCKET_SECONDS) -> DataFrame:
     """Add a non-null group key and a bucket key monotone in timeline order.
 
-    Buckets are (kind, value, sub): timed rows by ``width`` seconds, untimed
-    rows by chunks of ``ingest_seq``.  Buckets with more than
-    ``HOT_BUCKET_ROWS`` rows -- found with a map-side combined count, their
-    keys collected after a size check and broadcast -- get a sub-bucket per
-    second (per small ``ingest_seq`` chunk when untimed); other buckets have
-    sub-bucket 0.  The order (kind, value, sub) stays the timeline order.
+    Buckets are (kind, value): timed rows by ``width`` seconds, then untimed
+    rows by chunks of ``ingest_seq``.
     """
     untimed = F.col(ts).isNull()
     seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
-    base = df.select(
+    return df.select(
         "*",
         F.col(key).isNull().alias(_KN),
         F.coalesce(F.col(key), F.lit("")).alias(_KV),
@@ -58,18 +47,6 @@ def _with_buckets(df: DataFrame, key: str, ts: str, seq: str, width: int = BUCKE
         .otherwise(F.floor(seconds / F.lit(width)))
         .alias(_BV),
     )
-    coarse = [_KN, _KV, _BK, _BV]
-    hot = base.groupBy(*coarse).count().where(F.col("count") > HOT_BUCKET_ROWS).select(*coarse)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_HOT_BUCKETS:
-        return base.withColumn(_BS, F.lit(0).cast("long"))
-    # At most MAX_HOT_BUCKETS keys, checked above.
-    flagged = base.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), coarse, "left")
-    sub = F.when(
-        F.col("_hot"),
-        F.when(untimed, F.floor(F.col(seq) / UNTIMED_SUB_CHUNK)).otherwise(seconds.cast("long")),
-    ).otherwise(F.lit(0).cast("long"))
-    return flagged.withColumn(_BS, sub.cast("long")).drop("_hot")
 
 
 def _bucket_window(ts: str, seq: str):
@@ -112,7 +89,7 @@ def previous_values(
     # key): ordered per key, each bucket's first row follows the previous
     # bucket's last row.
     ends = b.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt")))
-    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, _BS, "_rn")
+    per_key = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, "_rn")
     firsts = (
         ends.select("*", *[F.lag(c).over(per_key).alias(f"prev_{c}") for c in columns])
         .where(F.col("_rn") == 1)
@@ -142,7 +119,7 @@ def timeline_positions(
     # Row counts per bucket come from a map-side combined aggregate of the
     # input, not from the window output, so the big sort runs only once.
     counts = bucketed.groupBy(*BUCKET_KEYS).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV, _BS).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(_KN, _KV).orderBy(_BK, _BV).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_boff", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
 
     keys = counts.groupBy(_KN, _KV).agg(F.sum("_cnt").alias("_kcnt"))

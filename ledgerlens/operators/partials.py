@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
-from ledgerlens.functions.money import cents_to_money
+from ledgerlens.functions.money import units_to_money
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text
 from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, merge_aggregates, partial_aggregates
 
@@ -41,7 +41,7 @@ def daily_partials(tx: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
 
 
 def merge_partials(parts: DataFrame, keys: list[str], keywords=DEFAULT_KEYWORDS) -> DataFrame:
-    """Sum counts and cents and take flag maxima per ``keys``."""
+    """Sum counts and money and take flag maxima per ``keys``."""
     return parts.groupBy(*keys).agg(*merge_aggregates(keywords))
 
 
@@ -57,11 +57,11 @@ def partials_view(parts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
         "customer_id",
         "txn_date",
         F.col("txn_count").cast("long").alias("txn_count"),
-        cents_to_money(F.coalesce(F.col("debit_cents"), F.lit(0))).alias("debit_sum"),
-        cents_to_money(F.coalesce(F.col("credit_cents"), F.lit(0))).alias("credit_sum"),
-        cents_to_money(F.coalesce(F.col("amount_cents"), F.lit(0))).alias("amount_sum"),
+        units_to_money(F.coalesce(F.col("debit_units"), F.lit(0))).alias("debit_sum"),
+        units_to_money(F.coalesce(F.col("credit_units"), F.lit(0))).alias("credit_sum"),
+        units_to_money(F.coalesce(F.col("amount_units"), F.lit(0))).alias("amount_sum"),
         F.col("amount_n").cast("long").alias("amount_n"),
-        cents_to_money(F.coalesce(F.col("abs_cents"), F.lit(0))).alias("abs_sum"),
+        units_to_money(F.coalesce(F.col("abs_units"), F.lit(0))).alias("abs_sum"),
         *kw_columns(keywords),
     )
 

@@ -15,6 +15,7 @@ from ledgerlens.functions.money import amount_value, seconds_between
 from ledgerlens.functions.text import clean_text
 from ledgerlens.operators.ordering import previous_values, timeline_positions
 from ledgerlens.operators.quantiles import exact_quantiles
+from ledgerlens.sources.store import cut_lineage
 
 CONTENT_COLUMNS = ["customer_id", "txn_timestamp", "amount", "txn_type", "description"]
 
@@ -174,7 +175,7 @@ def near_duplicates(tx: DataFrame, seconds: float = 30) -> DataFrame:
     Only the later row is returned; chains continue, and a row in between
     hides a match.  Output: the ledger row plus ``time_diff``.
     """
-    p = with_previous(tx)
+    p = with_previous(tx.where(F.col("customer_id").isNotNull()))
     return p.where(F.coalesce(near_duplicate_flag(seconds), F.lit(False))).select(
         *tx.columns, _time_diff().alias("time_diff")
     )
@@ -230,11 +231,11 @@ def quality_report(tx: DataFrame, seconds: float = 30, k: float = 1.5) -> DataFr
     bounds = iqr_bounds(tx, "amount", k).first()
     lower, upper = (bounds["lower"], bounds["upper"]) if bounds else (None, None)
     # Null counts, row count and outlier count share one aggregate pass.
-    wide = tx.agg(
+    wide = cut_lineage(tx.agg(
         *_null_count_aggregates(tx),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(outside_fences(F.col("amount"), lower, upper)).alias("_outliers"),
-    )
+    ))
     names = tx.columns + ["clean_desc"]
     nulls = _unpivot_counts(wide, names).select(
         F.lit("null_count").alias("check"),
@@ -273,7 +274,7 @@ def quarantine_suspect_rows(tx: DataFrame, seconds: float = 30, k: float = 1.5)
     lower, upper = fences(tx, "amount", k)
     firsts = (
         tx.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        .groupBy(F.col("transaction_id").alias("_id"))
         .agg(F.min("ingest_seq").alias("first_seq"))
     )
     p = with_previous(tx.select("ingest_seq", "transaction_id", "customer_id", "txn_timestamp", "amount", "description"))
@@ -283,14 +284,18 @@ def quarantine_suspect_rows(tx: DataFrame, seconds: float = 30, k: float = 1.5)
         "customer_id",
         "amount",
         F.coalesce(near_duplicate_flag(seconds), F.lit(False)).alias("near"),
-    ).join(firsts, "transaction_id", "left")
+    )
+    # Rows without an ID get a key of their own, so that they do not meet in one task.
+    key = F.coalesce("transaction_id", F.concat(F.lit("row "), F.col("ingest_seq")))
+    flagged = flagged.join(firsts, key == F.col("_id"), "left")
+    repeated = F.col("transaction_id").isNotNull() & (F.col("ingest_seq") > F.col("first_seq"))
     reasons = labels_where(
         [
             (F.col("near"), F.lit("near_duplicate")),
             (amount_value(F.col("amount")).isNull(), F.lit("null_amount")),
             (F.col("transaction_id").isNull() | F.col("customer_id").isNull(), F.lit("null_key")),
             (outside_fences(F.col("amount"), lower, upper), F.lit("outlier")),
-            (F.coalesce(F.col("ingest_seq") > F.col("first_seq"), F.lit(False)), F.lit("repeated_id")),
+            (F.coalesce(repeated, F.lit(False)), F.lit("repeated_id")),
         ]
     )
     out = flagged.select("ingest_seq", "transaction_id", "customer_id", reasons.alias("reasons"))

@@ -1,232 +1,78 @@
-"""Exact, linearly interpolated quantiles that scale past one task's memory.
-
-``percentile`` keeps every distinct value of a group in one task.  For a
-whole-table quantile over a very large ledger this module instead:
-
-1. counts rows per distinct value (map-side combined, so repeated amounts
-   collapse before the shuffle);
-2. splits the value range into blocks at approximate quantiles (a one-row
-   result with a fixed number of edges);
-3. computes running counts per block with a window, and each block's offset
-   from the block totals (one row per block);
-4. reads the values at ranks floor(h) and floor(h)+1, h = (n-1)p, and
-   interpolates between them.
-
-Every step is a DataFrame aggregate or window; only the block edges (a
-fixed-size list) pass through the Spark driver.
+"""Exact, linearly interpolated quantiles and running totals that no task holds whole.
+
+``percentile`` keeps every distinct value of a group in one task.  Here rows are
+first added up per distinct value (combined before the shuffle, so repeated
+amounts collapse).  The distinct values are then range-partitioned: each
+partition takes the running sums of its own values, and the totals of the
+partitions before it, one row per group and partition, complete them.  The same
+steps serve every size and any number of groups, and a large group spreads over
+many partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import count_at_or_below
-
-DEFAULT_BLOCKS = 64
-
+from ledgerlens.sources.store import cut_lineage
 
-def _block_edges(values: DataFrame, n_blocks: int) -> list[float]:
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    row = values.agg(F.percentile_approx("v", probs, 10000).alias("e")).first()
-    edges = row["e"] if row and row["e"] else []
-    return sorted(set(float(e) for e in edges))
 
+def running_totals(df: DataFrame, value: str, sums: list[str], keys: list[str] = []) -> DataFrame:
+    """Sums per distinct ``value`` of each group, and over all smaller values.
 
-def rank_table(values: DataFrame, n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
-    """Distinct values ``v`` with ``k`` copies and 0-based ranks [start, end).
-
-    ``values`` has one double column ``v`` without nulls.  Also carries the
-    total count ``n`` on every row.
+    Output columns: ``keys``, the value, and for each ``c`` of ``sums`` its sum
+    at that value, ``<c>_below`` (over strictly smaller values) and ``<c>_all``
+    (over the group).  Null values are left out; null keys form a group.
     """
-    edges = _block_edges(values, n_blocks)
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("k"))
-    counts = counts.withColumn("_blk", count_at_or_below([F.lit(e) for e in edges], F.col("v")))
-    totals = counts.groupBy("_blk").agg(F.sum("k").alias("_btot"))
-    # At most len(edges) + 1 rows: one per block.
-    offsets = totals.select(
-        "_blk",
-        F.coalesce(
-            F.sum("_btot").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_boff"),
-        F.sum("_btot").over(Window.partitionBy()).alias("n"),
+    per_value = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(*[F.sum(c).alias(c) for c in sums])
+    # Range bounds are sampled, so the placement is fixed before it is used twice.
+    placed = cut_lineage(per_value.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*keys, "_part").agg(*[F.sum(c).alias(f"_{c}") for c in sums]).select(
+        F.struct(*keys, "_part").alias("_at"),
+        *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}_before") for c in sums],
+        *[F.sum(f"_{c}").over(group).alias(f"{c}_all") for c in sums],
     )
-    running = Window.partitionBy("_blk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_cum", F.sum("k").over(running)).join(F.broadcast(offsets), "_blk")
-    return ranked.select(
-        "v",
-        "k",
-        (F.col("_boff") + F.col("_cum") - F.col("k")).alias("start"),
-        (F.col("_boff") + F.col("_cum")).alias("end"),
-        "n",
+    inside = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = placed.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_{c}_inside") for c in sums])
+    return ranked.join(offsets, F.struct(*[ranked[k] for k in keys], ranked["_part"]).eqNullSafe(F.col("_at"))).select(
+        *keys,
+        value,
+        *sums,
+        *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in sums],
+        *[f"{c}_all" for c in sums],
     )
 
 
-# Up to this many values, a quantile sorts the values in one task (the
-# count is checked first); beyond it the blocked running counts are used.
-SINGLE_TASK_VALUES = 1_000_000
-
-
-def _interpolate(n: Column, at, p: float) -> Column:
-    """v[floor h] + frac * (v[floor h + 1] - v[floor h]), h = (n-1)p, 0-based ``at``."""
-    h = (n - 1).cast("double") * F.lit(float(p))
-    lo = F.floor(h)
-    hi = F.least(lo + 1, n - 1)
-    return at(lo) + (h - lo) * (at(hi) - at(lo))
-
-
-def exact_quantiles(
-    values: DataFrame, probs: dict[str, float], n_blocks: int = DEFAULT_BLOCKS, single_task_values: int = SINGLE_TASK_VALUES
-) -> DataFrame:
-    """One row with a column per entry of ``probs`` (name -> p).
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per group: a column per entry of ``probs`` (name -> p).
 
     The p-quantile of the sorted values v[0..n-1] is
     v[floor(h)] + (h - floor(h)) * (v[floor(h)+1] - v[floor(h)]), h = (n-1)p.
-    All columns are null when there are no values.  After counting the
-    values, at most ``single_task_values`` of them are sorted in one task;
-    more go through :func:`rank_table`'s blocked running counts.
+    ``n`` is the number of values.  Groups without values have no row.
     """
-    n = values.agg(F.count("v").alias("n")).first()["n"]
-    if n <= single_task_values:
-        # The count above bounds this array.
-        arr = values.agg(F.sort_array(F.collect_list("v")).alias("a"), F.count("v").alias("n"))
-
-        def at(i: Column) -> Column:
-            return F.try_element_at(F.col("a"), (i + 1).cast("int"))
-
-        some = F.col("n") > 0
-        return arr.select(*[F.when(some, _interpolate(F.col("n"), at, p)).alias(name) for name, p in probs.items()])
-    ranked = rank_table(values, n_blocks)
-    aggs = []
+    copies = df.select(*keys, F.col(value).alias("v"), F.lit(1).alias("k"))
+    ranked = running_totals(copies, "v", ["k"], keys)
+    n, start, end = F.col("k_all"), F.col("k_below"), F.col("k_below") + F.col("k")
+    aggs = [F.max(n).alias("n")]
     for name, p in probs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        h = (n - 1).cast("double") * F.lit(float(p))
         lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("n") - 1)
-        at_lo = (F.col("start") <= lo) & (lo < F.col("end"))
-        at_hi = (F.col("start") <= hi) & (hi < F.col("end"))
+        hi = F.least(lo + 1, n - 1)
         aggs += [
-            F.max(F.when(at_lo, F.col("v"))).alias(f"{name}__lo"),
-            F.max(F.when(at_hi, F.col("v"))).alias(f"{name}__hi"),
+            F.max(F.when((start <= lo) & (lo < end), F.col("v"))).alias(f"{name}__lo"),
+            F.max(F.when((start <= hi) & (hi < end), F.col("v"))).alias(f"{name}__hi"),
             F.max(h - lo).alias(f"{name}__frac"),
         ]
-    one = ranked.agg(*aggs)
-    return one.select(
-        *[
-            (
-                F.col(f"{name}__lo")
-                + F.col(f"{name}__frac") * (F.col(f"{name}__hi") - F.col(f"{name}__lo"))
-            ).alias(name)
-            for name in probs
-        ]
-    )
 
+    def between(name: str):
+        low, high = F.col(f"{name}__lo"), F.col(f"{name}__hi")
+        return (low + F.col(f"{name}__frac") * (high - low)).alias(name)
 
-def grouped_quantiles(
-    df: DataFrame, keys: list[str], value: str, probs: dict[str, float], n_blocks: int = 1
-) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, "n", *[between(name) for name in probs])
 
-    Rows are first reduced to (group, distinct value, copies) with a
-    map-side combined aggregate; running counts then give each value's rank
-    range, and one more aggregate per group picks the values at ranks
-    floor(h) and floor(h)+1.  With ``n_blocks`` > 1 each group is further
-    split at its approximate quantiles (one row of edges per group, so use it
-    when groups are few), and block offsets come from block totals; a task
-    then holds one block of one group, never a whole large group.
-    """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("v"))
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
-    if n_blocks > 1:
-        # One row per group (callers ask for blocks only when groups are few).
-        largest = df.where(F.col(value).isNotNull()).groupBy(*keys).count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= SINGLE_TASK_VALUES:
-            n_blocks = 1
-    if n_blocks > 1:
-        split = [i / n_blocks for i in range(1, n_blocks)]
-        edges = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-            F.percentile_approx(F.col(value), split, 10000).alias("_edges")
-        )
-        # One row per group; callers use blocks only when groups are few.
-        counts = counts.join(F.broadcast(edges), keys).select(
-            *keys, "v", "k",
-            count_at_or_below([F.col("_edges")[i] for i in range(n_blocks - 1)], F.col("v")).alias("_blk"),
-        )
-    else:
-        counts = counts.withColumn("_blk", F.lit(0))
-    totals = counts.groupBy(*keys, "_blk").agg(F.sum("k").alias("_btot"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        "_blk",
-        F.coalesce(F.sum("_btot").over(before), F.lit(0)).alias("_boff"),
-        F.sum("_btot").over(Window.partitionBy(*keys)).alias("n"),
-    )
-    running = Window.partitionBy(*keys, "_blk").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        counts.select(*keys, "_blk", "v", "k", F.sum("k").over(running).alias("_cum"))
-        .join(offsets, [*keys, "_blk"])
-        .select(
-            *keys,
-            "v",
-            "n",
-            (F.col("_boff") + F.col("_cum") - F.col("k")).alias("start"),
-            (F.col("_boff") + F.col("_cum")).alias("end"),
-        )
-    )
-    aggs = [F.max("n").alias("n")]
-    for name, p in probs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("n") - 1)
-        aggs += [
-            F.max(F.when((F.col("start") <= lo) & (lo < F.col("end")), F.col("v"))).alias(f"{name}__lo"),
-            F.max(F.when((F.col("start") <= hi) & (hi < F.col("end")), F.col("v"))).alias(f"{name}__hi"),
-            F.max(h - lo).alias(f"{name}__frac"),
-        ]
-    one = ranked.groupBy(*keys).agg(*aggs)
-    return one.select(
-        *keys,
-        "n",
-        *[
-            (
-                F.col(f"{name}__lo")
-                + F.col(f"{name}__frac") * (F.col(f"{name}__hi") - F.col(f"{name}__lo"))
-            ).alias(name)
-            for name in probs
-        ],
-    )
-
-
-def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], n_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
-    """Per distinct ``order_col`` value: its sums and the sums of all smaller values.
 
-    Output columns: the value, ``<c>`` (sum at that value) and
-    ``<c>_below`` (sum over strictly smaller values) for each ``c``.  The
-    value range is split into blocks at approximate quantiles; block totals
-    give block offsets and a window per block gives offsets inside it.
-    """
-    vals = df.select(F.col(order_col).alias("v")).where(F.col("v").isNotNull())
-    edges = _block_edges(vals, n_blocks)
-    sums = df.where(F.col(order_col).isNotNull()).groupBy(F.col(order_col).alias("v")).agg(
-        *[F.sum(c).alias(c) for c in sum_cols]
-    )
-    sums = sums.withColumn("_blk", count_at_or_below([F.lit(e) for e in edges], F.col("v")))
-    totals = sums.groupBy("_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before_block = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block (at most n_blocks rows).
-    offsets = totals.select(
-        "_blk", *[F.coalesce(F.sum(f"_t_{c}").over(before_block), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
-    )
-    inside = Window.partitionBy("_blk").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = sums.select(
-        "_blk", "v", *sum_cols, *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_i_{c}") for c in sum_cols]
-    ).join(F.broadcast(offsets), "_blk")
-    return ranked.select(
-        F.col("v").alias(order_col),
-        *sum_cols,
-        *[(F.col(f"_o_{c}") + F.col(f"_i_{c}")).alias(f"{c}_below") for c in sum_cols],
-    )
+def exact_quantiles(values: DataFrame, probs: dict[str, float]) -> DataFrame:
+    """One row of quantiles of the column ``v``, all null when it has no values."""
+    return grouped_quantiles(values, [], "v", probs).drop("n")

@@ -16,7 +16,7 @@ from ledgerlens.operators import features as fe
 from ledgerlens.operators import labels as lb
 from ledgerlens.plans.sqlparts import (
     LEDGER_CTE,
-    cents_sql,
+    units_sql,
     clean_sql,
     feature_columns_sql,
     features_sql,
@@ -155,10 +155,10 @@ def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_CASHFLOW_SQL = f"""WITH {LEDGER_CTE}
 SELECT customer_id, CAST(date_trunc('month', txn_timestamp) AS DATE) AS month,
   count(transaction_id) AS txn_count,
-  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {cents_sql()} END)')} AS total_debit,
-  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {cents_sql()} END)')} AS total_credit,
-  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {cents_sql()} END)')}
-    + {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {cents_sql()} END)')} AS net_flow
+  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {units_sql()} END)')} AS total_debit,
+  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {units_sql()} END)')} AS total_credit,
+  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {units_sql()} END)')}
+    + {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {units_sql()} END)')} AS net_flow
 FROM tx WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL
 GROUP BY 1, 2"""
 
@@ -171,8 +171,8 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_VOLUME_SQL = f"""WITH {LEDGER_CTE}
 SELECT CAST(txn_timestamp AS DATE) AS txn_date, count(*) AS txn_rows,
   count(DISTINCT customer_id) AS customers,
-  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {cents_sql()} END)')} AS debit_total,
-  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {cents_sql()} END)')} AS credit_total
+  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {units_sql()} END)')} AS debit_total,
+  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {units_sql()} END)')} AS credit_total
 FROM tx WHERE txn_timestamp IS NOT NULL GROUP BY 1"""
 
 
@@ -187,9 +187,9 @@ def _rolling_sql(as_of: str = "2024-11-30") -> str:
         inside = f"CAST(txn_timestamp AS DATE) >= DATE '{as_of}' - INTERVAL {n - 1} DAY"
         parts.append(
             f"""count(CASE WHEN {inside} THEN transaction_id END) AS txn_count_{n}d,
-  {money_sql(f'sum(CASE WHEN {inside} AND amount_v < 0 THEN {cents_sql()} END)')} AS total_debit_{n}d,
-  {money_sql(f'sum(CASE WHEN {inside} AND amount_v > 0 THEN {cents_sql()} END)')} AS total_credit_{n}d,
-  {mean_sql(f'sum(CASE WHEN {inside} THEN {cents_sql()} END)', f'count(CASE WHEN {inside} THEN amount_v END)')} AS avg_amount_{n}d"""
+  {money_sql(f'sum(CASE WHEN {inside} AND amount_v < 0 THEN {units_sql()} END)')} AS total_debit_{n}d,
+  {money_sql(f'sum(CASE WHEN {inside} AND amount_v > 0 THEN {units_sql()} END)')} AS total_credit_{n}d,
+  {mean_sql(f'sum(CASE WHEN {inside} THEN {units_sql()} END)', f'count(CASE WHEN {inside} THEN amount_v END)')} AS avg_amount_{n}d"""
         )
     body = ",\n  ".join(parts)
     return f"""WITH {LEDGER_CTE}

@@ -21,18 +21,18 @@ def amount_sql(col: str = "amount") -> str:
     return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
 
 
-def cents_sql(col: str = "amount_v") -> str:
-    return f"CAST(round({col} * 100) AS BIGINT)"
+def units_sql(col: str = "amount_v") -> str:
+    return f"CAST(round({col} * 10000) AS BIGINT)"
 
 
-def money_sql(cent_sum: str) -> str:
-    """A cent sum as a double, 0 when null."""
-    return f"(CAST(coalesce({cent_sum}, 0) AS DOUBLE) / CAST(100 AS DOUBLE))"
+def money_sql(unit_sum: str) -> str:
+    """A sum of ten-thousandths as a double, 0 when null."""
+    return f"(CAST(coalesce({unit_sum}, 0) AS DOUBLE) / CAST(10000 AS DOUBLE))"
 
 
-def mean_sql(cent_sum: str, n: str) -> str:
+def mean_sql(unit_sum: str, n: str) -> str:
     return (
-        f"(CASE WHEN {n} > 0 THEN (CAST({cent_sum} AS DOUBLE) / CAST(100 AS DOUBLE)) / CAST({n} AS DOUBLE) END)"
+        f"(CASE WHEN {n} > 0 THEN (CAST({unit_sum} AS DOUBLE) / CAST(10000 AS DOUBLE)) / CAST({n} AS DOUBLE) END)"
     )
 
 
@@ -56,11 +56,11 @@ def features_sql(include_text: bool) -> str:
     text = "string_agg(clean_desc, ' ' ORDER BY ingest_seq) AS all_desc," if include_text else ""
     return f"""SELECT customer_id,
     count(transaction_id) AS txn_count,
-    sum(CASE WHEN amount_v < 0 THEN {cents_sql()} END) AS dc,
-    sum(CASE WHEN amount_v > 0 THEN {cents_sql()} END) AS cc,
-    sum({cents_sql()}) AS sc,
+    sum(CASE WHEN amount_v < 0 THEN {units_sql()} END) AS dc,
+    sum(CASE WHEN amount_v > 0 THEN {units_sql()} END) AS cc,
+    sum({units_sql()}) AS sc,
     count(amount_v) AS n,
-    sum(abs({cents_sql()})) AS ac,
+    sum(abs({units_sql()})) AS ac,
     {text}
     {flags}
   FROM tx WHERE customer_id IS NOT NULL GROUP BY customer_id"""

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as fe
-from ledgerlens.operators.joins import keep_matching
 from ledgerlens.operators import ledger_merge as lm
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
 from ledgerlens.plans.sqlparts import (
     LEDGER_CTE,
     amount_sql,
-    cents_sql,
+    units_sql,
     clean_sql,
     feature_columns_sql,
     features_sql,
@@ -104,11 +103,11 @@ def _partials_sql() -> str:
     )
     return f"""WITH {LEDGER_CTE}
 SELECT customer_id, CAST(txn_timestamp AS DATE) AS txn_date, count(transaction_id) AS txn_count,
-  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {cents_sql()} END)')} AS debit_sum,
-  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {cents_sql()} END)')} AS credit_sum,
-  {money_sql(f'sum({cents_sql()})')} AS amount_sum,
+  {money_sql(f'sum(CASE WHEN amount_v < 0 THEN {units_sql()} END)')} AS debit_sum,
+  {money_sql(f'sum(CASE WHEN amount_v > 0 THEN {units_sql()} END)')} AS credit_sum,
+  {money_sql(f'sum({units_sql()})')} AS amount_sum,
   count(amount_v) AS amount_n,
-  {money_sql(f'sum(abs({cents_sql()}))')} AS abs_sum,
+  {money_sql(f'sum(abs({units_sql()}))')} AS abs_sum,
   {flags}
 FROM tx WHERE customer_id IS NOT NULL GROUP BY 1, 2"""
 
@@ -344,8 +343,8 @@ def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_location(spark, "late_partials", table_path(data_dir, "txn_feed_lines"))
     stored = write_parquet(late_parts, path, partition_by=["source", "txn_date"], dynamic=True)
     affected = late.select("customer_id")
-    days = pt.daily_partials(keep_matching(read_ledger(spark, data_dir), affected, ["customer_id"]))
-    of_late = keep_matching(stored, affected, ["customer_id"]).select(*days.columns)
+    days = pt.daily_partials(read_ledger(spark, data_dir).join(affected, "customer_id", "left_semi"))
+    of_late = stored.join(affected, "customer_id", "left_semi").select(*days.columns)
     return pt.features_from_partials(days.unionByName(of_late)).select(*_LATE_COLUMNS)
 
 

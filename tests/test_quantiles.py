@@ -1,4 +1,4 @@
-"""Exact quantiles, running totals and timelines: every path against brute force."""
+"""Exact quantiles, running totals and timelines: against brute force."""
 
 from __future__ import annotations
 
@@ -25,34 +25,38 @@ def _values(n, seed):
     return vals
 
 
-@pytest.mark.parametrize("single_task", [10**9, 0], ids=["sorted-in-one-task", "blocked"])
-def test_exact_quantiles_paths(spark, single_task):
+def test_exact_quantiles(spark):
     vals = _values(3000, 1)
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.75, "e": 0.999, "f": 1.0}
-    row = qt.exact_quantiles(df, probs, n_blocks=8, single_task_values=single_task).first()
+    row = qt.exact_quantiles(df, probs).first()
     for name, p in probs.items():
         assert row[name] == pytest.approx(_brute_force(vals, p), abs=1e-9)
 
 
-def test_grouped_quantiles_blocked_equals_plain(spark, monkeypatch):
+def test_grouped_quantiles(spark):
     rnd = random.Random(3)
-    rows = [(g, round(rnd.expovariate(0.1), 3)) for g in ("x", "y", "z") for _ in range(800)]
+    rows = [(g, round(rnd.expovariate(0.1), 3)) for g in ("x", "y", None) for _ in range(800)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {f"q{k}": k / 10 for k in range(1, 10)}
-    monkeypatch.setattr(qt, "SINGLE_TASK_VALUES", 0)
-    blocked = {r["g"]: r for r in qt.grouped_quantiles(df, ["g"], "v", probs, n_blocks=7).collect()}
-    for g in ("x", "y", "z"):
+    got = {r["g"]: r for r in qt.grouped_quantiles(df, ["g"], "v", probs).collect()}
+    for g in ("x", "y", None):
         vals = [v for gg, v in rows if gg == g]
         for name, p in probs.items():
-            assert blocked[g][name] == pytest.approx(_brute_force(vals, p), abs=1e-9)
-        assert blocked[g]["n"] == len(vals)
+            assert got[g][name] == pytest.approx(_brute_force(vals, p), abs=1e-9)
+        assert got[g]["n"] == len(vals)
+
+
+def test_quantiles_of_no_values_are_null(spark):
+    df = spark.createDataFrame([(None,)], "v double")
+    assert qt.exact_quantiles(df, {"a": 0.5}).collect() == [(None,)]
+    assert qt.grouped_quantiles(df.selectExpr("1 AS g", "v"), ["g"], "v", {"a": 0.5}).collect() == []
 
 
 def test_running_totals(spark):
     rows = [(0.1, 1, 0), (0.1, 0, 1), (0.5, 1, 0), (0.9, 0, 1), (0.9, 0, 1), (0.3, 1, 0)]
     df = spark.createDataFrame(rows, "p double, pos int, neg int")
-    got = {r["p"]: (r["pos"], r["neg"], r["pos_below"], r["neg_below"]) for r in qt.running_totals(df, "p", ["pos", "neg"], n_blocks=3).collect()}
+    got = {r["p"]: (r["pos"], r["neg"], r["pos_below"], r["neg_below"]) for r in qt.running_totals(df, "p", ["pos", "neg"]).collect()}
     assert got == {0.1: (1, 1, 0, 0), 0.3: (1, 0, 1, 1), 0.5: (1, 0, 2, 1), 0.9: (0, 2, 3, 1)}
 
 
@@ -97,26 +101,3 @@ def test_timeline_results_do_not_depend_on_bucket_width(spark, width):
     prev_base = sorted(tuple(r) for r in previous_values(df, ["amount"]).collect())
     prev = sorted(tuple(r) for r in previous_values(df, ["amount"], bucket_seconds=width).collect())
     assert prev == prev_base
-
-
-def test_hot_buckets_split_without_changing_results(spark, monkeypatch):
-    import datetime as dt
-
-    from ledgerlens.operators import ordering
-    from ledgerlens.operators.ordering import previous_values
-
-    rnd = random.Random(13)
-    rows = []
-    for seq in range(1, 400):
-        cust = rnd.choice(["HOT", "HOT", "HOT", "B", None])
-        ts = None if rnd.random() < 0.15 else dt.datetime(2024, 3, 1) + dt.timedelta(seconds=rnd.randint(0, 7200))
-        rows.append((seq, cust, ts, float(seq % 5)))
-    df = spark.createDataFrame(rows, "ingest_seq long, customer_id string, txn_timestamp timestamp_ntz, amount double")
-    base_pos = sorted(tuple(r) for r in timeline_positions(df).collect())
-    base_prev = sorted(tuple(r) for r in previous_values(df, ["amount", "txn_timestamp"]).collect())
-    monkeypatch.setattr(ordering, "HOT_BUCKET_ROWS", 3)
-    monkeypatch.setattr(ordering, "UNTIMED_SUB_CHUNK", 2)
-    split = ordering._with_buckets(df, "customer_id", "txn_timestamp", "ingest_seq")
-    assert split.where(ordering._BS + " > 0").count() > 0
-    assert sorted(tuple(r) for r in timeline_positions(df).collect()) == base_pos
-    assert sorted(tuple(r) for r in previous_values(df, ["amount", "txn_timestamp"]).collect()) == base_prev
