@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import MODEL_INPUTS
 from ledgerlens.operators.quantiles import running_totals
+from ledgerlens.operators.scoring import decision
 
 # Inputs of a retrained model, in coefficient order after the intercept.
 TRAINING_INPUTS = MODEL_INPUTS + ["avg_transaction_value"]
@@ -56,6 +58,13 @@ def imputation_values(model: PipelineModel, inputs=TRAINING_INPUTS) -> dict[str,
     return {c: float(surrogate[c]) for c in inputs}
 
 
+def score_with_pipeline(features: DataFrame, model: PipelineModel, inputs=TRAINING_INPUTS, threshold: float = 0.5) -> DataFrame:
+    """Default probability and 0/1 decision per customer from a fitted pipeline."""
+    rows = features.select("customer_id", *[F.col(c).cast("double").alias(c) for c in inputs])
+    scored = model.transform(rows).select("customer_id", vector_to_array("probability")[1].alias("probability"))
+    return scored.withColumn("prediction", decision(F.col("probability"), threshold))
+
+
 def evaluate(scored: DataFrame, p: str = "p", y: str = "y", threshold: float = 0.5) -> DataFrame:
     """n, positives, ROC AUC (ties count 1/2), log loss and accuracy (one row).
 

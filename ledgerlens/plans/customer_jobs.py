@@ -56,6 +56,18 @@ SELECT customer_id, txn_count, {money_sql('dc')} AS total_debit, {money_sql('cc'
 FROM f LEFT JOIN default_labels l USING (customer_id)"""
 
 
+def training_set_from_csv(
+    spark: SparkSession, transactions_path: str, labels_path: str, line_breaks: bool = True
+) -> DataFrame:
+    """Labelled customer features, without texts, from headed CSV files of transactions and labels.
+
+    Set ``line_breaks`` to False when no field holds one, so that large files are split.
+    """
+    transactions = csv_io.read_transactions_csv(spark, transactions_path, line_breaks=line_breaks)
+    labels = csv_io.read_labels_csv(spark, labels_path, line_breaks)
+    return fe.attach_labels(fe.features_without_text(transactions), labels)
+
+
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set as headed CSV in customer order; read it back."""
     ts = fe.training_set(read_ledger(spark, data_dir), read_labels(spark, data_dir))

@@ -141,14 +141,19 @@ RECONCILE_INCREMENTAL_VS_BATCH_SQL = """SELECT CAST(NULL AS VARCHAR) AS customer
 # The daily CSV feed.
 
 
-def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed line, classified and parsed."""
-    return fd.parse_feed_lines(read_feed_lines(spark, data_dir))
+def parsed_feed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Every feed line, classified and parsed once, stored in a folder of the job's own.
+
+    Filters on parsed fields read the stored rows; pushed into the parser, they
+    would repeat its patterns until the stage no longer compiles.
+    """
+    path = table_location(spark, f"parsed_feed_{job}", table_path(data_dir, "txn_feed_lines"))
+    return write_parquet(fd.parse_feed_lines(read_feed_lines(spark, data_dir)), path)
 
 
 def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed feed transactions; rejected lines go to a quarantine table."""
-    parsed = parsed_feed(spark, data_dir)
+    parsed = parsed_feed(spark, data_dir, "loaded")
     source = table_path(data_dir, "txn_feed_lines")
     write_parquet(fd.rejected_lines(parsed), table_location(spark, "feed_rejected_lines", source))
     return write_parquet(fd.accepted_rows(parsed), table_location(spark, "feed_transactions", source))
@@ -156,7 +161,7 @@ def load_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: lines, header, blank, accepted and rejected counts."""
-    return fd.load_audit(parsed_feed(spark, data_dir))
+    return fd.load_audit(fd.parse_feed_lines(read_feed_lines(spark, data_dir)))
 
 
 # The same fields for SQL engines whose patterns have no possessive repeats.
@@ -205,7 +210,7 @@ FROM c GROUP BY file_name"""
 
 def reconcile_feed_vs_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, identical and changed feed transactions versus the ledger."""
-    feed = fd.accepted_rows(parsed_feed(spark, data_dir))
+    feed = fd.accepted_rows(parsed_feed(spark, data_dir, "reconciled"))
     return lm.reconcile_feed(feed, read_ledger(spark, data_dir))
 
 
@@ -338,7 +343,7 @@ def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     of the ledger. Applying a file again replaces its partials, and a ledger that
     has grown since is taken as it is now.
     """
-    late = late_feed_rows(fd.accepted_rows(parsed_feed(spark, data_dir)))
+    late = late_feed_rows(fd.accepted_rows(parsed_feed(spark, data_dir, "late")))
     late_parts = pt.partials(late, [F.to_date("txn_timestamp").alias("txn_date"), F.col("file_name").alias("source")])
     path = table_location(spark, "late_partials", table_path(data_dir, "txn_feed_lines"))
     stored = write_parquet(late_parts, path, partition_by=["source", "txn_date"], dynamic=True)

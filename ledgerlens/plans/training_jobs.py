@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from ledgerlens.operators import features as fe
 from ledgerlens.operators import scoring as sc
 from ledgerlens.operators import training as tr
 from ledgerlens.plans.sqlparts import STORE_CTE, probability_sql, weights_sql
-from ledgerlens.sources.store import table_location
+from ledgerlens.sources.store import table_location, write_parquet
 from ledgerlens.sources.tables import read_labels, read_ledger, read_weights, table_path
 
 DEFAULT_VERSION = "risk-2024.11"
@@ -42,6 +43,21 @@ def train_model(spark: SparkSession, data_dir: str, version: str = "risk-retrain
     return back.select("model_version", "feature", "position", "weight")
 
 
+def retrain_and_score(spark: SparkSession, data_dir: str, version: str = "risk-retrained") -> DataFrame:
+    """Train a new model version and score every ledger customer with it.
+
+    The saved pipeline scores, so inputs that a customer lacks get the training
+    means, and the model may have other inputs than the stored versions.
+    """
+    train_model(spark, data_dir, version)
+    base = table_location(spark, "trained_models", table_path(data_dir, "bank_transactions"))
+    model = PipelineModel.load(f"{base}/pipeline/{version}")
+    scores = tr.score_with_pipeline(fe.features_without_text(read_ledger(spark, data_dir)), model).select(
+        "customer_id", F.lit(version).alias("model_version"), "probability", "prediction"
+    )
+    return write_parquet(scores, table_location(spark, "retrained_scores", table_path(data_dir, "bank_transactions"), version))
+
+
 def model_evaluation(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """n, positives, ROC AUC, log loss and accuracy of a stored version."""
     model = sc.load_model(read_weights(spark, data_dir), version)

@@ -68,7 +68,6 @@ _TEXT_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -76,9 +75,13 @@ _TEXT_READ_OPTIONS = {
 }
 
 
-def _read_text_columns(spark, path: str, columns: list[str]):
-    """Headed CSV as text columns selected by name, missing tokens as null."""
-    raw = spark.read.options(**_TEXT_READ_OPTIONS).csv(path)
+def _read_text_columns(spark, path: str, columns: list[str], line_breaks: bool):
+    """Headed CSV as text columns selected by name, missing tokens as null.
+
+    Without ``line_breaks`` inside fields, large files are split over many tasks;
+    otherwise each file is one task.
+    """
+    raw = spark.read.options(**_TEXT_READ_OPTIONS, multiLine=line_breaks).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
@@ -87,16 +90,17 @@ def _read_text_columns(spark, path: str, columns: list[str]):
     )
 
 
-def read_transactions_csv(spark, path: str, lenient: bool = False):
+def read_transactions_csv(spark, path: str, lenient: bool = False, line_breaks: bool = True):
     """Transactions from headed CSV files, typed like the ledger table.
 
     Columns are taken by name; missing-value tokens become null; NaN amounts
     become null.  ``ingest_seq`` follows the row order of the input (for
     one file, its line order).  A value that does not parse fails the read,
-    or, with ``lenient``, becomes null.
+    or, with ``lenient``, becomes null.  Set ``line_breaks`` to False when no
+    field holds one, so that large files are split.
     """
     cols = ["transaction_id", "customer_id", "txn_timestamp", "amount", "txn_type", "description"]
-    text = _read_text_columns(spark, path, cols)
+    text = _read_text_columns(spark, path, cols, line_breaks)
     cast = (lambda c, t: c.try_cast(t)) if lenient else (lambda c, t: c.cast(t))
     amount = cast(F.col("amount"), "double")
     return text.select(
@@ -111,9 +115,9 @@ def read_transactions_csv(spark, path: str, lenient: bool = False):
     )
 
 
-def read_labels_csv(spark, path: str):
+def read_labels_csv(spark, path: str, line_breaks: bool = True):
     """Default labels from headed CSV files."""
-    text = _read_text_columns(spark, path, ["customer_id", "defaulted_within_90d"])
+    text = _read_text_columns(spark, path, ["customer_id", "defaulted_within_90d"], line_breaks)
     return text.select("customer_id", F.col("defaulted_within_90d").cast("int").alias("defaulted_within_90d"))
 
 

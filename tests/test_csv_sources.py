@@ -64,6 +64,18 @@ def test_missing_tokens_and_quotes(spark):
     assert [r["ingest_seq"] for r in rows] == sorted(r["ingest_seq"] for r in rows)
 
 
+def test_files_without_line_breaks_are_split(spark):
+    text = "customer_id,defaulted_within_90d\n" + "".join(f"C{i},{i % 2}\n" for i in range(20_000))
+    path = _write(text, "labels.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        whole, split = (csv_io.read_labels_csv(spark, path, line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 1
+        assert sorted(whole.collect()) == sorted(split.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_request_lines_validate(spark):
     # Made-up request bodies, one per line.
     text = "\n".join(

@@ -72,6 +72,23 @@ def test_train_model_job_on_ledger(spark, mid_dir):
         assert auc >= 0.58
 
 
+def test_retrained_model_scores_every_customer(spark, small_dir):
+    """The job's probabilities are those of the stored weights, with training means for missing inputs."""
+    scores = {r["customer_id"]: r for r in rj.retrain_and_score(spark, small_dir, "test-scored").collect()}
+    feats = fe.features_without_text(rj.read_ledger(spark, small_dir))
+    got = rj.train_model(spark, small_dir, "test-scored").orderBy("position").collect()
+    linear = sc.LinearModel("test-scored", tuple(r["feature"] for r in got), tuple(r["weight"] for r in got))
+    means = tr.labelled_rows(rj._labelled_features(spark, small_dir)).agg(
+        *[F.avg(F.col(c).cast("double")).alias(c) for c in tr.TRAINING_INPUTS]
+    ).first()
+    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in tr.TRAINING_INPUTS]
+    want = feats.select("customer_id", sc.probability(linear, inputs).alias("p")).collect()
+    assert len(want) == len(scores)
+    for r in want:
+        assert abs(scores[r["customer_id"]]["probability"] - r["p"]) < 1e-6
+        assert scores[r["customer_id"]]["prediction"] == int(scores[r["customer_id"]]["probability"] >= 0.5)
+
+
 def test_evaluate_counts_ties_as_half(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0), (0.9, 1), (0.1, 0)], "p double, y int")
     row = tr.evaluate(df).first()
