@@ -9,7 +9,7 @@ What a tag costs is learned from labelled pages, those whose ``article`` element
 marks the content: tags that mostly stand outside of it cost more than others. ``LABELLED_PAGES`` are expected to be used, picked by a hash of the ID.
 
 Each block of text is trimmed, white space in it becomes one space, character
-references are decoded, and blocks are joined by a line feed. Null or empty
+references are decoded, and blocks are joined by two line feeds. Null or empty
 pages, and pages without words outside of excluded parts, give an empty text.
 """
 
@@ -115,7 +115,7 @@ def extract(html: str, tag_costs: dict[str, float]) -> str:
         elif text and not out:
             blocks[-1].append(text)
     lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 def learn_tag_costs(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:

@@ -6,7 +6,7 @@ from ledgerlens.llm.html_content import best_region, main_text
 from tests.llm.corpus import prose
 
 BODY = "<h1>Head &amp; line</h1>\n<p>First  <b>bold</b>\ntext&nbsp;here.</p><p>Second<br>part &lt;b&gt;<ul><li>x y z</ul><p>It."
-WANT = "Head & line\nFirst bold text here.\nSecond part <b>\nx y z\nIt."
+WANT = "Head & line\n\nFirst bold text here.\n\nSecond part <b>\n\nx y z\n\nIt."
 
 
 def page(body, tag="article"):
