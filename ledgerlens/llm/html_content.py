@@ -2,11 +2,13 @@
 
 A page is read as a row of words and tags. Words score positive and tags
 negative; words in parts that are never content (menus, footers, forms, adverts,
-reader comments and the like) score negative too. The contiguous region with the
-highest sum is the content, found in one linear scan.
+reader comments and the like) score negative too, but inside an article they count
+nothing, since they are left out anyway. The contiguous region with the highest sum
+is found in one linear scan. It is widened to the edges of the article that it
+touches, or else of the container around it, and is the content.
 
 What a tag costs is learned from labelled pages, those whose ``article`` element
-marks the content: tags that mostly stand outside of it cost more than others. ``LABELLED_PAGES`` are expected to be used, picked by a hash of the ID.
+marks the content: tags that mostly stand outside of it cost more than others. Tags in excluded parts teach nothing. ``LABELLED_PAGES`` are expected to be used, picked by a hash of the ID.
 
 Each block of text is trimmed, white space in it becomes one space, character
 references are decoded, and blocks are joined by two line feeds. Null or empty
@@ -16,6 +18,7 @@ pages, and pages without words outside of excluded parts, give an empty text.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -39,6 +42,8 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 # Elements inside a block of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold several blocks of one text.
+CONTAINERS = set("article div main section td".split())
 # Elements, and words in class, id or role, of parts that are not the article.
 EXCLUDED_TAGS = set("aside button datalist dialog fieldset footer form head header menu nav object select".split())
 EXCLUDED_NAMES = set(
@@ -59,30 +64,50 @@ def _excluded(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and not EXCLUDED_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
-def read_page(html: str) -> list[tuple[str, str, bool, bool]]:
-    """Tags and texts in page order: ``(tag, text, excluded, in_article)``; one of the first two is empty."""
-    items, open_, at = [], [], 0
-    excluded = in_article = False
+@dataclass(slots=True)
+class Element:
+    """An element of a page, with its range of items."""
+
+    tag: str
+    parent: Element | None = None
+    article: Element | None = None  # the outermost one around it, or itself
+    excluded: bool = False
+    start: int = 0
+    end: int = 0
+
+
+def read_page(html: str) -> list[tuple[str, str, Element]]:
+    """Tags and texts in page order: ``(tag, text, element)``; one of the first two is empty."""
+    items, open_, at = [], [Element("")], 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
-            items.append(("", html[at : token.start()], excluded, in_article))
+            items.append(("", html[at : token.start()], open_[-1]))
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        element = open_[-1]
         if token["close"]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), None)
             if depth is not None:
+                element = open_[depth]
+                for closed in open_[depth:]:
+                    closed.end = len(items) + 1
                 del open_[depth:]
         elif tag not in VOID and not token["attributes"].endswith("/"):
-            if tag in ("p", "li") and open_ and open_[-1][0] == tag:
-                open_.pop()
-            hidden = excluded if open_ else False
-            open_.append((tag, hidden or _excluded(tag, token["attributes"], in_article), in_article or tag == "article"))
-        excluded, in_article = open_[-1][1:] if open_ else (False, False)
-        items.append((tag, "", excluded, in_article))
+            if tag in ("p", "li") and element.tag == tag:
+                open_.pop().end = len(items)
+            parent = open_[-1]
+            element = Element(tag, parent, parent.article, start=len(items))
+            element.excluded = parent.excluded or _excluded(tag, token["attributes"], parent.article is not None)
+            if tag == "article" and not parent.article:
+                element.article = element
+            open_.append(element)
+        items.append((tag, "", element))
     if at < len(html):
-        items.append(("", html[at:], excluded, in_article))
+        items.append(("", html[at:], open_[-1]))
+    for element in open_:
+        element.end = len(items)
     return items
 
 
@@ -98,21 +123,41 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def widen(items: list[tuple[str, str, Element]], start: int, end: int) -> tuple[int, int]:
+    """The region with the whole of the articles at its edges, or of the container around it."""
+    kept = [e for _, text, e in items[start:end] if not e.excluded and text.strip()]
+    if not kept:
+        return start, end
+    whole = [e.article for e in (kept[0], kept[-1]) if e.article]
+    if not whole:
+        around, element = set(), kept[-1]
+        while element:
+            around.add(id(element))
+            element = element.parent
+        element = kept[0]
+        while element and (id(element) not in around or element.tag not in CONTAINERS):
+            element = element.parent
+        whole = [element] if element else []
+    return min([start, *(e.start for e in whole)]), max([end, *(e.end for e in whole)])
+
+
 def extract(html: str, tag_costs: dict[str, float]) -> str:
     """The main text of one page."""
     items = read_page(html)
     scores = [
-        -tag_costs.get(tag, TAG_COST + OUTSIDE_COST / 2) if tag else len(text.split()) * (EXCLUDED_SCORE if out else WORD_SCORE)
-        for tag, text, out, _ in items
+        0.0 if e.excluded and e.article
+        else -tag_costs.get(tag, TAG_COST + OUTSIDE_COST / 2) if tag
+        else len(text.split()) * (EXCLUDED_SCORE if e.excluded else WORD_SCORE)
+        for tag, text, e in items
     ]
-    start, end = best_region(scores)
+    start, end = widen(items, *best_region(scores))
     blocks = [[]]
-    for tag, text, out, _ in items[start:end]:
+    for tag, text, element in items[start:end]:
         if tag and tag not in INLINE:
             blocks.append([])
         elif tag == "br":
             blocks[-1].append(" ")
-        elif text and not out:
+        elif text and not element.excluded:
             blocks[-1].append(text)
     lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
     return "\n\n".join(line for line in lines if line)
@@ -125,9 +170,9 @@ def learn_tag_costs(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> d
         for batch in batches:
             rows = {}
             for html in batch.column("html").to_pylist():
-                for tag, _, _, inside in read_page(html):
-                    if tag and tag != "article":
-                        rows.setdefault(tag, [0, 0])[inside] += 1
+                for tag, _, element in read_page(html):
+                    if tag and tag != "article" and not element.excluded:
+                        rows.setdefault(tag, [0, 0])[element.article is not None] += 1
             columns = [list(rows), [n[0] for n in rows.values()], [n[1] for n in rows.values()]]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], names=["tag", "outside", "inside"])
 

@@ -2,7 +2,7 @@
 
 import itertools
 
-from ledgerlens.llm.html_content import best_region, main_text
+from ledgerlens.llm.html_content import best_region, extract, main_text
 from tests.llm.corpus import prose
 
 BODY = "<h1>Head &amp; line</h1>\n<p>First  <b>bold</b>\ntext&nbsp;here.</p><p>Second<br>part &lt;b&gt;<ul><li>x y z</ul><p>It."
@@ -30,3 +30,13 @@ def test_best_region():
     for scores in itertools.product((-2, -1, 1, 3), repeat=5):
         start, end = best_region(list(scores))
         assert sum(scores[start:end]) == max([0, *(sum(scores[a:b]) for a in range(5) for b in range(a + 1, 6))])
+
+
+def test_nothing_is_cut_at_the_edges():
+    advert = f"<div class='ad'><div>{prose(1, 20)}</div></div>"
+    costs = {"li": 1.01, "ul": 1.01, "a": 1.01, "div": 1.01}
+    body = f"<h1>A headline of five words</h1>{advert}<p>{prose(2, 9)}</p><ul><li><a href='/x'>one</a></li><li>two</li></ul>"
+    want = f"A headline of five words\n\n{prose(2, 9)}\n\none\n\ntwo"
+    assert extract(page(body), costs) == want
+    assert extract(page(body.replace(advert, ""), "div"), costs) == want
+    assert extract(page(f"<section>{body}</section>{advert}<p>End</p>"), costs) == want + "\n\nEnd"
