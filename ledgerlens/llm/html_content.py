@@ -7,6 +7,10 @@ nothing, since they are left out anyway. The contiguous region with the highest
 is found in one linear scan. It is widened to the edges of the article that it
 touches, or else of the container around it, and is the content.
 
+Names such as ``sidebar`` or ``share`` also stand on wrappers of whole pages. No
+element that contains the page's longest ``article`` (or ``main``, on pages without)
+is left out for its name or kind.
+
 What a tag costs is learned from labelled pages, those whose ``article`` element
 marks the content: tags that mostly stand outside of it cost more than others. Tags in excluded parts teach nothing. ``LABELLED_PAGES`` are expected to be used, picked by a hash of the ID.
 
@@ -20,6 +24,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +44,8 @@ TOKEN = re.compile(
     re.I | re.S,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Names that tell what an element has beside its text, not what it is.
+DESCRIBING = re.compile(r"(?<![^\s])(?:has|with|no)[-_]\S+", re.I)
 # Elements inside a block of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,15 +60,22 @@ EXCLUDED_NAMES = set(
 )
 
 
+def _named(attributes: str, in_article: bool = False) -> bool:
+    """Whether class, id or role name a part that is not the article."""
+    names = " ".join("".join(m) for m in NAMED.findall(attributes)) if attributes else ""
+    if not names:
+        return False
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", DESCRIBING.sub(" ", names)).lower()
+    words = EXCLUDED_NAMES.intersection(re.findall(r"[a-z]+", names))
+    return bool(words - {"header"} if in_article else words)
+
+
 def _excluded(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
-    if tag == "header" and in_article:  # it holds the headline
-        return False
-    if tag in EXCLUDED_TAGS:
+    if tag in EXCLUDED_TAGS and not (tag == "header" and in_article):  # there it holds the headline
         return True
-    names = " ".join("".join(m) for m in NAMED.findall(attributes)) if attributes else ""
-    return bool(names) and not EXCLUDED_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    return _named(attributes, in_article)
 
 
 @dataclass(slots=True)
@@ -71,14 +85,16 @@ class Element:
     tag: str
     parent: Element | None = None
     article: Element | None = None  # the outermost one around it, or itself
-    excluded: bool = False
+    unwanted: bool = False  # by its own kind or name
+    excluded: bool = False  # unwanted, or inside of such an element
+    foreign: bool = False  # an article that is a comment, a teaser or the like by its name
     start: int = 0
     end: int = 0
 
 
 def read_page(html: str) -> list[tuple[str, str, Element]]:
     """Tags and texts in page order: ``(tag, text, element)``; one of the first two is empty."""
-    items, open_, at = [], [Element("")], 0
+    items, open_, elements, at = [], [Element("")], [], 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
             items.append(("", html[at : token.start()], open_[-1]))
@@ -99,18 +115,37 @@ def read_page(html: str) -> list[tuple[str, str, Element]]:
                 open_.pop().end = len(items)
             parent = open_[-1]
             element = Element(tag, parent, parent.article, start=len(items))
-            element.excluded = parent.excluded or _excluded(tag, token["attributes"], parent.article is not None)
+            element.unwanted = _excluded(tag, token["attributes"], parent.article is not None)
+            element.excluded = parent.excluded or element.unwanted
             if tag == "article" and not parent.article:
                 element.article = element
+            if tag in ("article", "main"):
+                element.foreign = _named(token["attributes"], True)
             open_.append(element)
+            elements.append(element)
         items.append((tag, "", element))
     if at < len(html):
         items.append(("", html[at:], open_[-1]))
     for element in open_:
         element.end = len(items)
+    _free_article(items, elements)
     return items
 
 
+def _free_article(items: list[tuple[str, str, Element]], elements: list[Element]) -> None:
+    """End the exclusion that the page's article, or else its main part, inherits from its wrappers."""
+    found = [e for e in elements if e.article is e] or [e for e in elements if e.tag == "main"]
+    if not any(e.excluded for e in found):
+        return
+    size = [0, *accumulate(len(text.strip()) for _, text, _ in items)]
+    element = max(found, key=lambda e: (not e.foreign, size[e.end] - size[e.start]))
+    while element:
+        element.unwanted = False
+        element = element.parent
+    for element in elements:
+        element.excluded = element.unwanted or element.parent.excluded
+
+
 def best_region(scores: list[float]) -> tuple[int, int]:
     """The contiguous range with the highest positive sum; the first and longest of equals."""
     best, region, total, start = 0.0, (0, 0), 0.0, 0

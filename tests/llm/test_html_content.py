@@ -40,3 +40,15 @@ def test_nothing_is_cut_at_the_edges():
     assert extract(page(body), costs) == want
     assert extract(page(body.replace(advert, ""), "div"), costs) == want
     assert extract(page(f"<section>{body}</section>{advert}<p>End</p>"), costs) == want + "\n\nEnd"
+
+
+def test_wrappers_do_not_hide_the_article():
+    for tag in ("article", "main"):
+        whole = page(BODY, tag)
+        for wrapper in ("div class='sidebar'", "form", "div id='share'", "div class='content has-sidebar'"):
+            assert extract(f"<{wrapper}><div class='notice'>{whole}</div></{wrapper.split()[0]}>", {}) == WANT
+    assert extract(f"<div class='content has-sidebar'>{BODY}</div>", {}) == WANT
+    assert extract(page(f"<div class='entry-header'><h1>Head</h1></div><p>{prose(1, 9)}</p>"), {}) == f"Head\n\n{prose(1, 9)}"
+    comment = f"<div id='comments'><article class='comment'>{prose(2, 90)}</article></div>"
+    assert extract(page(BODY) + comment, {}) == WANT
+    assert extract(f"<form>{page(BODY)}{comment}</form>", {}) == WANT
