@@ -4,7 +4,8 @@ Each stage takes the documents that its predecessor kept and returns them with
 the same columns; the last returns the mixed corpus, in which a document may
 occur several times:
 
-1. drop documents whose language cannot be determined;
+1. drop documents whose language cannot be determined; where no document has a
+   language label to learn from, only those with null text or without a letter;
 2. of near-duplicate documents keep one;
 3. remove passages that repeat anywhere in the corpus;
 4. drop documents that contain benchmark passages;
@@ -24,7 +25,10 @@ from ledgerlens.llm.tables import materialise, read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = language_id.identify(docs, language_id.learn(docs))
+    model = language_id.learn(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 

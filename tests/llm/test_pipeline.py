@@ -36,3 +36,9 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path):
+    texts = [prose(1, 60), prose(2, 60), "é", None, "12 34", ""]
+    docs = spark.createDataFrame([(i, t, None, "a", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {0, 1, 2}
