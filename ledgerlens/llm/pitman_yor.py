@@ -1,7 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor language model trained on the corpus.
 
-Each text is a restaurant of its own, so words that it has used are likelier to
-return. All texts share one parent, the restaurant of the corpus's words, whose
+Each word of the corpus has a restaurant for the words that follow it. What these
+do not know is served by the text's own restaurant, so words that a text has used
+are likelier to return. All texts share one parent, the restaurant of the corpus's
+words; it has one customer for each table of the following words, and its
 base distribution spells them: byte by byte, in restaurants for the last ``ORDER`` bytes that share those of shorter
 contexts as parents, down to a uniform choice. In each restaurant customers sit
 by the Chinese-restaurant process, and each table sends one customer to the
@@ -9,9 +11,10 @@ parent. Seating is resampled by Gibbs sweeps over whole dishes: given the others
 a dish's customers are seated afresh, in doubling groups. Predictive
 probabilities are averaged over the sweeps after burn-in.
 
-Every training word is counted. The spelling model knows contexts of three
-bytes, whose number does not follow the corpus, and is broadcast. Word statistics grow with the corpus:
-they stay distributed, and documents meet them in shards of the vocabulary.
+Every training word and every pair of neighbours is counted. The spelling model knows contexts of three
+bytes, whose number does not follow the corpus, and is broadcast. Statistics of words and pairs grow with the corpus:
+they stay distributed, and documents meet them in shards. A text's probability is a product over its words, as if no pair
+were known, times a gain for each known pair, so that neither kind of shard needs the other's results.
 
 A-Z is lower-cased; tokens are words between ASCII white space, then one end of
 text. Null texts count as empty. Rows with the same ID and text are scored once
@@ -26,7 +29,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.automata import word_hashes
@@ -45,12 +48,12 @@ _DOCS_TOGETHER = 500
 
 
 def seat(
-    rng: np.random.Generator, customers: np.ndarray, base: np.ndarray, strength: float = STRENGTH, discount: float = DISCOUNT
+    rng: np.random.Generator, customers: np.ndarray, base: np.ndarray, strength: float | np.ndarray = STRENGTH, discount: float = DISCOUNT
 ) -> np.ndarray:
     """Tables that the ``customers`` of each dish open when seated in turn; ``base`` is the dish's parent probability."""
     tables = np.minimum(customers, 1).astype(np.int64)
     dish = np.flatnonzero(customers > 1)
-    guests, base = customers.ravel()[dish], base.ravel()[dish]
+    guests, base, strength = customers.ravel()[dish], base.ravel()[dish], np.broadcast_to(strength, customers.shape).ravel()[dish]
     seated = opened = np.ones(len(dish), dtype=np.int64)
     while len(dish):
         group = np.minimum(guests - seated, seated)
@@ -59,7 +62,7 @@ def seat(
         seated = seated + group
         tables.ravel()[dish] = opened
         wait = seated < guests
-        dish, guests, base, seated, opened = (x[wait] for x in (dish, guests, base, seated, opened))
+        dish, guests, base, strength, seated, opened = (x[wait] for x in (dish, guests, base, strength, seated, opened))
     return tables
 
 
@@ -140,8 +143,23 @@ class Spelling:
         return total[starts + lengths - ORDER] - total[starts]
 
 
+def _tokens(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, then 0 for its end."""
+    return np.append(word_hashes((text or "").encode().lower()), np.uint64(0))
+
+
+def _pair_hash(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    mixed = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + after
+    return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
+
+
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate from dishes with one and with two customers."""
+    return min(0.95, once / (once + 2 * twice)) if once and twice else DISCOUNT
+
+
 def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
-    """Every distinct token of all documents: ``word`` (bytes) and ``n``, how often training documents have it."""
+    """Every distinct token of all documents: ``word`` (bytes), its ``hash`` and ``n``, how often training documents have it."""
 
     def count(batches):
         for batch in batches:
@@ -149,10 +167,57 @@ def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
             for text, train in zip(batch.column("text"), batch.column("training").to_pylist()):
                 (known if train else seen).update((text.as_py() or "").encode().lower().split() + [END_OF_TEXT])
             words = list(known) + [w for w in seen if w not in known]
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array([known[w] for w in words], pa.int64())], names=["word", "n"])
+            hashes = word_hashes(b" ".join(b"-" if w == END_OF_TEXT else w for w in words))
+            hashes[[w == END_OF_TEXT for w in words]] = 0
+            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(hashes.view(np.int64)), pa.array([known[w] for w in words], pa.int64())], names=["word", "hash", "n"])
+
+    rows = docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(count, "word binary, hash long, n long")
+    return rows.groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
-    rows = docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(count, "word binary, n long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+
+def count_pairs(docs: DataFrame, training: Column) -> DataFrame:
+    """How often (``n``) the word ``after`` follows ``before`` in training documents; 0 is the border of a text."""
+
+    def count(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, _DOCS_TOGETHER):
+                texts = [_tokens(t.as_py()) for t in batch.column("text")[at : at + _DOCS_TOGETHER]]
+                before, after = np.concatenate([np.roll(t, 1) for t in texts]), np.concatenate(texts)
+                order = np.lexsort((after, before))
+                before, after = before[order], after[order]
+                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
+                columns = [before[first].view(np.int64), after[first].view(np.int64), np.diff(first, append=len(order))]
+                yield pa.record_batch(list(map(pa.array, columns)), names=["before", "after", "n"])
+
+    rows = docs.where(F.coalesce(training, F.lit(False))).select("text").mapInArrow(count, "before long, after long, n long")
+    return rows.groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
+def seat_pairs(pairs: DataFrame) -> DataFrame:
+    """Seat the followers of each word: ``before``, ``after``, ``tables``, ``known`` and ``escape``.
+
+    After ``before``, the restaurant asks its parent with probability ``escape``, and serves ``after``
+    itself ``known`` times as often as it asks. Seating starts from one table for each pair.
+    """
+    n_pairs, once, twice = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = _discount(once, twice)
+
+    @F.arrow_udf("double")
+    def tables(n: pa.Array, base: pa.Array, followers: pa.Array) -> pa.Array:
+        n, base, followers = (x.to_numpy(zero_copy_only=False) for x in (n, base, followers))
+        rng, sweeps = np.random.default_rng(SEED), SWEEPS - BURN_IN
+        strength = STRENGTH + discount * (followers - 1)
+        return pa.array(sum(seat(rng, n, base, strength, discount) for _ in range(sweeps)) / sweeps)
+
+    parents = pairs.groupBy("after").agg((F.count("*") / F.lit(float(max(n_pairs, 1)))).alias("base"))
+    same = Window.partitionBy("before")
+    met = pairs.join(parents, "after").withColumns({"followers": F.count("*").over(same), "guests": F.sum("n").over(same)})
+    met = met.withColumn("tables", tables("n", "base", "followers"))
+    met = met.withColumn("asking", STRENGTH + discount * F.sum("tables").over(same))
+    return met.select(
+        "before", "after", "tables", ((F.col("n") - discount * F.col("tables")) / F.col("asking")).alias("known"),
+        (F.col("asking") / (F.col("guests") + STRENGTH)).alias("escape"),
+    )
 
 
 def learn_spelling(words: DataFrame) -> Spelling:
@@ -174,8 +239,8 @@ def learn_spelling(words: DataFrame) -> Spelling:
     return Spelling(grams["gram"].to_numpy(dtype=np.int64), grams["n"].to_numpy(dtype=np.int64))
 
 
-def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, discount: float) -> DataFrame:
-    """Per word: ``hash``, ``n``, ``base`` (add-one score) and ``score`` (log probability under the model)."""
+def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, customers: int, discount: float) -> DataFrame:
+    """Per word: ``hash``, ``n``, ``base`` (add-one score), ``score`` (log probability in the word restaurant) and ``escape``."""
     shared = words.sparkSession.sparkContext.broadcast(spelling)
     # Tables in the word restaurant are one per training word, but for the rare second one.
     opened = STRENGTH + discount * types
@@ -184,71 +249,98 @@ def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, d
         for batch in batches:
             if not batch.num_rows:
                 continue
-            names, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
+            names = batch.column("word").to_pylist()
+            hashes, n, guests, escape = (batch.column(c).to_numpy() for c in ("hash", "n", "guests", "escape"))
             spelled = 10 ** shared.value.log10(names)
             order = np.argsort(names)
             rng = np.random.default_rng(SEED)
             tables, p = np.zeros(len(n)), np.zeros(len(n))
             for _ in range(SWEEPS - BURN_IN):
-                tables[order] = seat(rng, n[order], spelled[order], opened, discount)
-                p += (n - discount * tables + opened * spelled) / (total + STRENGTH) / (SWEEPS - BURN_IN)
-            hashes = word_hashes(b" ".join(b"-" if w == END_OF_TEXT else w for w in names))
-            hashes[[w == END_OF_TEXT for w in names]] = 0
-            columns = [hashes.view(np.int64), n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300))]
-            yield pa.record_batch(list(map(pa.array, columns)), names=["hash", "n", "base", "score"])
+                tables[order] = seat(rng, guests[order], spelled[order], opened, discount)
+                p += (guests - discount * tables + opened * spelled) / (customers + STRENGTH) / (SWEEPS - BURN_IN)
+            columns = [hashes, n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300)), np.log10(escape)]
+            yield pa.record_batch(list(map(pa.array, columns)), names=["hash", "n", "base", "score", "escape"])
 
-    return words.mapInArrow(score, "hash long, n long, base double, score double")
+    return words.mapInArrow(score, "hash long, n long, base double, score double, escape double")
 
 
 def _document_words(docs: DataFrame, shards: int) -> DataFrame:
-    """Distinct word hashes of documents with their counts, packed by vocabulary shard.
+    """Distinct word hashes of documents with their counts, and all their pairs, packed by shard.
 
-    The first document's key names the pack. All keys go to shard 0 alone, where the
-    end of text brings every document.
+    Pairs have the shards from ``shards`` on. With each goes its ``place`` in the text and how often its
+    second word was ``used`` before. The first document's key names the pack. All keys go to shard 0 alone,
+    where the end of text brings every document.
     """
 
+    def split(shard, doc, *columns):
+        order = np.argsort(shard, kind="stable")
+        edges = np.searchsorted(shard[order], np.arange(shards + 1))
+        for s in range(shards):
+            if len(o := order[edges[s] : edges[s + 1]]):
+                yield s, doc[o].astype("<u2").tobytes(), *(c[o].astype(t).tobytes() for c, t in zip(columns, ("<i8", "<u4", "<u4")))
+
     def pack(batches):
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for at in range(0, len(keys), _DOCS_TOGETHER):
-                texts = batch.column("text")[at : at + _DOCS_TOGETHER]
-                parts = [np.unique(np.append(word_hashes((t.as_py() or "").encode().lower()), np.uint64(0)), return_counts=True) for t in texts]
-                hashes, times = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-                doc = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-                shard = (hashes % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                edges = np.searchsorted(shard[order], np.arange(shards + 1))
-                rows = [
-                    (s, keys[at], len(parts), b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), doc[o].astype("<u2").tobytes(), hashes[o].tobytes(), times[o].astype("<u4").tobytes())
-                    for s in range(shards) if len(o := order[edges[s] : edges[s + 1]])
-                ]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 4)], names=["shard", "pack", "n", "docs", "doc", "hashes", "times"])
-
-    return docs.select("key", "text").mapInArrow(pack, "shard long, pack long, n long, docs binary, doc binary, hashes binary, times binary")
-
-
-def _look_up(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+                texts = [_tokens(t.as_py()) for t in batch.column("text")[at : at + _DOCS_TOGETHER]]
+                lengths = np.array([len(t) for t in texts])
+                doc, after = np.repeat(np.arange(len(texts)), lengths), np.concatenate(texts)
+                place = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                order = np.lexsort((after, doc))
+                first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (after[order][1:] != after[order][:-1])))
+                times = np.diff(first, append=len(order))
+                used = np.empty(len(order), dtype=np.int64)
+                used[order] = np.arange(len(order)) - np.repeat(first, times)
+                hashes, pairs = after[order][first].view(np.int64), _pair_hash(np.concatenate([np.roll(t, 1) for t in texts]), after)
+                head = keys[at], len(texts)
+                rows = [(s, *head, b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), *r, b"") for s, *r in split(hashes % shards, doc[order][first], hashes, times)]
+                rows += [(s + shards, *head, b"", *r) for s, *r in split(pairs % shards, doc, pairs, place, used)]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 5)], names=["shard", "pack", "n", "docs", "doc", "hashes", "times", "used"])
+
+    return docs.select("key", "text").mapInArrow(pack, "shard long, pack long, n long, docs binary, doc binary, hashes binary, times binary, used binary")
+
+
+def _look_up_words(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     """Sums over one shard's words for each document of each pack."""
     words = words.sort_values("hash")
     known = words["hash"].to_numpy()
-    values = words[["n", "base", "score"]].to_numpy()
+    values = words[["n", "base", "score", "escape"]].to_numpy()
     sums = []
     for pack, n, docs, doc, hashes, times in zip(*(packed[c] for c in ("pack", "n", "docs", "doc", "hashes", "times"))):
         doc, times = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4")
         found = values[np.searchsorted(known, np.frombuffer(hashes, np.int64))]
         counts = np.stack([np.bincount(doc, t, n) for t in (times, times * (found[:, 0] > 0))]).astype("<u4")
-        seated = (log_rising(strength * 10 ** found[:, 2], times) for strength in TEXT_STRENGTHS)
+        # A text's words are also its contexts: its end stands for its start.
+        seated = (log_rising(strength * 10 ** found[:, 2], times) + times * found[:, 3] for strength in TEXT_STRENGTHS)
         # Half the width keeps seven digits of a shard's part in a text's score.
         seated = np.stack([np.bincount(doc, s, n) for s in seated]).astype("<f4")
         sums.append((pack, docs, counts.tobytes(), np.bincount(doc, times * found[:, 1], n).tobytes(), seated.tobytes()))
     return pd.DataFrame(sums, columns=["pack", "docs", "counts", "base", "seated"])
 
 
+def _look_up_pairs(packed: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """What one shard's pairs add to the log probability of each document of each pack."""
+    pairs = pairs.sort_values("hash")
+    hashes, known, score = (pairs[c].to_numpy() for c in ("hash", "base", "score"))
+    sums = []
+    for pack, n, doc, wanted, place, used in zip(*(packed[c] for c in ("pack", "n", "doc", "hashes", "times", "used"))):
+        wanted = np.frombuffer(wanted, np.int64)
+        at = np.searchsorted(hashes, wanted)
+        hit = np.flatnonzero(np.append(hashes, 0)[at] == wanted)
+        hit = hit[at[hit] < len(hashes)]
+        doc, place, used = (np.frombuffer(x, t)[hit] for x, t in ((doc, "<u2"), (place, "<u4"), (used, "<u4")))
+        ratio, p = known[at[hit]], 10 ** score[at[hit]]
+        gains = (np.log10(1 + ratio * (place + strength) / (used + strength * p)) for strength in TEXT_STRENGTHS)
+        sums.append((pack, b"", b"", b"", np.stack([np.bincount(doc, g, n) for g in gains]).astype("<f4").tobytes()))
+    return pd.DataFrame(sums, columns=["pack", "docs", "counts", "base", "seated"])
+
+
 def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
     """Totals of a pack of documents over all shards."""
     keys = np.frombuffer(b"".join(parts["docs"]), np.int64)
-    tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"])
-    base = sum(np.frombuffer(b, np.float64) for b in parts["base"])
+    tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"] if c)
+    base = sum(np.frombuffer(b, np.float64) for b in parts["base"] if b)
     seated = sum(np.frombuffer(s, "<f4").reshape(len(TEXT_STRENGTHS), -1).astype(float) for s in parts["seated"])
     seated = seated - log_rising(TEXT_STRENGTHS[:, None], tokens)
     best = seated.max(axis=0)
@@ -258,17 +350,34 @@ def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``."""
-    words = materialise(vocabulary(docs, training))
-    total, types, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(c) for c in (F.col("n") > 0, F.lit(True), F.col("n") == 1, F.col("n") == 2))
+    pairs = materialise(seat_pairs(materialise(count_pairs(docs, training))))
+    guests = pairs.groupBy(F.col("after").alias("hash")).agg(F.round(F.sum("tables")).cast("long").alias("guests"))
+    escapes = pairs.groupBy(F.col("before").alias("hash")).agg(F.first("escape").alias("escape"))
+    words = vocabulary(docs, training).join(guests, "hash", "left").join(escapes, "hash", "left")
+    words = materialise(words.fillna({"guests": 0, "escape": 1.0}))
+    total, customers, types, distinct, once, twice = words.agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "guests")),
+        *(F.count_if(c) for c in (F.col("n") > 0, F.lit(True), F.col("guests") == 1, F.col("guests") == 2)),
     ).first()
-    # The usual estimate of the discount from words seen once and twice.
-    discount = min(0.95, once / (once + 2 * twice)) if once and twice else DISCOUNT
     shards = 1 + (total + distinct) // SHARD_WORDS
-    scored = _word_scores(words, learn_spelling(words), total, types, discount).withColumn("shard", F.expr(f"cast(cast(conv(hex(hash), 16, 10) as decimal(20)) % {shards} as long)"))
+    scored = materialise(_word_scores(words, learn_spelling(words), total, types, customers, _discount(once, twice)))
+
+    @F.arrow_udf("long")
+    def pair_hash(before: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array(_pair_hash(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (before, after))))
+
+    gains = pairs.join(scored.select(F.col("hash").alias("after"), "score"), "after").select(
+        pair_hash("before", "after").alias("hash"), F.lit(0).cast("long").alias("n"), F.col("known").alias("base"), "score", F.lit(0.0).alias("escape")
+    )
+    shard = F.pmod("hash", F.lit(shards))
+    served = scored.withColumn("shard", shard).union(gains.withColumn("shard", shard + shards))
+
+    def look_up(key, packed, served):
+        return (_look_up_words if key[0] < shards else _look_up_pairs)(packed, served)
+
     texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    met = _document_words(texts, shards).groupBy("shard").cogroup(scored.groupBy("shard"))
-    parts = met.applyInPandas(_look_up, "pack long, docs binary, counts binary, base binary, seated binary")
+    met = _document_words(texts, shards).groupBy("shard").cogroup(served.groupBy("shard"))
+    parts = met.applyInPandas(look_up, "pack long, docs binary, counts binary, base binary, seated binary")
     sums = parts.groupBy("pack").applyInPandas(_add_up, "key long, tokens long, known long, base double, score double")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     return rows.join(sums, "key").select(

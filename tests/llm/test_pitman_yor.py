@@ -69,3 +69,20 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [r["n_tokens"] for r in rows] == [3, 3]
     assert pitman_yor.score_texts(docs, F.lit(False)).first()["train_tokens"] == 0
     assert pitman_yor.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_the_order_of_words_counts(spark):
+    texts = ["a b c d e f g h"] * 9 + ["a b c d", "d c b a"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc"]["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < 9).collect()}
+    assert found[9] > found[10] + 1
+
+
+def test_short_texts_share_a_probability_of_one(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "SHARD_WORDS", 20)
+    # Different texts share a probability of one, of which short texts of known words have a good part.
+    train = ["ka lo ka mi", "lo lo ka", "mi", "ka lo"] * 3
+    words = ["ka", "lo", "mi", ""] + [bytes([b]).decode() for b in range(33, 127) if not 65 <= b <= 90]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(train + words)], SCHEMA)
+    found = {r["doc"]["doc_id"]: 10 ** r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < len(train)).collect()}
+    assert 0.05 < sum(found[i] for i in range(len(train), len(train + words))) < 1
