@@ -1,9 +1,10 @@
 """Column functions for signed money amounts and elapsed times.
 
-Amounts arrive as doubles with up to ``DECIMALS`` decimals.  Sums are taken over
-whole units of the last decimal held in 64-bit integers, which is exact, so
-totals do not depend on how rows are split across partitions or in which order
-they are added; the exact total is then turned into the nearest double once.
+Amounts arrive as doubles.  Each one counts as the decimal number it was written
+as, and sums are taken over decimals with 28 digits before and 10 after the point.
+That is exact, so totals do not depend on how rows are split across partitions or
+in which order they are added, and a tiny amount next to a huge one is not lost.
+The exact total is turned into the nearest double once.
 """
 
 from __future__ import annotations
@@ -11,44 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four decimals leave room for totals of 900 trillion; a larger total fails loudly.
-DECIMALS = 4
-UNITS = 10**DECIMALS
+EXACT = "decimal(38,10)"
+# Ten amounts of this size would outgrow the sums; no ledger holds one.
+LIMIT = 1e27
 
 
 def amount_value(c: Column) -> Column:
-    """The amount with NaN treated as missing."""
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    """The amount, with NaN, infinity and anything from 1e27 up treated as missing."""
+    return F.when(F.isnan(c) | (F.abs(c) >= LIMIT), F.lit(None).cast("double")).otherwise(c)
 
 
-def to_units(amount: Column) -> Column:
-    """An amount in units of the last decimal (NaN and null give null)."""
-    return F.round(amount_value(amount) * UNITS).cast("long")
+def exact_amount(amount: Column) -> Column:
+    """An amount as a decimal number, which adds up exactly (missing gives null)."""
+    return amount_value(amount).cast(EXACT)
 
 
-def units_to_money(units: Column) -> Column:
-    """A total of units back to a double amount."""
-    return units.cast("double") / float(UNITS)
+def debit(amount: Column) -> Column:
+    """The exact amount where it is negative, null otherwise."""
+    return F.when(amount < 0, exact_amount(amount))
 
 
-def debit_units(amount: Column) -> Column:
-    """Units of negative amounts, null otherwise."""
-    return F.when(amount_value(amount) < 0, to_units(amount))
+def credit(amount: Column) -> Column:
+    """The exact amount where it is positive, null otherwise."""
+    return F.when(amount > 0, exact_amount(amount))
 
 
-def credit_units(amount: Column) -> Column:
-    """Units of positive amounts, null otherwise."""
-    return F.when(amount_value(amount) > 0, to_units(amount))
+def money_total(exact_sum: Column) -> Column:
+    """A possibly-null exact sum as a double total, 0 when there was nothing."""
+    return F.coalesce(exact_sum.cast("double"), F.lit(0.0))
 
 
-def money_total(unit_sum: Column) -> Column:
-    """A possibly-null sum of units as a double total, 0 when there was nothing."""
-    return units_to_money(F.coalesce(unit_sum, F.lit(0)))
-
-
-def money_mean(unit_sum: Column, n: Column) -> Column:
-    """Mean amount from an exact sum of units and a count; null when n is 0."""
-    return F.when(n > 0, units_to_money(unit_sum) / n.cast("double"))
+def money_mean(exact_sum: Column, n: Column) -> Column:
+    """Mean amount from an exact sum and a count; null when n is 0."""
+    return F.when(n > 0, exact_sum.cast("double") / n.cast("double"))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -1,7 +1,7 @@
 """Per-customer features from the transaction ledger.
 
 All customer features come from one ``groupBy("customer_id")`` whose
-aggregates (counts, exact cent sums, keyword maxima) are all mergeable, so
+aggregates (counts, exact money sums, keyword maxima) are all mergeable, so
 Spark pre-aggregates on the map side and a customer with a huge share of the
 rows costs no more shuffle than any other.  The optional joined text
 (``all_desc``) is one string per customer by definition; it is built in two
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import (
     amount_value,
-    credit_units,
-    debit_units,
+    credit,
+    debit,
+    exact_amount,
     money_mean,
     money_total,
-    to_units,
 )
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text, contains_word
 
@@ -63,18 +63,18 @@ def keyword_maxima(cleaned: Column, keywords=DEFAULT_KEYWORDS) -> list[Column]:
 
 
 def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
-    """Mergeable per-group sums: counts, cent sums and keyword maxima.
+    """Mergeable per-group sums: counts, exact money sums and keyword maxima.
 
     Expects ``amount``, ``transaction_id`` and ``clean_desc`` columns.
     """
     amount = F.col("amount")
     return [
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit_units(amount)).alias("debit_units"),
-        F.sum(credit_units(amount)).alias("credit_units"),
-        F.sum(to_units(amount)).alias("amount_units"),
+        F.sum(debit(amount)).alias("debit_sum"),
+        F.sum(credit(amount)).alias("credit_sum"),
+        F.sum(exact_amount(amount)).alias("amount_sum"),
         F.count(amount_value(amount)).alias("amount_n"),
-        F.sum(F.abs(to_units(amount))).alias("abs_units"),
+        F.sum(F.abs(exact_amount(amount))).alias("abs_sum"),
         *keyword_maxima(F.col("clean_desc"), keywords),
     ]
 
@@ -82,17 +82,17 @@ def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
 def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()) -> DataFrame:
     """Turn mergeable sums into the customer feature columns."""
     kw_cols = [F.col(f"kw_{w}") for w in keywords]
-    total_debit = money_total(F.col("debit_units"))
-    total_credit = money_total(F.col("credit_units"))
+    total_debit = money_total(F.col("debit_sum"))
+    total_credit = money_total(F.col("credit_sum"))
     out = agg.select(
         "customer_id",
         F.col("txn_count").cast("long").alias("txn_count"),
         total_debit.alias("total_debit"),
         total_credit.alias("total_credit"),
-        money_mean(F.col("amount_units"), F.col("amount_n")).alias("avg_amount"),
+        money_mean(F.col("amount_sum"), F.col("amount_n")).alias("avg_amount"),
         *extra,
         *kw_cols,
-        money_mean(F.col("abs_units"), F.col("amount_n")).alias("avg_transaction_value"),
+        money_mean(F.col("abs_sum"), F.col("amount_n")).alias("avg_transaction_value"),
     )
     if "payroll" in keywords:
         out = out.withColumn("salary_stability", (F.col("kw_payroll") > 0).cast("int"))
@@ -103,7 +103,7 @@ def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()
 # when joining a customer's descriptions (see :func:`customer_features`).
 TEXT_CHUNK = 1 << 18
 
-SUM_COLUMNS = ["txn_count", "debit_units", "credit_units", "amount_units", "amount_n", "abs_units"]
+SUM_COLUMNS = ["txn_count", "debit_sum", "credit_sum", "amount_sum", "amount_n", "abs_sum"]
 
 
 def merge_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
@@ -233,8 +233,8 @@ def monthly_cashflow(tx: DataFrame) -> DataFrame:
         "customer_id", F.trunc(F.to_date("txn_timestamp"), "month").alias("month")
     ).agg(
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit_units(amount)).alias("d"),
-        F.sum(credit_units(amount)).alias("c"),
+        F.sum(debit(amount)).alias("d"),
+        F.sum(credit(amount)).alias("c"),
     )
     return agg.select(
         "customer_id",
@@ -247,15 +247,16 @@ def monthly_cashflow(tx: DataFrame) -> DataFrame:
 
 
 def signed_net_cashflow(tx: DataFrame) -> DataFrame:
-    """Per customer: spending, income and what is left over, added as exact decimal numbers."""
-    amount = F.when(~F.isnan("amount"), F.col("amount")).try_cast("decimal(28,10)")
-    debit, credit = (F.coalesce(F.sum(F.when(c, amount)), F.lit(0)) for c in (amount < 0, amount > 0))
-    sums = tx.where("customer_id is not null").groupBy("customer_id").agg(debit.alias("d"), credit.alias("c"))
+    """Per customer: spending, income and what is left over, all from exact sums."""
+    amount = F.col("amount")
+    sums = tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum(debit(amount)).alias("d"), F.sum(credit(amount)).alias("c"), F.sum(exact_amount(amount)).alias("net")
+    )
     return sums.select(
         "customer_id",
-        F.col("d").cast("double").alias("total_debit"),
-        F.col("c").cast("double").alias("total_credit"),
-        (F.col("c") + F.col("d")).cast("double").alias("signed_net_cashflow"),
+        money_total(F.col("d")).alias("total_debit"),
+        money_total(F.col("c")).alias("total_credit"),
+        money_total(F.col("net")).alias("signed_net_cashflow"),
     )
 
 
@@ -266,8 +267,8 @@ def daily_volume(tx: DataFrame) -> DataFrame:
     agg = rows.groupBy(F.to_date("txn_timestamp").alias("txn_date")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum(debit_units(amount)).alias("d"),
-        F.sum(credit_units(amount)).alias("c"),
+        F.sum(debit(amount)).alias("d"),
+        F.sum(credit(amount)).alias("c"),
     )
     return agg.select(
         "txn_date",
@@ -301,9 +302,9 @@ def rolling_features(tx: DataFrame, as_of: str = "2024-11-30", days=(30, 60, 90)
         inside = day >= F.date_sub(end, n - 1)
         aggs += [
             F.count(F.when(inside, F.col("transaction_id"))).alias(f"txn_count_{n}d"),
-            F.sum(F.when(inside, debit_units(amount))).alias(f"d{n}"),
-            F.sum(F.when(inside, credit_units(amount))).alias(f"c{n}"),
-            F.sum(F.when(inside, to_units(amount))).alias(f"s{n}"),
+            F.sum(F.when(inside, debit(amount))).alias(f"d{n}"),
+            F.sum(F.when(inside, credit(amount))).alias(f"c{n}"),
+            F.sum(F.when(inside, exact_amount(amount))).alias(f"s{n}"),
             F.count(F.when(inside, amount_value(amount))).alias(f"n{n}"),
         ]
     agg = rows.groupBy("customer_id").agg(*aggs)

@@ -1,7 +1,7 @@
 """Mergeable per-customer partial aggregates: the incremental feature store.
 
 A partial holds, for one customer and one key (a transaction date or a
-batch), the non-null ID count, exact cent sums of debits, credits, all and
+batch), the non-null ID count, exact sums of debits, credits, all and
 absolute amounts, the non-null amount count and the keyword maxima.  Sums
 and maxima merge associatively, so features can be recombined from any set
 of partials -- daily, per batch, or mixed with late arrivals -- and equal a
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
-from ledgerlens.functions.money import units_to_money
+from ledgerlens.functions.money import money_total
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text
 from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, merge_aggregates, partial_aggregates
 
@@ -57,11 +57,11 @@ def partials_view(parts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
         "customer_id",
         "txn_date",
         F.col("txn_count").cast("long").alias("txn_count"),
-        units_to_money(F.coalesce(F.col("debit_units"), F.lit(0))).alias("debit_sum"),
-        units_to_money(F.coalesce(F.col("credit_units"), F.lit(0))).alias("credit_sum"),
-        units_to_money(F.coalesce(F.col("amount_units"), F.lit(0))).alias("amount_sum"),
+        money_total(F.col("debit_sum")).alias("debit_sum"),
+        money_total(F.col("credit_sum")).alias("credit_sum"),
+        money_total(F.col("amount_sum")).alias("amount_sum"),
         F.col("amount_n").cast("long").alias("amount_n"),
-        units_to_money(F.coalesce(F.col("abs_units"), F.lit(0))).alias("abs_sum"),
+        money_total(F.col("abs_sum")).alias("abs_sum"),
         *kw_columns(keywords),
     )
 
