@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import count_at_or_below, count_below
-from ledgerlens.operators.quantiles import grouped_quantiles
+from ledgerlens.operators.quantiles import grouped_quantiles, running_totals
 
 MONITORED_INPUTS = ["num_transactions", "total_debit", "total_credit", "avg_amount"]
 PSI_FLOOR = 0.0001
@@ -93,6 +93,45 @@ def daily_score_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def served_score_performance(log: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Served scores against outcomes, per week (its Monday) and model version.
+
+    A score is paired with every known label of its customer.  Labels are counted per
+    customer first, so repeated ones weigh more without multiplying the log.  The AUC of
+    all groups comes from running totals over distinct probabilities: the labels 1 at each,
+    times the labels 0 below it and half of those at it.  It is null where a group has
+    labels of one kind only.
+    """
+    outcome = F.col("defaulted_within_90d")
+    outcomes = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_if(outcome == 1).alias("ones"), F.count_if(outcome == 0).alias("zeros")
+    )
+    usable = successful(log).where(F.col("customer_id").isNotNull() & F.col("probability").isNotNull())
+    scores = unique_lines(usable.select("log_id", "requested_at", "model_version", "customer_id", "probability"))
+    group = ["week", "model_version"]
+    paired = scores.withColumn("week", F.trunc("requested_at", "week")).join(
+        outcomes.where(F.col("ones") + F.col("zeros") > 0), "customer_id"
+    )
+    ones, zeros, p = F.col("ones"), F.col("zeros"), F.col("probability")
+    sums = running_totals(paired, "probability", ["ones", "zeros"], group).groupBy(*group).agg(
+        F.sum(ones + zeros).alias("pairs"),
+        F.sum(ones).alias("defaults"),
+        F.sum(p * (ones + zeros)).alias("probabilities"),
+        F.sum(ones * (F.col("zeros_below") + 0.5 * zeros)).alias("ordered"),
+        F.sum(F.when(p >= threshold, ones).otherwise(zeros)).alias("agreeing"),
+    )
+    pairs, defaults = F.col("pairs"), F.col("defaults").cast("double")
+    return sums.select(
+        *group,
+        "pairs",
+        "defaults",
+        (F.col("probabilities") / pairs).alias("mean_probability"),
+        (defaults / pairs).alias("default_rate"),
+        F.try_divide(F.col("ordered"), defaults * (pairs - defaults)).alias("auc"),
+        (F.col("agreeing") / pairs).alias("accuracy"),
+    )
+
+
 def fixed_histogram(values: DataFrame, edges: list[float]) -> DataFrame:
     """Counts of ``v`` in bins [e_i, e_i+1), the last bin closed.
 

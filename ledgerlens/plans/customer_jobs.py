@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import features as fe
+from ledgerlens.operators import history as hi
 from ledgerlens.operators import labels as lb
 from ledgerlens.plans.sqlparts import (
     LEDGER_CTE,
+    amount_sql,
     units_sql,
     clean_sql,
     feature_columns_sql,
@@ -25,7 +27,7 @@ from ledgerlens.plans.sqlparts import (
 )
 from ledgerlens.sources import csv_io
 from ledgerlens.sources.store import table_location, write_parquet
-from ledgerlens.sources.tables import read_labels, read_ledger, table_path
+from ledgerlens.sources.tables import read_dated_labels, read_labels, read_ledger, table_path
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,22 @@ SELECT customer_id, txn_count, {money_sql('dc')} AS total_debit, {money_sql('cc'
 FROM f LEFT JOIN default_labels l USING (customer_id)"""
 
 
+def training_set_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training set without hindsight: each dated outcome with what was known before its day."""
+    rows = hi.training_set_as_of(read_ledger(spark, data_dir), read_dated_labels(spark, data_dir))
+    return write_parquet(rows, table_location(spark, "training_set_as_of", table_path(data_dir, "dated_labels")))
+
+
+TRAINING_SET_AS_OF_SQL = f"""WITH tx AS (
+  SELECT b.* EXCLUDE (customer_id), {amount_sql()} AS amount_v, {clean_sql('description')} AS clean_desc,
+    l.label_id AS customer_id
+  FROM dated_labels l JOIN bank_transactions b ON b.customer_id = l.customer_id AND b.txn_timestamp < l.as_of),
+f AS ({features_sql(False)}),
+c AS (SELECT {feature_columns_sql(False)} FROM f)
+SELECT label_id, l.customer_id, as_of, c.* EXCLUDE (customer_id), defaulted_within_90d
+FROM c JOIN dated_labels l ON c.customer_id = l.label_id"""
+
+
 def training_set_from_csv(
     spark: SparkSession, transactions_path: str, labels_path: str, line_breaks: bool = True
 ) -> DataFrame:
@@ -193,26 +211,40 @@ def rolling_features(spark: SparkSession, data_dir: str, as_of: str = "2024-11-3
     return fe.rolling_features(read_ledger(spark, data_dir), as_of)
 
 
-def _rolling_sql(as_of: str = "2024-11-30") -> str:
+def _rolling_columns_sql(last_day: str) -> str:
     parts = []
     for n in (30, 60, 90):
-        inside = f"CAST(txn_timestamp AS DATE) >= DATE '{as_of}' - INTERVAL {n - 1} DAY"
+        inside = f"CAST(txn_timestamp AS DATE) >= {last_day} - INTERVAL {n - 1} DAY"
         parts.append(
             f"""count(CASE WHEN {inside} THEN transaction_id END) AS txn_count_{n}d,
   {money_sql(f'sum(CASE WHEN {inside} AND amount_v < 0 THEN {units_sql()} END)')} AS total_debit_{n}d,
   {money_sql(f'sum(CASE WHEN {inside} AND amount_v > 0 THEN {units_sql()} END)')} AS total_credit_{n}d,
   {mean_sql(f'sum(CASE WHEN {inside} THEN {units_sql()} END)', f'count(CASE WHEN {inside} THEN amount_v END)')} AS avg_amount_{n}d"""
         )
-    body = ",\n  ".join(parts)
-    return f"""WITH {LEDGER_CTE}
+    return ",\n  ".join(parts)
+
+
+ROLLING_FEATURES_SQL = f"""WITH {LEDGER_CTE}
 SELECT customer_id,
-  {body}
+  {_rolling_columns_sql("DATE '2024-11-30'")}
 FROM tx WHERE customer_id IS NOT NULL
-  AND CAST(txn_timestamp AS DATE) BETWEEN DATE '{as_of}' - INTERVAL 89 DAY AND DATE '{as_of}'
+  AND CAST(txn_timestamp AS DATE) BETWEEN DATE '2024-11-30' - INTERVAL 89 DAY AND DATE '2024-11-30'
 GROUP BY customer_id"""
 
 
-ROLLING_FEATURES_SQL = _rolling_sql()
+def rolling_features_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer activity over 30, 60 and 90 days, as a row for every active day."""
+    return hi.rolling_series(read_ledger(spark, data_dir))
+
+
+ROLLING_FEATURES_SERIES_SQL = f"""WITH {LEDGER_CTE},
+d AS (SELECT DISTINCT customer_id, CAST(txn_timestamp AS DATE) AS txn_date FROM bank_transactions
+      WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL)
+SELECT customer_id, txn_date,
+  {_rolling_columns_sql('txn_date')}
+FROM d JOIN tx USING (customer_id)
+WHERE CAST(txn_timestamp AS DATE) BETWEEN txn_date - INTERVAL 89 DAY AND txn_date
+GROUP BY customer_id, txn_date"""
 
 
 def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import monitoring as mo
-from ledgerlens.sources.tables import read_scoring_log
+from ledgerlens.sources.tables import read_labels, read_scoring_log
 
 
 def scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,28 @@ def daily_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.daily_score_summary(read_scoring_log(spark, data_dir))
 
 
+def served_score_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and model version, how well served scores foretold defaults."""
+    return mo.served_score_performance(read_scoring_log(spark, data_dir), read_labels(spark, data_dir))
+
+
+SERVED_SCORE_PERFORMANCE_SQL = """WITH s AS (
+  SELECT DISTINCT log_id, CAST(date_trunc('week', requested_at) AS DATE) AS week, model_version, customer_id, probability
+  FROM scoring_log WHERE status_code = 200 AND customer_id IS NOT NULL AND probability IS NOT NULL),
+p AS (SELECT week, model_version, probability, defaulted_within_90d AS y
+      FROM s JOIN default_labels USING (customer_id) WHERE defaulted_within_90d IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY week, model_version ORDER BY probability)
+        + (count(*) OVER (PARTITION BY week, model_version, probability) - 1) / 2.0 AS place FROM p),
+g AS (SELECT week, model_version, count(*) AS pairs, CAST(sum(y) AS BIGINT) AS defaults, avg(probability) AS mean_probability,
+        sum(CASE WHEN y = 1 THEN place END) AS places, avg(CAST((probability >= 0.5) = (y = 1) AS INT)) AS accuracy
+      FROM r GROUP BY ALL)
+SELECT week, model_version, pairs, defaults, mean_probability, defaults / pairs AS default_rate,
+  CASE WHEN defaults > 0 AND defaults < pairs
+       THEN (places - defaults * (defaults + 1) / 2.0) / (CAST(defaults AS DOUBLE) * (pairs - defaults)) END AS auc,
+  accuracy
+FROM g"""
+
+
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned probabilities in ten equal bins on [0, 1]."""
     return mo.confidence_histogram(read_scoring_log(spark, data_dir))

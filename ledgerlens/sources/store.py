@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def output_root(spark: SparkSession) -> str:
@@ -73,6 +77,59 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+GENERATION = "generation long, note string"
+
+
+def latest_generation(spark: SparkSession, path: str) -> Row | None:
+    """``generation`` and ``note`` of the table that :func:`replace_table` keeps at ``path``, if there is one."""
+    try:
+        made = spark.read.schema(GENERATION).parquet(f"{path}/generations")
+        return made.orderBy(F.desc("generation")).first()
+    except AnalysisException:
+        return None
+
+
+def replaced_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`replace_table` keeps at ``path``, as it is now."""
+    return spark.read.parquet(f"{path}/{latest_generation(spark, path)['generation'] % 2}")
+
+
+def replace_table(df: DataFrame, path: str, note: str) -> DataFrame:
+    """Make ``df`` the table kept at ``path`` in one step; return it as stored.
+
+    The rows go to that one of two folders which is not in use.  One line in the list
+    of generations, written last, then makes them the table, so a stop at any point
+    leaves either the old table or the new one.  ``df`` may read the old table, and
+    jobs that do may go on until the table is replaced once more.  ``note`` says what
+    the table was made from.
+    """
+    spark = df.sparkSession
+    latest = latest_generation(spark, path)
+    number = latest["generation"] + 1 if latest else 0
+    df.write.mode("overwrite").parquet(f"{path}/{number % 2}")
+    spark.createDataFrame([(number, note)], GENERATION).write.mode("append").parquet(f"{path}/generations")
+    return replaced_table(spark, path)
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of names, sizes and times of the files at ``path``, which are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    of_file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(of_file)).first()))
+
+
+def kept_table(spark: SparkSession, path: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` makes from the files at ``source``, kept at ``path``.
+
+    It is made again only when those files have changed since.
+    """
+    state = files_digest(spark, source)
+    latest = latest_generation(spark, path)
+    if latest and latest["note"] == state:
+        return replaced_table(spark, path)
+    return replace_table(build(), path, state)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 

@@ -30,6 +30,15 @@ LABELS_SCHEMA = T.StructType(
     ]
 )
 
+DATED_LABELS_SCHEMA = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("as_of", T.DateType()),
+        T.StructField("defaulted_within_90d", T.IntegerType()),
+    ]
+)
+
 REQUESTS_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -81,6 +90,7 @@ FEED_LINES_SCHEMA = T.StructType(
 SCHEMAS = {
     "bank_transactions": LEDGER_SCHEMA,
     "default_labels": LABELS_SCHEMA,
+    "dated_labels": DATED_LABELS_SCHEMA,
     "scoring_requests": REQUESTS_SCHEMA,
     "feature_requests": REQUESTS_SCHEMA,
     "model_weights": WEIGHTS_SCHEMA,
@@ -112,6 +122,11 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "default_labels")
 
 
+def read_dated_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Default outcomes per customer and review day."""
+    return read_table(spark, folder, "dated_labels")
+
+
 def read_customer_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Raw request log of the customer scoring endpoint."""
     return read_table(spark, folder, "scoring_requests")

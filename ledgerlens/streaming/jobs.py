@@ -10,6 +10,8 @@ stop; scheduling them repeatedly gives incremental processing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 from ledgerlens.functions.requests import CUSTOMER_REQUEST, validate
 from ledgerlens.operators import partials as pt
 from ledgerlens.operators import scoring as sc
+from ledgerlens.plans.scoring_jobs import stored_features
 from ledgerlens.sources.store import overwrite_partitions, table_location
-from ledgerlens.sources.tables import LEDGER_SCHEMA, read_weights, table_path
+from ledgerlens.sources.tables import read_weights, table_path
+from ledgerlens.streaming import feature_store as fs
 from ledgerlens.streaming.sources import (
     instant_to_ntz,
     ntz_to_instant,
@@ -29,15 +33,8 @@ from ledgerlens.streaming.sources import (
 
 DEFAULT_VERSION = "risk-2024.11"
 
-SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("probability", T.DoubleType()),
-        T.StructField("prediction", T.IntegerType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+SCORE_SCHEMA = "request_id long, customer_id string, probability double, prediction int, batch_id long"
+STORE_SCORE_SCHEMA = "request_id long, customer_id string, source string, probability double, prediction int, batch_id long"
 
 
 def _run_available(query) -> None:
@@ -46,29 +43,23 @@ def _run_available(query) -> None:
         raise query.exception()
 
 
-def score_request_stream(
-    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, files_per_batch: int | None = None
+def _score_stream(
+    requests: DataFrame, base: str, schema: str, score_valid: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Score customer requests as they arrive; return all scores so far.
+    """Score all requests that have arrived; return the scores of this and earlier runs.
 
-    The model is loaded and checked once, before the stream starts (the job
-    fails at start when it is absent or incomplete).  Each micro-batch is
-    validated and scored; valid scores and rejected requests go to two
-    tables partitioned by ``batch_id``.
+    Each micro-batch is validated and scored; valid scores and rejected requests go
+    to two tables partitioned by ``batch_id``.
     """
-    model = sc.load_model(read_weights(spark, data_dir), version)
-    base = table_location(spark, "request_stream", table_path(data_dir, "scoring_requests"), version)
-    requests = stream_table(spark, data_dir, "scoring_requests", files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        checked = validate(batch, CUSTOMER_REQUEST)
-        valid = checked.where(F.col("valid"))
-        scores = sc.score(valid, model, sc.request_inputs(), ["request_id", "customer_id"])
+        # Kept, so that no filter of a later step is pushed into the validation.
+        checked = validate(batch, CUSTOMER_REQUEST).persist()
+        scores = score_valid(checked.where(F.col("valid")))
         overwrite_partitions(scores.withColumn("batch_id", F.lit(batch_id)), f"{base}/scores", ["batch_id"])
         rejected = checked.where(~F.col("valid")).select("request_id", "reject_class", "errors")
         overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id)), f"{base}/rejected", ["batch_id"])
-        batch.unpersist()
+        checked.unpersist()
 
     query = (
         requests.writeStream.foreachBatch(process)
@@ -77,8 +68,39 @@ def score_request_stream(
         .start()
     )
     _run_available(query)
-    scores = read_if_exists(spark, f"{base}/scores", SCORE_SCHEMA)
-    return scores.select("request_id", "customer_id", "probability", "prediction")
+    return read_if_exists(requests.sparkSession, f"{base}/scores", schema).drop("batch_id")
+
+
+def score_request_stream(
+    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, files_per_batch: int | None = None
+) -> DataFrame:
+    """Score customer requests as they arrive; return all scores so far.
+
+    The model is loaded and checked once, before the stream starts (the job
+    fails at start when it is absent or incomplete).
+    """
+    model = sc.load_model(read_weights(spark, data_dir), version)
+    base = table_location(spark, "request_stream", table_path(data_dir, "scoring_requests"), version)
+    requests = stream_table(spark, data_dir, "scoring_requests", files_per_batch)
+    return _score_stream(
+        requests, base, SCORE_SCHEMA, lambda valid: sc.score(valid, model, sc.request_inputs(), ["request_id", "customer_id"])
+    )
+
+
+def score_stream_with_store(
+    spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, files_per_batch: int | None = None
+) -> DataFrame:
+    """Score requests as they arrive, with stored features for known customers.
+
+    The stream is joined with the feature table as it stands when the run starts;
+    that table is computed beforehand, and again only after the ledger has changed.
+    New customers are scored from what their request says.
+    """
+    model = sc.load_model(read_weights(spark, data_dir), version)
+    features = stored_features(spark, data_dir)
+    base = table_location(spark, "request_stream_with_store", table_path(data_dir, "scoring_requests"), version)
+    requests = stream_table(spark, data_dir, "scoring_requests", files_per_batch)
+    return _score_stream(requests, base, STORE_SCORE_SCHEMA, lambda valid: sc.score_with_features(valid, features, model))
 
 
 METRICS_SCHEMA = T.StructType(
@@ -151,28 +173,34 @@ def scoring_metrics_stream(
     return closed.unionByName(flushed)
 
 
-def incremental_features(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def _feature_store(spark: SparkSession, data_dir: str) -> str:
+    return table_location(spark, "feature_store", table_path(data_dir, "bank_transactions"))
+
+
+def incremental_features(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, compact_after: int = 24
+) -> DataFrame:
     """Customer features kept up to date from newly loaded ledger files.
 
-    Each micro-batch reduces its rows to per-customer partials stored under
-    its ``batch_id`` (a replayed batch replaces its own partials); features
-    are the merge of all stored partials and equal a full recomputation.
+    Each micro-batch reduces its rows to partials per customer and day (a replayed
+    batch replaces its own); features are the merge of all stored partials and equal
+    a full recomputation.  Once ``compact_after`` batches have gathered, they are
+    merged, so the store does not grow with the number of runs.
     """
-    base = table_location(spark, "feature_stream", table_path(data_dir, "bank_transactions"))
+    store = _feature_store(spark, data_dir)
     ledger = stream_table(spark, data_dir, "bank_transactions", files_per_batch)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parts = pt.partials(batch, []).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(parts, f"{base}/partials", ["batch_id"])
-
     query = (
-        ledger.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{base}/_checkpoint")
+        ledger.writeStream.foreachBatch(lambda rows, batch_id: fs.add_batch(rows, store, batch_id))
+        .option("checkpointLocation", f"{store}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_available(query)
-    empty_ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    schema = pt.partials(empty_ledger, []).withColumn("batch_id", F.lit(0).cast("long")).schema
-    parts = read_if_exists(spark, f"{base}/partials", schema)
-    return pt.features_from_partials(parts)
+    if fs.waiting_batches(spark, store) >= compact_after:
+        fs.compact(spark, store)
+    return pt.features_from_partials(fs.stored_partials(spark, store))
+
+
+def compact_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batches that :func:`incremental_features` has stored; return the daily partials."""
+    return pt.partials_view(fs.compact(spark, _feature_store(spark, data_dir)))

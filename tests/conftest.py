@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "bank_transactions",
     "default_labels",
+    "dated_labels",
     "scoring_requests",
     "feature_requests",
     "model_weights",

@@ -104,3 +104,24 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     batch = build_customer_features(spark, small_dir).select(*streamed.columns)
     assert streamed.count() > 0
     assert streamed.exceptAll(batch).count() == batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_with_stored_features_equals_batch_after_a_restart(spark, small_dir):
+    folder, pending = _split_table(small_dir, "scoring_requests", 3, "request_id")
+    shutil.copy(os.path.join(small_dir, "bank_transactions.parquet"), folder)
+    for i, part in enumerate(pending):
+        _arrive(part, "scoring_requests", i)
+        scores = st.score_stream_with_store(spark, folder)
+    assert {r["source"] for r in scores.collect()} == {"store", "request"}
+    assert_same_rows(scores, duck_for(small_dir), sj.SCORE_WITH_STORE_SQL)
+
+
+def test_stored_features_follow_the_ledger(spark, small_dir, tmp_path):
+    ledger = spark.read.parquet(f"{small_dir}/bank_transactions.parquet")
+    path = str(tmp_path / "bank_transactions.parquet")
+    ledger.where("ingest_seq % 2 = 0").write.parquet(path)
+    before = sj.stored_features(spark, str(tmp_path))
+    assert before.inputFiles() == sj.stored_features(spark, str(tmp_path)).inputFiles()
+    ledger.write.mode("overwrite").parquet(path)
+    after = as_multiset(sj.stored_features(spark, str(tmp_path)).collect())
+    assert after == as_multiset(cj.build_customer_features(spark, small_dir).collect())
