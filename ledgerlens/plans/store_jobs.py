@@ -25,7 +25,15 @@ from ledgerlens.plans.sqlparts import (
     money_sql,
 )
 from ledgerlens.sources import feed as fd
-from ledgerlens.sources.store import cut_lineage, overwrite_partitions, table_location, write_parquet
+from ledgerlens.sources.store import (
+    cut_lineage,
+    latest_generation,
+    overwrite_partitions,
+    replace_table,
+    replaced_table,
+    table_location,
+    write_parquet,
+)
 from ledgerlens.sources.tables import LEDGER_COLUMNS, read_feed_lines, read_ledger, read_weights, table_path
 
 DEFAULT_VERSION = "risk-2024.11"
@@ -254,6 +262,16 @@ def load_feed_files(spark: SparkSession, data_dir: str, lines: DataFrame) -> Dat
     return fd.accepted_rows(stored)
 
 
+def _loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File, transaction and customer of every feed row loaded so far."""
+    schema = "file_name string, transaction_id string, customer_id string"
+    path = table_location(spark, "feed_files", table_path(data_dir, "txn_feed_lines"))
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _day_digests(rows: DataFrame, name: str) -> DataFrame:
     """Per transaction date, a digest that changes when the date's rows do."""
     of_row = F.xxhash64(*STORED_LEDGER_COLUMNS, *[F.col(c).isNull() for c in STORED_LEDGER_COLUMNS])
@@ -339,14 +357,19 @@ def late_feed_rows(feed: DataFrame, grace_days: int = 1) -> DataFrame:
 def apply_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add late feed rows to the days they belong to; refresh the customers they affect.
 
-    Late partials have a table of their own, by feed file and day, next to those
-    of the ledger. Applying a file again replaces its partials, and a ledger that
-    has grown since is taken as it is now.
+    Late partials have a table of their own next to those of the ledger, with one
+    partition per feed file.  Applying a file again replaces all that it wrote before:
+    a row without a customer stands for every file, so that one which has lost its late
+    rows is replaced too.  A ledger that has grown since is taken as it is now.
     """
-    late = late_feed_rows(fd.accepted_rows(parsed_feed(spark, data_dir, "late")))
+    parsed = parsed_feed(spark, data_dir, "late")
+    late = late_feed_rows(fd.accepted_rows(parsed))
     late_parts = pt.partials(late, [F.to_date("txn_timestamp").alias("txn_date"), F.col("file_name").alias("source")])
-    path = table_location(spark, "late_partials", table_path(data_dir, "txn_feed_lines"))
-    stored = write_parquet(late_parts, path, partition_by=["source", "txn_date"], dynamic=True)
+    files = parsed.select(F.col("file_name").alias("source")).distinct()
+    path = table_location(spark, "late_days", table_path(data_dir, "txn_feed_lines"))
+    stored = write_parquet(
+        late_parts.unionByName(files, allowMissingColumns=True), path, partition_by=["source"], dynamic=True
+    )
     affected = late.select("customer_id")
     days = pt.daily_partials(read_ledger(spark, data_dir).join(affected, "customer_id", "left_semi"))
     of_late = stored.join(affected, "customer_id", "left_semi").select(*days.columns)
@@ -371,36 +394,47 @@ FROM (SELECT {feature_columns_sql(False)} FROM f)"""
 # The nightly job.
 
 
+def _file_digests(lines: DataFrame) -> DataFrame:
+    """Each feed file with a digest that changes when its lines do."""
+    of_line = F.xxhash64("line_no", "line").cast("decimal(38,0)")
+    digest = F.concat_ws(" ", F.count(F.lit(1)), F.sum(of_line))
+    return lines.groupBy("file_name").agg(digest.alias("digest"))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Load all new feed files, merge them into the stored ledger, refresh and rescore.
 
-    New are the files that no finished run has handled; each run notes its files
-    last, so after a failure the next run takes them again. Features and scores
-    are refreshed for customers named by the new files or by other rows of the
-    same transactions, and the scores are returned; without new files, those of
-    the last run. The model is checked before anything is written.
+    New are the files that no finished run has handled as they are now, so a corrected
+    file that keeps its name counts too; each run notes its files last, so after a
+    failure the next run takes them again.  Features and scores are refreshed for
+    customers named by the new files, by what these files held before, or by other rows
+    of the same transactions, and the scores are returned; without new files, those of
+    the last run.  The model is checked before anything is written.
     """
     model = sc.load_model(read_weights(spark, data_dir), version)
     lines = read_feed_lines(spark, data_dir)
     source = _ledger_source(data_dir)
-    scores_path, done_path = (table_location(spark, name, source) for name in ("nightly_scores", "nightly_files"))
-    names = lines.select("file_name").distinct()
-    try:
-        names = names.join(spark.read.schema(names.schema).parquet(done_path), "file_name", "left_anti")
-    except AnalysisException:
-        pass  # the first run
-    else:
+    scores_path, done_path = (table_location(spark, name, source) for name in ("nightly_scores", "nightly_handled_files"))
+    touched = ["transaction_id", "customer_id"]
+    # A short list: one line per delivered file.
+    files = cut_lineage(_file_digests(lines))
+    names = files.select("file_name")
+    if latest_generation(spark, done_path):
+        names = files.join(replaced_table(spark, done_path), ["file_name", "digest"], "left_anti").select("file_name")
         if names.isEmpty():
             return spark.read.parquet(scores_path)
-    # A short list: one name per delivered file.
-    names = cut_lineage(names)
+
+    # Noted before the files are replaced, so that a run after a failure still knows them.
+    replaced_path = table_location(spark, "nightly_replaced_rows", source)
+    held_before = _loaded_rows(spark, data_dir).join(F.broadcast(names), "file_name", "left_semi").select(*touched)
+    if latest_generation(spark, replaced_path):
+        held_before = held_before.unionByName(replaced_table(spark, replaced_path))
+    held_before = replace_table(held_before, replaced_path, "open")
     all_files = load_feed_files(spark, data_dir, lines.join(F.broadcast(names), "file_name", "left_semi"))
     ledger = merge_feed_into_store(spark, data_dir, all_files)
 
-    new = all_files.join(F.broadcast(names), "file_name", "left_semi")
-    earlier = read_ledger(spark, data_dir).select("transaction_id", "customer_id").unionByName(
-        all_files.select("transaction_id", "customer_id")
-    )
+    new = all_files.join(F.broadcast(names), "file_name", "left_semi").select(*touched).unionByName(held_before)
+    earlier = read_ledger(spark, data_dir).select(*touched).unionByName(all_files.select(*touched))
     owners = earlier.join(new.where(F.col("transaction_id").isNotNull()), "transaction_id", "left_semi")
     affected = new.select("customer_id").unionByName(owners.select("customer_id")).where(F.col("customer_id").isNotNull())
     feats = fe.features_without_text(ledger.join(affected, "customer_id", "left_semi"))
@@ -409,5 +443,6 @@ def nightly_refresh(spark: SparkSession, data_dir: str, version: str = DEFAULT_V
         "customer_id", F.lit(version).alias("model_version"), "probability", "prediction"
     )
     scores = write_parquet(scores, scores_path)
-    names.write.mode("append").parquet(done_path)
+    replace_table(files, done_path, version)
+    replace_table(held_before.limit(0), replaced_path, "done")
     return scores

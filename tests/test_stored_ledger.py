@@ -101,3 +101,23 @@ def test_nightly_refresh_takes_every_new_file(spark, tables, small_dir, tmp_path
     feed(**old, f20240104=[line("T4", "C4", 3, 1)], f20240105=[line("T2", "C5", 3, 1), line("T6", "C2", 3, 1)])
     assert scored() == ["C2", "C4", "C5"]
     assert scored() == ["C2", "C4", "C5"]
+    # A corrected file keeps its name and no longer names C4.
+    feed(**old, f20240104=[line("T7", "C7", 3, 1)], f20240105=[line("T2", "C5", 3, 1), line("T6", "C2", 3, 1)])
+    assert scored() == ["C7"]  # C4 has no transactions left
+    feed(**old, f20240104=[line("T7", "C2", 3, 1)], f20240105=[line("T2", "C5", 3, 1), line("T6", "C2", 3, 1)])
+    assert scored() == ["C2"]
+
+
+def test_a_corrected_file_replaces_its_late_rows(spark, tables):
+    folder, _, feed = tables
+
+    def totals():
+        return {r["customer_id"]: r["total_credit"] for r in tj.apply_late_transactions(spark, folder).collect()}
+
+    feed(f20240110=[line("T8", "C1", 4, 1), line("T9", "C1", 5, 10)], f20240111=[line("T10", "C2", 5, 3)])
+    assert totals() == {"C1": 16.0, "C2": 23.0}
+    feed(f20240110=[line("T8", "C1", 4, 1)], f20240111=[line("T10", "C2", 5, 3)])
+    assert totals() == {"C1": 6.0, "C2": 23.0}
+    # The corrected file has no late rows left; those of another file for the same customer count on.
+    feed(f20240110=[line("T8", "C1", 9, 1)], f20240111=[line("T10", "C1", 5, 3)])
+    assert totals() == {"C1": 8.0}
