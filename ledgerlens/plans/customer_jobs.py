@@ -77,13 +77,14 @@ FROM c JOIN dated_labels l ON c.customer_id = l.label_id"""
 def training_set_from_csv(
     spark: SparkSession, transactions_path: str, labels_path: str, line_breaks: bool = True
 ) -> DataFrame:
-    """Labelled customer features, without texts, from headed CSV files of transactions and labels.
+    """Labelled training set from headed CSV files of transactions and labels, stored and read back.
 
     Set ``line_breaks`` to False when no field holds one, so that large files are split.
     """
     transactions = csv_io.read_transactions_csv(spark, transactions_path, line_breaks=line_breaks)
     labels = csv_io.read_labels_csv(spark, labels_path, line_breaks)
-    return fe.attach_labels(fe.features_without_text(transactions), labels)
+    path = table_location(spark, "training_set_from_csv", transactions_path, labels_path)
+    return write_parquet(fe.training_set(transactions, labels), path)
 
 
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:

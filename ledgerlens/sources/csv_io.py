@@ -9,9 +9,12 @@ form that parses back to the same value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.feed import NULL_TOKENS
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -56,27 +59,22 @@ def read_csv(spark, path: str, schema) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-# Text read as missing in delimited input: the default missing-value tokens
-# of the pandas CSV reader, which the sample extracts were prepared with.
-CSV_NULL_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-]
-
 _TEXT_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "inferSchema": "false",
+    # Files whose header differs from the first one's fail instead of mixing up columns.
+    "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
 
-def _read_text_columns(spark, path: str, columns: list[str], line_breaks: bool):
-    """Headed CSV as text columns selected by name, missing tokens as null.
+def _read_text_columns(spark, path: str, columns: list[str], line_breaks: bool, *extra: Column):
+    """Headed CSV as text columns selected by name, missing-value tokens as null, plus ``extra``.
 
     Without ``line_breaks`` inside fields, large files are split over many tasks;
     otherwise each file is one task.
@@ -85,26 +83,55 @@ def _read_text_columns(spark, path: str, columns: list[str], line_breaks: bool):
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select(
-        *[F.when(F.col(c).isin(*CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in columns]
-    )
+    text = [F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in columns]
+    return raw.select(*text, *extra)
+
+
+# Rows that one task reads keep their order in the low bits of monotonically_increasing_id.
+_ROWS_OF_TASK = 1 << 33
+
+
+def _block_bytes(spark) -> int:
+    """A size that no two starts of file splits are closer than."""
+    sizes = (spark.conf.get(f"spark.sql.files.{name}").lower() for name in ("maxPartitionBytes", "openCostInBytes"))
+    return max(1, min(int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(s)) for s in sizes))
+
+
+def _first_blocks(spark, path: str, block: int) -> DataFrame:
+    """For each file, in the order of names, how many blocks lie in the files before it."""
+    # The driver lists these files to plan the scan anyway.
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length").collect()
+    names, before, blocks = [], [], 0
+    for name, length in sorted(files):
+        names.append(name)
+        before.append(blocks)
+        blocks += length // block + 1
+    # As an Arrow table its size is known, so that Spark can choose to broadcast it.
+    columns = {"file_path": pa.array(names, pa.string()), "first_block": pa.array(before, pa.int64())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def read_transactions_csv(spark, path: str, lenient: bool = False, line_breaks: bool = True):
     """Transactions from headed CSV files, typed like the ledger table.
 
     Columns are taken by name; missing-value tokens become null; NaN amounts
-    become null.  ``ingest_seq`` follows the row order of the input (for
-    one file, its line order).  A value that does not parse fails the read,
-    or, with ``lenient``, becomes null.  Set ``line_breaks`` to False when no
-    field holds one, so that large files are split.
+    become null.  ``ingest_seq`` follows the file names, then the place in the file, so
+    a file may be cut into several with names in order.  A value that does not parse
+    fails the read, or, with ``lenient``, becomes null.  Set ``line_breaks`` to False when
+    no field holds one, so that large files are split.
     """
     cols = ["transaction_id", "customer_id", "txn_timestamp", "amount", "txn_type", "description"]
-    text = _read_text_columns(spark, path, cols, line_breaks)
+    block = _block_bytes(spark)
+    place = [
+        F.col("_metadata.file_path").alias("file_path"),
+        F.floor(F.col("_metadata.file_block_start") / block).alias("block"),
+        (F.monotonically_increasing_id() % _ROWS_OF_TASK).alias("row"),
+    ]
+    text = _read_text_columns(spark, path, cols, line_breaks, *place).join(_first_blocks(spark, path, block), "file_path")
     cast = (lambda c, t: c.try_cast(t)) if lenient else (lambda c, t: c.cast(t))
     amount = cast(F.col("amount"), "double")
     return text.select(
-        F.monotonically_increasing_id().alias("ingest_seq"),
+        ((F.col("first_block") + F.col("block")) * _ROWS_OF_TASK + F.col("row")).alias("ingest_seq"),
         "transaction_id",
         "customer_id",
         cast(F.col("txn_timestamp"), "timestamp_ntz").alias("txn_timestamp"),

@@ -5,31 +5,21 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from ledgerlens.functions.requests import CUSTOMER_REQUEST, validate
 from ledgerlens.operators import features as fe
+from ledgerlens.plans import customer_jobs
 from ledgerlens.sources import csv_io
 
-from .test_golden import SAMPLE_EXPECTED, _flatten, _rounded
+from .test_golden import SAMPLE, SAMPLE_EXPECTED, SAMPLE_LABELS, _flatten, _rounded
 
-# The sample transactions and labels as CSV text, CRLF line ends and no final newline.
+HEADER = "transaction_id,customer_id,txn_timestamp,amount,txn_type,description"
+# The sample rows as delivered: descriptions quoted, CRLF line ends, no final newline.
 TRANSACTIONS_CSV = "\r\n".join(
-    [
-        "transaction_id,customer_id,txn_timestamp,amount,txn_type,description",
-        "T00001,CUST_0001,2025-02-01T10:05:00,2500.00,credit,ACME LTD PAYROLL FEB",
-        "T00002,CUST_0001,2025-02-02T12:15:00,-45.99,debit,TESCO 1234 LONDON",
-        "T00003,CUST_0001,2025-02-04T08:05:00,-19.99,debit,NETFLIX.COM",
-        "T00004,CUST_0002,2025-02-01T09:00:00,1800.00,credit,ACME LTD PAYROLL FEB",
-        "T00005,CUST_0002,2025-02-03T18:05:00,-650.00,debit,RENT FEB",
-        "T00006,CUST_0003,2025-02-02T13:00:00,1200.00,credit,UPWORK PAYOUT",
-        "T00007,CUST_0003,2025-02-03T08:30:00,-300.00,debit,AIRBNB HOST FEE",
-        "T00008,CUST_0004,2025-02-01T11:45:00,900.00,credit,ACME LTD PAYROLL FEB",
-        "T00009,CUST_0004,2025-02-02T20:30:00,-400.00,debit,RENT FEB",
-        "T00010,CUST_0005,2025-02-01T06:30:00,6500.00,credit,BONUS PAYMENT",
-    ]
-)
-LABELS_CSV = "\r\n".join(
-    ["customer_id,defaulted_within_90d", "CUST_0001,0", "CUST_0002,1", "CUST_0003,0", "CUST_0004,1", "CUST_0005,0"]
+    [HEADER] + [f'{tid},{who},{at.isoformat()},{amount:.2f},{kind},"{text}"' for _, tid, who, at, amount, kind, text in SAMPLE]
 )
+LABELS_CSV = "\r\n".join(["customer_id,defaulted_within_90d"] + [f"{who},{label}" for who, label in SAMPLE_LABELS])
 
 
 def _write(text: str, name: str) -> str:
@@ -64,6 +54,54 @@ def test_missing_tokens_and_quotes(spark):
     assert [r["ingest_seq"] for r in rows] == sorted(r["ingest_seq"] for r in rows)
 
 
+def test_training_set_from_files_in_any_sizes(spark, tmp_path):
+    # Made-up rows. The longest file comes last, and Spark reads long files first.
+    lines = [
+        'A1,C1,2025-01-09T00:00:00,-1.5,debit,"One, ""two"""', "A2,C1,2025-01-01T00:00:00,2,credit,N/A", "A3,C1,,,,three #N/A",
+        *[f"B{i},C1,2025-01-05T00:00:00,1,credit,{'long ' * i}{i}" for i in range(300)], "NA,C1,,4,credit,<NA> end",
+    ]
+    labels = _write("customer_id,defaulted_within_90d\nC1,1\nC1,\nC2,0\n", "labels.csv")
+    got = []
+    for cuts in ([len(lines)], [1, 2, len(lines)], [3, 150, len(lines)]):
+        folder = tmp_path / f"in-{len(cuts)}-{cuts[0]}"
+        folder.mkdir()
+        for part, (start, end) in enumerate(zip([0, *cuts], cuts)):
+            (folder / f"part-{part}.csv").write_text("\n".join([HEADER, *lines[start:end]]) + "\n")
+        for line_breaks in (True, False):
+            got.append(sorted(customer_jobs.training_set_from_csv(spark, str(folder), labels, line_breaks).collect(), key=str))
+    text = "one two  three n a " + " ".join(" ".join(["long"] * i) for i in range(300)) + " na end"
+    for rows in got:
+        assert [r["defaulted_within_90d"] for r in rows] in ([1, None], [None, 1])
+        assert {(r["txn_count"], r["total_debit"], r["total_credit"], r["all_desc"]) for r in rows} == {(303, -1.5, 306.0, text)}
+        assert len(rows[0]) == 15
+
+
+def test_rows_of_split_files_keep_their_order(spark, tmp_path):
+    # Made-up rows; each file is read in many splits.
+    size = 20_000
+    for part in range(2):
+        rows = [f"T{i:06d},C1,,1,credit,x" for i in range(part * size, (part + 1) * size)]
+        (tmp_path / f"{part}.csv").write_text("\n".join([HEADER, *rows]))
+    settings = {"spark.sql.files.maxPartitionBytes": "40000", "spark.sql.files.openCostInBytes": "30k"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        read = csv_io.read_transactions_csv(spark, str(tmp_path), line_breaks=False)
+        assert read.rdd.getNumPartitions() > 10
+        ids = [r[0] for r in read.orderBy("ingest_seq").select("transaction_id").collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert ids == [f"T{i:06d}" for i in range(2 * size)]
+
+
+def test_files_with_another_header_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id,defaulted_within_90d\nC1,1\n")
+    (tmp_path / "b.csv").write_text("defaulted_within_90d,customer_id\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        csv_io.read_labels_csv(spark, str(tmp_path)).collect()
+
+
 def test_files_without_line_breaks_are_split(spark):
     text = "customer_id,defaulted_within_90d\n" + "".join(f"C{i},{i % 2}\n" for i in range(20_000))
     path = _write(text, "labels.csv")
