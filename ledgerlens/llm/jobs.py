@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import automata, decontaminate, html_content, language_id, mixing, pitman_yor, repeats, simhash, sketches, wordpiece
-from ledgerlens.llm.tables import read_table
+from ledgerlens.llm import (
+    automata,
+    decontaminate,
+    discriminant,
+    html_content,
+    language_id,
+    mixing,
+    pitman_yor,
+    pivot_clusters,
+    repeats,
+    scan_search,
+    simhash,
+    sketches,
+    wordpiece,
+)
+from ledgerlens.llm.tables import materialise, read_table
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +99,34 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc.doc_id", flag.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 40 centroids for every vector after five rounds."""
+    found = pivot_clusters.cluster(read_table(spark, data_dir, "embeddings"), seed="2")
+    centroids = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    # One row per centroid.
+    return found.vectors.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return scan_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of the two thirds that are not held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, discriminant.measure("text").alias("stats"))
+    docs = materialise(docs)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = discriminant.learn(docs.where("not held_out").join(labels, "doc_id"))
+    scores = docs.select("doc_id", "held_out", discriminant.quality(model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
