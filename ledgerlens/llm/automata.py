@@ -168,8 +168,8 @@ def _single_windows(fragments: DataFrame, window: int) -> DataFrame:
                 words = word_hashes(text)
                 at = np.arange(len(words) - window + 1)
                 hashes = pa.array(Hasher(words).spans(at, at + window).view(np.int64))
-                columns = [hashes, pa.array(np.full(len(at), doc)), pa.array((at + start).astype(np.int32)), pa.array(np.ones(len(at), np.int32)), hashes]
-                yield pa.record_batch(columns, names=["key", "doc", "start", "windows", "content"])
+                columns = [hashes, pa.array(np.full(len(at), doc)), pa.array((at + start).astype(np.int32)), pa.array(np.ones(len(at), np.int32)), hashes, pa.array(np.zeros(len(at), bool))]
+                yield pa.record_batch(columns, names=["key", "doc", "start", "windows", "content", "again"])
 
     return fragments.mapInArrow(cut, RUN_SCHEMA)
 

@@ -9,9 +9,11 @@ suffix array per file. A stack scan over its common-prefix lengths walks the
 interval tree, and each interval whose occurrences are preceded by different
 bytes is a maximal repeat, reported with all its occurrences.
 
-A file with very many different runs (a stock passage in countless settings) is
-not sorted in one task: its windows are hashed one by one and compared in a
-distributed sort.
+A stock passage in countless settings fills a file with more different runs than one
+task should sort. What most of them share no longer tells them apart, so their windows
+are filed again, under the smallest of the grams that few of them have, as often as it
+takes. Only windows that are made of common grams throughout and still differ in
+countless ways are compared one by one.
 
 Null texts count as empty. Texts shorter than a window are kept whole. A row
 that occurs twice repeats itself wherever it is long enough. Documents are
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import materialise, row_key
-from ledgerlens.llm.windows import BYTE_VALUES, RUN_SCHEMA, Hasher, compare_neighbours, cut_runs, fetch_runs, merge_spans
+from ledgerlens.llm.windows import (
+    BYTE_VALUES,
+    RUN_SCHEMA,
+    Hasher,
+    compare_neighbours,
+    cut_runs,
+    fetch_runs,
+    merge_spans,
+    mix,
+    run_batch,
+    runs,
+)
 
 WINDOW = 200
 GRAM = 32
-# Files with more different runs than this are compared window by window.
+# Files with more different runs than this are filed again, this many times at most.
 CROWDED_FILE = 2000
+REFILINGS = 6
+# Grams are common in a file if so many of about so many of its runs have them.
+_COMMON, _LOOKED_AT = 8, 64
 # Bytes of text sorted at a time, unless one file has more.
 _CHUNK = 1 << 17
 
@@ -98,7 +115,7 @@ def maximal_repeats(texts: list[bytes], lefts: list[int], window: int) -> Iterat
 
 
 def _compare(runs: DataFrame) -> DataFrame:
-    """Keep runs ``repeated`` as a whole, and those ``partial`` next to a different run of their file."""
+    """Keep runs ``repeated`` as a whole, and those that may be in part: next to a different run of their file, or within themselves."""
 
     def mark(table: pa.Table, before: pa.Table, after: pa.Table) -> pa.Table:
         flags = []
@@ -109,6 +126,7 @@ def _compare(runs: DataFrame) -> DataFrame:
                 same = pc.fill_null(pc.equal(table["content"], other["content"]), False)
                 flag = pc.or_(pc.and_(file, same if content_too else pc.invert(same)), flag)
             flags.append(flag)
+        flags[1] = pc.or_(flags[1], pc.and_(table["again"], pc.invert(flags[0])))
         marked = table.append_column("repeated", flags[0]).append_column("partial", flags[1])
         return marked.filter(pc.or_(*flags))
 
@@ -152,6 +170,36 @@ def _sort_files(fragments: DataFrame, window: int) -> DataFrame:
     return fragments.repartition("key").sortWithinPartitions("key").mapInArrow(scan, "doc long, start int, end int")
 
 
+def _file_again(fragments: DataFrame, window: int, gram: int) -> DataFrame:
+    """Runs of the windows in crowded files, now filed under grams that few of a file's fragments have."""
+    some = F.greatest(F.floor(F.count("*") / _LOOKED_AT), F.lit(1)).alias("every")
+    looked_at = fragments.join(fragments.groupBy("key").agg(some), "key").where(F.pmod(F.xxhash64("doc", "start"), "every") == 0)
+
+    def count(batches):
+        table = pa.Table.from_batches(batches, looked_at_schema)
+        file, column = table["key"].to_numpy(), table["text"]
+        for key in np.unique(file):
+            texts = [column[int(i)].as_py() for i in np.flatnonzero(file == key)]
+            grams = np.concatenate([np.unique(Hasher(_bytes(t)).grams(gram)) for t in texts])
+            found, times = np.unique(grams, return_counts=True)
+            common = found[times >= min(_COMMON, len(texts))].view(np.int64)
+            yield pa.record_batch([pa.array([key]), pa.array([common], pa.list_(pa.int64()))], names=["key", "common"])
+
+    looked_at_schema = pa.schema([("key", pa.int64()), ("text", pa.binary())])
+    common = looked_at.select("key", "text").repartition("key").mapInArrow(count, "key long, common array<long>")
+
+    def cut(batches):
+        for batch in batches:
+            for key, doc, start, text, grams in zip(*(batch.column(c) for c in ("key", "doc", "start", "text", "common"))):
+                values = _bytes(text.as_py())
+                grams = grams.values.to_numpy().view(np.uint64) if grams.is_valid else None
+                which, keys, starts, *rest = runs(values, np.array([len(values)]), window, gram, grams)
+                under = mix(keys ^ np.uint64(key.as_py() & (1 << 64) - 1))
+                yield run_batch(np.array([doc.as_py()]), which, under, starts + start.as_py(), *rest)
+
+    return fragments.join(common, "key", "left").select("key", "doc", "start", "text", "common").mapInArrow(cut, RUN_SCHEMA)
+
+
 def _single_windows(fragments: DataFrame, window: int) -> DataFrame:
     """Every window of the fragments as a run of its own, filed under its hash."""
 
@@ -159,9 +207,8 @@ def _single_windows(fragments: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for doc, start, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "text"))):
                 at = np.arange(len(text) - window + 1)
-                hashes = pa.array(Hasher(_bytes(text)).spans(at, at + window).view(np.int64))
-                columns = [hashes, pa.array(np.full(len(at), doc)), pa.array((at + start).astype(np.int32)), pa.array(np.ones(len(at), np.int32)), hashes]
-                yield pa.record_batch(columns, names=["key", "doc", "start", "windows", "content"])
+                hashes, ones = Hasher(_bytes(text)).spans(at, at + window), np.ones(len(at), np.int64)
+                yield run_batch(np.array([doc]), at * 0, hashes, at + start, ones, hashes, at < 0)
 
     return fragments.mapInArrow(cut, RUN_SCHEMA)
 
@@ -171,12 +218,21 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``texts`` has ``doc``, a number naming the document, and ``text``.
     """
-    runs = materialise(_compare(cut_runs(texts, _bytes, window, min(GRAM, window))))
-    whole = runs.where("repeated").select("doc", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    fragments = materialise(fetch_runs(runs.where("partial"), texts, window, CROWDED_FILE))
-    shared = _sort_files(fragments.where("not crowded"), window)
-    single = _compare(_single_windows(fragments.where("crowded"), window)).where("repeated")
-    return whole.union(shared).union(single.select("doc", "start", F.col("start") + window))
+    gram = min(GRAM, window)
+    filed, found = cut_runs(texts, _bytes, window, gram), []
+    for turn in range(REFILINGS + 1):
+        compared = materialise(_compare(filed))
+        found.append(compared.where("repeated").select("doc", "start", (F.col("start") + F.col("windows") + window - 1).alias("end")))
+        fragments = materialise(fetch_runs(compared.where("partial"), texts, window, CROWDED_FILE))
+        found.append(_sort_files(fragments.where("not crowded"), window))
+        crowded = fragments.where("crowded")
+        if crowded.isEmpty():
+            break
+        filed = _file_again(crowded, window, gram)
+    else:
+        single = _compare(_single_windows(crowded, window)).where("repeated")
+        found.append(single.select("doc", "start", F.col("start") + window))
+    return reduce(DataFrame.union, found)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

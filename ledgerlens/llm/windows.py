@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 _BASE = 0x9E3779B97F4A7C15
 # Symbols hashed in one go.
 _TOGETHER = 1 << 14
-RUN_SCHEMA = "key long, doc long, start int, windows int, content long"
+RUN_SCHEMA = "key long, doc long, start int, windows int, content long, again boolean"
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,17 +75,38 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:n], x[width - span : width - span + n])
 
 
-def runs(values: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+def _occurs_again(grams: np.ndarray, keys: np.ndarray, starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Whether ``grams`` holds each key more than once in the ``spans`` places from its start."""
+    names, named = np.unique(keys, return_inverse=True)
+    # Only places that hold some key matter.
+    nearest = np.minimum(np.searchsorted(names, grams), len(names) - 1)
+    place = np.flatnonzero(names[nearest] == grams)
+    at = np.sort(nearest[place] * len(grams) + place)
+    low = named * len(grams) + starts
+    high = named * len(grams) + np.minimum(starts + spans, len(grams))
+    return np.searchsorted(at, high) - np.searchsorted(at, low) > 1
+
+
+def runs(
+    values: np.ndarray, lengths: np.ndarray, window: int, gram: int, common: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """Runs of windows filed under one hash, for texts of ``lengths`` symbols laid end to end.
 
-    Returns ``text`` (which one), ``key``, ``start``, ``windows`` (how many) and
-    ``content``, a hash of all symbols covered. A run has at most ``window`` windows.
+    Returns ``text`` (which one), ``key``, ``start``, ``windows`` (how many), ``content``, a
+    hash of all symbols covered, and ``again``, which is true where windows of the run may
+    equal each other. A run has at most ``window`` windows. Grams among ``common`` name a
+    window only if it has no others.
     """
     if len(values) < window:
         none = np.zeros(0, dtype=np.int64)
-        return none, none.view(np.uint64), none, none, none.view(np.uint64)
+        return none, none.view(np.uint64), none, none, none.view(np.uint64), none.astype(bool)
     hasher = Hasher(values)
-    keys = sliding_min(hasher.grams(gram), window - gram + 1)
+    grams = hasher.grams(gram)
+    keys = sliding_min(grams, window - gram + 1)
+    if common is not None:
+        last = np.iinfo(np.uint64).max
+        rare = sliding_min(np.where(np.isin(grams, common), last, grams), window - gram + 1)
+        keys = np.where(rare == last, keys, rare)
     ends = np.cumsum(lengths)
     inside = np.arange(window, window + len(keys)) <= np.repeat(ends, lengths)[: len(keys)]
     new = np.ones(len(keys), dtype=bool)
@@ -99,7 +120,15 @@ def runs(values: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> tup
         left = np.repeat(counts, pieces) - nth * window
         starts, counts = np.repeat(starts, pieces) + nth * window, np.minimum(left, window)
     text = np.searchsorted(ends, starts, side="right")
-    return text, keys[starts], starts - (ends - lengths)[text], counts, hasher.spans(starts, starts + counts + window - 1)
+    contents = hasher.spans(starts, starts + counts + window - 1)
+    again = _occurs_again(grams, keys[starts], starts, counts + window - gram) if len(starts) else starts > 0
+    return text, keys[starts], starts - (ends - lengths)[text], counts, contents, again
+
+
+def run_batch(docs, text, keys, starts, counts, contents, again) -> pa.RecordBatch:
+    """Runs as rows of ``RUN_SCHEMA``."""
+    columns = keys.view(np.int64), docs[text], starts.astype(np.int32), counts.astype(np.int32), contents.view(np.int64), again
+    return pa.record_batch(list(map(pa.array, columns)), names=["key", "doc", "start", "windows", "content", "again"])
 
 
 def cut_runs(texts: DataFrame, symbols: Callable[[bytes], np.ndarray], window: int, gram: int) -> DataFrame:
@@ -114,9 +143,7 @@ def cut_runs(texts: DataFrame, symbols: Callable[[bytes], np.ndarray], window: i
                     values.append(symbols((column[at].as_py() or "").encode()))
                     size, at = size + len(values[-1]), at + 1
                 found = runs(np.concatenate(values), np.array([len(v) for v in values]), window, gram)
-                text, keys, starts, counts, contents = found
-                columns = keys.view(np.int64), docs[first:at][text], starts.astype(np.int32), counts.astype(np.int32), contents.view(np.int64)
-                yield pa.record_batch(list(map(pa.array, columns)), names=["key", "doc", "start", "windows", "content"])
+                yield run_batch(docs[first:at], *found)
 
     return texts.select("doc", "text").mapInArrow(cut, RUN_SCHEMA)
 
@@ -143,7 +170,7 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], mark: Callable) -> Ite
 def fetch_runs(
     runs: DataFrame, texts: DataFrame, window: int, crowd: int, split: Callable = bytes, join: Callable = bytes
 ) -> DataFrame:
-    """File, place and text of each run that shares its file with a different one.
+    """File, place and text of each run that shares its file with a different one, or may repeat itself.
 
     ``crowded`` tells files with more than ``crowd`` runs. ``split`` turns a text
     into its symbols and ``join`` turns a part of them back into bytes.
@@ -164,8 +191,8 @@ def fetch_runs(
             columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("crowded"), pa.array(pieces, pa.binary())]
             yield pa.record_batch(columns, names=["key", "doc", "start", "crowded", "text"])
 
-    files = runs.groupBy("key").agg((F.count("*") > crowd).alias("crowded"), (F.min("content") != F.max("content")).alias("differ"))
-    wanted = runs.join(files.where("differ"), "key").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
+    files = runs.groupBy("key").agg((F.count("*") > crowd).alias("crowded"), ((F.min("content") != F.max("content")) | F.max("again")).alias("wanted"))
+    wanted = runs.join(files.where("wanted"), "key").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
     return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, crowded boolean, text binary")
 
 

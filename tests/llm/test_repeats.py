@@ -26,15 +26,16 @@ def naive(texts, window):
 
 def texts():
     a, b, c = prose(1, 80), prose(2, 60), prose(3, 12)
-    out = [a, a, a[:300] + b + a[300:], b[40:320] + c + a[100:330], b, None, "", "short", "é" * 500, "x" + "é" * 150, "ab" * 400]
+    out = [a, a, a[:300] + b + a[300:], b[40:320] + c + a[100:330], b, None, "", "short", "é" * 500, "x" + "é" * 150, "ab" * 400, "Sich " * 60, prose(77, 9) + " Ja nein" * 40]
     out += [prose(i, 5) + a[i * 3 : i * 3 + 205] + prose(i + 50, 5) for i in range(20)]  # one passage in many settings
     out += [a[:150] + str(i) + a[150:] for i in range(10)]
     return out + [prose(i, 30) for i in range(100, 110)]
 
 
-@pytest.mark.parametrize(("window", "crowded"), [(200, 2000), (200, 3), (41, 2000)])
-def test_against_all_windows(spark, monkeypatch, window, crowded):
+@pytest.mark.parametrize(("window", "crowded", "refilings"), [(200, 2000, 6), (200, 3, 2), (200, 3, 0), (41, 2000, 6)])
+def test_against_all_windows(spark, monkeypatch, window, crowded, refilings):
     monkeypatch.setattr(repeats, "CROWDED_FILE", crowded)
+    monkeypatch.setattr(repeats, "REFILINGS", refilings)
     monkeypatch.setattr(repeats, "_CHUNK", 3000)
     rows = [(i, t, None, None, None) for i, t in enumerate(texts())]
     docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("extra", "kept")
