@@ -25,6 +25,12 @@ def clean_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(fill_text(c)), "[^a-z]+", " "))
 
 
+def plain_id(c: Column) -> Column:
+    """An ID without white space at its ends, no-break spaces included, and with A-Z in lower case."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), letters, letters.lower())
+
+
 def contains_word(cleaned: Column, word: str) -> Column:
     """True when ``word`` is one of the space-separated words of cleaned text.
 

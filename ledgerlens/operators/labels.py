@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import plain_id
+
 
 def label_conflicts(labels: DataFrame) -> DataFrame:
     """Customers with two or more label rows, counting zeros, ones and nulls."""
@@ -93,3 +97,21 @@ def preview(df: DataFrame, n: int = 5, order_col: str = "ingest_seq") -> DataFra
     first = df.orderBy(order_col).limit(n)
     pos = F.row_number().over(Window.orderBy(order_col)).cast("int")
     return first.select(pos.alias("pos"), *df.columns)
+
+
+def customer_id_crosswalk(ledger: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """IDs of other tables that the ledger spells differently, with the ledger IDs they stand for.
+
+    ``sources`` names tables with a ``customer_id``.  IDs are alike if they differ only in
+    white space at the ends and the case of A-Z.  An ID with several ``candidates`` is
+    ambiguous and has a row for each; one without any has none.
+    """
+    known = ledger.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("ledger_customer_id")).distinct()
+    named = [df.select(F.lit(name).alias("source"), "customer_id") for name, df in sources.items()]
+    counted = reduce(DataFrame.unionByName, named).groupBy("source", "customer_id").agg(F.count("*").alias("source_rows"))
+    unknown = counted.join(known, F.col("customer_id") == F.col("ledger_customer_id"), "left_anti")
+    plain = known.withColumn("plain", plain_id(F.col("ledger_customer_id")))
+    alike = plain.select("*", F.count("*").over(Window.partitionBy("plain")).alias("candidates"))
+    return unknown.withColumn("plain", plain_id(F.col("customer_id"))).join(alike, "plain").select(
+        "source", "customer_id", "ledger_customer_id", "source_rows", "candidates"
+    )

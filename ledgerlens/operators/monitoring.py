@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import count_at_or_below, count_below
 from ledgerlens.operators.quantiles import grouped_quantiles, running_totals
+from ledgerlens.operators.scoring import MODEL_FEATURES, LinearModel, decision, probability, request_inputs
 
 MONITORED_INPUTS = ["num_transactions", "total_debit", "total_credit", "avg_amount"]
 PSI_FLOOR = 0.0001
@@ -93,42 +94,73 @@ def daily_score_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def served_score_performance(log: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Served scores against outcomes, per week (its Monday) and model version.
+def score_performance(pairs: DataFrame, group: list[str], threshold: float = 0.5) -> DataFrame:
+    """How well probabilities foretold outcomes, per group.
 
-    A score is paired with every known label of its customer.  Labels are counted per
-    customer first, so repeated ones weigh more without multiplying the log.  The AUC of
-    all groups comes from running totals over distinct probabilities: the labels 1 at each,
-    times the labels 0 below it and half of those at it.  It is null where a group has
-    labels of one kind only.
+    ``pairs`` has ``probability`` and, in ``ones`` and ``zeros``, how often each outcome
+    followed.  The AUC of all groups comes from running totals over distinct
+    probabilities: the ones at each, times the zeros below it and half of those at it.
+    It is null where a group has outcomes of one kind only.
     """
-    outcome = F.col("defaulted_within_90d")
-    outcomes = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count_if(outcome == 1).alias("ones"), F.count_if(outcome == 0).alias("zeros")
-    )
-    usable = successful(log).where(F.col("customer_id").isNotNull() & F.col("probability").isNotNull())
-    scores = unique_lines(usable.select("log_id", "requested_at", "model_version", "customer_id", "probability"))
-    group = ["week", "model_version"]
-    paired = scores.withColumn("week", F.trunc("requested_at", "week")).join(
-        outcomes.where(F.col("ones") + F.col("zeros") > 0), "customer_id"
-    )
     ones, zeros, p = F.col("ones"), F.col("zeros"), F.col("probability")
-    sums = running_totals(paired, "probability", ["ones", "zeros"], group).groupBy(*group).agg(
+    sums = running_totals(pairs, "probability", ["ones", "zeros"], group).groupBy(*group).agg(
         F.sum(ones + zeros).alias("pairs"),
         F.sum(ones).alias("defaults"),
         F.sum(p * (ones + zeros)).alias("probabilities"),
         F.sum(ones * (F.col("zeros_below") + 0.5 * zeros)).alias("ordered"),
         F.sum(F.when(p >= threshold, ones).otherwise(zeros)).alias("agreeing"),
     )
-    pairs, defaults = F.col("pairs"), F.col("defaults").cast("double")
+    n, defaults = F.col("pairs"), F.col("defaults").cast("double")
     return sums.select(
         *group,
         "pairs",
         "defaults",
-        (F.col("probabilities") / pairs).alias("mean_probability"),
-        (defaults / pairs).alias("default_rate"),
-        F.try_divide(F.col("ordered"), defaults * (pairs - defaults)).alias("auc"),
-        (F.col("agreeing") / pairs).alias("accuracy"),
+        (F.col("probabilities") / n).alias("mean_probability"),
+        (defaults / n).alias("default_rate"),
+        F.try_divide(F.col("ordered"), defaults * (n - defaults)).alias("auc"),
+        (F.col("agreeing") / n).alias("accuracy"),
+    )
+
+
+def served_score_performance(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Served scores against outcomes, per week (its Monday) and model version.
+
+    A score is paired with every known label of its customer.  Labels are counted per
+    customer first, so repeated ones weigh more without multiplying the log.
+    """
+    outcome = F.col("defaulted_within_90d")
+    outcomes = labels.where(F.col("customer_id").isNotNull() & outcome.isNotNull()).groupBy("customer_id").agg(
+        F.count_if(outcome == 1).alias("ones"), F.count_if(outcome == 0).alias("zeros")
+    )
+    usable = successful(log).where(F.col("customer_id").isNotNull() & F.col("probability").isNotNull())
+    scores = unique_lines(usable.select("log_id", "requested_at", "model_version", "customer_id", "probability"))
+    paired = scores.withColumn("week", F.trunc("requested_at", "week")).join(outcomes, "customer_id")
+    return score_performance(paired, ["week", "model_version"])
+
+
+def audit_scores(log: DataFrame, weights: DataFrame, tolerance: float = 0.000001) -> DataFrame:
+    """Every served customer score next to what its logged inputs and model version give.
+
+    ``result`` is ``same``, ``different`` (probabilities further apart than ``tolerance``, or
+    another decision) or ``unchecked`` where something is missing: an input, the logged
+    score, or one of the version's ten weights.
+    """
+    positions = range(len(MODEL_FEATURES))
+    versions = weights.groupBy("model_version").agg(
+        *[F.max(F.when(F.col("position") == i, F.col("weight"))).alias(f"w{i}") for i in positions]
+    )
+    lines = unique_lines(successful(log).where(F.col("endpoint") == "/predict"))
+    own = LinearModel("logged", tuple(MODEL_FEATURES), tuple(F.col(f"w{i}") for i in positions))
+    finite = [F.when(F.abs(x.cast("double")) < float("inf"), x) for x in request_inputs()]
+    expected = F.col("expected_probability")
+    scored = lines.join(versions, "model_version", "left").select(
+        "log_id", "model_version", "probability", probability(own, finite).alias("expected_probability"), "prediction",
+    ).withColumn("expected_prediction", decision(expected))
+    known = ~F.isnan("probability") & ~F.isnan(expected) & F.col("prediction").isNotNull()
+    differs = (F.abs(F.col("probability") - expected) > tolerance) | (F.col("prediction") != F.col("expected_prediction"))
+    result = F.when(~known | F.col("probability").isNull() | expected.isNull(), "unchecked").when(differs, "different").otherwise("same")
+    return scored.select(
+        "log_id", "model_version", "probability", "expected_probability", "prediction", "expected_prediction", result.alias("result")
     )
 
 

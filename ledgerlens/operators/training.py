@@ -9,6 +9,8 @@ as any stored version.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -44,6 +46,20 @@ def fit_model(rows: DataFrame, inputs=TRAINING_INPUTS, reg: float = 1e-4, max_it
     return Pipeline(stages=stages).fit(cast)
 
 
+def fit_as_of(reviews: DataFrame, day: date, inputs=TRAINING_INPUTS, known_after: int = 90) -> tuple[int, PipelineModel | None]:
+    """Fit the model to reviews whose outcome was known on ``day``, ``known_after`` days after their own.
+
+    Returns how many there are, and no model unless both outcomes are among them.  An
+    input that none of them has counts as 0.
+    """
+    known = labelled_rows(reviews).where(F.date_add("as_of", known_after) <= F.lit(day))
+    counts = known.agg(F.count("*").alias("n"), F.sum(LABEL).alias("defaults"), *[F.count(c).alias(c) for c in inputs]).first()
+    if not counts["n"] or counts["defaults"] in (0, counts["n"]):
+        return counts["n"], None
+    rows = known.withColumns({c: F.lit(0.0) for c in inputs if not counts[c]})
+    return counts["n"], fit_model(rows, inputs)
+
+
 def weights_table(spark, model: PipelineModel, version: str, inputs=TRAINING_INPUTS) -> DataFrame:
     """The fitted intercept and coefficients as model_weights rows."""
     lr = model.stages[-1]

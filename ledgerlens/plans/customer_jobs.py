@@ -15,6 +15,7 @@ from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import features as fe
 from ledgerlens.operators import history as hi
 from ledgerlens.operators import labels as lb
+from ledgerlens.operators import recurring as rc
 from ledgerlens.plans.sqlparts import (
     LEDGER_CTE,
     amount_sql,
@@ -248,6 +249,23 @@ WHERE CAST(txn_timestamp AS DATE) BETWEEN txn_date - INTERVAL 89 DAY AND txn_dat
 GROUP BY customer_id, txn_date"""
 
 
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer receives or pays for at least three months on end."""
+    return rc.recurring_payments(read_ledger(spark, data_dir))
+
+
+RECURRING_PAYMENTS_SQL = f"""WITH {LEDGER_CTE},
+m AS (SELECT customer_id, CASE WHEN amount_v > 0 THEN 'in' ELSE 'out' END AS direction, clean_desc AS description,
+        CAST(date_trunc('month', txn_timestamp) AS DATE) AS month, amount_v,
+        dense_rank() OVER (PARTITION BY customer_id, amount_v > 0, clean_desc ORDER BY date_trunc('month', txn_timestamp)) AS place
+      FROM tx WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL AND amount_v <> 0 AND clean_desc <> '')
+SELECT customer_id, direction, description, min(month) AS first_month, max(month) AS last_month,
+  count(DISTINCT month) AS months, count(*) AS payments,
+  {mean_sql(f'sum({units_sql()})', 'count(*)')} AS mean_amount, min(amount_v) AS min_amount, max(amount_v) AS max_amount
+FROM m GROUP BY customer_id, direction, description, year(month) * 12 + month(month) - place
+HAVING count(DISTINCT month) >= 3"""
+
+
 def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day: rows loaded on time, late, or without an event time."""
     return lb.late_arrival_counts(read_ledger(spark, data_dir))

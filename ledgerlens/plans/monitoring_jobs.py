@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import monitoring as mo
-from ledgerlens.sources.tables import read_labels, read_scoring_log
+from ledgerlens.sources.tables import read_labels, read_scoring_log, read_weights
 
 
 def scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,27 @@ SELECT week, model_version, pairs, defaults, mean_probability, defaults / pairs
 FROM g"""
 
 
+def audit_served_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served customer score, recomputed from its logged inputs and model version."""
+    return mo.audit_scores(read_scoring_log(spark, data_dir), read_weights(spark, data_dir))
+
+
+_WEIGHT_COLUMNS = ", ".join(f"max(CASE WHEN position = {i} THEN weight END) AS w{i}" for i in range(10))
+AUDIT_SERVED_SCORES_SQL = f"""WITH w AS (SELECT model_version, {_WEIGHT_COLUMNS} FROM model_weights GROUP BY model_version),
+l AS (SELECT DISTINCT log_id, s.model_version, probability, prediction,
+        w0 + w1 * num_transactions + w2 * total_debit + w3 * total_credit + w4 * avg_amount + w5 * has_rent
+          + 0 * w6 + 0 * w7 + w8 * has_salary + 0 * w9 AS z
+      FROM scoring_log s LEFT JOIN w ON s.model_version = w.model_version
+      WHERE status_code = 200 AND endpoint = '/predict'),
+e AS (SELECT log_id, model_version, probability, CASE WHEN isfinite(z) THEN 1 / (1 + exp(-z)) END AS expected_probability, prediction FROM l),
+p AS (SELECT *, CAST(expected_probability >= 0.5 AS INT) AS expected_prediction FROM e)
+SELECT log_id, model_version, probability, expected_probability, prediction, expected_prediction,
+  CASE WHEN probability IS NULL OR isnan(probability) OR expected_probability IS NULL OR prediction IS NULL THEN 'unchecked'
+       WHEN abs(probability - expected_probability) > 0.000001 OR prediction <> expected_prediction THEN 'different'
+       ELSE 'same' END AS result
+FROM p"""
+
+
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned probabilities in ten equal bins on [0, 1]."""
     return mo.confidence_histogram(read_scoring_log(spark, data_dir))
