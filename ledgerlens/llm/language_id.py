@@ -12,7 +12,7 @@ compiled into one table of exact code lengths per context and byte, so that a
 whole text is scored by two table lookups per byte.
 
 Null texts and texts without a letter are undetermined (``und``, score 0). So
-is every text if no document is labelled. Ties go to the first language by name.
+is every text if no document with text is labelled. Ties go to the first language by name.
 """
 
 from __future__ import annotations
@@ -125,8 +125,8 @@ def code_lengths(model: Model, text: bytes) -> np.ndarray:
 
 
 def learn(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model | None:
-    """Learn from documents with ``doc_id``, ``text`` and a non-null ``lang``; None if there are none."""
-    labelled = docs.where("lang is not null and text is not null")
+    """Learn from documents with ``doc_id``, a ``text`` that is not empty and a non-null ``lang``; None if there are none."""
+    labelled = docs.where("lang is not null and text <> ''")
     rates = {r["lang"]: docs_per_language / r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not rates:
         return None

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import language_id
 from tests.llm.corpus import SCHEMA
@@ -58,3 +59,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
     odd = spark.createDataFrame([(1, None, None, None, None), (2, "12 34 !", "aa", None, None), (3, "", None, None, None)], SCHEMA)
     assert {tuple(r["f"]) for r in odd.select(language_id.identify(odd, model).alias("f")).collect()} == {("und", 0.0)}
     assert language_id.learn(odd.where("lang is null")) is None
+    assert language_id.learn(odd.where("doc_id <> 2").withColumn("lang", F.lit("aa"))) is None
+    some = language_id.learn(odd.withColumn("lang", F.concat(F.lit("l"), "doc_id")))
+    assert some.languages == ["l2"]
