@@ -9,7 +9,10 @@ touches, or else of the container around it, and is the content.
 
 Names such as ``sidebar`` or ``share`` also stand on wrappers of whole pages. No
 element that contains the page's longest ``article`` (or ``main``, on pages without)
-is left out for its name or kind.
+is left out for its name or kind. Inside an article a name counts only as a whole: a
+``notice-period`` is no notice. What is named like a set of links there, such as a
+``menu``, is left out only if most of its text is links, and the footer of a quotation
+stays with it.
 
 What a tag costs is learned from labelled pages, those whose ``article`` element
 marks the content: tags that mostly stand outside of it cost more than others. Tags in excluded parts teach nothing. ``LABELLED_PAGES`` are expected to be used, picked by a hash of the ID.
@@ -60,22 +63,27 @@ EXCLUDED_NAMES = set(
 )
 
 
-def _named(attributes: str, in_article: bool = False) -> bool:
-    """Whether class, id or role name a part that is not the article."""
+# Of these, names that text may have too; such parts are links for the most part.
+LINK_NAMES = set("breadcrumb breadcrumbs menu nav navbar navigation related search share sharing social toolbar".split())
+
+
+def _names(attributes: str, in_article: bool = False) -> set[str]:
+    """Names in class, id or role of a part that is not the article."""
     names = " ".join("".join(m) for m in NAMED.findall(attributes)) if attributes else ""
     if not names:
-        return False
+        return set()
+    if in_article:
+        return EXCLUDED_NAMES.intersection(names.lower().split()) - {"header"}
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", DESCRIBING.sub(" ", names)).lower()
-    words = EXCLUDED_NAMES.intersection(re.findall(r"[a-z]+", names))
-    return bool(words - {"header"} if in_article else words)
+    return EXCLUDED_NAMES.intersection(re.findall(r"[a-z]+", names))
 
 
-def _excluded(tag: str, attributes: str, in_article: bool) -> bool:
+def _excluded(tag: str, names: set[str], parent: Element) -> bool:
     if tag in ("html", "body", "article", "main"):
         return False
-    if tag in EXCLUDED_TAGS and not (tag == "header" and in_article):  # there it holds the headline
-        return True
-    return _named(attributes, in_article)
+    if tag in EXCLUDED_TAGS and not (tag == "header" and parent.article):  # there it holds the headline
+        return not (tag == "footer" and parent.tag in ("blockquote", "figure"))
+    return bool(names)
 
 
 @dataclass(slots=True)
@@ -88,6 +96,7 @@ class Element:
     unwanted: bool = False  # by its own kind or name
     excluded: bool = False  # unwanted, or inside of such an element
     foreign: bool = False  # an article that is a comment, a teaser or the like by its name
+    if_links: bool = False  # unwanted only if most of its text is links
     start: int = 0
     end: int = 0
 
@@ -115,12 +124,14 @@ def read_page(html: str) -> list[tuple[str, str, Element]]:
                 open_.pop().end = len(items)
             parent = open_[-1]
             element = Element(tag, parent, parent.article, start=len(items))
-            element.unwanted = _excluded(tag, token["attributes"], parent.article is not None)
+            names = _names(token["attributes"], parent.article is not None)
+            element.unwanted = _excluded(tag, names, parent)
+            element.if_links = bool(parent.article and names and names <= LINK_NAMES and tag not in EXCLUDED_TAGS)
             element.excluded = parent.excluded or element.unwanted
             if tag == "article" and not parent.article:
                 element.article = element
             if tag in ("article", "main"):
-                element.foreign = _named(token["attributes"], True)
+                element.foreign = bool(_names(token["attributes"], True))
             open_.append(element)
             elements.append(element)
         items.append((tag, "", element))
@@ -128,10 +139,27 @@ def read_page(html: str) -> list[tuple[str, str, Element]]:
         items.append(("", html[at:], open_[-1]))
     for element in open_:
         element.end = len(items)
+    _free_texts(items, elements)
     _free_article(items, elements)
     return items
 
 
+def _free_texts(items: list[tuple[str, str, Element]], elements: list[Element]) -> None:
+    """Keep parts of an article that are named like a set of links but are mostly text."""
+    freed = False
+    for element in (e for e in elements if e.if_links):
+        links = size = 0
+        for _, text, around in items[element.start : element.end]:
+            size += len(text.strip())
+            while around is not element and around.tag != "a" and around.parent:
+                around = around.parent
+            links += len(text.strip()) * (around.tag == "a")
+        element.unwanted = 2 * links >= size
+        freed |= not element.unwanted
+    for element in elements if freed else ():
+        element.excluded = element.unwanted or element.parent.excluded
+
+
 def _free_article(items: list[tuple[str, str, Element]], elements: list[Element]) -> None:
     """End the exclusion that the page's article, or else its main part, inherits from its wrappers."""
     found = [e for e in elements if e.article is e] or [e for e in elements if e.tag == "main"]

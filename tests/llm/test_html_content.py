@@ -52,3 +52,22 @@ def test_wrappers_do_not_hide_the_article():
     comment = f"<div id='comments'><article class='comment'>{prose(2, 90)}</article></div>"
     assert extract(page(BODY) + comment, {}) == WANT
     assert extract(f"<form>{page(BODY)}{comment}</form>", {}) == WANT
+
+
+def test_texts_of_an_article_with_unlucky_names():
+    kept = [
+        "<p class='notice-period'>Leave after one month.</p>", "<table class='share-prices'><tr><td>ACME 12</td></tr></table>",
+        "<div class='menu'><p>Soup, then fish and <a href='/x'>wine</a>.</p></div>", "<blockquote><p>To be.</p><footer>A poet</footer></blockquote>",
+    ]
+    gone = ["<div class='menu'><a href='/'>Home</a> <a href='/b'>Back</a></div>", "<div class='box notice'>We use cookies</div>", "<footer>Tags</footer>", "<ul class='share'><li><a>Post</a></ul>"]
+    want = "Start\n\nLeave after one month.\n\nACME 12\n\nSoup, then fish and wine.\n\nTo be.\n\nA poet\n\nEnd"
+    assert extract(page("<p>Start</p>" + "".join(a + b for a, b in zip(kept, gone)) + "<p>End</p>"), {}) == want
+
+
+def test_scores_find_the_text_of_pages_without_an_article():
+    # Neither part has a telling name; the links cost more than their words are worth.
+    links = "<div><ul>" + "<li><a href='/a'>Some link</a></li>" * 9 + "</ul></div>"
+    text = f"<section><h2>Head</h2><p>{prose(1, 30)}</p><p>{prose(2, 30)}</p></section>"
+    costs = {"li": 1.01, "ul": 1.01, "a": 1.01}
+    for html in (links + text, text + links, links + text + links):
+        assert extract(f"<html><body>{html}</body></html>", costs) == f"Head\n\n{prose(1, 30)}\n\n{prose(2, 30)}"
