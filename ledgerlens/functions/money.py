@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,10)"
 # Ten amounts of this size would outgrow the sums; no ledger holds one.
-LIMIT = 1e27
+LIMIT = 1e26
 
 
 def amount_value(c: Column) -> Column:
-    """The amount, with NaN, infinity and anything from 1e27 up treated as missing."""
+    """The amount, with NaN, infinity and anything from 1e26 up treated as missing."""
     return F.when(F.isnan(c) | (F.abs(c) >= LIMIT), F.lit(None).cast("double")).otherwise(c)
 
 
@@ -27,14 +27,29 @@ def exact_amount(amount: Column) -> Column:
     return amount_value(amount).cast(EXACT)
 
 
-def debit(amount: Column) -> Column:
-    """The exact amount where it is negative, null otherwise."""
-    return F.when(amount < 0, exact_amount(amount))
+def debits(exact: Column) -> Column:
+    """Aggregate: the sum of negative exact amounts, null without any."""
+    return F.sum(F.when(exact < 0, exact))
 
 
-def credit(amount: Column) -> Column:
-    """The exact amount where it is positive, null otherwise."""
-    return F.when(amount > 0, exact_amount(amount))
+def credits(exact: Column) -> Column:
+    """Aggregate: the sum of positive exact amounts, null without any."""
+    return F.sum(F.when(exact > 0, exact))
+
+
+def _whole(exact_sum: Column) -> Column:
+    # With a digit to spare, adding two sums keeps all decimals.
+    return F.coalesce(exact_sum, F.lit(0)).cast("decimal(37,10)")
+
+
+def net(debit_sum: Column, credit_sum: Column) -> Column:
+    """The exact sum of all amounts."""
+    return _whole(credit_sum) + _whole(debit_sum)
+
+
+def turnover(debit_sum: Column, credit_sum: Column) -> Column:
+    """The exact sum of all amounts without their signs."""
+    return _whole(credit_sum) - _whole(debit_sum)
 
 
 def money_total(exact_sum: Column) -> Column:

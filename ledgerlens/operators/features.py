@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import (
-    amount_value,
-    credit,
-    debit,
+    credits,
+    debits,
     exact_amount,
     money_mean,
     money_total,
+    net,
+    turnover,
 )
 from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text, contains_word
 
@@ -62,19 +63,23 @@ def keyword_maxima(cleaned: Column, keywords=DEFAULT_KEYWORDS) -> list[Column]:
     return [F.max(contains_word(cleaned, w).cast("int")).alias(f"kw_{w}") for w in keywords]
 
 
+def with_partial_inputs(tx: DataFrame) -> DataFrame:
+    """Ledger rows of known customers with what :func:`partial_aggregates` adds up."""
+    return tx.where(F.col("customer_id").isNotNull()).withColumns(
+        {"clean_desc": clean_text(F.col("description")), "money": exact_amount(F.col("amount"))}
+    )
+
+
 def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
     """Mergeable per-group sums: counts, exact money sums and keyword maxima.
 
-    Expects ``amount``, ``transaction_id`` and ``clean_desc`` columns.
+    Amounts and absolute amounts follow from the sums of debits and credits.
     """
-    amount = F.col("amount")
     return [
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit(amount)).alias("debit_sum"),
-        F.sum(credit(amount)).alias("credit_sum"),
-        F.sum(exact_amount(amount)).alias("amount_sum"),
-        F.count(amount_value(amount)).alias("amount_n"),
-        F.sum(F.abs(exact_amount(amount))).alias("abs_sum"),
+        debits(F.col("money")).alias("debit_sum"),
+        credits(F.col("money")).alias("credit_sum"),
+        F.count("money").alias("amount_n"),
         *keyword_maxima(F.col("clean_desc"), keywords),
     ]
 
@@ -82,17 +87,16 @@ def partial_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
 def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()) -> DataFrame:
     """Turn mergeable sums into the customer feature columns."""
     kw_cols = [F.col(f"kw_{w}") for w in keywords]
-    total_debit = money_total(F.col("debit_sum"))
-    total_credit = money_total(F.col("credit_sum"))
+    sums = F.col("debit_sum"), F.col("credit_sum")
     out = agg.select(
         "customer_id",
         F.col("txn_count").cast("long").alias("txn_count"),
-        total_debit.alias("total_debit"),
-        total_credit.alias("total_credit"),
-        money_mean(F.col("amount_sum"), F.col("amount_n")).alias("avg_amount"),
+        money_total(sums[0]).alias("total_debit"),
+        money_total(sums[1]).alias("total_credit"),
+        money_mean(net(*sums), F.col("amount_n")).alias("avg_amount"),
         *extra,
         *kw_cols,
-        money_mean(F.col("abs_sum"), F.col("amount_n")).alias("avg_transaction_value"),
+        money_mean(turnover(*sums), F.col("amount_n")).alias("avg_transaction_value"),
     )
     if "payroll" in keywords:
         out = out.withColumn("salary_stability", (F.col("kw_payroll") > 0).cast("int"))
@@ -103,7 +107,7 @@ def finish_features(agg: DataFrame, keywords=DEFAULT_KEYWORDS, extra: tuple = ()
 # when joining a customer's descriptions (see :func:`customer_features`).
 TEXT_CHUNK = 1 << 18
 
-SUM_COLUMNS = ["txn_count", "debit_sum", "credit_sum", "amount_sum", "amount_n", "abs_sum"]
+SUM_COLUMNS = ["txn_count", "debit_sum", "credit_sum", "amount_n"]
 
 
 def merge_aggregates(keywords=DEFAULT_KEYWORDS) -> list[Column]:
@@ -129,9 +133,7 @@ def customer_features(
     chunk of consecutive ``order_col`` values (so a busy customer's rows are
     ordered and joined by many tasks), then the chunk texts in chunk order.
     """
-    rows = tx.where(F.col("customer_id").isNotNull()).withColumn(
-        "clean_desc", clean_text(F.col("description"))
-    )
+    rows = with_partial_inputs(tx)
     aggs = partial_aggregates(keywords)
     if not include_text:
         return finish_features(rows.groupBy("customer_id").agg(*aggs), keywords)
@@ -228,13 +230,13 @@ def keyword_prevalence(tx: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
 def monthly_cashflow(tx: DataFrame) -> DataFrame:
     """Per customer and calendar month: count, debits, credits and signed net."""
     rows = tx.where(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull())
-    amount = F.col("amount")
+    rows, money = rows.withColumn("money", exact_amount(F.col("amount"))), F.col("money")
     agg = rows.groupBy(
         "customer_id", F.trunc(F.to_date("txn_timestamp"), "month").alias("month")
     ).agg(
         F.count("transaction_id").alias("txn_count"),
-        F.sum(debit(amount)).alias("d"),
-        F.sum(credit(amount)).alias("c"),
+        debits(money).alias("d"),
+        credits(money).alias("c"),
     )
     return agg.select(
         "customer_id",
@@ -248,27 +250,25 @@ def monthly_cashflow(tx: DataFrame) -> DataFrame:
 
 def signed_net_cashflow(tx: DataFrame) -> DataFrame:
     """Per customer: spending, income and what is left over, all from exact sums."""
-    amount = F.col("amount")
-    sums = tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum(debit(amount)).alias("d"), F.sum(credit(amount)).alias("c"), F.sum(exact_amount(amount)).alias("net")
-    )
+    rows = tx.where(F.col("customer_id").isNotNull()).select("customer_id", exact_amount(F.col("amount")).alias("money"))
+    sums = rows.groupBy("customer_id").agg(debits(F.col("money")).alias("d"), credits(F.col("money")).alias("c"))
     return sums.select(
         "customer_id",
         money_total(F.col("d")).alias("total_debit"),
         money_total(F.col("c")).alias("total_credit"),
-        money_total(F.col("net")).alias("signed_net_cashflow"),
+        money_total(net(F.col("d"), F.col("c"))).alias("signed_net_cashflow"),
     )
 
 
 def daily_volume(tx: DataFrame) -> DataFrame:
     """Per calendar day of the transaction time: rows, customers and money flow."""
     rows = tx.where(F.col("txn_timestamp").isNotNull())
-    amount = F.col("amount")
+    rows, money = rows.withColumn("money", exact_amount(F.col("amount"))), F.col("money")
     agg = rows.groupBy(F.to_date("txn_timestamp").alias("txn_date")).agg(
         F.count(F.lit(1)).alias("txn_rows"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum(debit(amount)).alias("d"),
-        F.sum(credit(amount)).alias("c"),
+        debits(money).alias("d"),
+        credits(money).alias("c"),
     )
     return agg.select(
         "txn_date",
@@ -296,16 +296,15 @@ def rolling_features(tx: DataFrame, as_of: str = "2024-11-30", days=(30, 60, 90)
         & (F.col("txn_timestamp") >= start_ts)
         & (F.col("txn_timestamp") < end_ts)
     )
-    amount = F.col("amount")
+    rows, money = rows.withColumn("money", exact_amount(F.col("amount"))), F.col("money")
     aggs = []
     for n in days:
         inside = day >= F.date_sub(end, n - 1)
         aggs += [
             F.count(F.when(inside, F.col("transaction_id"))).alias(f"txn_count_{n}d"),
-            F.sum(F.when(inside, debit(amount))).alias(f"d{n}"),
-            F.sum(F.when(inside, credit(amount))).alias(f"c{n}"),
-            F.sum(F.when(inside, exact_amount(amount))).alias(f"s{n}"),
-            F.count(F.when(inside, amount_value(amount))).alias(f"n{n}"),
+            debits(F.when(inside, money)).alias(f"d{n}"),
+            credits(F.when(inside, money)).alias(f"c{n}"),
+            F.count(F.when(inside, money)).alias(f"n{n}"),
         ]
     agg = rows.groupBy("customer_id").agg(*aggs)
     cols = ["customer_id"]
@@ -314,6 +313,6 @@ def rolling_features(tx: DataFrame, as_of: str = "2024-11-30", days=(30, 60, 90)
             F.col(f"txn_count_{n}d"),
             money_total(F.col(f"d{n}")).alias(f"total_debit_{n}d"),
             money_total(F.col(f"c{n}")).alias(f"total_credit_{n}d"),
-            money_mean(F.col(f"s{n}"), F.col(f"n{n}")).alias(f"avg_amount_{n}d"),
+            money_mean(net(F.col(f"d{n}"), F.col(f"c{n}")), F.col(f"n{n}")).alias(f"avg_amount_{n}d"),
         ]
     return agg.select(*cols)

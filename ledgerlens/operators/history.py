@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import money_mean, money_total
+from ledgerlens.functions.money import money_mean, money_total, net
 from ledgerlens.functions.text import DEFAULT_KEYWORDS
 from ledgerlens.operators.features import NO_TEXT_COLUMNS, SUM_COLUMNS, finish_features
 from ledgerlens.operators.partials import daily_partials, kw_columns
@@ -58,10 +58,11 @@ def rolling_series(tx: DataFrame, days=(30, 60, 90)) -> DataFrame:
     columns = []
     for n in days:
         frame = Window.partitionBy("customer_id").orderBy("day").rangeBetween(1 - n, 0)
+        sums = F.sum("debit_sum").over(frame), F.sum("credit_sum").over(frame)
         columns += [
             F.sum("txn_count").over(frame).alias(f"txn_count_{n}d"),
-            money_total(F.sum("debit_sum").over(frame)).alias(f"total_debit_{n}d"),
-            money_total(F.sum("credit_sum").over(frame)).alias(f"total_credit_{n}d"),
-            money_mean(F.sum("amount_sum").over(frame), F.sum("amount_n").over(frame)).alias(f"avg_amount_{n}d"),
+            money_total(sums[0]).alias(f"total_debit_{n}d"),
+            money_total(sums[1]).alias(f"total_credit_{n}d"),
+            money_mean(net(*sums), F.sum("amount_n").over(frame)).alias(f"avg_amount_{n}d"),
         ]
     return active.select("customer_id", "txn_date", *columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.arrays import count_at_or_below, count_below
 from ledgerlens.operators.quantiles import grouped_quantiles, running_totals
 from ledgerlens.operators.scoring import MODEL_FEATURES, LinearModel, decision, probability, request_inputs
+from ledgerlens.sources.store import cut_lineage
 
 MONITORED_INPUTS = ["num_transactions", "total_debit", "total_credit", "avg_amount"]
 PSI_FLOOR = 0.0001
@@ -35,7 +36,8 @@ def hour_window(ts: str = "requested_at") -> Column:
 def scoring_metrics(log: DataFrame) -> DataFrame:
     """Hourly volume, errors, error rate, latency percentiles and customers."""
     lines = unique_lines(log.select("log_id", "requested_at", "status_code", "customer_id", "latency_ms"))
-    lines = lines.withColumn("w", hour_window())
+    # Stored once: both the counts and the percentiles read the unique lines.
+    lines = cut_lineage(lines.withColumn("w", hour_window()))
     counts = lines.groupBy("w").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status_code") != 200).alias("errors"),
@@ -212,6 +214,8 @@ def population_stability(
     periods = values.select(
         "feature", "v", _period(F.col("ts"), baseline, current).alias("period")
     ).where(F.col("period").isNotNull() & F.col("v").isNotNull())
+    # Stored once: the edges come from the same values that are then put into bins.
+    periods = cut_lineage(periods)
     probs = {f"e{k}": k / bins for k in range(1, bins)}
     baseline_values = periods.where(F.col("period") == "baseline")
     edges = grouped_quantiles(baseline_values, ["feature"], "v", probs).select(

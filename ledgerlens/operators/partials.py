@@ -1,8 +1,8 @@
 """Mergeable per-customer partial aggregates: the incremental feature store.
 
 A partial holds, for one customer and one key (a transaction date or a
-batch), the non-null ID count, exact sums of debits, credits, all and
-absolute amounts, the non-null amount count and the keyword maxima.  Sums
+batch), the non-null ID count, exact sums of debits and credits, the non-null amount
+count and the keyword maxima.  Sums
 and maxima merge associatively, so features can be recombined from any set
 of partials -- daily, per batch, or mixed with late arrivals -- and equal a
 full recomputation exactly.
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
-from ledgerlens.functions.money import money_total
-from ledgerlens.functions.text import DEFAULT_KEYWORDS, clean_text
-from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, merge_aggregates, partial_aggregates
+from ledgerlens.functions.money import money_total, net, turnover
+from ledgerlens.functions.text import DEFAULT_KEYWORDS
+from ledgerlens.operators.features import NO_TEXT_COLUMNS, finish_features, merge_aggregates, partial_aggregates, with_partial_inputs
 
 
 
@@ -26,10 +26,7 @@ def kw_columns(keywords=DEFAULT_KEYWORDS) -> list[str]:
 
 def partials(tx: DataFrame, keys: list[Column], keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Partial aggregates of non-null customers per ``customer_id`` + keys."""
-    rows = tx.where(F.col("customer_id").isNotNull()).withColumn(
-        "clean_desc", clean_text(F.col("description"))
-    )
-    return rows.groupBy(F.col("customer_id"), *keys).agg(*partial_aggregates(keywords))
+    return with_partial_inputs(tx).groupBy(F.col("customer_id"), *keys).agg(*partial_aggregates(keywords))
 
 
 def daily_partials(tx: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
@@ -53,15 +50,16 @@ def features_from_partials(parts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataF
 
 def partials_view(parts: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Daily partials as money columns (the published store layout)."""
+    sums = F.col("debit_sum"), F.col("credit_sum")
     return parts.select(
         "customer_id",
         "txn_date",
         F.col("txn_count").cast("long").alias("txn_count"),
-        money_total(F.col("debit_sum")).alias("debit_sum"),
-        money_total(F.col("credit_sum")).alias("credit_sum"),
-        money_total(F.col("amount_sum")).alias("amount_sum"),
+        money_total(sums[0]).alias("debit_sum"),
+        money_total(sums[1]).alias("credit_sum"),
+        money_total(net(*sums)).alias("amount_sum"),
         F.col("amount_n").cast("long").alias("amount_n"),
-        money_total(F.col("abs_sum")).alias("abs_sum"),
+        money_total(turnover(*sums)).alias("abs_sum"),
         *kw_columns(keywords),
     )
 
