@@ -179,9 +179,10 @@ def copied_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     runs = materialise(_later(cut_runs(texts, word_hashes, window, min(GRAM, window))))
     whole = runs.where("covered").select("doc", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     partial = runs.where("partial")
-    fragments = materialise(fetch_runs(partial, texts, window, CROWDED_FILE, bytes.split, b" ".join))
-    shared = _stream_shards(fragments.where("not crowded"), window)
-    single = _later(_single_windows(fragments.where("crowded"), window)).where("covered")
+    fragments = materialise(fetch_runs(partial, texts, window, bytes.split, b" ".join))
+    crowded = F.col("size") > CROWDED_FILE
+    shared = _stream_shards(fragments.where(~crowded), window)
+    single = _later(_single_windows(fragments.where(crowded), window)).where("covered")
     return whole.union(shared).union(single.select("doc", "start", F.col("start") + window))
 
 

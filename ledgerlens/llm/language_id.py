@@ -81,7 +81,7 @@ def compile_model(grams: dict[str, np.ndarray]) -> Model:
         for lang, g in grams.items()
     }
     # Contexts of every length get a number; an unknown one takes that of its longest known suffix.
-    numbers, rows = np.zeros(1, dtype=np.int32), [np.full((1, size, len(grams)), 8.0)]
+    numbers, rows = np.zeros(1, dtype=np.int32), [np.full((1, size, len(grams)), 8.0, np.float32)]
     for k, (code, n) in enumerate(coded.values()):
         rows[0][0, :, k] = _refine(np.full(size, 8.0)[None], np.bincount(code % size, n, size)[None])[0]
     total = 1
@@ -89,17 +89,17 @@ def compile_model(grams: dict[str, np.ndarray]) -> Model:
         span = size**order
         known = np.unique(np.concatenate([code // size % span for code, _ in coded.values()]))
         shorter = numbers[np.arange(span) % (span // size)]
-        level = np.empty((len(known), size, len(grams)))
-        base = np.concatenate(rows)[shorter[known]]
+        # Half the width of the sums: the driver holds a table of this size once only.
+        level = np.concatenate(rows)[shorter[known]]
         for k, (code, n) in enumerate(coded.values()):
             at = np.searchsorted(known, code // size % span) * size + code % size
             follow = np.bincount(at, n, len(known) * size).reshape(len(known), size)
-            level[:, :, k] = _refine(base[:, :, k], follow)
+            level[:, :, k] = _refine(level[:, :, k], follow)
         rows.append(level)
         numbers = shorter.copy()
         numbers[known] = np.arange(total, total + len(known))
         total += len(known)
-    return Model(list(grams), symbols, numbers, np.concatenate(rows).astype(np.float32))
+    return Model(list(grams), symbols, numbers, np.concatenate(rows))
 
 
 def _refine(shorter: np.ndarray, follow: np.ndarray) -> np.ndarray:

@@ -172,8 +172,8 @@ def _sort_files(fragments: DataFrame, window: int) -> DataFrame:
 
 def _file_again(fragments: DataFrame, window: int, gram: int) -> DataFrame:
     """Runs of the windows in crowded files, now filed under grams that few of a file's fragments have."""
-    some = F.greatest(F.floor(F.count("*") / _LOOKED_AT), F.lit(1)).alias("every")
-    looked_at = fragments.join(fragments.groupBy("key").agg(some), "key").where(F.pmod(F.xxhash64("doc", "start"), "every") == 0)
+    every = F.greatest(F.floor(F.col("size") / _LOOKED_AT), F.lit(1))
+    looked_at = fragments.where(F.pmod(F.xxhash64("doc", "start"), every) == 0)
 
     def count(batches):
         table = pa.Table.from_batches(batches, looked_at_schema)
@@ -223,9 +223,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     for turn in range(REFILINGS + 1):
         compared = materialise(_compare(filed))
         found.append(compared.where("repeated").select("doc", "start", (F.col("start") + F.col("windows") + window - 1).alias("end")))
-        fragments = materialise(fetch_runs(compared.where("partial"), texts, window, CROWDED_FILE))
-        found.append(_sort_files(fragments.where("not crowded"), window))
-        crowded = fragments.where("crowded")
+        fragments = materialise(fetch_runs(compared.where("partial"), texts, window))
+        found.append(_sort_files(fragments.where(F.col("size") <= CROWDED_FILE), window))
+        crowded = fragments.where(F.col("size") > CROWDED_FILE)
         if crowded.isEmpty():
             break
         filed = _file_again(crowded, window, gram)

@@ -167,13 +167,11 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], mark: Callable) -> Ite
         held = table
 
 
-def fetch_runs(
-    runs: DataFrame, texts: DataFrame, window: int, crowd: int, split: Callable = bytes, join: Callable = bytes
-) -> DataFrame:
+def fetch_runs(runs: DataFrame, texts: DataFrame, window: int, split: Callable = bytes, join: Callable = bytes) -> DataFrame:
     """File, place and text of each run that shares its file with a different one, or may repeat itself.
 
-    ``crowded`` tells files with more than ``crowd`` runs. ``split`` turns a text
-    into its symbols and ``join`` turns a part of them back into bytes.
+    ``size`` is the number of runs in the file. ``split`` turns a text into its symbols
+    and ``join`` turns a part of them back into bytes.
     """
 
     def cut(batches):
@@ -188,12 +186,12 @@ def fetch_runs(
                 pieces += [join(data[s : s + n + window - 1]) for s, n in spans]
                 at += size
             docs = np.repeat(batch.column("doc").to_numpy(), sizes)
-            columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("crowded"), pa.array(pieces, pa.binary())]
-            yield pa.record_batch(columns, names=["key", "doc", "start", "crowded", "text"])
+            columns = [flat.field("key"), pa.array(docs), flat.field("start"), flat.field("size"), pa.array(pieces, pa.binary())]
+            yield pa.record_batch(columns, names=["key", "doc", "start", "size", "text"])
 
-    files = runs.groupBy("key").agg((F.count("*") > crowd).alias("crowded"), ((F.min("content") != F.max("content")) | F.max("again")).alias("wanted"))
-    wanted = runs.join(files.where("wanted"), "key").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "crowded")).alias("runs"))
-    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, crowded boolean, text binary")
+    files = runs.groupBy("key").agg(F.count("*").alias("size"), ((F.min("content") != F.max("content")) | F.max("again")).alias("wanted"))
+    wanted = runs.join(files.where("wanted"), "key").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "windows", "size")).alias("runs"))
+    return texts.join(wanted, "doc").mapInArrow(cut, "key long, doc long, start int, size long, text binary")
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
