@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import labels_where
 from ledgerlens.functions.money import (
+    amount_value,
     credits,
     debits,
     exact_amount,
