@@ -16,6 +16,7 @@ from ledgerlens.operators import features as fe
 from ledgerlens.operators import history as hi
 from ledgerlens.operators import labels as lb
 from ledgerlens.operators import recurring as rc
+from ledgerlens.operators import spending as sp
 from ledgerlens.plans.sqlparts import (
     LEDGER_CTE,
     amount_sql,
@@ -266,6 +267,20 @@ FROM m GROUP BY customer_id, direction, description, year(month) * 12 + month(mo
 HAVING count(DISTINCT month) >= 3"""
 
 
+def merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spending ``category`` of every merchant, with its number of payments and their typical size."""
+    path = table_location(spark, "merchant_sizes", table_path(data_dir, "bank_transactions"))
+    merchants = write_parquet(sp.merchant_sizes(read_ledger(spark, data_dir)), path)
+    found = sp.learn_categories(merchants)
+    category = sp.category_of(found) if found else F.lit(None).cast("int")
+    return merchants.select("merchant", category.alias("category"), "payments", F.pow(F.lit(10.0), "mean").alias("typical_amount"))
+
+
+def spending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer spends in each category of merchants; categories are learned from the ledger."""
+    return sp.spending_by_category(read_ledger(spark, data_dir), merchant_categories(spark, data_dir))
+
+
 def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day: rows loaded on time, late, or without an event time."""
     return lb.late_arrival_counts(read_ledger(spark, data_dir))
