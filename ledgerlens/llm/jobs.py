@@ -88,7 +88,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and their likeness."""
-    return sketches.compare_versions(read_table(spark, data_dir, "documents"))
+    return sketches.compare_versions(read_table(spark, data_dir, "documents")).drop("removed", "added")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
