@@ -9,7 +9,8 @@ contexts as parents, down to a uniform choice. In each restaurant customers sit
 by the Chinese-restaurant process, and each table sends one customer to the
 parent. Seating is resampled by Gibbs sweeps over whole dishes: given the others,
 a dish's customers are seated afresh, in doubling groups. Predictive
-probabilities are averaged over the sweeps after burn-in.
+probabilities are averaged over the sweeps after burn-in. Random draws follow from
+the words, so scores do not depend on how the corpus is split into partitions.
 
 Every training word and every pair of neighbours is counted. The spelling model knows contexts of three
 bytes, whose number does not follow the corpus, and is broadcast. Statistics of words and pairs grow with the corpus:
@@ -25,6 +26,7 @@ uniform base is left.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.automata import word_hashes
 from ledgerlens.llm.tables import materialise, row_key
+from ledgerlens.llm.windows import mix
 
 ORDER = 3
 SWEEPS, BURN_IN = 8, 3
@@ -47,10 +50,38 @@ END_OF_TEXT = b"\n"
 _DOCS_TOGETHER = 500
 
 
+class Draws:
+    """Binomial draws for dishes, each from its own key, whatever other dishes share its batch."""
+
+    def __init__(self, keys: np.ndarray, sweep: int):
+        self.keys, self.turn = mix(keys.view(np.uint64)) + np.uint64(SEED + sweep), 0
+
+    def __call__(self, dish: np.ndarray, n: np.ndarray, p: np.ndarray) -> np.ndarray:
+        self.turn += 1
+        state = mix(self.keys[dish]) + np.uint64(self.turn)
+        u, v = ((mix(state ^ salt) >> np.uint64(11)) * 2.0**-53 for salt in np.array([[1 << 40], [1 << 50]], dtype=np.uint64))
+        rarer = np.minimum(p, 1 - p)
+        spread = np.sqrt(n * rarer * (1 - rarer))
+        # Wide distributions are as good as normal; the others are walked up from zero.
+        normal = np.sqrt(-2 * np.log(1 - u)) * np.cos(2 * np.pi * v)
+        drawn = np.clip(np.rint(n * rarer + spread * normal), 0, n).astype(np.int64)
+        at = np.flatnonzero(spread < 6)
+        drawn[at], left, q, size = 0, u[at], rarer[at], n[at]
+        mass = np.exp(size * np.log1p(-q))
+        while len(at := at[more := (left >= mass) & (drawn[at] < size)]):
+            left, q, size, mass = (left - mass)[more], q[more], size[more], mass[more]
+            mass = mass * (size - drawn[at]) / (drawn[at] + 1) * q / (1 - q)
+            drawn[at] += 1
+        return np.where(p > 0.5, n - drawn, drawn)
+
+
 def seat(
-    rng: np.random.Generator, customers: np.ndarray, base: np.ndarray, strength: float | np.ndarray = STRENGTH, discount: float = DISCOUNT
+    draw: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], customers: np.ndarray, base: np.ndarray, strength: float | np.ndarray = STRENGTH, discount: float = DISCOUNT
 ) -> np.ndarray:
-    """Tables that the ``customers`` of each dish open when seated in turn; ``base`` is the dish's parent probability."""
+    """Tables that the ``customers`` of each dish open when seated in turn; ``base`` is the dish's parent probability.
+
+    ``draw`` gives binomial numbers for the places of dishes, sizes and probabilities.
+    """
     tables = np.minimum(customers, 1).astype(np.int64)
     dish = np.flatnonzero(customers > 1)
     guests, base, strength = customers.ravel()[dish], base.ravel()[dish], np.broadcast_to(strength, customers.shape).ravel()[dish]
@@ -58,7 +89,7 @@ def seat(
     while len(dish):
         group = np.minimum(guests - seated, seated)
         new = (strength + discount * opened) * base
-        opened = opened + rng.binomial(group, new / (seated - discount * opened + new))
+        opened = opened + draw(dish, group, new / (seated - discount * opened + new))
         seated = seated + group
         tables.ravel()[dish] = opened
         wait = seated < guests
@@ -119,7 +150,7 @@ class Spelling:
         for sweep in range(SWEEPS):
             tables = [None] * (ORDER + 1)
             for k in range(ORDER, -1, -1):
-                tables[k] = seat(rng, customers[k], served[k - 1][parent[k - 1]] if k else uniform)
+                tables[k] = seat(lambda _, n, p: rng.binomial(n, p), customers[k], served[k - 1][parent[k - 1]] if k else uniform)
                 if k:
                     customers[k - 1][:] = 0
                     np.add.at(customers[k - 1], parent[k - 1], tables[k])
@@ -203,16 +234,16 @@ def seat_pairs(pairs: DataFrame) -> DataFrame:
     discount = _discount(once, twice)
 
     @F.arrow_udf("double")
-    def tables(n: pa.Array, base: pa.Array, followers: pa.Array) -> pa.Array:
-        n, base, followers = (x.to_numpy(zero_copy_only=False) for x in (n, base, followers))
-        rng, sweeps = np.random.default_rng(SEED), SWEEPS - BURN_IN
+    def tables(before: pa.Array, after: pa.Array, n: pa.Array, base: pa.Array, followers: pa.Array) -> pa.Array:
+        before, after, n, base, followers = (x.to_numpy(zero_copy_only=False) for x in (before, after, n, base, followers))
+        pairs, sweeps = _pair_hash(before.view(np.uint64), after.view(np.uint64)), SWEEPS - BURN_IN
         strength = STRENGTH + discount * (followers - 1)
-        return pa.array(sum(seat(rng, n, base, strength, discount) for _ in range(sweeps)) / sweeps)
+        return pa.array(sum(seat(Draws(pairs, i), n, base, strength, discount) for i in range(sweeps)) / sweeps)
 
     parents = pairs.groupBy("after").agg((F.count("*") / F.lit(float(max(n_pairs, 1)))).alias("base"))
     same = Window.partitionBy("before")
     met = pairs.join(parents, "after").withColumns({"followers": F.count("*").over(same), "guests": F.sum("n").over(same)})
-    met = met.withColumn("tables", tables("n", "base", "followers"))
+    met = met.withColumn("tables", tables("before", "after", "n", "base", "followers"))
     met = met.withColumn("asking", STRENGTH + discount * F.sum("tables").over(same))
     return met.select(
         "before", "after", "tables", ((F.col("n") - discount * F.col("tables")) / F.col("asking")).alias("known"),
@@ -252,11 +283,9 @@ def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, c
             names = batch.column("word").to_pylist()
             hashes, n, guests, escape = (batch.column(c).to_numpy() for c in ("hash", "n", "guests", "escape"))
             spelled = 10 ** shared.value.log10(names)
-            order = np.argsort(names)
-            rng = np.random.default_rng(SEED)
-            tables, p = np.zeros(len(n)), np.zeros(len(n))
-            for _ in range(SWEEPS - BURN_IN):
-                tables[order] = seat(rng, guests[order], spelled[order], opened, discount)
+            p = np.zeros(len(n))
+            for sweep in range(SWEEPS - BURN_IN):
+                tables = seat(Draws(hashes, sweep), guests, spelled, opened, discount)
                 p += (guests - discount * tables + opened * spelled) / (customers + STRENGTH) / (SWEEPS - BURN_IN)
             columns = [hashes, n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300)), np.log10(escape)]
             yield pa.record_batch(list(map(pa.array, columns)), names=["hash", "n", "base", "score", "escape"])

@@ -86,3 +86,26 @@ def test_short_texts_share_a_probability_of_one(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(train + words)], SCHEMA)
     found = {r["doc"]["doc_id"]: 10 ** r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < len(train)).collect()}
     assert 0.05 < sum(found[i] for i in range(len(train), len(train + words))) < 1
+
+
+def test_draws_are_binomial_and_follow_their_keys():
+    keys = np.arange(200_000)
+    for n, p in [(1, 0.3), (6, 0.02), (9, 0.97), (40, 0.5), (5000, 0.001), (100_000, 0.4)]:
+        got = pitman_yor.Draws(keys, 0)(keys, np.full(len(keys), n), np.full(len(keys), p))
+        assert 0 <= got.min() and got.max() <= n
+        assert got.mean() == pytest.approx(n * p, abs=5 * (n * p * (1 - p) / len(keys)) ** 0.5)
+        assert got.var() == pytest.approx(n * p * (1 - p), rel=0.05)
+        if n < 10:
+            want = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+            assert np.bincount(got, minlength=n + 1) / len(keys) == pytest.approx(np.array(want), abs=0.006)
+        some = keys[5::7]
+        assert (pitman_yor.Draws(some, 0)(np.arange(len(some)), np.full(len(some), n), np.full(len(some), p)) == got[some]).all()
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(i, made_up(i, 80), None, None, None) for i in range(80)], SCHEMA)
+    one, many = (
+        {r["doc"]["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs.repartition(n), F.col("doc_id") % 3 != 1).collect()}
+        for n in (1, 9)
+    )
+    assert one == pytest.approx(many, rel=1e-6)
