@@ -19,14 +19,13 @@ def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
     Later steps then survive the loss of executors without recomputing it. The
-    folder is ``spark.checkpoint.dir``, or the warehouse where none is set.
+    folder is ``spark.checkpoint.dir``. Without one the job fails, since a local
+    folder would hide each executor's rows from the others.
     """
     spark = df.sparkSession
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
