@@ -82,6 +82,13 @@ def learn_categories(merchants: DataFrame, categories: int = 8, rounds: int = 50
     return found
 
 
+def merchant_categories(merchants: DataFrame, categories: int = 8) -> DataFrame:
+    """Each merchant's ``category``, number of ``payments`` and ``typical_amount``, from a stored table of their sizes."""
+    found = learn_categories(merchants, categories)
+    category = category_of(found) if found else F.lit(None).cast("int")
+    return merchants.select("merchant", category.alias("category"), "payments", F.pow(F.lit(10.0), "mean").alias("typical_amount"))
+
+
 def spending_by_category(tx: DataFrame, members: DataFrame, categories: int = 8) -> DataFrame:
     """One row per customer: money spent in each category (``spent_1`` ...), and without a known merchant (``spent_other``).
 

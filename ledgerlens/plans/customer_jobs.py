@@ -28,7 +28,7 @@ from ledgerlens.plans.sqlparts import (
     mean_sql,
 )
 from ledgerlens.sources import csv_io
-from ledgerlens.sources.store import table_location, write_parquet
+from ledgerlens.sources.store import cut_lineage, kept_table, table_location, write_parquet
 from ledgerlens.sources.tables import read_dated_labels, read_labels, read_ledger, table_path
 
 
@@ -268,12 +268,13 @@ HAVING count(DISTINCT month) >= 3"""
 
 
 def merchant_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending ``category`` of every merchant, with its number of payments and their typical size."""
-    path = table_location(spark, "merchant_sizes", table_path(data_dir, "bank_transactions"))
-    merchants = write_parquet(sp.merchant_sizes(read_ledger(spark, data_dir)), path)
-    found = sp.learn_categories(merchants)
-    category = sp.category_of(found) if found else F.lit(None).cast("int")
-    return merchants.select("merchant", category.alias("category"), "payments", F.pow(F.lit(10.0), "mean").alias("typical_amount"))
+    """The spending ``category`` of every merchant, with its payments; learned again only when the ledger has changed."""
+    source = table_path(data_dir, "bank_transactions")
+
+    def learn() -> DataFrame:
+        return sp.merchant_categories(cut_lineage(sp.merchant_sizes(read_ledger(spark, data_dir))))
+
+    return kept_table(spark, table_location(spark, "merchant_categories", source), source, learn)
 
 
 def spending_categories(spark: SparkSession, data_dir: str) -> DataFrame:

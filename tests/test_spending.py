@@ -61,6 +61,7 @@ def test_spending_adds_up_per_customer_and_category(spark):
 
 def test_few_merchants_and_none(spark):
     assert sp.learn_categories(sp.merchant_sizes(ledger(spark, [("a", 5.0, "wages")]))) == []
+    assert sp.merchant_categories(sp.merchant_sizes(ledger(spark, []))).count() == 0
     same = sp.merchant_sizes(ledger(spark, [("a", -5.0, "x"), ("a", -5.0, "y")]))
     assert len(sp.learn_categories(same)) == 1
 
@@ -71,3 +72,5 @@ def test_job_accounts_for_all_spending(spark, small_dir, odd_dir):
         spent = sum(v for r in got.collect() for c, v in r.asDict().items() if c.startswith("spent_"))
         rows = read_ledger(spark, folder).where("customer_id is not null and amount < 0 and amount > -1e26").selectExpr("-sum(amount)").first()
         assert got.count() > 0 and spent == pytest.approx(rows[0])
+        members = customer_jobs.merchant_categories(spark, folder).collect()
+        assert len({r["merchant"] for r in members}) == len(members) and all(1 <= r["category"] <= 8 for r in members)
