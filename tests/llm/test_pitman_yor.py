@@ -109,3 +109,20 @@ def test_scores_do_not_depend_on_partitions(spark):
         for n in (1, 9)
     )
     assert one == pytest.approx(many, rel=1e-6)
+
+
+def test_held_out_texts_beat_counts_of_single_words(spark):
+    rng = np.random.default_rng(8)
+
+    def walk():
+        # Each of 60 words is followed by one of three.
+        at, words = int(rng.integers(60)), []
+        for _ in range(100):
+            at = (at * 7 + int(rng.integers(3)) * 11 + 1) % 60
+            words.append(f"w{at}")
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, walk(), None, None, None) for i in range(60)], SCHEMA)
+    found = pitman_yor.score_texts(docs, F.col("doc_id") % 3 != 1).where("doc.doc_id % 3 = 1").collect()
+    # Knowing the word before saves most of the difference between 60 choices and three.
+    assert all((r["score"] - r["base_score"]) / r["n_tokens"] > 0.6 * math.log10(60 / 3) for r in found)
