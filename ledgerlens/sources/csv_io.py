@@ -9,6 +9,8 @@ form that parses back to the same value.
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -56,7 +57,10 @@ def write_sorted_csv(df: DataFrame, path: str, order_by: list[str]) -> DataFrame
 
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a CSV folder written by :func:`write_sorted_csv`."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    # Spark turns every text equal to nullValue into null, quoted or not. Empty fields therefore
+    # stand for a token that no file written before can hold, so that ``""`` stays an empty text.
+    missing = f"null-{uuid.uuid4().hex}"
+    return spark.read.options(**READ_OPTIONS, nullValue=missing).schema(schema).csv(path)
 
 
 _TEXT_READ_OPTIONS = {

@@ -114,6 +114,19 @@ def test_files_without_line_breaks_are_split(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_export_keeps_empty_texts_and_nulls_apart(spark, tmp_path):
+    # Made-up rows: C1 has no letter in its only description, C2's ID needs quotes, C3 has no label.
+    tx = [(1, "A1", "C1", None, -2.0, "debit", "77 !", None), (2, "A2", 'C2, "b"\n', None, None, "credit", "Rent", None), (3, "A3", "C3", None, 1.5, "credit", None, None)]
+    schema = "ingest_seq long, transaction_id string, customer_id string, txn_timestamp timestamp_ntz, amount double, txn_type string, description string, ingested_at timestamp_ntz"
+    spark.createDataFrame(tx, schema).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    labels = [("C1", 1), ('C2, "b"\n', 0)]
+    spark.createDataFrame(labels, "customer_id string, defaulted_within_90d int").write.parquet(f"{tmp_path}/default_labels.parquet")
+    rows = customer_jobs.export_training_csv(spark, str(tmp_path)).orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["all_desc"], r["defaulted_within_90d"]) for r in rows] == [("C1", "", 1), ('C2, "b"\n', "rent", 0), ("C3", "", None)]
+    odd = spark.createDataFrame([("", None), (None, ""), (" a ", "null"), ("b", "\\")], "x string, y string")
+    assert sorted(csv_io.write_sorted_csv(odd, f"{tmp_path}/odd", ["x"]).collect(), key=str) == sorted(odd.collect(), key=str)
+
+
 def test_request_lines_validate(spark):
     # Made-up request bodies, one per line.
     text = "\n".join(
