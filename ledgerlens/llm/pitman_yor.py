@@ -15,7 +15,8 @@ the words, so scores do not depend on how the corpus is split into partitions.
 Every training word and every pair of neighbours is counted. The spelling model knows contexts of three
 bytes, whose number does not follow the corpus, and is broadcast. Statistics of words and pairs grow with the corpus:
 they stay distributed, and documents meet them in shards. A text's probability is a product over its words, as if no pair
-were known, times a gain for each known pair, so that neither kind of shard needs the other's results.
+were known, times a gain for each known pair, so that neither kind of shard needs the other's results. Documents are read
+once for each of ``PARTS`` parts of the vocabulary, so that only one part of their words and pairs is on its way at a time.
 
 A-Z is lower-cased; tokens are words between ASCII white space, then one end of
 text. Null texts count as empty. Rows with the same ID and text are scored once
@@ -26,11 +27,13 @@ uniform base is left.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +49,13 @@ TEXT_STRENGTHS = np.array([10.0, 100.0, 1_000.0, 10_000.0])
 SEED = 20_240_601
 # Distinct document words that one shard of the vocabulary serves on average.
 SHARD_WORDS = 2_000_000
+# The first two bits of a word's hash tell its part of the vocabulary.
+PARTS, _PART_SHIFT = 4, 62
 END_OF_TEXT = b"\n"
 _DOCS_TOGETHER = 500
+_SEATED = [f"seated_{i}" for i in range(len(TEXT_STRENGTHS))]
+# Words whose pairs are counted together before they are sent.
+_WORDS_TOGETHER = 2_000_000
 
 
 class Draws:
@@ -206,32 +214,49 @@ def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
     return rows.groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
+def _part(column: str) -> Column:
+    return F.shiftrightunsigned(column, _PART_SHIFT)
+
+
 def count_pairs(docs: DataFrame, training: Column) -> DataFrame:
-    """How often (``n``) the word ``after`` follows ``before`` in training documents; 0 is the border of a text."""
+    """How often (``n``) the word ``after`` follows ``before`` in training documents; 0 is the border of a text.
+
+    With each pair go the number of different ``followers`` of ``before`` and of all its ``guests``.
+    """
+
+    def merged(texts):
+        before, after = np.concatenate([np.roll(t, 1) for t in texts]), np.concatenate(texts)
+        order = np.lexsort((after, before))
+        before, after = before[order], after[order]
+        first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
+        columns = [before[first].view(np.int64), after[first].view(np.int64), np.diff(first, append=len(order))]
+        return pa.record_batch(list(map(pa.array, columns)), names=["before", "after", "n"])
 
     def count(batches):
+        texts, size = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, _DOCS_TOGETHER):
-                texts = [_tokens(t.as_py()) for t in batch.column("text")[at : at + _DOCS_TOGETHER]]
-                before, after = np.concatenate([np.roll(t, 1) for t in texts]), np.concatenate(texts)
-                order = np.lexsort((after, before))
-                before, after = before[order], after[order]
-                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-                columns = [before[first].view(np.int64), after[first].view(np.int64), np.diff(first, append=len(order))]
-                yield pa.record_batch(list(map(pa.array, columns)), names=["before", "after", "n"])
+            for text in batch.column("text"):
+                texts.append(_tokens(text.as_py()))
+                size += len(texts[-1])
+                if size > _WORDS_TOGETHER:
+                    yield merged(texts)
+                    texts, size = [], 0
+        if texts:
+            yield merged(texts)
 
     rows = docs.where(F.coalesce(training, F.lit(False))).select("text").mapInArrow(count, "before long, after long, n long")
-    return rows.groupBy("before", "after").agg(F.sum("n").alias("n"))
+    # Rows are sent once, by their first word, for both the counts and the window.
+    pairs = rows.repartition("before").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    same = Window.partitionBy("before")
+    return pairs.withColumns({"followers": F.count("*").over(same), "guests": F.sum("n").over(same)})
 
 
-def seat_pairs(pairs: DataFrame) -> DataFrame:
-    """Seat the followers of each word: ``before``, ``after``, ``tables``, ``known`` and ``escape``.
+def seat_pairs(pairs: DataFrame, parents: DataFrame, n_pairs: int, discount: float) -> DataFrame:
+    """Seat the pairs that occur repeatedly: ``before``, ``after``, ``n`` and ``tables``; all others have one table.
 
-    After ``before``, the restaurant asks its parent with probability ``escape``, and serves ``after``
-    itself ``known`` times as often as it asks. Seating starts from one table for each pair.
+    ``parents`` has the number of different ``contexts`` of each word, by its ``hash``. Seating starts from
+    one table for each pair.
     """
-    n_pairs, once, twice = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = _discount(once, twice)
 
     @F.arrow_udf("double")
     def tables(before: pa.Array, after: pa.Array, n: pa.Array, base: pa.Array, followers: pa.Array) -> pa.Array:
@@ -240,15 +265,9 @@ def seat_pairs(pairs: DataFrame) -> DataFrame:
         strength = STRENGTH + discount * (followers - 1)
         return pa.array(sum(seat(Draws(pairs, i), n, base, strength, discount) for i in range(sweeps)) / sweeps)
 
-    parents = pairs.groupBy("after").agg((F.count("*") / F.lit(float(max(n_pairs, 1)))).alias("base"))
-    same = Window.partitionBy("before")
-    met = pairs.join(parents, "after").withColumns({"followers": F.count("*").over(same), "guests": F.sum("n").over(same)})
-    met = met.withColumn("tables", tables("before", "after", "n", "base", "followers"))
-    met = met.withColumn("asking", STRENGTH + discount * F.sum("tables").over(same))
-    return met.select(
-        "before", "after", "tables", ((F.col("n") - discount * F.col("tables")) / F.col("asking")).alias("known"),
-        (F.col("asking") / (F.col("guests") + STRENGTH)).alias("escape"),
-    )
+    base = parents.select(F.col("hash").alias("after"), (F.col("contexts") / F.lit(float(max(n_pairs, 1)))).alias("base"))
+    met = pairs.where("n > 1").drop("guests").join(base, "after")
+    return met.select("before", "after", "n", tables("before", "after", "n", "base", "followers").alias("tables"))
 
 
 def learn_spelling(words: DataFrame) -> Spelling:
@@ -271,7 +290,7 @@ def learn_spelling(words: DataFrame) -> Spelling:
 
 
 def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, customers: int, discount: float) -> DataFrame:
-    """Per word: ``hash``, ``n``, ``base`` (add-one score), ``score`` (log probability in the word restaurant) and ``escape``."""
+    """Per word: ``hash``, ``n``, ``base`` (add-one score), ``score`` (log probability in the word restaurant), ``escape`` and ``asking``."""
     shared = words.sparkSession.sparkContext.broadcast(spelling)
     # Tables in the word restaurant are one per training word, but for the rare second one.
     opened = STRENGTH + discount * types
@@ -287,45 +306,48 @@ def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, c
             for sweep in range(SWEEPS - BURN_IN):
                 tables = seat(Draws(hashes, sweep), guests, spelled, opened, discount)
                 p += (guests - discount * tables + opened * spelled) / (customers + STRENGTH) / (SWEEPS - BURN_IN)
-            columns = [hashes, n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300)), np.log10(escape)]
-            yield pa.record_batch(list(map(pa.array, columns)), names=["hash", "n", "base", "score", "escape"])
+            columns = [hashes, n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300)), np.log10(escape), batch.column("asking")]
+            yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["hash", "n", "base", "score", "escape", "asking"])
 
-    return words.mapInArrow(score, "hash long, n long, base double, score double, escape double")
+    return words.mapInArrow(score, "hash long, n long, base double, score double, escape double, asking double")
 
 
-def _document_words(docs: DataFrame, shards: int) -> DataFrame:
-    """Distinct word hashes of documents with their counts, and all their pairs, packed by shard.
+def _document_words(docs: DataFrame, shards: int, part: int) -> DataFrame:
+    """Distinct word hashes of documents with their counts, and all pairs ending in them, packed by shard, for one part of the vocabulary.
 
     Pairs have the shards from ``shards`` on. With each goes its ``place`` in the text and how often its
-    second word was ``used`` before. The first document's key names the pack. All keys go to shard 0 alone,
-    where the end of text brings every document.
+    second word was ``used`` before. All keys of documents go to shard 0 alone.
     """
 
-    def split(shard, doc, *columns):
+    def split(shard, doc, *columns, always=-1):
         order = np.argsort(shard, kind="stable")
         edges = np.searchsorted(shard[order], np.arange(shards + 1))
         for s in range(shards):
-            if len(o := order[edges[s] : edges[s + 1]]):
+            if len(o := order[edges[s] : edges[s + 1]]) or s == always:
                 yield s, doc[o].astype("<u2").tobytes(), *(c[o].astype(t).tobytes() for c, t in zip(columns, ("<i8", "<u4", "<u4")))
 
     def pack(batches):
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for at in range(0, len(keys), _DOCS_TOGETHER):
                 texts = [_tokens(t.as_py()) for t in batch.column("text")[at : at + _DOCS_TOGETHER]]
                 lengths = np.array([len(t) for t in texts])
-                doc, after = np.repeat(np.arange(len(texts)), lengths), np.concatenate(texts)
-                place = np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                after = np.concatenate(texts)
+                mine = np.flatnonzero(after >> np.uint64(_PART_SHIFT) == part)
+                doc = np.repeat(np.arange(len(texts)), lengths)[mine]
+                place, before, after = mine - (np.cumsum(lengths) - lengths)[doc], np.concatenate([np.roll(t, 1) for t in texts])[mine], after[mine]
                 order = np.lexsort((after, doc))
-                first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (after[order][1:] != after[order][:-1])))
+                first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (after[order][1:] != after[order][:-1]))[: len(order)])
                 times = np.diff(first, append=len(order))
                 used = np.empty(len(order), dtype=np.int64)
                 used[order] = np.arange(len(order)) - np.repeat(first, times)
-                hashes, pairs = after[order][first].view(np.int64), _pair_hash(np.concatenate([np.roll(t, 1) for t in texts]), after)
-                head = keys[at], len(texts)
-                rows = [(s, *head, b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), *r, b"") for s, *r in split(hashes % shards, doc[order][first], hashes, times)]
+                hashes, pairs = after[order][first].view(np.int64), _pair_hash(before, after)
+                head = number, len(texts)
+                rows = [(s, *head, b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), *r, b"") for s, *r in split(hashes % shards, doc[order][first], hashes, times, always=0)]
                 rows += [(s + shards, *head, b"", *r) for s, *r in split(pairs % shards, doc, pairs, place, used)]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 5)], names=["shard", "pack", "n", "docs", "doc", "hashes", "times", "used"])
+                number += 1
 
     return docs.select("key", "text").mapInArrow(pack, "shard long, pack long, n long, docs binary, doc binary, hashes binary, times binary, used binary")
 
@@ -366,48 +388,79 @@ def _look_up_pairs(packed: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
-    """Totals of a pack of documents over all shards."""
+    """Sums of a pack of documents over all shards of one part of the vocabulary."""
     keys = np.frombuffer(b"".join(parts["docs"]), np.int64)
     tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"] if c)
     base = sum(np.frombuffer(b, np.float64) for b in parts["base"] if b)
     seated = sum(np.frombuffer(s, "<f4").reshape(len(TEXT_STRENGTHS), -1).astype(float) for s in parts["seated"])
-    seated = seated - log_rising(TEXT_STRENGTHS[:, None], tokens)
-    best = seated.max(axis=0)
-    score = best + np.log10((10 ** (seated - best)).mean(axis=0))
-    return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base, "score": score})
+    return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base} | dict(zip(_SEATED, seated)))
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the probabilities of texts over the strengths of their restaurants."""
+    for batch in batches:
+        seated = np.stack([batch.column(c).to_numpy() for c in _SEATED])
+        seated = seated - log_rising(TEXT_STRENGTHS[:, None], batch.column("tokens").to_numpy())
+        best = seated.max(axis=0)
+        score = best + np.log10((10 ** (seated - best)).mean(axis=0))
+        yield pa.record_batch([*(batch.column(c) for c in ("key", "tokens", "known", "base")), pa.array(score)], names=["key", "tokens", "known", "base", "score"])
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``."""
-    pairs = materialise(seat_pairs(materialise(count_pairs(docs, training))))
-    guests = pairs.groupBy(F.col("after").alias("hash")).agg(F.round(F.sum("tables")).cast("long").alias("guests"))
-    escapes = pairs.groupBy(F.col("before").alias("hash")).agg(F.first("escape").alias("escape"))
-    words = vocabulary(docs, training).join(guests, "hash", "left").join(escapes, "hash", "left")
-    words = materialise(words.fillna({"guests": 0, "escape": 1.0}))
+    store = partial(materialise, free_shuffles=True)
+    pairs = store(count_pairs(docs, training))
+    n_pairs, once, twice = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = _discount(once, twice)
+    parents = store(pairs.groupBy(F.col("after").alias("hash")).agg(F.count("*").alias("contexts")))
+    repeated = store(seat_pairs(pairs, parents, n_pairs, discount))
+
+    # Tables beyond the first of each pair, by its second and by its first word.
+    more = F.sum(F.col("tables") - 1).alias("more")
+    tables = F.coalesce("more", F.lit(0.0))
+    guests = parents.join(repeated.groupBy(F.col("after").alias("hash")).agg(more), "hash", "left")
+    guests = guests.select("hash", F.round(F.col("contexts") + tables).cast("long").alias("guests"))
+    asking = pairs.groupBy(F.col("before").alias("hash")).agg(F.first("followers").alias("followers"), F.first("guests").alias("seated"))
+    asking = asking.join(repeated.groupBy(F.col("before").alias("hash")).agg(more), "hash", "left")
+    asking = asking.select("hash", "seated", (STRENGTH + discount * (F.col("followers") + tables)).alias("asking"))
+    words = vocabulary(docs, training).join(guests, "hash", "left").join(asking, "hash", "left")
+    # A restaurant asks its parent with probability ``escape``.
+    words = words.withColumn("escape", F.col("asking") / (F.col("seated") + STRENGTH)).drop("seated")
+    words = store(words.fillna({"guests": 0, "escape": 1.0, "asking": STRENGTH}))
     total, customers, types, distinct, once, twice = words.agg(
         *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "guests")),
         *(F.count_if(c) for c in (F.col("n") > 0, F.lit(True), F.col("guests") == 1, F.col("guests") == 2)),
     ).first()
-    shards = 1 + (total + distinct) // SHARD_WORDS
-    scored = materialise(_word_scores(words, learn_spelling(words), total, types, customers, _discount(once, twice)))
+    shards = 1 + (total + distinct) // (SHARD_WORDS * PARTS)
+    scored = store(_word_scores(words, learn_spelling(words), total, types, customers, _discount(once, twice)))
 
     @F.arrow_udf("long")
     def pair_hash(before: pa.Array, after: pa.Array) -> pa.Array:
         return pa.array(_pair_hash(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (before, after))))
 
-    gains = pairs.join(scored.select(F.col("hash").alias("after"), "score"), "after").select(
-        pair_hash("before", "after").alias("hash"), F.lit(0).cast("long").alias("n"), F.col("known").alias("base"), "score", F.lit(0.0).alias("escape")
-    )
-    shard = F.pmod("hash", F.lit(shards))
-    served = scored.withColumn("shard", shard).union(gains.withColumn("shard", shard + shards))
-
     def look_up(key, packed, served):
         return (_look_up_words if key[0] < shards else _look_up_pairs)(packed, served)
 
-    texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    met = _document_words(texts, shards).groupBy("shard").cogroup(served.groupBy("shard"))
-    parts = met.applyInPandas(look_up, "pack long, docs binary, counts binary, base binary, seated binary")
-    sums = parts.groupBy("pack").applyInPandas(_add_up, "key long, tokens long, known long, base double, score double")
+    shard = F.pmod("hash", F.lit(shards))
+    # A restaurant serves a known pair itself so many times as often as it asks its parent.
+    own = pairs.where("n = 1").select("before", "after", F.lit(1 - discount).alias("own"))
+    own = own.union(repeated.select("before", "after", F.col("n") - discount * F.col("tables")))
+    texts = docs.select(row_key().alias("key"), "text")
+    sums = []
+    for part in range(PARTS):
+        here = scored.where(_part("hash") == part).drop("asking")
+        gains = own.where(_part("after") == part).join(here.select(F.col("hash").alias("after"), "score"), "after")
+        gains = gains.join(scored.select(F.col("hash").alias("before"), "asking"), "before").select(
+            pair_hash("before", "after").alias("hash"), F.lit(0).cast("long").alias("n"), (F.col("own") / F.col("asking")).alias("base"), "score", F.lit(0.0).alias("escape")
+        )
+        served = here.withColumn("shard", shard).union(gains.withColumn("shard", shard + shards))
+        met = _document_words(texts, shards, part).groupBy("shard").cogroup(served.groupBy("shard"))
+        parts = met.applyInPandas(look_up, "pack long, docs binary, counts binary, base binary, seated binary")
+        found = parts.groupBy("pack").applyInPandas(_add_up, "key long, tokens long, known long, base double, " + ", ".join(f"{c} double" for c in _SEATED))
+        sums.append(store(found.dropDuplicates(["key"])))
+    columns = ["tokens", "known", "base", *_SEATED]
+    sums = reduce(DataFrame.union, sums).groupBy("key").agg(*(F.sum(c).alias(c) for c in columns))
+    sums = sums.mapInArrow(_finish, "key long, tokens long, known long, base double, score double")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     return rows.join(sums, "key").select(
         "doc", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import pitman_yor
+from ledgerlens.llm.tables import materialise
 from tests.llm.corpus import SCHEMA, WORD, ascii_lower
 
 PARTS = ["ka", "lo", "mi", "ren", "tu", "sa"]
@@ -111,6 +112,23 @@ def test_scores_do_not_depend_on_partitions(spark):
     assert one == pytest.approx(many, rel=1e-6)
 
 
+def test_each_pair_is_stored_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Made-up texts in which nearly every pair of neighbours is new.
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 3000, 400)) for _ in range(150)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    stored = []
+
+    def keep(df, **options):
+        stored.append(materialise(df, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(pitman_yor, "materialise", keep)
+    assert pitman_yor.score_texts(docs, F.lit(True)).count() == len(texts)
+    pairs = len({p for t in texts for p in itertools.pairwise(t.split())})
+    assert pairs < sum(t.count() for t in stored if "before" in t.columns) < 1.1 * pairs
+
+
 def test_held_out_texts_beat_counts_of_single_words(spark):
     rng = np.random.default_rng(8)
 
