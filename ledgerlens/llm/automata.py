@@ -41,11 +41,15 @@ CROWDED_FILE = 2000
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of each word of a text."""
-    data = np.frombuffer(text, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-    return Hasher(BYTE_VALUES[data]).spans(edges[::2], edges[1::2])
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text begins and ends."""
+    edges = np.flatnonzero(np.diff(_SPACE[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes, spans: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """A hash of each word of a text, whose ``spans`` may be known already."""
+    return Hasher(BYTE_VALUES[np.frombuffer(text, np.uint8)]).spans(*(spans or word_spans(text)))
 
 
 class Automaton:

@@ -14,9 +14,9 @@ the words, so scores do not depend on how the corpus is split into partitions.
 
 Every training word and every pair of neighbours is counted. The spelling model knows contexts of three
 bytes, whose number does not follow the corpus, and is broadcast. Statistics of words and pairs grow with the corpus:
-they stay distributed, and documents meet them in shards. A text's probability is a product over its words, as if no pair
-were known, times a gain for each known pair, so that neither kind of shard needs the other's results. Documents are read
-once for each of ``PARTS`` parts of the vocabulary, so that only one part of their words and pairs is on its way at a time.
+they stay distributed. Documents are read once and stored in packs of numbered words. A pack asks the shards of words and
+pairs for each of its own once, and scores its documents from the replies: a text's probability is a product over its
+words, as if no pair were known, times a gain for each known pair.
 
 A-Z is lower-cased; tokens are words between ASCII white space, then one end of
 text. Null texts count as empty. Rows with the same ID and text are scored once
@@ -26,18 +26,17 @@ uniform base is left.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.automata import word_hashes
+from ledgerlens.llm.automata import word_hashes, word_spans
 from ledgerlens.llm.tables import materialise, row_key
 from ledgerlens.llm.windows import mix
 
@@ -47,15 +46,15 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 # How firmly a text keeps to the corpus: its score averages the probabilities under each of these strengths.
 TEXT_STRENGTHS = np.array([10.0, 100.0, 1_000.0, 10_000.0])
 SEED = 20_240_601
-# Distinct document words that one shard of the vocabulary serves on average.
-SHARD_WORDS = 2_000_000
-# The first two bits of a word's hash tell its part of the vocabulary.
-PARTS, _PART_SHIFT = 4, 62
+# Tokens whose words and pairs are looked up together.
+PACK_WORDS = 2_000_000
+# Tokens that one shard of the words and pairs serves on average.
+SHARD_WORDS = 4_000_000
 END_OF_TEXT = b"\n"
-_DOCS_TOGETHER = 500
-_SEATED = [f"seated_{i}" for i in range(len(TEXT_STRENGTHS))]
-# Words whose pairs are counted together before they are sent.
-_WORDS_TOGETHER = 2_000_000
+# Words recur in many pairs: with room for a dictionary of them, stored pairs take half the space.
+_STORED = {"compression": "zstd", "parquet.dictionary.page.size": str(16 << 20)}
+# What packs of documents learn about their words.
+_WORD_VALUES = ["n", "score", "asking", "contexts", "followers"]
 
 
 class Draws:
@@ -67,14 +66,19 @@ class Draws:
     def __call__(self, dish: np.ndarray, n: np.ndarray, p: np.ndarray) -> np.ndarray:
         self.turn += 1
         state = mix(self.keys[dish]) + np.uint64(self.turn)
-        u, v = ((mix(state ^ salt) >> np.uint64(11)) * 2.0**-53 for salt in np.array([[1 << 40], [1 << 50]], dtype=np.uint64))
+        u = (mix(state ^ np.uint64(1 << 40)) >> np.uint64(11)) * 2.0**-53
+        if (n == 1).all():
+            return np.where(p > 0.5, u < p, u >= 1 - p).astype(np.int64)
         rarer = np.minimum(p, 1 - p)
         spread = np.sqrt(n * rarer * (1 - rarer))
+        drawn = np.zeros(len(dish), dtype=np.int64)
         # Wide distributions are as good as normal; the others are walked up from zero.
-        normal = np.sqrt(-2 * np.log(1 - u)) * np.cos(2 * np.pi * v)
-        drawn = np.clip(np.rint(n * rarer + spread * normal), 0, n).astype(np.int64)
+        wide = np.flatnonzero(spread >= 6)
+        v = (mix(state[wide] ^ np.uint64(1 << 50)) >> np.uint64(11)) * 2.0**-53
+        normal = np.sqrt(-2 * np.log(1 - u[wide])) * np.cos(2 * np.pi * v)
+        drawn[wide] = np.clip(np.rint(n[wide] * rarer[wide] + spread[wide] * normal), 0, n[wide])
         at = np.flatnonzero(spread < 6)
-        drawn[at], left, q, size = 0, u[at], rarer[at], n[at]
+        left, q, size = u[at], rarer[at], n[at]
         mass = np.exp(size * np.log1p(-q))
         while len(at := at[more := (left >= mass) & (drawn[at] < size)]):
             left, q, size, mass = (left - mass)[more], q[more], size[more], mass[more]
@@ -100,7 +104,7 @@ def seat(
         opened = opened + draw(dish, group, new / (seated - discount * opened + new))
         seated = seated + group
         tables.ravel()[dish] = opened
-        wait = seated < guests
+        wait = np.flatnonzero(seated < guests)
         dish, guests, base, strength, seated, opened = (x[wait] for x in (dish, guests, base, strength, seated, opened))
     return tables
 
@@ -182,11 +186,6 @@ class Spelling:
         return total[starts + lengths - ORDER] - total[starts]
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, then 0 for its end."""
-    return np.append(word_hashes((text or "").encode().lower()), np.uint64(0))
-
-
 def _pair_hash(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     mixed = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + after
     return ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
@@ -197,77 +196,190 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, once / (once + 2 * twice)) if once and twice else DISCOUNT
 
 
-def vocabulary(docs: DataFrame, training: Column) -> DataFrame:
+def _groups(codes: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``codes`` below ``top``, equal ones by place, and where in it each different one begins."""
+    bits = len(codes).bit_length()
+    if int(top) << bits < 1 << 63:
+        # Sorting numbers that end in their own place is many times faster than sorting places.
+        both = np.sort(codes << bits | np.arange(len(codes)))
+        order, codes = both & (1 << bits) - 1, both >> bits
+    else:
+        order = np.argsort(codes, kind="stable")
+        codes = codes[order]
+    return order, np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray, kind: str | type = np.int64) -> list[np.ndarray]:
+    return [np.frombuffer(c.as_buffer(), kind) for c in column]
+
+
+def _compress(data: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True) + data.nbytes.to_bytes(8, "little")
+
+
+def _decompress(column: pa.Array | pa.ChunkedArray, kind: str | type = np.int64) -> list[np.ndarray]:
+    buffers = (c.as_buffer() for c in column)
+    return [np.frombuffer(pa.decompress(b[:-8], int.from_bytes(b[-8:], "little"), "zstd"), kind) for b in buffers]
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in few bytes: all first bytes stand together, then all second ones, and so on."""
+    return _compress(numbers.reshape(-1, 1).view(np.uint8).T)
+
+
+def _expand(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """What ``_squeeze`` made small."""
+    return [np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel() for planes in _decompress(column, np.uint8)]
+
+
+def pack_texts(docs: DataFrame, training: Column) -> DataFrame:
+    """Documents in packs of about ``PACK_WORDS`` tokens, so that each word and pair is asked for once a pack.
+
+    A pack has its documents' ``keys``, ``lengths`` and ``training`` flags, its distinct ``words`` by rising
+    ``hashes`` with their numbers of ``times`` in training documents, and its ``tokens`` as places among these words.
+    """
+
+    def split(text):
+        """A text with its end, the hashes of its tokens, and where these begin and end."""
+        text = text.encode().lower()
+        starts, ends = spans = word_spans(text)
+        return text + END_OF_TEXT, np.append(word_hashes(text, spans), np.uint64(0)), np.append(starts, len(text)), np.append(ends, len(text) + 1)
+
+    def pack(number, keys, training, texts, hashes, starts, ends):
+        lengths, sizes = (np.array([len(x) for x in column]) for column in (hashes, texts))
+        coded = pa.array(np.concatenate(hashes).view(np.int64)).dictionary_encode()
+        hashes, tokens = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(hashes)
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        tokens = place[tokens]
+        times = np.bincount(tokens[np.repeat(training, lengths)], minlength=len(order))
+        # One occurrence of each word tells how to write it.
+        seen = np.empty(len(order), dtype=np.int64)
+        seen[tokens] = np.arange(len(tokens))
+        shift, text = np.repeat(np.cumsum(sizes) - sizes, lengths)[seen], b"".join(texts)
+        spans = zip(*((np.concatenate(x)[seen] + shift).tolist() for x in (starts, ends)))
+        row = [number, len(tokens), np.array(keys).tobytes(), lengths.tobytes(), np.array(training).tobytes(), *map(_squeeze, (tokens, hashes[order], times))]
+        row.append(b" ".join(text[start:end] for start, end in spans))
+        return pa.record_batch([pa.array([v]) for v in row], names=["pack", "size", "keys", "lengths", "training", "tokens", "hashes", "times", "words"])
+
+    def packs(batches):
+        number, size, rows = TaskContext.get().partitionId() << 32, 0, []
+        for batch in batches:
+            for key, text, train in zip(*(batch.column(c) for c in ("key", "text", "training"))):
+                rows.append((key.as_py(), train.as_py(), *split(text.as_py() or "")))
+                size += len(rows[-1][3])
+                if size >= PACK_WORDS:
+                    yield pack(number, *zip(*rows))
+                    number, size, rows = number + 1, 0, []
+        if rows:
+            yield pack(number, *zip(*rows))
+
+    rows = docs.select(row_key().alias("key"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    return rows.mapInArrow(packs, "pack long, size long, keys binary, lengths binary, training binary, tokens binary, hashes binary, times binary, words binary")
+
+
+def vocabulary(packs: DataFrame) -> DataFrame:
     """Every distinct token of all documents: ``word`` (bytes), its ``hash`` and ``n``, how often training documents have it."""
 
-    def count(batches):
+    def unpack(batches):
         for batch in batches:
-            seen, known = Counter(), Counter()
-            for text, train in zip(batch.column("text"), batch.column("training").to_pylist()):
-                (known if train else seen).update((text.as_py() or "").encode().lower().split() + [END_OF_TEXT])
-            words = list(known) + [w for w in seen if w not in known]
-            hashes = word_hashes(b" ".join(b"-" if w == END_OF_TEXT else w for w in words))
-            hashes[[w == END_OF_TEXT for w in words]] = 0
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(hashes.view(np.int64)), pa.array([known[w] for w in words], pa.int64())], names=["word", "hash", "n"])
-
-    rows = docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(count, "word binary, hash long, n long")
+            for words, hashes, times in zip(batch.column("words"), _expand(batch.column("hashes")), _expand(batch.column("times"))):
+                yield pa.record_batch([pa.array(words.as_py().split(b" "), pa.binary()), pa.array(hashes), pa.array(times)], names=["word", "hash", "n"])
+
+    rows = packs.select("words", "hashes", "times").mapInArrow(unpack, "word binary, hash long, n long")
     return rows.groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
-def _part(column: str) -> Column:
-    return F.shiftrightunsigned(column, _PART_SHIFT)
+class Pairs:
+    """Distinct pairs of neighbours in a pack, by rising hashes: places of their words ``before`` and ``after``.
 
+    The end of a text also stands before its first word. ``order`` sorts the pack's tokens by pair, and a
+    pair's tokens begin there at ``first``.
+    """
 
-def count_pairs(docs: DataFrame, training: Column) -> DataFrame:
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, hashes: np.ndarray):
+        before, ends = np.roll(tokens, 1), np.cumsum(lengths)
+        before[ends - lengths] = tokens[ends - 1]
+        self.order, self.first = _groups(before * len(hashes) + tokens, len(hashes) ** 2)
+        self.before, self.after = (x[self.order[self.first]] for x in (before, tokens))
+        self.hash = _pair_hash(*(hashes[x].view(np.uint64) for x in (self.before, self.after)))
+
+
+def _deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``hashes`` by shard, and where in it each shard begins and ends."""
+    shard = (hashes % shards).astype(np.min_scalar_type(shards))
+    return np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
+
+
+def count_pairs(packs: DataFrame, shards: int) -> DataFrame:
     """How often (``n``) the word ``after`` follows ``before`` in training documents; 0 is the border of a text.
 
-    With each pair go the number of different ``followers`` of ``before`` and of all its ``guests``.
+    Further rows, without these words, tell each ``pack`` how often its own pairs of each ``shard`` were ``found``.
     """
 
-    def merged(texts):
-        before, after = np.concatenate([np.roll(t, 1) for t in texts]), np.concatenate(texts)
+    def send(batches):
+        for batch in batches:
+            columns = _expand(batch.column("tokens")), _numbers(batch.column("lengths")), _numbers(batch.column("training"), bool), _expand(batch.column("hashes"))
+            for pack, tokens, lengths, training, hashes in zip(batch.column("pack"), *columns):
+                pairs = Pairs(tokens, lengths, hashes)
+                n = np.add.reduceat(np.repeat(training, lengths)[pairs.order].astype("<u4"), pairs.first, dtype="<u4")
+                order, edges = _deal(pairs.hash, shards)
+                columns = hashes[pairs.before[order]], hashes[pairs.after[order]], n[order]
+                for s in np.flatnonzero(np.diff(edges)):
+                    values = [int(s), pack.as_py(), *(_compress(c[edges[s] : edges[s + 1]]) for c in columns)]
+                    yield pa.record_batch([pa.array([v]) for v in values], names=["shard", "pack", "before", "after", "n"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        parts = _decompress(rows["before"])
+        before, after, n = np.concatenate(parts), np.concatenate(_decompress(rows["after"])), np.concatenate(_decompress(rows["n"], "<u4"))
         order = np.lexsort((after, before))
         before, after = before[order], after[order]
         first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-        columns = [before[first].view(np.int64), after[first].view(np.int64), np.diff(first, append=len(order))]
-        return pa.record_batch(list(map(pa.array, columns)), names=["before", "after", "n"])
+        total = np.add.reduceat(n[order], first, dtype=np.int64)
+        found = np.empty(len(order), dtype=np.int64)
+        found[order] = np.repeat(total, np.diff(first, append=len(order)))
+        replies = [_squeeze(f) for f in np.split(found, np.cumsum([len(p) for p in parts])[:-1])]
+        known = first[total > 0]
+        pairs = pa.table({"before": before[known], "after": after[known], "n": total[total > 0]})
+        return pa.concat_tables([pairs, pa.table({"pack": rows["pack"], "shard": rows["shard"], "found": replies})], promote_options="default")
 
-    def count(batches):
-        texts, size = [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                texts.append(_tokens(text.as_py()))
-                size += len(texts[-1])
-                if size > _WORDS_TOGETHER:
-                    yield merged(texts)
-                    texts, size = [], 0
-        if texts:
-            yield merged(texts)
-
-    rows = docs.where(F.coalesce(training, F.lit(False))).select("text").mapInArrow(count, "before long, after long, n long")
-    # Rows are sent once, by their first word, for both the counts and the window.
-    pairs = rows.repartition("before").groupBy("before", "after").agg(F.sum("n").alias("n"))
-    same = Window.partitionBy("before")
-    return pairs.withColumns({"followers": F.count("*").over(same), "guests": F.sum("n").over(same)})
-
-
-def seat_pairs(pairs: DataFrame, parents: DataFrame, n_pairs: int, discount: float) -> DataFrame:
-    """Seat the pairs that occur repeatedly: ``before``, ``after``, ``n`` and ``tables``; all others have one table.
-
-    ``parents`` has the number of different ``contexts`` of each word, by its ``hash``. Seating starts from
-    one table for each pair.
+    sent = packs.select("pack", "tokens", "lengths", "training", "hashes").mapInArrow(send, "shard long, pack long, before binary, after binary, n binary")
+    return sent.groupBy("shard").applyInArrow(count, "before long, after long, n long, pack long, shard long, found binary")
+
+
+def pair_tables(pairs: np.ndarray, n: np.ndarray, contexts: np.ndarray, followers: np.ndarray, n_pairs: int, discount: float) -> np.ndarray:
+    """Tables of repeated pairs, averaged over sweeps; they follow from the ``pairs``' hashes, wherever these are seated.
+
+    ``contexts`` counts the different words before a pair's second word, ``followers`` those after its first one.
+    Seating starts from one table for each pair.
     """
+    sweeps, strength = SWEEPS - BURN_IN, STRENGTH + discount * (followers - 1)
+    return sum(seat(Draws(pairs, i), n, contexts / max(n_pairs, 1), strength, discount) for i in range(sweeps)) / sweeps
+
+
+def _by_word(pairs: DataFrame, value: Column, after: str, before: str) -> DataFrame:
+    """Sums of ``value`` over the pairs that end in each word (``after``) and that begin with it (``before``), by its ``hash``."""
+    none = F.lit(0).cast("double")
+    sides = F.array(
+        F.struct(F.col("after").alias("hash"), value.alias(after), none.alias(before)),
+        F.struct(F.col("before").alias("hash"), none.alias(after), value.alias(before)),
+    )
+    return pairs.select(F.inline(sides)).groupBy("hash").agg(F.sum(after).alias(after), F.sum(before).alias(before))
+
+
+def seat_pairs(pairs: DataFrame, neighbours: DataFrame, n_pairs: int, discount: float) -> DataFrame:
+    """Tables beyond the first of each pair, summed by its second word (``more_guests``) and by its first (``more_asking``)."""
 
     @F.arrow_udf("double")
-    def tables(before: pa.Array, after: pa.Array, n: pa.Array, base: pa.Array, followers: pa.Array) -> pa.Array:
-        before, after, n, base, followers = (x.to_numpy(zero_copy_only=False) for x in (before, after, n, base, followers))
-        pairs, sweeps = _pair_hash(before.view(np.uint64), after.view(np.uint64)), SWEEPS - BURN_IN
-        strength = STRENGTH + discount * (followers - 1)
-        return pa.array(sum(seat(Draws(pairs, i), n, base, strength, discount) for i in range(sweeps)) / sweeps)
+    def more(before: pa.Array, after: pa.Array, *columns: pa.Array) -> pa.Array:
+        before, after, *columns = (x.to_numpy(zero_copy_only=False) for x in (before, after, *columns))
+        return pa.array(pair_tables(_pair_hash(before.view(np.uint64), after.view(np.uint64)), *columns, n_pairs, discount) - 1)
 
-    base = parents.select(F.col("hash").alias("after"), (F.col("contexts") / F.lit(float(max(n_pairs, 1)))).alias("base"))
-    met = pairs.where("n > 1").drop("guests").join(base, "after")
-    return met.select("before", "after", "n", tables("before", "after", "n", "base", "followers").alias("tables"))
+    met = pairs.where("n > 1").join(neighbours.select(F.col("hash").alias("after"), "contexts"), "after")
+    met = met.join(neighbours.select(F.col("hash").alias("before"), "followers"), "before")
+    met = met.select("before", "after", more("before", "after", "n", "contexts", "followers").alias("more"))
+    return _by_word(met, F.col("more"), "more_guests", "more_asking")
 
 
 def learn_spelling(words: DataFrame) -> Spelling:
@@ -289,8 +401,8 @@ def learn_spelling(words: DataFrame) -> Spelling:
     return Spelling(grams["gram"].to_numpy(dtype=np.int64), grams["n"].to_numpy(dtype=np.int64))
 
 
-def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, customers: int, discount: float) -> DataFrame:
-    """Per word: ``hash``, ``n``, ``base`` (add-one score), ``score`` (log probability in the word restaurant), ``escape`` and ``asking``."""
+def _word_scores(words: DataFrame, spelling: Spelling, types: int, customers: int, discount: float) -> DataFrame:
+    """Per word: ``hash``, ``score`` (log probability in the word restaurant) and what ``words`` had."""
     shared = words.sparkSession.sparkContext.broadcast(spelling)
     # Tables in the word restaurant are one per training word, but for the rare second one.
     opened = STRENGTH + discount * types
@@ -300,167 +412,119 @@ def _word_scores(words: DataFrame, spelling: Spelling, total: int, types: int, c
             if not batch.num_rows:
                 continue
             names = batch.column("word").to_pylist()
-            hashes, n, guests, escape = (batch.column(c).to_numpy() for c in ("hash", "n", "guests", "escape"))
+            hashes, guests = (batch.column(c).to_numpy() for c in ("hash", "guests"))
             spelled = 10 ** shared.value.log10(names)
-            p = np.zeros(len(n))
+            p = np.zeros(len(names))
             for sweep in range(SWEEPS - BURN_IN):
                 tables = seat(Draws(hashes, sweep), guests, spelled, opened, discount)
                 p += (guests - discount * tables + opened * spelled) / (customers + STRENGTH) / (SWEEPS - BURN_IN)
-            columns = [hashes, n, np.log10((n + 1) / (total + types + 1)), np.log10(np.maximum(p, 1e-300)), np.log10(escape), batch.column("asking")]
-            yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["hash", "n", "base", "score", "escape", "asking"])
+            values = {c: batch.column(c).cast("double") for c in _WORD_VALUES if c != "score"} | {"score": pa.array(np.log10(np.maximum(p, 1e-300)))}
+            # Half the width keeps seven digits; the rest, all zeros, takes no room on the way to the packs.
+            values |= {c: values[c].cast("float", safe=False).cast("double") for c in ("score", "asking")}
+            yield pa.record_batch({"hash": batch.column("hash")} | {c: values[c] for c in _WORD_VALUES})
 
-    return words.mapInArrow(score, "hash long, n long, base double, score double, escape double, asking double")
+    return words.mapInArrow(score, "hash long, " + ", ".join(f"{c} double" for c in _WORD_VALUES))
 
 
-def _document_words(docs: DataFrame, shards: int, part: int) -> DataFrame:
-    """Distinct word hashes of documents with their counts, and all pairs ending in them, packed by shard, for one part of the vocabulary.
-
-    Pairs have the shards from ``shards`` on. With each goes its ``place`` in the text and how often its
-    second word was ``used`` before. All keys of documents go to shard 0 alone.
-    """
-
-    def split(shard, doc, *columns, always=-1):
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        for s in range(shards):
-            if len(o := order[edges[s] : edges[s + 1]]) or s == always:
-                yield s, doc[o].astype("<u2").tobytes(), *(c[o].astype(t).tobytes() for c, t in zip(columns, ("<i8", "<u4", "<u4")))
+def look_up_words(packs: DataFrame, words: DataFrame, shards: int) -> DataFrame:
+    """Tell each ``pack`` the values of its own words of each ``shard``, one after another in ``found``."""
 
-    def pack(batches):
-        number = TaskContext.get().partitionId() << 32
+    def ask(batches):
         for batch in batches:
-            keys = batch.column("key").to_numpy()
-            for at in range(0, len(keys), _DOCS_TOGETHER):
-                texts = [_tokens(t.as_py()) for t in batch.column("text")[at : at + _DOCS_TOGETHER]]
-                lengths = np.array([len(t) for t in texts])
-                after = np.concatenate(texts)
-                mine = np.flatnonzero(after >> np.uint64(_PART_SHIFT) == part)
-                doc = np.repeat(np.arange(len(texts)), lengths)[mine]
-                place, before, after = mine - (np.cumsum(lengths) - lengths)[doc], np.concatenate([np.roll(t, 1) for t in texts])[mine], after[mine]
-                order = np.lexsort((after, doc))
-                first = np.flatnonzero(np.append(True, (np.diff(doc[order]) != 0) | (after[order][1:] != after[order][:-1]))[: len(order)])
-                times = np.diff(first, append=len(order))
-                used = np.empty(len(order), dtype=np.int64)
-                used[order] = np.arange(len(order)) - np.repeat(first, times)
-                hashes, pairs = after[order][first].view(np.int64), _pair_hash(before, after)
-                head = number, len(texts)
-                rows = [(s, *head, b"" if s else keys[at : at + _DOCS_TOGETHER].tobytes(), *r, b"") for s, *r in split(hashes % shards, doc[order][first], hashes, times, always=0)]
-                rows += [(s + shards, *head, b"", *r) for s, *r in split(pairs % shards, doc, pairs, place, used)]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 5)], names=["shard", "pack", "n", "docs", "doc", "hashes", "times", "used"])
-                number += 1
-
-    return docs.select("key", "text").mapInArrow(pack, "shard long, pack long, n long, docs binary, doc binary, hashes binary, times binary, used binary")
-
-
-def _look_up_words(packed: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Sums over one shard's words for each document of each pack."""
-    words = words.sort_values("hash")
-    known = words["hash"].to_numpy()
-    values = words[["n", "base", "score", "escape"]].to_numpy()
-    sums = []
-    for pack, n, docs, doc, hashes, times in zip(*(packed[c] for c in ("pack", "n", "docs", "doc", "hashes", "times"))):
-        doc, times = np.frombuffer(doc, "<u2"), np.frombuffer(times, "<u4")
-        found = values[np.searchsorted(known, np.frombuffer(hashes, np.int64))]
-        counts = np.stack([np.bincount(doc, t, n) for t in (times, times * (found[:, 0] > 0))]).astype("<u4")
-        # A text's words are also its contexts: its end stands for its start.
-        seated = (log_rising(strength * 10 ** found[:, 2], times) + times * found[:, 3] for strength in TEXT_STRENGTHS)
-        # Half the width keeps seven digits of a shard's part in a text's score.
-        seated = np.stack([np.bincount(doc, s, n) for s in seated]).astype("<f4")
-        sums.append((pack, docs, counts.tobytes(), np.bincount(doc, times * found[:, 1], n).tobytes(), seated.tobytes()))
-    return pd.DataFrame(sums, columns=["pack", "docs", "counts", "base", "seated"])
-
-
-def _look_up_pairs(packed: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-    """What one shard's pairs add to the log probability of each document of each pack."""
-    pairs = pairs.sort_values("hash")
-    hashes, known, score = (pairs[c].to_numpy() for c in ("hash", "base", "score"))
-    sums = []
-    for pack, n, doc, wanted, place, used in zip(*(packed[c] for c in ("pack", "n", "doc", "hashes", "times", "used"))):
-        wanted = np.frombuffer(wanted, np.int64)
-        at = np.searchsorted(hashes, wanted)
-        hit = np.flatnonzero(np.append(hashes, 0)[at] == wanted)
-        hit = hit[at[hit] < len(hashes)]
-        doc, place, used = (np.frombuffer(x, t)[hit] for x, t in ((doc, "<u2"), (place, "<u4"), (used, "<u4")))
-        ratio, p = known[at[hit]], 10 ** score[at[hit]]
-        gains = (np.log10(1 + ratio * (place + strength) / (used + strength * p)) for strength in TEXT_STRENGTHS)
-        sums.append((pack, b"", b"", b"", np.stack([np.bincount(doc, g, n) for g in gains]).astype("<f4").tobytes()))
-    return pd.DataFrame(sums, columns=["pack", "docs", "counts", "base", "seated"])
-
-
-def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
-    """Sums of a pack of documents over all shards of one part of the vocabulary."""
-    keys = np.frombuffer(b"".join(parts["docs"]), np.int64)
-    tokens, known = sum(np.frombuffer(c, "<u4").reshape(2, -1).astype(np.int64) for c in parts["counts"] if c)
-    base = sum(np.frombuffer(b, np.float64) for b in parts["base"] if b)
-    seated = sum(np.frombuffer(s, "<f4").reshape(len(TEXT_STRENGTHS), -1).astype(float) for s in parts["seated"])
-    return pd.DataFrame({"key": keys, "tokens": tokens, "known": known, "base": base} | dict(zip(_SEATED, seated)))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the probabilities of texts over the strengths of their restaurants."""
-    for batch in batches:
-        seated = np.stack([batch.column(c).to_numpy() for c in _SEATED])
-        seated = seated - log_rising(TEXT_STRENGTHS[:, None], batch.column("tokens").to_numpy())
-        best = seated.max(axis=0)
-        score = best + np.log10((10 ** (seated - best)).mean(axis=0))
-        yield pa.record_batch([*(batch.column(c) for c in ("key", "tokens", "known", "base")), pa.array(score)], names=["key", "tokens", "known", "base", "score"])
+            for pack, hashes in zip(batch.column("pack").to_pylist(), _expand(batch.column("hashes"))):
+                order, edges = _deal(hashes, shards)
+                asked = [(int(s), pack, _squeeze(hashes[order[edges[s] : edges[s + 1]]])) for s in np.flatnonzero(np.diff(edges))]
+                yield pa.record_batch(list(map(pa.array, zip(*asked))), names=["shard", "pack", "hashes"])
+
+    def answer(asked: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.sort_by("hash")
+        known, values = words["hash"].to_numpy(), np.stack([words[c].to_numpy() for c in _WORD_VALUES])
+        # A pack's words come in rising order, so searches stay close to each other.
+        found = [_squeeze(values[:, np.searchsorted(known, h)]) for h in _expand(asked["hashes"])]
+        return pa.table({"pack": asked["pack"], "shard": asked["shard"], "found": pa.array(found, pa.binary())})
+
+    asked = packs.select("pack", "hashes").mapInArrow(ask, "shard long, pack long, hashes binary").groupBy("shard")
+    served = words.withColumn("shard", F.pmod("hash", F.lit(shards))).groupBy("shard")
+    return asked.cogroup(served).applyInArrow(answer, "pack long, shard long, found binary")
+
+
+def _score_pack(pack: pa.Table, found: pa.Table, shards: int, size: int, n_pairs: int, discount: float) -> pa.Table:
+    """Scores of a pack's documents from what was ``found`` about its words and pairs; ``size`` is what add-one counts divide by."""
+    keys, lengths = (_numbers(pack[c])[0] for c in ("keys", "lengths"))
+    tokens, hashes = (_expand(pack[c])[0] for c in ("tokens", "hashes"))
+    found = found.sort_by("shard")
+    about_words, about_pairs = (_expand(found.filter(pc.equal(found["pairs"], side))["found"]) for side in (False, True))
+    values = np.empty((len(_WORD_VALUES), len(hashes)))
+    values[:, _deal(hashes, shards)[0]] = np.hstack([v.view(np.float64).reshape(len(values), -1) for v in about_words])
+    n, score, asking, contexts, followers = values
+    base = np.log10((n + 1) / size)
+
+    # A restaurant serves a known pair itself so many times as often as it asks its parent.
+    pairs = Pairs(tokens, lengths, hashes)
+    times = np.empty(len(pairs.hash), dtype=np.int64)
+    times[_deal(pairs.hash, shards)[0]] = np.concatenate(about_pairs)
+    own = np.where(times > 0, 1 - discount, 0.0)
+    again = np.flatnonzero(times > 1)
+    own[again] = times[again] - discount * pair_tables(
+        pairs.hash[again], times[again], contexts[pairs.after[again]], followers[pairs.before[again]], n_pairs, discount
+    )
+    ratio = np.empty(len(tokens))
+    ratio[pairs.order] = np.repeat(own / asking[pairs.before], np.diff(pairs.first, append=len(tokens)))
+
+    # How often each token's word was used before in its text.
+    doc = np.repeat(np.arange(len(keys)), lengths)
+    order, first = _groups(doc * len(hashes) + tokens, len(keys) * len(hashes))
+    uses = np.diff(first, append=len(order))
+    used = np.empty(len(order), dtype=np.int64)
+    used[order] = np.arange(len(order)) - np.repeat(first, uses)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+    # A text's words are also its contexts: its end stands for its start. A restaurant asks its parent with probability ``escape``.
+    p, escape = 10**score, np.log10(asking / (n + STRENGTH))
+    word, holder, known = tokens[order[first]], doc[order[first]], np.flatnonzero(ratio)
+    seated = []
+    for strength in TEXT_STRENGTHS:
+        alone = log_rising(strength * p[word], uses) + uses * escape[word]
+        gains = np.log10(1 + ratio[known] * (place[known] + strength) / (used[known] + strength * p[tokens[known]]))
+        seated.append(np.bincount(holder, alone, len(keys)) + np.bincount(doc[known], gains, len(keys)) - log_rising(strength, lengths))
+    # Average the probabilities of texts over the strengths of their restaurants.
+    best = np.max(seated, axis=0)
+    total = best + np.log10((10 ** (np.stack(seated) - best)).mean(axis=0))
+    seen = np.bincount(doc[n[tokens] > 0], minlength=len(keys))
+    return pa.table({"key": keys, "tokens": lengths, "known": seen, "base": np.bincount(doc, base[tokens], len(keys)), "score": total})
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``."""
-    store = partial(materialise, free_shuffles=True)
-    pairs = store(count_pairs(docs, training))
+    store = partial(materialise, free_shuffles=True, **_STORED)
+    packs = store(pack_texts(docs, training))
+    shards = 1 + (packs.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS
+    counted = store(count_pairs(packs, shards))
+    pairs = counted.where("before is not null").select("before", "after", "n")
     n_pairs, once, twice = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = _discount(once, twice)
-    parents = store(pairs.groupBy(F.col("after").alias("hash")).agg(F.count("*").alias("contexts")))
-    repeated = store(seat_pairs(pairs, parents, n_pairs, discount))
-
-    # Tables beyond the first of each pair, by its second and by its first word.
-    more = F.sum(F.col("tables") - 1).alias("more")
-    tables = F.coalesce("more", F.lit(0.0))
-    guests = parents.join(repeated.groupBy(F.col("after").alias("hash")).agg(more), "hash", "left")
-    guests = guests.select("hash", F.round(F.col("contexts") + tables).cast("long").alias("guests"))
-    asking = pairs.groupBy(F.col("before").alias("hash")).agg(F.first("followers").alias("followers"), F.first("guests").alias("seated"))
-    asking = asking.join(repeated.groupBy(F.col("before").alias("hash")).agg(more), "hash", "left")
-    asking = asking.select("hash", "seated", (STRENGTH + discount * (F.col("followers") + tables)).alias("asking"))
-    words = vocabulary(docs, training).join(guests, "hash", "left").join(asking, "hash", "left")
-    # A restaurant asks its parent with probability ``escape``.
-    words = words.withColumn("escape", F.col("asking") / (F.col("seated") + STRENGTH)).drop("seated")
-    words = store(words.fillna({"guests": 0, "escape": 1.0, "asking": STRENGTH}))
-    total, customers, types, distinct, once, twice = words.agg(
+    pair_discount = _discount(once, twice)
+    neighbours = store(_by_word(pairs, F.lit(1.0), "contexts", "followers"))
+    more = seat_pairs(pairs, neighbours, n_pairs, pair_discount)
+
+    words = vocabulary(packs).join(neighbours, "hash", "left").join(more, "hash", "left").fillna(0)
+    words = store(words.select(
+        "word", "hash", "n", "contexts", "followers", F.round(F.col("contexts") + F.col("more_guests")).cast("long").alias("guests"),
+        (STRENGTH + pair_discount * (F.col("followers") + F.col("more_asking"))).alias("asking"),
+    ))
+    total, customers, types, once, twice = words.agg(
         *(F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "guests")),
-        *(F.count_if(c) for c in (F.col("n") > 0, F.lit(True), F.col("guests") == 1, F.col("guests") == 2)),
+        *(F.count_if(c) for c in (F.col("n") > 0, F.col("guests") == 1, F.col("guests") == 2)),
     ).first()
-    shards = 1 + (total + distinct) // (SHARD_WORDS * PARTS)
-    scored = store(_word_scores(words, learn_spelling(words), total, types, customers, _discount(once, twice)))
+    scored = _word_scores(words, learn_spelling(words), types, customers, _discount(once, twice))
 
-    @F.arrow_udf("long")
-    def pair_hash(before: pa.Array, after: pa.Array) -> pa.Array:
-        return pa.array(_pair_hash(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (before, after))))
+    def score(pack: pa.Table, found: pa.Table) -> pa.Table:
+        return _score_pack(pack, found, shards, total + types + 1, n_pairs, pair_discount)
 
-    def look_up(key, packed, served):
-        return (_look_up_words if key[0] < shards else _look_up_pairs)(packed, served)
-
-    shard = F.pmod("hash", F.lit(shards))
-    # A restaurant serves a known pair itself so many times as often as it asks its parent.
-    own = pairs.where("n = 1").select("before", "after", F.lit(1 - discount).alias("own"))
-    own = own.union(repeated.select("before", "after", F.col("n") - discount * F.col("tables")))
-    texts = docs.select(row_key().alias("key"), "text")
-    sums = []
-    for part in range(PARTS):
-        here = scored.where(_part("hash") == part).drop("asking")
-        gains = own.where(_part("after") == part).join(here.select(F.col("hash").alias("after"), "score"), "after")
-        gains = gains.join(scored.select(F.col("hash").alias("before"), "asking"), "before").select(
-            pair_hash("before", "after").alias("hash"), F.lit(0).cast("long").alias("n"), (F.col("own") / F.col("asking")).alias("base"), "score", F.lit(0.0).alias("escape")
-        )
-        served = here.withColumn("shard", shard).union(gains.withColumn("shard", shard + shards))
-        met = _document_words(texts, shards, part).groupBy("shard").cogroup(served.groupBy("shard"))
-        parts = met.applyInPandas(look_up, "pack long, docs binary, counts binary, base binary, seated binary")
-        found = parts.groupBy("pack").applyInPandas(_add_up, "key long, tokens long, known long, base double, " + ", ".join(f"{c} double" for c in _SEATED))
-        sums.append(store(found.dropDuplicates(["key"])))
-    columns = ["tokens", "known", "base", *_SEATED]
-    sums = reduce(DataFrame.union, sums).groupBy("key").agg(*(F.sum(c).alias(c) for c in columns))
-    sums = sums.mapInArrow(_finish, "key long, tokens long, known long, base double, score double")
+    found = look_up_words(packs, scored, shards).withColumn("pairs", F.lit(False))
+    found = found.union(counted.where("before is null").select("pack", "shard", "found", F.lit(True)))
+    texts = packs.select("pack", "keys", "lengths", "tokens", "hashes").groupBy("pack").cogroup(found.groupBy("pack"))
+    sums = texts.applyInArrow(score, "key long, tokens long, known long, base double, score double")
+    sums = store(sums.dropDuplicates(["key"]))
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
     return rows.join(sums, "key").select(
         "doc", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),

@@ -144,3 +144,17 @@ def test_held_out_texts_beat_counts_of_single_words(spark):
     found = pitman_yor.score_texts(docs, F.col("doc_id") % 3 != 1).where("doc.doc_id % 3 = 1").collect()
     # Knowing the word before saves most of the difference between 60 choices and three.
     assert all((r["score"] - r["base_score"]) / r["n_tokens"] > 0.6 * math.log10(60 / 3) for r in found)
+
+
+def test_packs_hold_every_token_once(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "PACK_WORDS", 500)
+    texts = [made_up(i, 90) for i in range(30)] + [None, "", " \t ", "É\x1cx\x00 KA\x0bka"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    packs = pitman_yor.pack_texts(docs, F.lit(True)).toArrow()
+    assert packs.num_rows > 3
+    found = []
+    for words, tokens in zip(packs["words"].to_pylist(), pitman_yor._expand(packs["tokens"])):
+        words = words.split(b" ")
+        assert len(set(words)) == len(words)
+        found += [words[t] for t in tokens]
+    assert found == [w for t in texts for w in (t or "").encode().lower().split() + [b"\n"]]
