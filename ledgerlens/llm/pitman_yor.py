@@ -47,7 +47,7 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 TEXT_STRENGTHS = np.array([10.0, 100.0, 1_000.0, 10_000.0])
 SEED = 20_240_601
 # Tokens whose words and pairs are looked up together.
-PACK_WORDS = 2_000_000
+PACK_WORDS = 1_000_000
 # Tokens that one shard of the words and pairs serves on average.
 SHARD_WORDS = 4_000_000
 END_OF_TEXT = b"\n"
