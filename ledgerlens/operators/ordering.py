quarantine_suspect_rows: shuffle the rows of ordinary customers once for previous values

Symptom: quarantine_suspect_rows shuffled several times the size of its ledger (400 MB written and 560 MB read for 0.07 GB of input).
Evidence: Timelines were cut into ten-minute buckets for every customer. Ordinary customers have about one row a bucket, so 2.17 of 2.34 million rows counted as bucket edges and were shuffled and sorted a second time, with all columns.
Fix: Only customers with more than a thousandth of the rows, found by a bounded frequency sketch, are still cut into buckets; the rows of all others are windowed whole after one shuffle.
Effect: at 1 GB of input CPU 906 -> 742 s, shuffle 3.97 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.59 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3320 -> 2738 s, shuffle 24.50 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 9.57 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 906 -> 748 s, shuffle 3.73 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.57 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,13 +2,17 @@
 
 A customer's timeline is its rows ordered by ``txn_timestamp`` (nulls last)
 then ``ingest_seq``.  A plain ``Window.partitionBy("customer_id")`` would put
-every row of one very busy customer into a single task.  Instead the
+every row of one very busy customer into a single task.  Instead a busy
 timeline is cut into contiguous buckets -- one per ten minutes, plus chunks
 of ``ingest_seq`` for rows without a time -- and windows run per
 (customer, bucket).  Only the first row of a bucket needs information from
 outside it: the first and last rows of every bucket (at most two per
 customer and active ten minutes) are windowed per customer, and positions add up
 per-bucket counts.  The ledger itself is shuffled once.
+
+Customers with few rows rarely have two in one bucket, so that nearly all their rows
+would be windowed twice.  Where previous values are looked up, only busy customers
+are therefore cut into buckets.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ UNTIMED_CHUNK = 1 << 20
 # 105,000 bucket edges per customer and year to the windows per customer.
 BUCKET_SECONDS = 600
 
+# A key with more than this share of the rows is busy, so there are at most a thousand.
+# All rows of any other key fit easily into one of the usual 200 partitions.
+BUSY_SHARE = 0.001
+
 _KN, _KV, _BK, _BV = "_key_null", "_key_val", "_bucket_kind", "_bucket_val"
 BUCKET_KEYS = [_KN, _KV, _BK, _BV]
 
@@ -68,6 +76,17 @@ def _numbered(b: DataFrame, ts: str, seq: str, lagged: list[str]) -> DataFrame:
     )
 
 
+def busy_keys(df: DataFrame, key: str) -> list:
+    """Every non-null key with more than ``BUSY_SHARE`` of the rows, perhaps with some just below.
+
+    They come from frequency sketches of bounded size, so no rows are shuffled for them.
+    """
+    most = round(1 / BUSY_SHARE)
+    top = F.expr(f"approx_top_k({key}, {most}, {10 * most})")
+    found = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
+    return [t["item"] for t in found["top"] or [] if t["count"] > BUSY_SHARE * found["n"]]
+
+
 def previous_values(
     df: DataFrame,
     columns: list[str],
@@ -81,6 +100,16 @@ def previous_values(
     The previous row is taken within the same ``key`` (null keys form one
     group of their own); the first row of each group gets nulls.
     """
+    busy = F.col(key).isNull() | F.col(key).isin(busy_keys(df, key))
+    timeline = Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_last(), F.col(seq))
+    others = df.where(~busy).select("*", *[F.lag(c).over(timeline).alias(f"prev_{c}") for c in columns])
+    return others.unionByName(_previous_in_buckets(df.where(busy), columns, key, ts, seq, bucket_seconds))
+
+
+def _previous_in_buckets(
+    df: DataFrame, columns: list[str], key: str, ts: str, seq: str, bucket_seconds: int
+) -> DataFrame:
+    """:func:`previous_values` for keys with any number of rows."""
     b = _numbered(_with_buckets(df, key, ts, seq, bucket_seconds), ts, seq, columns)
     inner = b.where(F.col("_rn") > 1).select(
         *df.columns, *[F.col(f"_lag_{c}").alias(f"prev_{c}") for c in columns]
