@@ -9,6 +9,7 @@ behind, adds nothing.  The store and the checkpoint of its stream belong togethe
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +50,20 @@ def stored_partials(spark: SparkSession, store: str) -> DataFrame:
     return replaced_table(spark, f"{store}/days").unionByName(new)
 
 
+def _last_batch(spark: SparkSession, store: str) -> int:
+    """The last stored batch, or -1; the names of its folders tell, so no rows are read."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{store}/batches")
+    except AnalysisException:
+        return -1
+    number = F.regexp_extract("path", "/batch_id=([0-9]+)/[^/]+$", 1).try_cast("long")
+    last = files.agg(F.max(number)).first()[0]
+    return -1 if last is None else last
+
+
 def waiting_batches(spark: SparkSession, store: str) -> int:
     """How many batches the next compaction would merge."""
-    last = _new_batches(spark, store).agg(F.max("batch_id")).first()[0]
-    return 0 if last is None else last - _last_merged(spark, store)
+    return max(0, _last_batch(spark, store) - _last_merged(spark, store))
 
 
 def compact(spark: SparkSession, store: str) -> DataFrame:
@@ -62,8 +73,8 @@ def compact(spark: SparkSession, store: str) -> DataFrame:
     away, so do not let a stream write to the store meanwhile.  Without new batches,
     nothing is written.
     """
-    last = _new_batches(spark, store).agg(F.max("batch_id")).first()[0]
-    if last is not None:
+    last = _last_batch(spark, store)
+    if last > _last_merged(spark, store):
         days = pt.merge_partials(stored_partials(spark, store), DAY)
         replace_table(days, f"{store}/days", str(last))
         emptied = _no_batches(spark).write.mode("overwrite").option("partitionOverwriteMode", "static")

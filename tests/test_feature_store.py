@@ -60,6 +60,25 @@ def test_runs_go_on_from_the_compacted_store(spark, small_dir, tmp_path):
     assert as_multiset(days.collect()) == as_rows(pt.daily_partials(ledger))
 
 
+def test_batches_are_counted_without_reading_them(spark, tmp_path):
+    assert fs.waiting_batches(spark, str(tmp_path)) == 0
+    for number in (2, 10):
+        folder = tmp_path / "batches" / f"batch_id={number}"
+        folder.mkdir(parents=True)
+        # Made up for this test: no Parquet reader could open it.
+        (folder / "part-0.parquet").write_text("not a table")
+    assert fs.waiting_batches(spark, str(tmp_path)) == 11
+
+
+def test_a_batch_without_rows_does_not_wait(spark, tmp_path):
+    store = str(tmp_path)
+    fs.add_batch(ledger_rows(spark, [1]), store, 0)
+    fs.add_batch(ledger_rows(spark, [1], None), store, 1)
+    assert fs.waiting_batches(spark, store) == 1
+    assert fs.compact(spark, store).count() == 1
+    assert fs.waiting_batches(spark, store) == 0
+
+
 def test_an_empty_store_compacts_to_nothing(spark, tmp_path):
     assert fs.compact(spark, str(tmp_path)).count() == 0
 
